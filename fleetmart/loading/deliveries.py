@@ -96,6 +96,14 @@ def read_and_quarantine(
     return rows
 
 
+def read_or_fail(landing: Landing, days: Sequence[date]) -> DataFrame:
+    """Parse the days' rental files once, for a load that has no quarantine to put corrupt ones in."""
+    rows = stage(read_rentals_json(landing, days))
+    if corrupt := rows.where(F.col("corrupt")).first():
+        raise ValueError(f"{corrupt.file_name} is not one complete JSON array of objects")
+    return rows.drop("corrupt", "file_name")
+
+
 def delivery_days(*feeds: DataFrame) -> list[date]:
     """The distinct batch dates of the feeds, in order."""
     dates = union_all(feed.select("batch_date") for feed in feeds).distinct()

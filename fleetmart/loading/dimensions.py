@@ -1,5 +1,6 @@
 """The three dimensions that only ever grow: locations, cars and the calendar."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +10,45 @@ from fleetmart.functions.dates import date_literal, parse_date
 from fleetmart.operators.joins import lookup
 from fleetmart.operators.keys import assign_surrogate_keys
 from fleetmart.operators.ordering import latest_per_key
-from fleetmart.schemas import CAR_DIM, LOCATION_DIM
+from fleetmart.schemas import CAR_DIM, LOCATION_DIM, STAR
 from fleetmart.sources.catalog import create_star_schema
-from fleetmart.sources.warehouse import Warehouse
+from fleetmart.sources.warehouse import Warehouse, empty_table
 
 DEFAULT_FIRST_DAY = date(2023, 1, 1)
 DEFAULT_LAST_DAY = date(2025, 12, 31)
 
 
-def set_up_star(
-    namespace: str,
-    location: str,
+def starting_dimensions(
     location_list: DataFrame,
     car_list: DataFrame,
     first_day: date = DEFAULT_FIRST_DAY,
     last_day: date = DEFAULT_LAST_DAY,
-) -> None:
-    """Create or replace the star in a catalog namespace, and fill its three static dimensions."""
-    spark = location_list.sparkSession
-    contents = {
+) -> dict[str, DataFrame]:
+    """The locations, cars and calendar that a new star begins with, by table name."""
+    return {
         "location_dim": new_locations(location_list),
         "car_dim": new_cars(car_list),
-        "date_dim": build_date_dim(spark, first_day, last_day),
+        "date_dim": build_date_dim(location_list.sparkSession, first_day, last_day),
     }
+
+
+def set_up_catalog(
+    spark: SparkSession, namespace: str, location: str, contents: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Create or replace the star as catalog tables, fill the given ones, and read all back."""
     create_star_schema(spark, namespace, location, replace=True)
     for name, rows in contents.items():
-        rows.write.insertInto(f"{namespace}.{name}")
+        rows.select(*STAR[name]).write.insertInto(f"{namespace}.{name}")
+    return {name: spark.table(f"{namespace}.{name}") for name in STAR}
+
+
+def set_up_folder(warehouse: Warehouse, contents: Mapping[str, DataFrame]) -> None:
+    """Create the star as versioned tables, ready for daily loads. Existing ones are left alone."""
+    for name, columns in STAR.items():
+        table = warehouse.table(name)
+        if not table.exists():
+            partition = {table.partition_by: "date"} if table.partition_by else {}
+            table.replace(contents.get(name, empty_table(warehouse.spark, columns | partition)))
 
 
 def enter_locations(warehouse: Warehouse) -> DataFrame:

@@ -36,6 +36,10 @@ class History:
     insert_unchanged: bool = False
     null_safe: bool = True
 
+    def __post_init__(self):
+        if not (self.null_safe or self.insert_unchanged):
+            raise ValueError("a change to or from null would be neither noticed nor inserted")
+
 
 def apply_feed(dimension: DataFrame, feed: DataFrame, history: History) -> DataFrame:
     """The whole dimension after all days of the feed, each applied as of its midnight."""

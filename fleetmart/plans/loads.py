@@ -18,7 +18,7 @@ from fleetmart.plans import inputs
 from fleetmart.sources.connection import Connection
 from fleetmart.sources.customer_csv import read_customers_csv
 from fleetmart.sources.scratch import new_folder
-from fleetmart.sources.warehouse import Warehouse, read_tables
+from fleetmart.sources.warehouse import Warehouse, empty_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +37,9 @@ def warehouse_setup(
     """
     namespace = namespace or f"trial_{uuid.uuid4().hex}"
     lists = read_tables(spark, data_dir, "location_list", "car_list")
+    contents = dimensions.starting_dimensions(*lists, first_day, last_day)
     location = target or new_folder(spark, "catalog")
-    dimensions.set_up_star(namespace, location, *lists, first_day, last_day)
-    return profiling.describe_columns(
-        {name: spark.table(f"{namespace}.{name}") for name in schemas.STAR}
-    )
+    return profiling.describe_columns(dimensions.set_up_catalog(spark, namespace, location, contents))
 
 
 def load_location_dim(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -117,7 +115,7 @@ def load_rentals_fact(
     sink = Connection.parquet(target or new_folder(spark, "facts"))
     report = facts.load_facts(spark, rentals, batch_date, Connection.parquet(data_dir), sink)
     if not report.rows_loaded:
-        return spark.createDataFrame([], schemas.ddl({"batch_date": "date", **schemas.RENTALS_FACT}))
+        return empty_table(spark, {"batch_date": "date", **schemas.RENTALS_FACT})
     return sink.read(spark, "rentals_fact")
 
 

@@ -14,7 +14,7 @@ from fleetmart.loading import daily, dimensions, facts, lookups, rentals
 from fleetmart.loading.customers import CUSTOMER_HISTORY
 from fleetmart.operators import profiling, scd2
 from fleetmart.plans import inputs
-from fleetmart.sources import catalog, customer_csv, rental_json
+from fleetmart.sources import customer_csv, rental_json
 from fleetmart.sources.connection import Connection
 from fleetmart.sources.scratch import new_folder
 from fleetmart.sources.warehouse import Warehouse, read_table, read_tables
@@ -38,11 +38,9 @@ def scan_table(spark: SparkSession, data_dir: str, table: str = "rentals_fact")
 
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the star in a new namespace, copy the five tables into it and count their rows."""
-    namespace = f"trial_{uuid.uuid4().hex}"
-    catalog.create_star_schema(spark, namespace, new_folder(spark, "catalog"))
-    for name, columns in schemas.STAR.items():
-        read_table(spark, data_dir, name).select(*columns).write.insertInto(f"{namespace}.{name}")
-    return profiling.row_counts({name: spark.table(f"{namespace}.{name}") for name in schemas.STAR})
+    namespace, location = f"trial_{uuid.uuid4().hex}", new_folder(spark, "catalog")
+    contents = {name: read_table(spark, data_dir, name) for name in schemas.STAR}
+    return profiling.row_counts(dimensions.set_up_catalog(spark, namespace, location, contents))
 
 
 def build_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:

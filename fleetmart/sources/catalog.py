@@ -12,14 +12,16 @@ from fleetmart.sources.warehouse import read_table
 
 def create_star_schema(
     spark: SparkSession, namespace: str, location: str, replace: bool = False
-) -> None:
-    """Create the namespace and the five typed, empty tables, with their data under ``location``.
+) -> str:
+    """Create the namespace and the five typed, empty tables. Returns their folder in ``location``.
 
-    With ``replace``, existing tables give way to empty ones in new folders. Their files stay where
-    they are; a managed table is refused, since dropping it would delete them.
+    With ``replace``, existing tables give way to empty ones in a new folder. Their files stay
+    where they are; a managed table is refused, since dropping it would delete them.
     """
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", namespace):
         raise ValueError(f"not a namespace name: {namespace!r}")
+    files = Files(spark)
+    location = files.qualify(location)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(location)}")
     present = [name for name in schemas.STAR if spark.catalog.tableExists(f"{namespace}.{name}")]
     for name in present:
@@ -27,15 +29,18 @@ def create_star_schema(
             raise ValueError(f"{namespace}.{name} exists already")
         if spark.catalog.getTable(f"{namespace}.{name}").tableType != "EXTERNAL":
             raise ValueError(f"{namespace}.{name} is not an external table; drop it yourself")
+    for name in present:
+        spark.sql(f"DROP TABLE `{namespace}`.{name}")
+
     folder = f"{location}/star-{uuid.uuid4().hex}"
     for name, columns in schemas.STAR.items():
-        if name in present:
-            spark.sql(f"DROP TABLE `{namespace}`.{name}")
-        Files(spark).make_folder(f"{folder}/{name}")
+        path = f"{folder}/{name}.parquet"
+        files.make_folder(path)
         spark.sql(
             f"CREATE TABLE `{namespace}`.{name} ({schemas.ddl(columns)}) "
-            f"USING parquet LOCATION {_quoted(f'{folder}/{name}')}"
+            f"USING parquet LOCATION {_quoted(path)}"
         )
+    return folder
 
 
 def register_views(spark: SparkSession, folder: str) -> None:

@@ -24,10 +24,10 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
-    def uri(self, path: str) -> str:
+    def qualify(self, path: str) -> str:
         """The path in full, with the scheme of its file system."""
         system, location = self._locate(path)
-        return system.makeQualified(location).toUri().toString()
+        return system.makeQualified(location).toString()
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they are there."""

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -133,7 +134,8 @@ class Landing:
         ]
 
     def _arrow_root(self) -> str:
-        return re.sub(r"^s3[an]:", "s3:", self._files.uri(self._root))
+        """The root as a URI for Arrow's file systems, which tasks use in place of Hadoop's."""
+        return re.sub(r"^s3[an]:", "s3:", quote(self._files.qualify(self._root), safe="/:@"))
 
 
 def _stored_name(name: Column) -> Column:

@@ -1,5 +1,6 @@
 """A folder of tables: the star, its deliveries and whatever jobs store beside them."""
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """No rows, with the given columns and types."""
+    typed_nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items()]
+    return spark.range(0, numPartitions=1).select(*typed_nulls)
+
+
 class Warehouse:
     """Tables that are read from ``source`` until a job has written them to ``target``.
 
