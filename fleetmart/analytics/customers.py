@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetmart import star
 from fleetmart.analytics.revenue import revenue_cents
 from fleetmart.functions.dates import month_number
-from fleetmart.functions.measures import is_long_rental
+from fleetmart.functions.measures import cents, is_long_rental
 from fleetmart.operators import intervals
 from fleetmart.operators.ordering import Sequences, latest_per_key, running_totals
 from fleetmart.operators.quantiles import value_ranks
@@ -72,12 +72,12 @@ def lifetime_value(facts: DataFrame, customer_dim: DataFrame, calendar: DataFram
 def rfm_scores(facts: DataFrame, customer_dim: DataFrame, calendar: DataFrame) -> DataFrame:
     """Recency, frequency and spending scored 1 to 5 by the share of customers who do worse."""
     customers = stage(
-        star.customer_rentals(facts, customer_dim, calendar, "total_rental_amount")
-        .groupBy("customer_id")
-        .agg(
-            F.unix_date(F.max("start_date")).cast("bigint").alias("last_day"),
-            F.count("*").alias("rental_count"),
-            revenue_cents(),
+        star.per_customer(
+            star.with_date(facts, calendar),
+            customer_dim,
+            last_day=(F.max, F.unix_date("start_date").cast("bigint")),
+            rental_count=(F.sum, F.lit(1)),
+            revenue_cents=(F.sum, cents(F.col("total_rental_amount"))),
         )
     )
     measures = {
@@ -138,20 +138,19 @@ def cohort_retention(facts: DataFrame, customer_dim: DataFrame, calendar: DataFr
 
 def revenue_concentration(facts: DataFrame, customer_dim: DataFrame) -> DataFrame:
     """Customers with positive revenue, largest first, with the share held by them and all above."""
+    revenue = cents(F.col("total_rental_amount"))
     customers = (
-        star.with_customer_id(facts, customer_dim, "total_rental_amount")
-        .groupBy("customer_id")
-        .agg(revenue_cents())
+        star.per_customer(facts, customer_dim, revenue_cents=(F.sum, revenue))
         .where(F.col("revenue_cents") > 0)
         .withColumn("customers", F.lit(1))
     )
     order = [F.desc("revenue_cents"), "customer_id"]
-    return running_totals(customers, [], order, ["customers", "revenue_cents"]).select(
+    return running_totals(customers, [], order, ["customers", "revenue_cents"]).selectExpr(
         "customer_id",
         "revenue_cents",
-        F.col("cumulative_customers").alias("position"),
-        F.col("cumulative_revenue_cents").alias("cumulative_cents"),
-        (F.col("cumulative_revenue_cents") / F.col("total_revenue_cents")).alias("cumulative_share"),
+        "cumulative_customers AS position",
+        "cumulative_revenue_cents AS cumulative_cents",
+        "cumulative_revenue_cents / total_revenue_cents AS cumulative_share",
     )
 
 

@@ -124,18 +124,17 @@ def screen_deliveries(rental_feed: DataFrame, table: VersionedTable) -> DataFram
     return bloom.probe_filter(ids, "rental_id", table.read(), blocks, "maybe_loaded")
 
 
-def sample_facts(facts: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+def sample_facts(facts: VersionedTable, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Up to ``size`` facts per pickup location, each with the ``weight`` of facts it stands for.
 
-    The facts must come straight from Parquet: a row is told from its copies by its place in its
-    file, so a seed draws the same sample for as long as the files stay the same.
+    A row is told from its copies by its place in its file, so a seed draws the same sample for as
+    long as the files stay the same.
     """
-    placed = facts.select("*", "_metadata.file_name", "_metadata.row_index")
-    drawn = sample_per_group(
-        placed, "pickup_location_key", size, ["file_name", "row_index", "rental_id"], seed
-    )
+    place = ["file_name", "row_index"]
+    placed = facts.read(file_columns=place)
+    drawn = sample_per_group(placed, "pickup_location_key", size, [*place, "rental_id"], seed)
     weight = F.col("group_size") / F.least("group_size", F.lit(size))
-    return drawn.select(*facts.columns, "group_size", weight.alias("weight"))
+    return drawn.drop(*place).withColumn("weight", weight)
 
 
 def sample_shares(sample: DataFrame) -> DataFrame:

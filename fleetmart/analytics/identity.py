@@ -1,6 +1,6 @@
 """Customer ids that belong to one person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.operators.graphs import connected_components
@@ -32,12 +32,11 @@ def identity_clusters(
     holdings = stage(
         rows.select("customer_id", F.explode(contacts).alias("contact")).dropna().distinct()
     )
-    shared = (
-        holdings.groupBy("contact")
-        .agg(F.min("customer_id").alias("target"), F.count("*").alias("holders"))
-        .where(F.col("holders").between(2, most_ids))
+    shared = holdings.groupBy("contact").count().where(F.col("count").between(2, most_ids))
+    links = skew_join(holdings, shared, "contact", "left_semi").select(
+        F.col("customer_id").alias("source"),
+        F.min("customer_id").over(Window.partitionBy("contact")).alias("target"),
     )
-    links = skew_join(holdings, shared, "contact").withColumnRenamed("customer_id", "source")
     clusters = connected_components(links).withColumnRenamed("node", "customer_id")
     return (
         rows.select("customer_id")

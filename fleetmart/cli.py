@@ -19,6 +19,7 @@ from fleetmart.session import build_session
 from fleetmart.sources.catalog import register_views
 from fleetmart.sources.connection import Connection
 from fleetmart.sources.landing import Landing
+from fleetmart.sources.scratch import scratch_scope
 from fleetmart.sources.warehouse import Warehouse
 from fleetmart.streaming import customers as customer_streams
 from fleetmart.streaming import rentals as rental_streams
@@ -56,8 +57,9 @@ def _init(options: argparse.Namespace) -> None:
             (options.cars, schemas.CAR_LIST),
         ]
     ]
-    contents = dimensions.starting_dimensions(*lists, options.first_day, options.last_day)
-    dimensions.set_up_folder(_warehouse(options), contents)
+    with scratch_scope(spark):
+        contents = dimensions.starting_dimensions(*lists, options.first_day, options.last_day)
+        dimensions.set_up_folder(_warehouse(options), contents)
 
 
 def _daily(options: argparse.Namespace) -> None:
@@ -77,8 +79,11 @@ def _facts(options: argparse.Namespace) -> None:
     """Append a day's rental files to a fact table behind any Spark data source."""
     spark = build_session()
     connection = Connection(**json.loads(Path(options.connection).read_text()))
-    rentals = read_or_fail(Landing(spark, options.rentals), [parse_batch_date(options.date)])
-    facts.load_facts(spark, rentals, options.date, connection, connection, options.store_batch_date)
+    with scratch_scope(spark):
+        rentals = read_or_fail(Landing(spark, options.rentals), [parse_batch_date(options.date)])
+        facts.load_facts(
+            spark, rentals, options.date, connection, connection, options.store_batch_date
+        )
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -96,7 +101,9 @@ def _run(options: argparse.Namespace) -> None:
     if options.target and "target" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} takes no --target; use --output to keep its result")
     target = {"target": options.target} if options.target else {}
-    _deliver(job(build_session(), options.warehouse, **target), options)
+    spark = build_session()
+    with scratch_scope(spark):
+        _deliver(job(spark, options.warehouse, **target), options)
 
 
 def _sql(options: argparse.Namespace) -> None:

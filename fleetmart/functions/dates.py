@@ -20,12 +20,17 @@ def parse_date(text: Column) -> Column:
 
 def date_literal(day: date) -> Column:
     """A date constant that no time zone or legacy calendar can shift."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day}'")
 
 
 def date_array(days: Iterable[date]) -> Column:
     """A constant array of dates."""
-    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+    return F.expr(f"CAST(array({_date_list(days)}) AS array<date>)")
+
+
+def is_one_of_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the days, in a form that reaches the scan."""
+    return F.expr(f"{column} IN ({_date_list(days) or 'NULL'})")
 
 
 def month_number(day: Column) -> Column:
@@ -53,3 +58,7 @@ def resolve_batch_date(requested: str | None, run_date: date | None = None) -> d
     if requested in (None, NO_DATE):
         return run_date or datetime.now(timezone.utc).date()
     return parse_batch_date(requested)
+
+
+def _date_list(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in days)

@@ -20,7 +20,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
-    return all_of(F.isnotnull(name) for name in columns)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

@@ -18,7 +18,9 @@ def total_rental_amount(amount: Column, quantity: Column) -> Column:
 
 def average_daily_rental_amount(total: Column, days: Column) -> Column:
     """The total per day, rounded half away from zero to cents; 0 unless days are positive."""
-    return F.when(days > 0, F.round(total / days, 2)).otherwise(0.0)
+    daily = total / days
+    rounded = F.coalesce(_clear_cents(daily) / 100, F.round(daily, 2))
+    return F.when(days > 0, rounded).otherwise(0.0)
 
 
 def is_long_rental(days: Column, threshold: int = LONG_RENTAL_DAYS) -> Column:
@@ -29,12 +31,17 @@ def is_long_rental(days: Column, threshold: int = LONG_RENTAL_DAYS) -> Column:
 def cents(amount: Column) -> Column:
     """The amount as it prints, rounded half away from zero to whole cents.
 
-    Sums of cents are exact, whatever the order of addition. Only amounts close to half a cent
-    (1.005 is stored just below it) and huge ones need the slow conversion to decimal.
+    Sums of cents are exact, whatever the order of addition.
+    """
+    return F.coalesce(_clear_cents(amount), (amount.cast("decimal(20, 2)") * 100).cast("bigint"))
+
+
+def _clear_cents(amount: Column) -> Column:
+    """The nearest number of cents by plain arithmetic, or null where that could be wrong.
+
+    Only amounts close to half a cent (1.005 is stored just below it) and huge ones are left to
+    Spark's rounding, which prints every number and is many times slower.
     """
     scaled = amount * 100
     nearest = F.rint(scaled)
-    unambiguous = (F.abs(scaled - nearest) < 0.49) & (F.abs(scaled) < 1e12)
-    return F.when(unambiguous, nearest.cast("bigint")).otherwise(
-        (amount.cast("decimal(20, 2)") * 100).cast("bigint")
-    )
+    return F.when((F.abs(scaled - nearest) < 0.49) & (F.abs(scaled) < 1e12), nearest.cast("bigint"))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import names_where
 from fleetmart.loading import lookups
-from fleetmart.loading.facts import build_facts, project_facts
+from fleetmart.loading.facts import build_facts, build_single_facts
 from fleetmart.loading.lookups import Dimensions
-from fleetmart.loading.rentals import complete_rentals, is_complete, with_measures
+from fleetmart.loading.rentals import complete_rentals, is_complete
 from fleetmart.operators.joins import skew_join
 from fleetmart.operators.ordering import latest_per_key
 from fleetmart.schemas import RENTAL_FIELDS, RENTALS_FACT
@@ -21,8 +21,7 @@ def upsert_facts(facts: DataFrame, rentals: DataFrame, dimensions: Dimensions) -
     That record becomes one fact, under the highest matching keys, and displaces all stored rows
     of its id. ``action`` says whether a row was ``kept``, ``replaced`` or ``inserted``.
     """
-    loadable = with_measures(lookups.with_highest_keys(complete_rentals(rentals), dimensions))
-    candidates = project_facts(loadable, ("record_no", "batch_date"))
+    candidates = build_single_facts(rentals, dimensions, ("record_no", "batch_date"))
     updates = stage(latest_per_key(candidates, ["rental_id"], ["record_no"]).drop("record_no"))
 
     kept = skew_join(facts, updates.select("rental_id"), "rental_id", "left_anti")
@@ -54,7 +53,7 @@ def with_verdicts(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
     invalid, unresolved = ~is_complete(), lookups.fact_count() == 0
     null_fields = names_where({name: F.isnull(name) for name in RENTAL_FIELDS})
     failed = names_where({role.name: lookups.misses(role) for role in lookups.ROLES})
-    return lookups.with_match_counts(rentals, dimensions).select(
+    return lookups.with_match_counts(rentals, dimensions, lookups.ROLES).select(
         *rentals.columns,
         F.when(invalid, "invalid").when(unresolved, "unresolved").alias("stage"),
         F.array_join(F.when(invalid, null_fields).when(unresolved, failed), ",").alias("reasons"),

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from fleetmart.concurrency import together
 from fleetmart.functions.dates import date_array, parse_batch_date, resolve_batch_date
 from fleetmart.functions.logic import sum_where
 from fleetmart.loading.customers import CUSTOMER_HISTORY
@@ -17,6 +18,8 @@ from fleetmart.loading.deliveries import Deliveries, delivered_on, delivery_days
 from fleetmart.loading.facts import build_facts, report_load_counts
 from fleetmart.loading.lookups import Dimensions
 from fleetmart.operators import scd2
+from fleetmart.sources.scratch import scratch_scope
+from fleetmart.sources.versioned import VersionedTable
 from fleetmart.sources.warehouse import Warehouse
 
 # Days that a catch-up applies in one pass over the customer dimension. This also bounds the
@@ -76,12 +79,12 @@ def load_days(
     _refuse_stale(warehouse, days)
     counts = []
     if unfinished:
-        counts += load_rentals(warehouse, deliveries.rentals(unfinished), unfinished)
+        with scratch_scope(warehouse.spark):
+            counts += load_rentals(warehouse, deliveries.rentals(unfinished), unfinished)
         if not days:
             return counts
     for some in _passes(days):
-        load_customers(warehouse, deliveries.customers(some), some, history)
-        counts += load_rentals(warehouse, deliveries.rentals(some), some)
+        counts += _load_pass(warehouse, deliveries, some, history)
     return counts
 
 
@@ -91,62 +94,72 @@ def load_customers(
     days: Sequence[date],
     history: scd2.History = CUSTOMER_HISTORY,
 ) -> None:
-    """First half of a load: set aside rows without an id, and publish the next dimension."""
+    """First half of a load, after which the days count as unfinished until their facts are in."""
     _refuse_stale(warehouse, days)
-    without_id = feed.where(F.isnull("customer_id")).withColumn(
-        "record_no", F.col("record_no").cast("string")
-    )
-    warehouse.table("refused_customers").replace_partitions(without_id, days)
+    started = {"load_no": warehouse.table("customer_dim").version() + 1} if days else {}
+    with scratch_scope(warehouse.spark):
+        apply_customers(warehouse, feed, days, history, **started)
+
+
+def apply_customers(
+    warehouse: Warehouse, feed: DataFrame, days: Sequence[date], history: scd2.History, **notes
+) -> None:
+    """Set aside the rows without an id, then publish the next dimension with the days it holds."""
     table = warehouse.table("customer_dim")
-    progress = {"load_no": table.version() + 1, "days": [day.isoformat() for day in days]}
-    updated = scd2.apply_feed(warehouse.read("customer_dim"), feed, history)
-    table.replace(updated, **(progress if days else {}))
+    refused = feed.where(F.isnull("customer_id"))
+    refused = refused.withColumn("record_no", F.col("record_no").cast("string"))
+    updated, _ = together(
+        feed.sparkSession,
+        lambda: scd2.apply_feed(table.read(), feed, history),
+        lambda: warehouse.table("refused_customers").replace_partitions(refused, days),
+    )
+    table.replace(updated, **note_of(days), **notes)
 
 
 def load_rentals(warehouse: Warehouse, rentals: DataFrame, days: Sequence[date]) -> list[Row]:
     """Second half of a load: put the days' facts in place of any they had before.
 
-    A day on which no rental survives gets no files. The counts are noted with the facts.
+    A day on which no rental survives gets no files. Returns the load counts of each day.
     """
     dimensions = Dimensions.read(warehouse.read, days if len(days) > 1 else ())
-    counts = report_load_counts(rentals, dimensions)
-    warehouse.table("rentals_fact").replace_partitions(
-        build_facts(rentals, dimensions),
-        days,
-        load_no=warehouse.table("customer_dim").notes().get("load_no"),
-        counts=[day.asDict() | {"batch_date": day.batch_date.isoformat()} for day in counts],
+    load_no = warehouse.table("customer_dim").notes().get("load_no")
+    table = warehouse.table("rentals_fact")
+    counts, _ = together(
+        warehouse.spark,
+        lambda: report_load_counts(rentals, dimensions),
+        lambda: table.replace_partitions(build_facts(rentals, dimensions), days, load_no=load_no),
     )
     return counts
 
 
-def _pending_days(warehouse: Warehouse, days: Sequence[date]) -> list[date]:
-    """Those of the days that can still be loaded: the latest one loaded and all after it."""
-    latest = latest_day(warehouse) or date.min
-    return [day for day in days if day >= latest]
+def latest_day(warehouse: Warehouse) -> date | None:
+    """The latest day whose customers have been applied, by a daily load or by the stream."""
+    return max(noted_days(warehouse.table("customer_dim")), default=None)
 
 
-def _passes(days: Sequence[date]) -> list[Sequence[date]]:
-    """The days in groups that are loaded together. No days give one empty group."""
-    starts = range(0, len(days) or 1, DAYS_PER_PASS)
-    return [days[start : start + DAYS_PER_PASS] for start in starts]
+def unfinished_days(warehouse: Warehouse) -> list[date]:
+    """The days of a load that wrote its customers but not its facts."""
+    customer_dim, facts = warehouse.table("customer_dim"), warehouse.table("rentals_fact")
+    is_finished = customer_dim.notes().get("load_no") == facts.notes().get("load_no")
+    return [] if is_finished else noted_days(customer_dim)
 
 
-def latest_day(warehouse: Warehouse) -> date | None:
-    """The latest day whose customers have been applied."""
-    return max(_noted_days(warehouse.table("customer_dim").notes()), default=None)
+def note_of(days: Sequence[date]) -> dict:
+    """The note by which a write records its days. Without any, the earlier note stands."""
+    return {"days": sorted(day.isoformat() for day in days)} if days else {}
 
 
-def unfinished_days(warehouse: Warehouse) -> list[date]:
-    """The days of a load that wrote its customers but not its facts."""
-    started = warehouse.table("customer_dim").notes()
-    finished = warehouse.table("rentals_fact").notes()
-    return _noted_days(started) if started.get("load_no") != finished.get("load_no") else []
+def noted_days(table: VersionedTable) -> list[date]:
+    """The days that the table received last, in order."""
+    return [date.fromisoformat(day) for day in table.notes().get("days", [])]
 
 
 def load_ledger(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     """What each day's load left in the stored tables. The given days appear even with nothing."""
-    customer_dim, facts = warehouse.read("customer_dim"), warehouse.read_facts()
-    listed = warehouse.spark.range(1, numPartitions=1).select(F.explode(date_array(days)).alias("day"))
+    customer_dim = scd2.with_load_columns(warehouse.read("customer_dim"))
+    facts = warehouse.read_loaded_facts()
+    one_row = warehouse.spark.range(1, numPartitions=1)
+    listed = one_row.select(F.explode(date_array(days)).alias("day"))
 
     def entries(rows: DataFrame, day: str, kind: str, *values: str) -> DataFrame:
         return rows.select(F.col(day).alias("batch_date"), F.lit(kind).alias("kind"), *values)
@@ -170,8 +183,29 @@ def load_ledger(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     )
 
 
-def _noted_days(notes: dict) -> list[date]:
-    return [date.fromisoformat(day) for day in notes.get("days", [])]
+def _load_pass(
+    warehouse: Warehouse, deliveries: Deliveries, days: Sequence[date], history: scd2.History
+) -> list[Row]:
+    """Both halves of a load. Rental files are parsed while the customers are being applied."""
+    with scratch_scope(warehouse.spark):
+        _, rentals = together(
+            warehouse.spark,
+            lambda: load_customers(warehouse, deliveries.customers(days), days, history),
+            lambda: deliveries.rentals(days),
+        )
+        return load_rentals(warehouse, rentals, days)
+
+
+def _pending_days(warehouse: Warehouse, days: Sequence[date]) -> list[date]:
+    """Those of the days that can still be loaded: the latest one loaded and all after it."""
+    latest = latest_day(warehouse) or date.min
+    return [day for day in days if day >= latest]
+
+
+def _passes(days: Sequence[date]) -> list[Sequence[date]]:
+    """The days in groups that are loaded together. No days give one empty group."""
+    starts = range(0, len(days) or 1, DAYS_PER_PASS)
+    return [days[start : start + DAYS_PER_PASS] for start in starts]
 
 
 def _refuse_stale(warehouse: Warehouse, days: Sequence[date]) -> None:

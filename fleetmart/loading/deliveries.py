@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.dates import date_literal
+from fleetmart.functions.dates import is_one_of_days
 from fleetmart.loading.rentals import flatten_rentals
 from fleetmart.operators.profiling import union_all
 from fleetmart.schemas import CUSTOMER_FIELDS
@@ -112,4 +112,4 @@ def delivery_days(*feeds: DataFrame) -> list[date]:
 
 def delivered_on(feed: DataFrame, days: Sequence[date]) -> DataFrame:
     """The rows whose ``batch_date`` is one of the days."""
-    return feed.where(F.col("batch_date").isin([date_literal(day) for day in days]))
+    return feed.where(is_one_of_days("batch_date", days))

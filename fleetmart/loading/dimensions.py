@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.concurrency import together
 from fleetmart.functions.dates import date_literal, parse_date
 from fleetmart.operators.joins import lookup
 from fleetmart.operators.keys import assign_surrogate_keys
@@ -25,11 +27,13 @@ def starting_dimensions(
     last_day: date = DEFAULT_LAST_DAY,
 ) -> dict[str, DataFrame]:
     """The locations, cars and calendar that a new star begins with, by table name."""
-    return {
-        "location_dim": new_locations(location_list),
-        "car_dim": new_cars(car_list),
-        "date_dim": build_date_dim(location_list.sparkSession, first_day, last_day),
+    spark = location_list.sparkSession
+    builders = {
+        "location_dim": partial(new_locations, location_list),
+        "car_dim": partial(new_cars, car_list),
+        "date_dim": partial(build_date_dim, spark, first_day, last_day),
     }
+    return dict(zip(builders, together(spark, *builders.values())))
 
 
 def set_up_catalog(
@@ -37,8 +41,11 @@ def set_up_catalog(
 ) -> dict[str, DataFrame]:
     """Create or replace the star as catalog tables, fill the given ones, and read all back."""
     create_star_schema(spark, namespace, location, replace=True)
-    for name, rows in contents.items():
-        rows.select(*STAR[name]).write.insertInto(f"{namespace}.{name}")
+
+    def fill(name: str) -> None:
+        contents[name].select(*STAR[name]).write.insertInto(f"{namespace}.{name}")
+
+    together(spark, *[partial(fill, name) for name in contents])
     return {name: spark.table(f"{namespace}.{name}") for name in STAR}
 
 
@@ -46,7 +53,7 @@ def set_up_folder(warehouse: Warehouse, contents: Mapping[str, DataFrame]) -> No
     """Create the star as versioned tables, ready for daily loads. Existing ones are left alone."""
     for name, columns in STAR.items():
         table = warehouse.table(name)
-        if not table.exists():
+        if not table.snapshot().parts:
             partition = {table.partition_by: "date"} if table.partition_by else {}
             table.replace(contents.get(name, empty_table(warehouse.spark, columns | partition)))
 

@@ -1,25 +1,42 @@
 """The fact load: validate rentals, resolve six keys, derive four measures, keep the survivors."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.functions.dates import date_literal, parse_batch_date
-from fleetmart.functions.logic import sum_where
+from fleetmart.concurrency import together
+from fleetmart.functions.dates import is_one_of_days, parse_batch_date
 from fleetmart.loading import lookups
 from fleetmart.loading.lookups import Dimensions
-from fleetmart.loading.rentals import complete_rentals, is_complete, with_measures
+from fleetmart.loading.rentals import complete_rentals, is_complete, with_amounts, with_duration
+from fleetmart.operators.joins import with_known_size
 from fleetmart.operators.profiling import row_counts
 from fleetmart.operators.scd2 import current_versions
 from fleetmart.schemas import RENTALS_FACT
 from fleetmart.sources.connection import Connection
+from fleetmart.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 
+# What a rental takes through the customer lookup beside its keys. The rest follows from these.
+_FACT_INPUTS = ("rental_id", "amount", "quantity", "rental_duration_days")
+
+# Each count of the load, and what one record adds to it.
+_LOAD_COUNTS = {
+    "rows_read": "1",
+    "rows_invalid": "if(valid, 0, 1)",
+    "rows_valid": "if(valid, 1, 0)",
+    "rows_after_car": "if(valid, after_car, 0)",
+    "rows_after_lookups": "if(valid, joined, 0)",
+    "rows_unresolved": "if(valid, joined - facts, 0)",
+    "rows_loaded": "if(valid, facts, 0)",
+} | {f"null_{role.key}": f"if(valid AND {role.matches} = 0, joined, 0)" for role in lookups.ROLES}
+
 
 @dataclass(frozen=True)
 class FactLoadReport:
@@ -45,43 +62,63 @@ def load_facts(
 ) -> FactLoadReport:
     """Append the flat rentals of a ``yyyymmdd`` day, or of all days for None, to ``rentals_fact``.
 
-    Dimensions are read from ``source`` as they stand. Nothing is written if no rental survives,
-    and nothing checks for rows that are there already; ``loading.daily`` is the repeatable load.
-    Turn ``store_batch_date`` off for a fact table that has only the thirteen columns of the star.
+    Dimensions are read from ``source`` as they stand; those of a database are fetched just once.
+    Nothing is written if no rental survives, and nothing checks for rows that are there already;
+    ``loading.daily`` is the repeatable load. Turn ``store_batch_date`` off for a fact table that
+    has only the thirteen columns of the star.
     """
     if batch_date is not None:
-        rentals = rentals.where(F.col("batch_date") == date_literal(parse_batch_date(batch_date)))
-    dimensions = Dimensions.read(lambda name: source.read(spark, name))
-    sizes = dict(dimension_row_counts(dimensions).collect())
-    log.info("dimension rows: %s", sizes)
-    days = report_load_counts(rentals, dimensions)
-    loaded_days = [date_literal(day.batch_date) for day in days if day.rows_loaded]
-    if not loaded_days:
-        log.warning("no rental can be loaded; nothing is written")
-        return FactLoadReport(sizes, days, [])
-
-    facts = build_facts(rentals, dimensions)
-    target.append(facts if store_batch_date else facts.drop("batch_date"), "rentals_fact")
+        rentals = rentals.where(is_one_of_days("batch_date", [parse_batch_date(batch_date)]))
+    with scratch_scope(spark):
+        dimensions = Dimensions.read(lambda name: with_known_size(source.read(spark, name)))
+        sizes, days, facts = together(
+            spark,
+            lambda: report_dimension_sizes(dimensions),
+            lambda: report_load_counts(rentals, dimensions),
+            lambda: build_facts(rentals, dimensions, ("batch_date",) if store_batch_date else ()),
+        )
+        loaded_days = [day.batch_date for day in days if day.rows_loaded]
+        if not loaded_days:
+            log.warning("no rental can be loaded; nothing is written")
+            return FactLoadReport(sizes, days, [])
+        target.append(facts, "rentals_fact")
+
     stored = target.read(spark, "rentals_fact")
     if store_batch_date:
-        stored = stored.where(F.col("batch_date").isin(loaded_days))
+        stored = stored.where(is_one_of_days("batch_date", loaded_days))
     preview = stored.take(PREVIEW_ROWS)
     log.info("some stored facts:\n%s", "\n".join(map(str, preview)))
     return FactLoadReport(sizes, days, preview)
 
 
 def build_facts(
-    rentals: DataFrame, dimensions: Dimensions, carry: tuple[str, ...] = ("batch_date",)
+    rentals: DataFrame,
+    dimensions: Dimensions,
+    carry: Sequence[str] = ("batch_date",),
+    how: str = "inner",
 ) -> DataFrame:
-    """One fact per complete flat rental and combination of matching dimension rows."""
-    resolved = lookups.with_keys(complete_rentals(rentals), dimensions, "inner")
-    return project_facts(with_measures(resolved), carry)
+    """One fact per complete flat rental and combination of matching dimension rows.
 
+    With left joins for ``how``, rentals that miss a dimension stay, with a null key.
+    """
+    timed = with_duration(complete_rentals(rentals))
+    keyed = lookups.with_keys(timed, dimensions, [*carry, *_FACT_INPUTS], how)
+    return project_facts(with_amounts(keyed), carry)
 
-def project_facts(rentals: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+
+def build_single_facts(
+    rentals: DataFrame, dimensions: Dimensions, carry: Sequence[str]
+) -> DataFrame:
+    """One fact per loadable flat rental. Of several matching rows, the highest key is taken."""
+    timed = with_duration(complete_rentals(rentals))
+    keyed = lookups.with_highest_keys(timed, dimensions, [*carry, *_FACT_INPUTS])
+    return project_facts(with_amounts(keyed), carry)
+
+
+def project_facts(rentals: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The carried columns, then the thirteen of the fact table in its order and types."""
-    typed = [F.col(name).cast(data_type) for name, data_type in RENTALS_FACT.items()]
-    return rentals.select(*carry, *typed)
+    typed = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in RENTALS_FACT.items()]
+    return rentals.selectExpr(*carry, *typed)
 
 
 def preview_facts(facts: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -95,30 +132,18 @@ def load_counts(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
     All counts come from one pass, and are computed from the data rather than from task metrics,
     so a retried task cannot inflate them.
     """
-    valid, joined, facts = F.col("valid"), F.col("joined"), F.col("facts")
+    valid, records = is_complete().alias("valid"), F.count("*").alias("records")
     return (
-        lookups.with_match_counts(rentals, dimensions)
+        lookups.tally_matches(rentals, dimensions, [valid], records)
         .withColumns(
             {
-                "valid": is_complete(),
+                "after_car": lookups.joined_row_count([lookups.CAR]),
                 "joined": lookups.joined_row_count(),
                 "facts": lookups.fact_count(),
             }
         )
         .groupBy("batch_date")
-        .agg(
-            F.count("*").alias("rows_read"),
-            F.count_if(~valid).alias("rows_invalid"),
-            F.count_if(valid).alias("rows_valid"),
-            sum_where(valid, lookups.joined_row_count([lookups.CAR])).alias("rows_after_car"),
-            sum_where(valid, joined).alias("rows_after_lookups"),
-            sum_where(valid, joined - facts).alias("rows_unresolved"),
-            sum_where(valid, facts).alias("rows_loaded"),
-            *[
-                sum_where(valid & lookups.misses(role), joined).alias(f"null_{role.key}")
-                for role in lookups.ROLES
-            ],
-        )
+        .agg(*[F.expr(f"sum(records * {each}) AS {name}") for name, each in _LOAD_COUNTS.items()])
     )
 
 
@@ -130,12 +155,14 @@ def report_load_counts(rentals: DataFrame, dimensions: Dimensions) -> list[Row]:
     return days
 
 
-def dimension_row_counts(dimensions: Dimensions) -> DataFrame:
-    """``dimension`` and ``row_count`` for cars, locations, the calendar and current customers."""
+def report_dimension_sizes(dimensions: Dimensions) -> dict[str, int]:
+    """Log and return the number of cars, locations, calendar days and current customers."""
     tables = {
         "car_dim": dimensions.cars,
         "location_dim": dimensions.locations,
         "date_dim": dimensions.calendar,
         "current_customers": current_versions(dimensions.customers),
     }
-    return row_counts(tables).withColumnRenamed("table_name", "dimension")
+    sizes = dict(row_counts(tables).collect())
+    log.info("dimension rows: %s", sizes)
+    return sizes

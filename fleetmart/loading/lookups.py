@@ -2,18 +2,19 @@
 
 All of them compare exactly: nothing is trimmed or case-folded. Dimensions do not promise unique
 names, so a lookup can find no row, one, or several.
+
+Only the customer dimension grows with the data, so only its lookup may shuffle. It comes last,
+when the other five have replaced a rental's texts by keys.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.dates import date_array, date_literal
+from fleetmart.functions.dates import date_array
 from fleetmart.functions.logic import all_present
 from fleetmart.operators import scd2
 from fleetmart.operators.joins import lookup, skew_join
@@ -44,7 +45,9 @@ PICKUP = Role("pickup_location", "location", ("pickup_location",))
 DROPOFF = Role("dropoff_location", "location", ("dropoff_location",))
 START = Role("start_date", "date", ("start_date",))
 END = Role("end_date", "date", ("end_date",))
-ROLES = (CUSTOMER, CAR, PICKUP, DROPOFF, START, END)
+
+SMALL_ROLES = (CAR, PICKUP, DROPOFF, START, END)
+ROLES = (CUSTOMER, *SMALL_ROLES)
 
 
 @dataclass(frozen=True)
@@ -62,50 +65,77 @@ class Dimensions:
     days: Sequence[date] = ()
 
     @classmethod
-    def read(cls, read_table: Callable[[str], DataFrame], days: Sequence[date] = ()) -> "Dimensions":
+    def read(cls, table: Callable[[str], DataFrame], days: Sequence[date] = ()) -> "Dimensions":
         """Fetch the dimensions by their table names."""
         names = ("customer_dim", "car_dim", "location_dim", "date_dim")
-        return cls(*map(read_table, names), days=days)
+        return cls(*map(table, names), days=days)
 
     def candidates(self, role: Role) -> DataFrame:
         """The role's dimension, narrowed to its fields and key and named as in a rental."""
         if role.dimension == "car":
             return self.cars.select(*role.fields, role.key)
         if role.dimension == "location":
-            return self.locations.select("location_name", "location_key").toDF(role.name, role.key)
+            return self.locations.selectExpr(
+                f"location_name AS {role.name}", f"location_key AS {role.key}"
+            )
         if role.dimension == "date":
             # Matching the calendar's own text is as strict as parsing, and costs nothing per row.
-            written = self.calendar.select(F.col("date").cast("string"), "date_key")
-            return written.toDF(role.name, role.key)
+            return self.calendar.selectExpr(
+                f"CAST(date AS string) AS {role.name}", f"date_key AS {role.key}"
+            )
         if not self.days:
             return scd2.current_versions(self.customers).select("customer_id", role.key)
-        recently_closed = F.col("closed_on") > date_literal(min(self.days))
-        return self.customers.where(F.col("is_current") | recently_closed).select(
-            "customer_id", role.key, "is_current", *scd2.LOAD_COLUMNS
-        )
+        recent = self.customers.where(f"is_current OR closed_on > DATE '{min(self.days)}'")
+        return recent.select("customer_id", role.key, "is_current", *scd2.LOAD_COLUMNS)
+
+    def match_counts(self, role: Role) -> DataFrame:
+        """The role's fields and their number of rows; for customers of ``days``, one per day."""
+        count = "count(*)"
+        if role is CUSTOMER and self.days:
+            tests = [scd2.was_current_after(f"DATE '{day}'") for day in self.days]
+            count = f"array({', '.join(f'count_if({test})' for test in tests)})"
+        return self.candidates(role).groupBy(*role.fields).agg(F.expr(count).alias(role.matches))
+
+
+def with_key(
+    rentals: DataFrame,
+    dimensions: Dimensions,
+    role: Role,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Add one key. Several matches multiply a rental; without any, a left join keeps it once."""
+    if role is not CUSTOMER:
+        return lookup(rentals, dimensions.candidates(role), role.fields, how)
+    if dimensions.days and how != "inner":
+        raise ValueError("customers of several days can only be looked up by an inner join")
+    joined = skew_join(rentals, dimensions.candidates(role), role.fields, how, keys_like)
+    if dimensions.days:
+        joined = joined.where(scd2.was_current_after("batch_date"))
+    return joined.drop("is_current", *scd2.LOAD_COLUMNS)
 
 
-def with_key(rentals: DataFrame, dimensions: Dimensions, role: Role, how: str = "left") -> DataFrame:
-    """Add one key. Several matches multiply a rental; without any, a left join keeps it once."""
-    joined = _join(rentals, dimensions.candidates(role), role, how)
-    if role is CUSTOMER and dimensions.days:
-        if how != "inner":
-            raise ValueError("customers of several days can only be looked up by an inner join")
-        joined = joined.where(scd2.was_current_after(F.col("batch_date")))
-    return joined.select(*rentals.columns, role.key)
+def with_keys(
+    rentals: DataFrame, dimensions: Dimensions, keep: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """The kept columns and all six keys: one row per rental and combination of matches."""
+    keyed = rentals
+    for role in SMALL_ROLES:
+        keyed = with_key(keyed, dimensions, role, how)
+    return with_key(_narrow(keyed, keep), dimensions, CUSTOMER, how, rentals)
 
 
-def with_keys(rentals: DataFrame, dimensions: Dimensions, how: str = "left") -> DataFrame:
-    """Add all six keys: one row per rental and combination of matches."""
-    return reduce(lambda rows, role: with_key(rows, dimensions, role, how), ROLES, rentals)
+def with_highest_keys(rentals: DataFrame, dimensions: Dimensions, keep: Sequence[str]) -> DataFrame:
+    """The kept columns of the rentals that match in all six lookups, with the highest keys."""
 
+    def highest(role: Role) -> DataFrame:
+        candidates = dimensions.candidates(role)
+        return candidates.groupBy(*role.fields).agg(F.max(role.key).alias(role.key))
 
-def with_highest_keys(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The rentals that match in all six lookups, once each, with the highest matching keys."""
-    for role in ROLES:
-        candidates = dimensions.candidates(role).groupBy(*role.fields)
-        rentals = _join(rentals, candidates.agg(F.max(role.key).alias(role.key)), role, "inner")
-    return rentals
+    keyed = rentals
+    for role in SMALL_ROLES:
+        keyed = lookup(keyed, highest(role), role.fields)
+    return skew_join(_narrow(keyed, keep), highest(CUSTOMER), CUSTOMER.fields, keys_like=rentals)
 
 
 def resolved_rentals(rentals: DataFrame) -> DataFrame:
@@ -113,38 +143,56 @@ def resolved_rentals(rentals: DataFrame) -> DataFrame:
     return rentals.where(all_present(role.key for role in ROLES))
 
 
-def with_match_counts(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
+def with_match_counts(
+    rentals: DataFrame, dimensions: Dimensions, roles: Sequence[Role] = SMALL_ROLES
+) -> DataFrame:
     """Add the number of rows that each lookup finds, without multiplying or dropping a rental."""
     counted = rentals
-    for role in ROLES:
-        candidates = dimensions.candidates(role).groupBy(*role.fields)
-        if role is CUSTOMER and dimensions.days:
-            days = dimensions.days
-            per_day = F.array(*[F.count_if(scd2.was_current_after(date_literal(d))) for d in days])
-            own_day = F.array_position(date_array(days), F.col("batch_date")).cast("int") - 1
-            counted = _join(counted, candidates.agg(per_day.alias(role.matches)), role, "left")
-            counted = counted.withColumn(role.matches, F.get(role.matches, own_day))
+    for role in roles:
+        if role is CUSTOMER:
+            counts = dimensions.match_counts(role)
+            counted = _own_day(skew_join(counted, counts, role.fields, "left", rentals), dimensions)
         else:
-            counted = _join(counted, candidates.agg(F.count("*").alias(role.matches)), role, "left")
-    matches = [F.coalesce(role.matches, F.lit(0)).alias(role.matches) for role in ROLES]
-    return counted.select(*rentals.columns, *matches)
+            counted = lookup(counted, dimensions.match_counts(role), role.fields, "left")
+    return counted.fillna(0, [role.matches for role in roles])
+
+
+def tally_matches(
+    rentals: DataFrame, dimensions: Dimensions, by: Sequence[Column], *totals: Column
+) -> DataFrame:
+    """The ``totals`` of rentals that agree in ``by``, day, customer and all six match counts.
+
+    Rentals are added up before they meet the customers. What is shuffled is narrow, and a customer
+    with a third of all rentals brings only a few rows a day, so this join needs no salt.
+    """
+    groups = ["batch_date", "customer_id", *by, *[role.matches for role in SMALL_ROLES]]
+    tallies = with_match_counts(rentals, dimensions).groupBy(*groups).agg(*totals)
+    joined = tallies.join(dimensions.match_counts(CUSTOMER), "customer_id", "left")
+    return _own_day(joined, dimensions).fillna(0, CUSTOMER.matches)
 
 
 def misses(role: Role) -> Column:
-    """After ``with_match_counts``: whether the lookup finds nothing."""
-    return F.col(role.matches) == 0
+    """Given match counts: whether the lookup finds nothing."""
+    return F.expr(f"{role.matches} = 0")
 
 
-def fact_count() -> Column:
-    """After ``with_match_counts``: the number of facts that a complete rental gives."""
-    return reduce(mul, [F.col(role.matches) for role in ROLES])
+def fact_count(roles: Sequence[Role] = ROLES) -> Column:
+    """Given match counts: the number of facts that a complete rental gives."""
+    return F.expr(" * ".join(role.matches for role in roles))
 
 
 def joined_row_count(roles: Sequence[Role] = ROLES) -> Column:
-    """After ``with_match_counts``: the rows that left joins for these roles make of a rental."""
-    return reduce(mul, [F.greatest(role.matches, F.lit(1)) for role in roles])
+    """Given match counts: the rows that left joins for these roles make of a rental."""
+    return F.expr(" * ".join(f"greatest({role.matches}, 1)" for role in roles))
+
+
+def _narrow(keyed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return keyed.select(*dict.fromkeys([*keep, "customer_id"]), *[role.key for role in SMALL_ROLES])
 
 
-def _join(rentals: DataFrame, table: DataFrame, role: Role, how: str) -> DataFrame:
-    join = skew_join if role is CUSTOMER else lookup
-    return join(rentals, table, role.fields, how)
+def _own_day(counted: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Of a customer's match counts for several days, keep that of the row's ``batch_date``."""
+    if not dimensions.days:
+        return counted
+    index = F.array_position(date_array(dimensions.days), F.col("batch_date")).cast("int") - 1
+    return counted.withColumn(CUSTOMER.matches, F.get(CUSTOMER.matches, index))

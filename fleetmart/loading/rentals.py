@@ -31,15 +31,21 @@ def delivered_total() -> Column:
 
 def with_measures(rentals: DataFrame) -> DataFrame:
     """Add the four measures of the fact table to flat rentals."""
+    return with_amounts(with_duration(rentals))
+
+
+def with_duration(rentals: DataFrame) -> DataFrame:
+    """Add ``rental_duration_days``, null if a date is unreadable."""
     start, end = parse_date(F.col("start_date")), parse_date(F.col("end_date"))
-    days, total = F.col("rental_duration_days"), F.col("total_rental_amount")
+    return rentals.withColumn("rental_duration_days", measures.rental_duration_days(start, end))
+
+
+def with_amounts(rentals: DataFrame) -> DataFrame:
+    """Add the three measures that follow from the amount, the quantity and the duration."""
+    days, total = F.col("rental_duration_days"), delivered_total()
     return rentals.withColumns(
         {
-            "rental_duration_days": measures.rental_duration_days(start, end),
-            "total_rental_amount": delivered_total(),
-        }
-    ).withColumns(
-        {
+            "total_rental_amount": total,
             "average_daily_rental_amount": measures.average_daily_rental_amount(total, days),
             "is_long_rental": measures.is_long_rental(days),
         }

@@ -5,14 +5,17 @@ its make and branch given the customer, its route and length given the branch, a
 the model. Each term is reported, so that whoever follows up can see what stood out.
 """
 
+import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart import star
+from fleetmart.concurrency import together
 from fleetmart.loading.lookups import Dimensions
-from fleetmart.loading.rentals import complete_rentals, with_measures
+from fleetmart.loading.rentals import complete_rentals, with_duration
 from fleetmart.operators.joins import lookup, skew_join
 from fleetmart.sources.scratch import stage
 
@@ -32,12 +35,19 @@ _MOST_PRICE_SURPRISE = 30.0
 def score_rentals(rentals: DataFrame, facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each complete flat rental with its five surprises, their sum and the ``main_reason``."""
     history = stage(_history(facts, dimensions))
-    scored = with_measures(complete_rentals(rentals)).select(
+    customers, branches, prices = together(
+        rentals.sparkSession,
+        lambda: _Habits.learn(history, "customer_id", CUSTOMER_TERMS),
+        lambda: _Habits.learn(history, "pickup_location", BRANCH_TERMS),
+        lambda: stage(_usual_prices(history)),
+    )
+    scored = with_duration(complete_rentals(rentals)).select(
         "record_no", "batch_date", "rental_id", *_traits()
     )
-    scored = _with_surprises(scored, history, "customer_id", CUSTOMER_TERMS)
-    scored = _with_surprises(scored, history, "pickup_location", BRANCH_TERMS)
-    scored = _with_price_surprise(scored, history)
+    scored = _with_price_surprise(scored, prices)
+    scored = branches.judge(lookup(scored, branches.profiles, "pickup_location", "left"))
+    scored = scored.drop("model", "log_rate", *BRANCH_TERMS.values())
+    scored = customers.judge(skew_join(scored, customers.profiles, "customer_id", "left", rentals))
 
     terms = {term: F.col(f"{term}_surprise") for term in (*CUSTOMER_TERMS, *BRANCH_TERMS, "price")}
     largest = F.greatest(
@@ -82,57 +92,67 @@ def _traits() -> list[str | Column]:
     ]
 
 
-def _with_surprises(
-    rentals: DataFrame, history: DataFrame, given: str, terms: Mapping[str, str]
-) -> DataFrame:
-    """Add how unlikely each term's value is for the rental's ``given``, a customer or a branch.
+@dataclass(frozen=True)
+class _Habits:
+    """What each customer, or each branch, has rented so far, and the same for the whole market.
 
-    Each of those brings one map of its counts, no larger than the cars and locations allow.
+    A profile holds one map of counts per term, no larger than the cars and locations allow. Spark
+    searches a map from its start, so the commonest values come first.
     """
 
-    def label(column: str) -> Column:
-        return F.concat(F.lit(f"{column}="), column)
-
-    counts = stage(
-        history.select(given, F.posexplode(F.array(*map(label, terms.values()))).alias("term", "label"))
-        .dropna()
-        .groupBy(given, "term", "label")
-        .count()
-    )
-    profiles = counts.groupBy(given).agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("seen"),
-        (F.sum("count") / len(terms)).alias("rentals"),
-    )
-    market = (
-        counts.groupBy("term", "label")
-        .agg(F.sum("count").alias("count"))
-        .select("label", F.col("count") / F.sum("count").over(Window.partitionBy("term")))
-        .agg(F.map_from_entries(F.collect_list(F.struct("*"))))
-    )
-
-    def surprise(column: str) -> Column:
-        share = F.coalesce(F.try_element_at(market.scalar(), label(column)), F.lit(_UNSEEN_SHARE))
-        own = F.zeroifnull(F.try_element_at("seen", label(column)))
-        return F.log((F.zeroifnull("rentals") + _MARKET_WEIGHT) / (own + _MARKET_WEIGHT * share))
-
-    return skew_join(rentals, profiles, given, "left").select(
-        *rentals.columns,
-        *[surprise(column).alias(f"{term}_surprise") for term, column in terms.items()],
-    )
+    terms: Mapping[str, str]
+    profiles: DataFrame
+    market: DataFrame
+
+    @classmethod
+    def learn(cls, history: DataFrame, owner: str, terms: Mapping[str, str]) -> "_Habits":
+        values = [F.col(column).alias(term) for term, column in terms.items()]
+        seen = history.unpivot(owner, values, "term", "value").dropna()
+        counts = stage(seen.groupBy(*seen.columns).count())
+
+        def profile(term: str) -> Column:
+            entries = F.collect_list(F.when(F.col("term") == term, F.struct("count", "value")))
+            ordered = F.sort_array(entries, asc=False)
+            return F.map_from_arrays(ordered["value"], ordered["count"]).alias(f"{term}_counts")
+
+        rentals = (F.sum("count") / len(terms)).alias("rentals")
+        share = F.sum("count") / F.sum(F.sum("count")).over(Window.partitionBy("term"))
+        return cls(
+            terms,
+            stage(counts.groupBy(owner).agg(rentals, *map(profile, terms))),
+            stage(counts.groupBy("term", "value").agg(share.alias("share"))),
+        )
+
+    def judge(self, rentals: DataFrame) -> DataFrame:
+        """Turn the profile joined to each rental into the surprise of each term."""
+        for term, column in self.terms.items():
+            shares = self.market.where(f"term = '{term}'").selectExpr(f"value AS {column}", "share")
+            market = _MARKET_WEIGHT * F.coalesce("share", F.lit(_UNSEEN_SHARE))
+            own = F.zeroifnull(F.try_element_at(f"{term}_counts", column))
+            surprise = F.log((F.zeroifnull("rentals") + _MARKET_WEIGHT) / (own + market))
+            rentals = (
+                lookup(rentals, shares, column, "left")
+                .withColumn(f"{term}_surprise", surprise)
+                .drop("share", f"{term}_counts")
+            )
+        return rentals.drop("rentals")
+
+
+def _usual_prices(history: DataFrame) -> DataFrame:
+    """Each model's ``median`` log rate, and the ``spread`` of a Laplace law with its quartiles."""
+    quartiles = F.percentile_approx("log_rate", [0.25, 0.5, 0.75], 1_000)
+    spread = F.greatest((quartiles[2] - quartiles[0]) / math.log(4), F.lit(_LEAST_SPREAD))
+    models = history.groupBy("make", "model")
+    return models.agg(quartiles[1].alias("median"), spread.alias("spread"))
 
 
-def _with_price_surprise(rentals: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the distance of the daily price from the model's median, as under a Laplace law.
+def _with_price_surprise(rentals: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the distance of the daily price from the model's median, in spreads.
 
     An unknown model says nothing about the price; a price of zero or less gets the most surprise.
     """
-    quartiles = F.percentile_approx("log_rate", [0.25, 0.5, 0.75], 1_000)
-    usual = history.groupBy("make", "model").agg(
-        quartiles[1].alias("median"),
-        F.greatest((quartiles[2] - quartiles[0]) / F.log(F.lit(4)), F.lit(_LEAST_SPREAD)).alias("spread"),
-    )
     distance = F.zeroifnull(F.abs(F.col("log_rate") - F.col("median")) / F.col("spread"))
     surprise = F.least(F.when(F.isnotnull("log_rate"), distance), F.lit(_MOST_PRICE_SURPRISE))
-    return lookup(rentals, stage(usual), ["make", "model"], "left").select(
+    return lookup(rentals, prices, ["make", "model"], "left").select(
         *rentals.columns, surprise.alias("price_surprise")
     )

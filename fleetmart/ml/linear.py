@@ -18,10 +18,17 @@ _NEUTRAL_WEIGHT = 0.01
 
 
 def fit(
-    examples: DataFrame, estimator: Estimator, numbers: Sequence[str], categories: Sequence[str] = ()
+    examples: DataFrame,
+    estimator: Estimator,
+    numbers: Sequence[str],
+    categories: Sequence[str] = (),
+    merge_equal: bool = False,
 ) -> PipelineModel:
     """Fit the estimator to ``label``. Null and unseen categories score as no category at all.
 
+    With ``merge_equal``, equal examples become one of greater weight. That leaves the fit as it
+    is, and bounds an iterative solver's work by the distinct examples instead of by the facts.
+
     Two neutral examples of slight weight, one per label, keep the model defined when the history
     is empty or shows a single outcome.
     """
@@ -37,6 +44,9 @@ def fit(
         *[F.col(name).cast("double") for name in numbers],
         *categories,
     )
+    if merge_equal:
+        merged = weighted.groupBy("label", *numbers, *categories)
+        weighted = merged.agg(F.sum("weight").alias("weight"))
     indexes = [f"{name}_index" for name in categories]
     indicators = [f"{name}_indicators" for name in categories]
     encoders = [

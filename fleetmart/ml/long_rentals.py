@@ -15,6 +15,9 @@ from fleetmart.sources.scratch import stage
 # Every customer starts from one long and four short rentals, so that a thin record says little.
 _PRIOR_LONG, _PRIOR_SHORT = 1, 4
 
+# Habits are log odds in steps of this size, so that customers with like records look the same.
+_HABIT_STEP = 0.125
+
 
 def pickups(
     facts: DataFrame, customer_dim: DataFrame, cars: DataFrame, calendar: DataFrame
@@ -54,6 +57,7 @@ class LongRentalModel:
             LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4),
             ["habit"],
             list(linear.season_and_place()),
+            merge_equal=True,
         )
         return cls(pipeline, habits)
 
@@ -64,8 +68,8 @@ class LongRentalModel:
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self.pipeline.save(f"{path}/pipeline")
         self.habits.write.parquet(f"{path}/habits")
+        self.pipeline.save(f"{path}/pipeline")
 
     def score(self, rentals: DataFrame) -> DataFrame:
         """Add the ``probability`` of a long rental. The label is not needed."""
@@ -76,4 +80,5 @@ class LongRentalModel:
 
 def _with_features(rentals: DataFrame) -> DataFrame:
     odds = (F.zeroifnull("long") + _PRIOR_LONG) / (F.zeroifnull("short") + _PRIOR_SHORT)
-    return rentals.withColumns({**linear.season_and_place(), "habit": F.log(odds)})
+    habit = F.rint(F.log(odds) / _HABIT_STEP) * _HABIT_STEP
+    return rentals.withColumns({**linear.season_and_place(), "habit": habit})

@@ -37,6 +37,7 @@ def return_probabilities(
         standings.where(~is_real).withColumn("label", F.col("rented_again")),
         LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4),
         list(features),
+        merge_equal=True,
     )
     return model.transform(standings.where(is_real)).select(
         "customer_id", "recency_days", "rented_again", linear.positive_probability()

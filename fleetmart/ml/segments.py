@@ -12,7 +12,8 @@ from fleetmart.sources.scratch import stage
 
 SEGMENTS = 5
 
-_CUSTOMERS_PER_TASK = 1_000_000
+# Tasks grow with the square root of the customers, up to this size.
+_MOST_CUSTOMERS_PER_TASK = 1_000_000
 
 # A feature that varies less than this differs only by the noise of floating-point sums.
 _CONSTANT_BELOW = 1e-9
@@ -20,17 +21,20 @@ _CONSTANT_BELOW = 1e-9
 
 def customer_profiles(facts: DataFrame, customer_dim: DataFrame) -> DataFrame:
     """Per customer with facts: their number, mean revenue and shares of long and one-way ones."""
-    rentals = facts.withColumn("one_way", star.is_one_way())
-    columns = ("total_rental_amount", "is_long_rental", "one_way")
-    return (
-        star.with_customer_id(rentals, customer_dim, *columns)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("rental_count"),
-            F.avg(F.greatest("total_rental_amount", F.lit(0.0))).alias("avg_revenue"),
-            (F.count_if("is_long_rental") / F.count("*")).alias("long_share"),
-            (F.count_if("one_way") / F.count("*")).alias("one_way_share"),
-        )
+    totals = star.per_customer(
+        facts,
+        customer_dim,
+        rental_count=(F.sum, F.lit(1)),
+        revenue=(F.sum, F.greatest("total_rental_amount", F.lit(0.0))),
+        long_rentals=(F.sum, F.col("is_long_rental").cast("int")),
+        one_way_rentals=(F.sum, star.is_one_way().cast("int")),
+    )
+    return totals.selectExpr(
+        "customer_id",
+        "rental_count",
+        "revenue / rental_count AS avg_revenue",
+        "long_rentals / rental_count AS long_share",
+        "one_way_rentals / rental_count AS one_way_share",
     )
 
 
@@ -56,7 +60,7 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     points = profiles.withColumn(
         "features", array_to_vector(F.array(*map(_standardised, measures, moments)))
     )
-    tasks = math.ceil(customers / _CUSTOMERS_PER_TASK)
+    tasks = math.ceil(customers / min(100 * math.sqrt(customers), _MOST_CUSTOMERS_PER_TASK))
     laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2).fit(laid_out)
 

@@ -1,17 +1,21 @@
 """Graph algorithms as repeated joins over an edge table of ``source``, ``target`` and ``weight``.
 
 Every pass ends in a staged table, so plans stay short and a lost executor costs one pass at most.
+Where a task works on a piece of the graph in memory, that piece has been counted first.
 """
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.operators.joins import lookup, skew_join
+from fleetmart.operators.joins import hot_key_rows, lookup, shuffle_partitions, skew_join
 from fleetmart.sources.scratch import stage
 
-_RANK_STEPS_PER_PASS = 12
+RANK_ROWS_PER_BLOCK = 1_000_000
 
 # A path's cost and number of edges share one integer, which orders paths by cost and then by
 # edges, adds up along a path, and keeps the minimum a plain hash aggregate.
@@ -23,19 +27,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node follows whichever of
     itself and its neighbours hashes lowest, and followers of one leader become one node. The graph
-    shrinks by a constant share per pass, so even a long chain takes logarithmically many.
+    shrinks by a constant share per pass, so even a long chain takes logarithmically many. Once no
+    more edges are left than one key may send to a task, a task unites the rest.
     """
     remaining = stage(_simple(edges))
     passes = []
-    while not passes or not remaining.isEmpty():
+    while remaining.count() > hot_key_rows(edges.sparkSession):
         leaders = stage(_leaders(remaining, seed=len(passes)))
         remaining = stage(_simple(_relabel(remaining, leaders)))
         passes.append(leaders)
 
-    labels = passes.pop()
+    labels = stage(_unite(remaining))
     for leaders in reversed(passes):
-        labels = _follow(leaders, labels)
-    labels = stage(labels) if passes else labels
+        labels = stage(_follow(leaders, labels))
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -50,48 +54,55 @@ def communities(edges: DataFrame) -> DataFrame:
     are disjoint, so their gains add up and modularity never falls.
     """
     links = stage(_sum_weights(both_directions(edges)))
-    total = links.agg(F.sum("weight")).first()[0] or 1
-    members = stage(
-        connected_components(_best_targets(links, F.col("weight"))).select(
-            "node", F.col("component").alias("label")
-        )
-    )
-    links = stage(_sum_weights(_relabel(links, members)))
-    while not (merges := stage(_mutual_merges(links, total))).isEmpty():
-        members = stage(_follow(members, merges))
+    groups = connected_components(_best_targets(links, F.col("weight")))
+    merges = members = stage(groups.select("node", F.col("component").alias("label")))
+    while True:
         links = stage(_sum_weights(_relabel(links, merges)))
-    return members.withColumnRenamed("label", "community")
+        merges = stage(_mutual_merges(links))
+        if merges.isEmpty():
+            return members.withColumnRenamed("label", "community")
+        members = stage(_follow(members, merges))
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-12,
+    rows_per_block: int = RANK_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """``node`` and its weighted PageRank ``score``, with a total error below ``tolerance``.
 
-    Random jumps pass through one extra node, the hub, which also collects from nodes without
-    outgoing edges. That leaves the proportions among the real nodes as they are, and makes a step
-    a single join and sum with no global total to fetch in between.
+    The scores are proportional to the fixed point at which every node holds 1 plus what it
+    receives, and dead ends pass nothing on. It is found by block Jacobi iteration: nodes are hashed
+    into blocks of bounded size, a task settles each block given what flows in from the others, and
+    a join carries those flows. Scores only rise, so the rise of their sum measures convergence.
     """
-    node_count = max(nodes.count(), 1)
-    moves = stage(_moves_with_hub(nodes, edges, node_count, damping))
-    scores = moves.where(F.isnull("source.node")).select(
-        F.col("target").alias("source"), F.col("share").alias("score")
+    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    moves = stage(
+        skew_join(edges, outflows, "source")
+        .select("source", "target", share)
+        .unionByName(nodes.selectExpr("node AS target", "1d AS share"), allowMissingColumns=True)
     )
-    # Each step shrinks the error at least by the damping factor, which bounds the passes needed.
-    shrink = damping**_RANK_STEPS_PER_PASS
-    for _ in range(math.ceil(math.log(tolerance / 2, shrink))):
-        previous = scores
-        for _ in range(_RANK_STEPS_PER_PASS):
-            scores = (
-                lookup(scores, moves, "source")
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-            )
-        scores = stage(scores)
-        if _total_change(previous, scores) * shrink / (1 - shrink) < tolerance:
+    blocks = max(1, math.ceil(moves.count() / rows_per_block))
+    source_block, target_block = (F.pmod(F.xxhash64(end), blocks) for end in ("source", "target"))
+    is_crossing = F.isnotnull("source") & (source_block != target_block)
+    steps = math.ceil(math.log(tolerance * (1 - damping) / 4, damping))
+
+    def settle(rows: DataFrame) -> tuple[DataFrame, float]:
+        settled = stage(_settle_blocks(_sum_shares(rows).withColumn("block", target_block), steps))
+        return settled, settled.agg(F.sum("score")).first()[0] or 1.0
+
+    scores, total = settle(moves.where(~is_crossing))
+    for _ in range(steps if blocks > 1 else 0):
+        carried = skew_join(moves.where(is_crossing), scores.toDF("source", "score"), "source")
+        inflows = carried.selectExpr("NULL AS source", "target", "share * score AS share")
+        previous_total = total
+        scores, total = settle(moves.where(~is_crossing).union(inflows))
+        if total - previous_total < total * tolerance * (1 - damping) / 4:
             break
-    real = scores.select("source.node", "score").where(F.isnotnull("node"))
-    return real.withColumn("score", F.col("score") / real.agg(F.sum("score")).scalar())
+    return scores.withColumn("score", F.col("score") / total)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -100,7 +111,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Weights are non-negative integers. A best path of more than n edges begins with a best path of
     exactly n, so extending only those doubles the length covered with each pass.
     """
-    partitions = edges.sparkSession._jconf.numShufflePartitions()
+    partitions = shuffle_partitions(edges.sparkSession)
     single = F.col("weight").cast("bigint") * _COST_UNIT + 1
     paths = stage(edges.select("source", "target", single.alias("length")))
     covered = 1
@@ -159,6 +170,30 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _unite(edges: DataFrame) -> DataFrame:
+    """``node`` and a ``label`` shared by all connected ones, for edges few enough for one task."""
+    node_type = dict(edges.dtypes)["source"]
+
+    def union_find(batches):
+        parents, arrow_type = {}, None
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            arrow_type = batch["source"].type
+            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
+                parents[root(source)] = root(target)
+        if nodes := list(parents):
+            columns = [pa.array(nodes, arrow_type), pa.array(map(root, nodes), arrow_type)]
+            yield pa.record_batch(columns, names=["node", "label"])
+
+    return edges.coalesce(1).mapInArrow(union_find, f"node {node_type}, label {node_type}")
+
+
 def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, keeping those that have none."""
     renames = labels.select(F.col("node").alias(column), F.col("label").alias("renamed"))
@@ -184,12 +219,14 @@ def _best_targets(edges: DataFrame, merit: Column) -> DataFrame:
     )
 
 
-def _mutual_merges(links: DataFrame, total: float) -> DataFrame:
+def _mutual_merges(links: DataFrame) -> DataFrame:
+    total = links.agg(F.sum("weight")).scalar()
     strengths = links.groupBy("source").agg(F.sum("weight").cast("double"))
     weighed = lookup(links, strengths.toDF("source", "source_strength"), "source")
     weighed = lookup(weighed, strengths.toDF("target", "target_strength"), "target")
     gain = F.col("weight") - F.col("source_strength") * F.col("target_strength") / total
-    choices = _best_targets(weighed.where((F.col("source") != F.col("target")) & (gain > 0)), gain)
+    gainful = weighed.withColumn("gain", gain).where("source != target AND gain > 0")
+    choices = _best_targets(gainful, F.col("gain"))
     return (
         choices.groupBy(
             F.greatest("source", "target").alias("node"), F.least("source", "target").alias("label")
@@ -200,40 +237,23 @@ def _mutual_merges(links: DataFrame, total: float) -> DataFrame:
     )
 
 
-def _moves_with_hub(
-    nodes: DataFrame, edges: DataFrame, node_count: int, damping: float
-) -> DataFrame:
-    """The ``share`` of its score that each source passes to each target.
+def _sum_shares(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("source", "target").agg(F.sum("share").alias("share"))
 
-    The hub is the null node. Nodes are wrapped in structs, which are equal even around a null.
-    """
-    hub = F.lit(None).cast(nodes.schema["node"].dataType)
 
-    def move(source: Column, target: Column, share: Column) -> list[Column]:
-        return [
-            F.struct(source.alias("node")).alias("source"),
-            F.struct(target.alias("node")).alias("target"),
-            share.alias("share"),
-        ]
+def _settle_blocks(moves: DataFrame, steps: int) -> DataFrame:
+    """Each block's fixed point. A move without a source is its target's constant inflow."""
 
-    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    along_edges = skew_join(edges, outflows, "source").select(
-        move(F.col("source"), F.col("target"), damping * F.col("weight") / F.col("outflow"))
-    )
-    to_hub = nodes.join(outflows.toDF("node", "outflow"), "node", "left").select(
-        move(F.col("node"), hub, F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping))
-    )
-    from_hub = nodes.select(move(hub, F.col("node"), F.lit(damping / node_count)))
-    within_hub = nodes.sparkSession.range(1, numPartitions=1).select(
-        move(hub, hub, F.lit(1 - damping))
-    )
-    return along_edges.union(to_hub).union(from_hub).union(within_hub)
+    def settle(block):
+        inflows, edges = block.filter(block["source"].is_null()), block.drop_null()
+        nodes = inflows["target"].combine_chunks()
+        sources = pc.index_in(edges["source"], nodes).to_numpy()
+        targets = pc.index_in(edges["target"], nodes).to_numpy()
+        shares = edges["share"].to_numpy()
+        scores = constant = inflows["share"].to_numpy()
+        for _ in range(steps):
+            scores = constant + np.bincount(targets, shares * scores[sources], len(nodes))
+        return pa.table({"node": nodes, "score": scores})
 
-
-def _total_change(before: DataFrame, after: DataFrame) -> float:
-    changes = (
-        after.unionByName(before.withColumn("score", -F.col("score")))
-        .groupBy("source")
-        .agg(F.abs(F.sum("score")).alias("change"))
-    )
-    return changes.agg(F.sum("change")).first()[0] or 0.0
+    node_type = dict(moves.dtypes)["target"]
+    return moves.groupBy("block").applyInArrow(settle, f"node {node_type}, score double")

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from fleetmart.operators.joins import skew_join
 
-# Halving steps that together span more days than the years 1 to 9999 have.
-_SEARCH_STEPS = [2**power for power in reversed(range(22))]
-
 
 def occupancy(periods: DataFrame, keys: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
     """Stretches ``first_day`` to ``last_day`` with the sum of each weight over the open periods.
@@ -95,15 +92,16 @@ def as_of_join(rows: DataFrame, changes: DataFrame, key: str, day: str, value: s
     ``changes`` has at most one row per key and day. They are folded into one sorted timeline per
     key, so the join never multiplies rows, and each row finds its entry by binary search.
     """
-    timelines = changes.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(day, value))).alias("timeline")
+    timelines = (
+        changes.groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct(day, value))).alias("timeline"))
+        .selectExpr(key, f"timeline.{day} AS _days", f"timeline.{value} AS _values")
     )
 
-    def advance(found: Column, step: Column) -> Column:
-        reached = F.get("timeline", found + step)[day] <= F.col(day)
-        return F.when(reached, found + step).otherwise(found)
+    def advance(found: Column, power: Column) -> Column:
+        probe = found + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get("_days", probe) <= F.col(day), probe).otherwise(found)
 
-    index = F.aggregate(F.lit(_SEARCH_STEPS), F.lit(-1), advance)
-    return skew_join(rows, timelines, key, "left").select(
-        *rows.columns, F.get("timeline", index)[value].alias(value)
-    )
+    powers = F.sequence(F.ceil(F.log2(F.array_size("_days"))).cast("int"), F.lit(0))
+    latest = F.get("_values", F.aggregate(powers, F.lit(-1), advance))
+    return skew_join(rows, timelines, key, "left").select(*rows.columns, latest.alias(value))

@@ -1,10 +1,14 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+import re
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.sources.scratch import stage
+
 # Session setting: the number of rows from which a key is spread over several tasks.
 HOT_KEY_SETTING = "spark.fleetmart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -13,9 +17,12 @@ LOOKUP_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_SALTS_PER_PARTITION = 2
+_SALTS_PER_PARTITION = 32
 _SALT = "_salt"
 
+# The planner takes a source that reports no size, such as JDBC, to hold exabytes.
+_UNKNOWN_SIZE = 2**56
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -30,60 +37,105 @@ def lookup(
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a few keys may dominate, with a table that grows with the data.
 
     Below the session's broadcast threshold Spark broadcasts the table, and skew does no harm.
-    Above it, the rows of each hot key are salted over all tasks and their partners are copied to
-    each. ``how`` is an inner or a left join. The salt reads every column, so narrow ``rows`` first.
+    Above it, each hot key is cut into salts in proportion to its rows, and its partners are copied
+    to each. ``how`` is an inner or a left join. The salt reads every column, so narrow ``rows``.
+
+    Finding the hot keys takes a pass over the key columns. If ``rows`` is costly to compute, give
+    the scan that it comes from as ``keys_like``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
-    keys = _as_list(on)
-    settings = rows.sparkSession._jconf
-    if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
+    keys, spark = _as_list(on), rows.sparkSession
+    if estimated_bytes(table) <= _broadcast_threshold(spark):
         return rows.join(table, keys, how)
-    hot = hot_key_test(rows, keys)
-    if hot is None:
+    hot = _hot_keys(rows if keys_like is None else keys_like, keys)
+    if not hot:
         return rows.join(table, keys, how)
 
-    salts = _SALTS_PER_PARTITION * settings.numShufflePartitions()
-    # A recomputed row must get the same salt, and sums of doubles may differ in their last bits.
+    per_row = _SALTS_PER_PARTITION * shuffle_partitions(spark) / sum(hot.values())
+    entries = ", ".join(f"{key}L, {math.ceil(count * per_row)}" for key, count in hot.items())
+    fingerprint = _fingerprint(rows, keys)
+    salts = F.expr(f"if({_is_among(fingerprint, hot)}, map({entries})[{fingerprint}], 1)")
+    # A recomputed row must get the same salt, which rules out random numbers and sums of doubles.
+    # Its partition is the same again, and tells apart copies that agree in every column.
     exact_columns = [name for name, data_type in rows.dtypes if "double" not in data_type]
-    salt = F.when(hot, F.pmod(F.hash(*exact_columns), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *exact_columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         rows.withColumn(_SALT, salt)
-        .join(table.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
+        .join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how)
         .drop(_SALT)
     )
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the most frequent keys of ``rows``, or None if no key is hot.
+    """A condition that holds for the most frequent keys of ``rows``, or None if no key is hot."""
+    hot = _hot_keys(rows, keys)
+    return F.expr(_is_among(_fingerprint(rows, keys), hot)) if hot else None
+
+
+def with_known_size(table: DataFrame) -> DataFrame:
+    """The table, or a staged copy if its source reports no size, so that joins can check it."""
+    return table if estimated_bytes(table) < _UNKNOWN_SIZE else stage(table)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate: file sizes for stored tables, and pessimistic after joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
-    The keys are counted on a sample. That decides only where rows are processed, never what comes
-    out, and a key beyond the thousand most frequent holds under a thousandth of the rows.
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key counts as too much for one task."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The fingerprints of the hot keys and their rows in a sample, most frequent first.
+
+    The sample decides only where rows are processed, never what comes out, and a key beyond the
+    thousand most frequent holds under a thousandth of the rows.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    fingerprint = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    frequent = (
+    return dict(
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .groupBy(F.expr(_fingerprint(rows, keys)))
         .count()
-        .where(F.col("count") >= hot_rows * fraction)
+        .where(f"count >= {hot_rows * fraction}")
         .orderBy(F.desc("count"))
         .take(_MOST_HOT_KEYS)
     )
-    return fingerprint.isin([row.fingerprint for row in frequent]) if frequent else None
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate: file sizes for stored tables, and pessimistic after joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys, in the types that ``rows`` has them in on either side."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
+
+
+def _is_among(fingerprint: str, hot: Iterable[int]) -> str:
+    return f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot)})"
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

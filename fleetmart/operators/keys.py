@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.concurrency import together
 from fleetmart.operators.ordering import number_rows
 
 
@@ -16,5 +17,9 @@ def assign_surrogate_keys(
     Keys follow ``order_by``, which must identify a row, and so do not depend on partitioning or
     on the order of arrival.
     """
-    largest = None if existing is None else existing.agg(F.max(key)).first()[0]
-    return number_rows(rows, order_by, key, first=(largest or 0) + 1).select(key, *rows.columns)
+    numbered, largest = together(
+        rows.sparkSession,
+        lambda: number_rows(rows, order_by, key),
+        lambda: None if existing is None else existing.agg(F.max(key)).first()[0],
+    )
+    return numbered.select((F.col(key) + (largest or 0)).alias(key), *rows.columns)

@@ -27,16 +27,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "latest.*")
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Add consecutive numbers from ``first`` in the given order, which must leave no ties."""
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add consecutive numbers from 1 in the given order, which must leave no ties."""
     sliced = _slice(rows, order)
     slices = sliced.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect()
     shifts = [0] * (max((row[_SLICE] for row in slices), default=0) + 1)
+    first_number = 1
     for index, first_place, size in sorted(slices):
-        shifts[index] = first - first_place
-        first += size
-    shift = F.lit(shifts).cast("array<bigint>")[F.col(_SLICE)]
-    return sliced.withColumn(name, F.col(_PLACE) + shift).drop(_SLICE, _PLACE)
+        shifts[index] = first_number - first_place
+        first_number += size
+    number = F.expr(f"{_PLACE} + array({', '.join(map(str, shifts))})[{_SLICE}]")
+    return sliced.withColumn(name, number).drop(_SLICE, _PLACE)
 
 
 def running_totals(

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,7 +14,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table."""
     return union_all(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        table.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name, table in tables.items()
     )
 
@@ -24,16 +23,11 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column of each table with its type, the table's rows and the nulls among them."""
 
     def describe(name: str, table: DataFrame) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(data_type).alias("data_type"),
-                F.count("*").alias("row_count"),
-                F.count_if(F.isnull(column)).alias("null_count"),
-            )
+        columns = ", ".join(
+            f"('{name}', '{column}', '{data_type}', count(*), count(*) - count(`{column}`))"
             for column, data_type in table.dtypes
-        ]
-        return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        )
+        return table.selectExpr(f"inline(array({columns}))")
 
-    return union_all(describe(name, table) for name, table in tables.items())
+    described = union_all(describe(name, table) for name, table in tables.items())
+    return described.toDF("table_name", "column_name", "data_type", "row_count", "null_count")

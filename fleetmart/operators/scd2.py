@@ -16,6 +16,7 @@ from fleetmart.functions.logic import any_of
 from fleetmart.operators.joins import skew_join
 from fleetmart.operators.keys import assign_surrogate_keys
 from fleetmart.operators.ordering import latest_per_key
+from fleetmart.sources.scratch import stage
 
 # The delivery days that opened and closed a version; null for what happened elsewhere.
 LOAD_COLUMNS = ("opened_on", "closed_on")
@@ -48,18 +49,29 @@ def apply_feed(dimension: DataFrame, feed: DataFrame, history: History) -> DataF
 
 
 def counted_rows(feed: DataFrame, history: History) -> DataFrame:
-    """The delivered rows that may open or close a version. Rows without an id never do."""
+    """The delivered rows that may open or close a version. Rows without an id never do.
+
+    Unless all are inserted, that is each id's first day (``is_first``) and the days that change
+    something. The window sees one row per id and day, and the result is staged for its two uses.
+    """
     rows = feed.where(F.isnotnull(history.business_id)).select(
         history.business_id, "batch_date", "record_no", *history.tracked
     )
     if history.insert_unchanged:
         return rows
-    return latest_per_key(rows, [history.business_id, "batch_date"], ["record_no"])
+    values = F.struct(*history.tracked)
+    days = Window.partitionBy(history.business_id).orderBy("batch_date")
+    return stage(
+        latest_per_key(rows, [history.business_id, "batch_date"], ["record_no"])
+        .withColumn("previous", F.lag(values).over(days))
+        .where(~values.eqNullSafe(F.col("previous")))
+        .select(*rows.columns, F.isnull("previous").alias("is_first"))
+    )
 
 
 def new_versions(dimension: DataFrame, counted: DataFrame, history: History) -> DataFrame:
     """The versions that the counted rows open, keyed by day and then id, all still current."""
-    opening = counted if history.insert_unchanged else _new_or_changed(dimension, counted, history)
+    opening = counted if history.insert_unchanged else _not_stored(dimension, counted, history)
     order = ["batch_date", history.business_id, "record_no"]
     return assign_surrogate_keys(opening, history.key, order, dimension).select(
         history.key,
@@ -78,43 +90,24 @@ def insert_versions(dimension: DataFrame, counted: DataFrame, history: History)
 
 
 def detect_changes(versions: DataFrame, counted: DataFrame, history: History) -> DataFrame:
-    """The current versions with ``changed_on``, the first day that contradicts them, or null.
-
-    A day's rows for an id are reduced to the lowest and highest value delivered: a version equals
-    all of them exactly if it equals both. An id thus brings one entry per day to the join, however
-    often it was delivered.
-    """
-    if history.null_safe:
-        compared = {"values": F.struct(*history.tracked)}
-    else:
-        compared = {name: F.col(name) for name in history.tracked}
-    deliveries = (
-        counted.groupBy(history.business_id, "batch_date")
-        .agg(
-            F.struct(
-                "batch_date",
-                *[F.min(value).alias(f"lowest_{name}") for name, value in compared.items()],
-                *[F.max(value).alias(f"highest_{name}") for name, value in compared.items()],
-            ).alias("day")
-        )
-        .groupBy(history.business_id)
-        .agg(F.collect_list("day").alias("days"))
+    """The current versions with ``changed_on``, the first day that contradicts them, or null."""
+    deliveries = _extremes(counted, history) if history.insert_unchanged else counted
+    timelines = deliveries.groupBy(history.business_id).agg(
+        F.collect_list(F.struct("batch_date", *history.tracked)).alias("deliveries")
     )
 
-    def date_if_contradicting(day: Column) -> Column:
-        later = F.isnull("opened_on") | (day["batch_date"] > F.col("opened_on"))
-        differs = any_of(
-            (value != day[f"lowest_{name}"]) | (value != day[f"highest_{name}"])
-            for name, value in compared.items()
-        )
-        return F.when(later & differs, day["batch_date"])
+    def differs(stored: Column, delivered: Column) -> Column:
+        return ~stored.eqNullSafe(delivered) if history.null_safe else stored != delivered
+
+    def date_if_contradicting(delivery: Column) -> Column:
+        later = F.isnull("opened_on") | (delivery["batch_date"] > F.col("opened_on"))
+        changed = any_of(differs(F.col(name), delivery[name]) for name in history.tracked)
+        return F.when(later & changed, delivery["batch_date"])
 
     current = current_versions(with_load_columns(versions))
-    return (
-        skew_join(current, deliveries, history.business_id, "left")
-        .withColumn("changed_on", F.array_min(F.transform("days", date_if_contradicting)))
-        .select(*current.columns, "changed_on")
-    )
+    changed_on = F.array_min(F.transform("deliveries", date_if_contradicting)).alias("changed_on")
+    joined = skew_join(current, timelines, history.business_id, "left")
+    return joined.select(*current.columns, changed_on)
 
 
 def close_versions(versions: DataFrame, counted: DataFrame, history: History) -> DataFrame:
@@ -136,33 +129,42 @@ def current_versions(dimension: DataFrame) -> DataFrame:
     return dimension.where(F.col("is_current"))
 
 
-def was_current_after(day: Column) -> Column:
-    """Whether a version was current once the deliveries through ``day`` had been applied."""
-    opened = F.isnull("opened_on") | (F.col("opened_on") <= day)
-    return opened & (F.col("is_current") | (F.col("closed_on") > day))
+def was_current_after(day: str) -> str:
+    """SQL for whether a version was current after the deliveries through ``day``, an expression."""
+    return f"(opened_on IS NULL OR opened_on <= {day}) AND (is_current OR closed_on > {day})"
 
 
 def with_load_columns(dimension: DataFrame) -> DataFrame:
     """The dimension with ``opened_on`` and ``closed_on``, added as nulls if it has none yet."""
     missing = [name for name in LOAD_COLUMNS if name not in dimension.columns]
-    return dimension.select("*", *[F.lit(None).cast("date").alias(name) for name in missing])
-
+    return dimension.selectExpr("*", *[f"CAST(NULL AS date) AS {name}" for name in missing])
 
-def _new_or_changed(dimension: DataFrame, counted: DataFrame, history: History) -> DataFrame:
-    """An id's first row unless a current version equals it, and later rows that change something.
 
-    The window sees one row per id and day.
-    """
-    values = F.struct(*history.tracked)
-    days = Window.partitionBy(history.business_id).orderBy("batch_date")
-    changes = (
-        counted.withColumns({"values": values, "previous": F.lag(values).over(days)})
-        .where(~F.col("values").eqNullSafe(F.col("previous")))
-        .withColumn("is_first", F.isnull("previous"))
-    )
+def _not_stored(dimension: DataFrame, counted: DataFrame, history: History) -> DataFrame:
+    """The counted rows, less an id's first one if a current version equals it."""
+    values = F.struct(*history.tracked).alias("values")
     stored = (
         current_versions(dimension)
-        .select(history.business_id, values.alias("values"), F.col("is_current").alias("is_first"))
+        .select(history.business_id, values, F.col("is_current").alias("is_first"))
         .distinct()
     )
-    return changes.join(stored, stored.columns, "left_anti").select(*counted.columns)
+    return counted.select("*", values).join(stored, stored.columns, "left_anti").drop("values")
+
+
+def _extremes(rows: DataFrame, history: History) -> DataFrame:
+    """At most two rows per id and day, which a version equals only if it equals all of the day's.
+
+    They hold the lowest and the highest values. Where nulls are no difference, each column is
+    taken on its own, which passes over them.
+    """
+
+    def extreme(pick) -> Column:
+        if history.null_safe:
+            return pick(F.struct(*history.tracked))
+        return F.struct(*[pick(name).alias(name) for name in history.tracked])
+
+    return (
+        rows.groupBy(history.business_id, "batch_date")
+        .agg(F.array(extreme(F.min), extreme(F.max)).alias("extremes"))
+        .select(history.business_id, "batch_date", F.inline(F.array_distinct("extremes")))
+    )

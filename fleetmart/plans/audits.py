@@ -1,22 +1,18 @@
 """Audits of the deliveries, the fact load and the stored star."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.loading.facts import dimension_row_counts
+from fleetmart.loading.facts import report_dimension_sizes
 from fleetmart.plans import inputs
-from fleetmart.quality import feeds, load, stored
+from fleetmart.quality import feeds, impact, load, stored, suggestions, uploads
 from fleetmart.schemas import STAR
-from fleetmart.sources.warehouse import read_table, read_tables
-
-log = logging.getLogger(__name__)
+from fleetmart.sources.warehouse import Warehouse, read_table, read_tables
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at each stage of the fact load, per day. The dimensions' sizes are logged."""
     dimensions = inputs.dimensions(spark, data_dir)
-    log.info("dimension rows: %s", dict(dimension_row_counts(dimensions).collect()))
+    report_dimension_sizes(dimensions)
     return load.stage_counts(inputs.rentals(spark, data_dir), dimensions)
 
 
@@ -40,7 +36,37 @@ def unmatched_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch that was probably meant by each misspelt location name."""
     locations = read_table(spark, data_dir, "location_dim")
-    return load.suggest_locations(inputs.rentals(spark, data_dir), locations)
+    return suggestions.suggest_locations(inputs.rentals(spark, data_dir), locations)
+
+
+def car_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The car that was probably meant by each unknown make and model, if it is not a new one."""
+    cars = read_table(spark, data_dir, "car_dim")
+    return suggestions.suggest_cars(inputs.rentals(spark, data_dir), cars)
+
+
+def customer_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer that was probably meant by each padded or re-cased id on a rental."""
+    customer_dim = read_table(spark, data_dir, "customer_dim")
+    return suggestions.suggest_customer_ids(inputs.rentals(spark, data_dir), customer_dim)
+
+
+def merge_insert_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts and revenue per day that inserting unchanged customers again would add."""
+    return impact.merge_insert_overcount(
+        inputs.rentals(spark, data_dir),
+        read_table(spark, data_dir, "customer_feed"),
+        inputs.dimensions(spark, data_dir),
+    )
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rentals and corrections will change the revenue reported for each month."""
+    return impact.restated_revenue(
+        Warehouse(spark, data_dir, data_dir).read_facts(),
+        inputs.rentals(spark, data_dir),
+        inputs.dimensions(spark, data_dir),
+    )
 
 
 def rental_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +76,22 @@ def rental_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rental_file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that rental files really hold, which a fixed schema would hide."""
-    return feeds.json_shapes(read_table(spark, data_dir, "rental_files"))
+    return uploads.json_shapes(read_table(spark, data_dir, "rental_files"))
+
+
+def customer_file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fields the records of customer files really have, and how many are headers."""
+    return uploads.csv_shapes(read_table(spark, data_dir, "customer_files"))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that repeat the text of an earlier one under another name."""
+    return uploads.resent_files(*read_tables(spark, data_dir, "rental_files", "customer_files"))
+
+
+def rental_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each redelivery that changes a rental, with the fields and the money that it changes."""
+    return feeds.rental_corrections(inputs.rentals(spark, data_dir))
 
 
 def repeated_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,5 +48,5 @@ def stratified_rental_sample(
 ) -> DataFrame:
     """Store a weighted sample of each branch's facts, and estimate two shares from it."""
     warehouse = Warehouse(spark, data_dir, target)
-    sample = estimates.sample_facts(warehouse.read("rentals_fact"), seed=seed)
+    sample = estimates.sample_facts(warehouse.table("rentals_fact"), seed=seed)
     return estimates.sample_shares(warehouse.publish("rental_sample", sample))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart import schemas, star
+from fleetmart.concurrency import together
 from fleetmart.functions.dates import format_batch_date
 from fleetmart.loading import customers, daily, dimensions, facts
 from fleetmart.loading.deliveries import FileDeliveries, read_and_quarantine
@@ -129,7 +130,7 @@ def daily_load(
     else:
         daily.catch_up(warehouse, deliveries)
     versions = warehouse.read("customer_dim").select("customer_key", "customer_id", "effective_date")
-    return skew_join(warehouse.read_facts(), versions, "customer_key").select(
+    return skew_join(warehouse.read_loaded_facts(), versions, "customer_key").select(
         "batch_date", "customer_id", "effective_date", *schemas.RENTALS_FACT
     )
 
@@ -139,12 +140,14 @@ def daily_load_from_files(
 ) -> DataFrame:
     """Land all uploads, run the daily load on the files, and return the distinct loaded rentals."""
     warehouse = Warehouse(spark, data_dir, target)
-    customer_landing = inputs.landed(spark, data_dir, "customer_files")
-    rental_landing = inputs.landed(spark, data_dir, "rental_files")
-    rental_landing.open_days(customer_landing.days())
-    daily.catch_up(
-        warehouse, FileDeliveries(customer_landing, rental_landing, warehouse.table("corrupt_files"))
+    customer_landing, rental_landing = together(
+        spark,
+        lambda: inputs.landed(spark, data_dir, "customer_files"),
+        lambda: inputs.landed(spark, data_dir, "rental_files"),
     )
+    rental_landing.open_days(customer_landing.days())
+    quarantine = warehouse.table("corrupt_files")
+    daily.catch_up(warehouse, FileDeliveries(customer_landing, rental_landing, quarantine))
     columns = (
         "car_key",
         "pickup_location_key",
@@ -155,9 +158,8 @@ def daily_load_from_files(
         "quantity",
         "total_rental_amount",
     )
-    loaded = star.with_customer_id(
-        warehouse.read_facts(), warehouse.read("customer_dim"), "batch_date", "rental_id", *columns
-    )
+    stored = warehouse.read_loaded_facts(), warehouse.read("customer_dim")
+    loaded = star.with_customer_id(*stored, "batch_date", "rental_id", *columns)
     return loaded.select("batch_date", "rental_id", "customer_id", *columns).distinct()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.concurrency import together
 from fleetmart.loading import corrections, daily, dimensions, history
 from fleetmart.loading.lookups import Dimensions
 from fleetmart.loading.rentals import delivered_total
@@ -40,9 +41,12 @@ def replay_rejected_rentals(
     warehouse = Warehouse(spark, data_dir, target)
     if not warehouse.table("rejected_rentals").exists():
         _quarantine(warehouse)
-    daily.catch_up_customers(warehouse, warehouse.read("customer_feed"))
-    dimensions.enter_cars(warehouse)
-    dimensions.enter_locations(warehouse)
+    together(
+        spark,
+        lambda: daily.catch_up_customers(warehouse, warehouse.read("customer_feed")),
+        lambda: dimensions.enter_cars(warehouse),
+        lambda: dimensions.enter_locations(warehouse),
+    )
     recovered = F.isnull("stage")
     return corrections.replay_quarantine(warehouse).select(
         "record_no",

@@ -163,15 +163,16 @@ def lookup_end_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_resolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six keys of the rentals that find them all."""
-    keyed = lookups.with_keys(_valid(spark, data_dir), inputs.dimensions(spark, data_dir))
+    tables = inputs.dimensions(spark, data_dir)
+    keyed = lookups.with_keys(_valid(spark, data_dir), tables, ["record_no"])
     keys = [role.key for role in lookups.ROLES]
     return lookups.resolved_rentals(keyed).select("record_no", *keys)
 
 
 def project_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid rentals in the shape of the fact table, before those with null keys are dropped."""
-    keyed = lookups.with_keys(_valid(spark, data_dir), inputs.dimensions(spark, data_dir))
-    return facts.project_facts(rentals.with_measures(keyed), ("record_no",))
+    tables = inputs.dimensions(spark, data_dir)
+    return facts.build_facts(inputs.rentals(spark, data_dir), tables, ["record_no"], how="left")
 
 
 def build_fact_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +210,8 @@ def _measured(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def _looked_up(spark: SparkSession, data_dir: str, role: lookups.Role) -> DataFrame:
     wanted = _valid(spark, data_dir).select("record_no", *role.fields)
-    return lookups.with_key(wanted, inputs.dimensions(spark, data_dir), role)
+    keyed = lookups.with_key(wanted, inputs.dimensions(spark, data_dir), role)
+    return keyed.select(*wanted.columns, role.key)
 
 
 def _customer_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

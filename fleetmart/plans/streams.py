@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetmart.operators.profiling import union_all
-from fleetmart.schemas import CUSTOMER_DIM
+from fleetmart.schemas import CUSTOMER_DIM, RENTALS_FACT
 from fleetmart.sources.warehouse import Warehouse
 from fleetmart.streaming import customers, rentals
 from fleetmart.streaming.inbox import replay
@@ -19,7 +19,8 @@ from fleetmart.streaming.inbox import replay
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load facts as deliveries land, each record exactly once."""
-    return _replay(spark, data_dir, rentals.start_fact_load, "rental_feed").read("streamed_facts")
+    facts = _replay(spark, data_dir, rentals.start_fact_load, "rental_feed").read("rentals_fact")
+    return facts.where("record_no IS NOT NULL").select("record_no", "batch_date", *RENTALS_FACT)
 
 
 def stream_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:

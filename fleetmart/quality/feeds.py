@@ -5,13 +5,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.logic import sum_where
+from fleetmart.functions.logic import any_of, names_where, sum_where
+from fleetmart.functions.measures import cents
+from fleetmart.loading.rentals import complete_rentals, delivered_total
+from fleetmart.operators.ordering import Sequences
 from fleetmart.schemas import RENTAL_FIELDS, TRACKED_FIELDS
-from fleetmart.sources.rental_json import STRICT_JSON, with_records
-
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
-_TEXT_MAP = "map<string, string>"
 
 
 def profile_rentals(rentals: DataFrame) -> DataFrame:
@@ -53,48 +51,24 @@ def repeated_ids(rentals: DataFrame, customer_feed: DataFrame) -> DataFrame:
     )
 
 
-def json_shapes(files: DataFrame) -> DataFrame:
-    """Per day, the key paths (two levels deep) and JSON types found in sound rental files.
-
-    Read as text, the string "1" and the number 1 look alike. So every JSON string, keys included,
-    first gets a leading mark; after that, the first character of a value tells its type.
-    """
-    marked = F.regexp_replace("content", _JSON_STRING, f'"{_STRING_MARK}$1"')
-    records = with_records(files.withColumn("content", marked), _TEXT_MAP).select(
-        "batch_date", "file_name", F.explode_outer("records").alias("record")
-    )
-
-    def shape(entry: Column, *parents: Column) -> Column:
-        keys = [F.substr(step["key"], F.lit(2)) for step in (*parents, entry)]
-        return F.struct(
-            F.concat_ws(".", *keys).alias("path"), _json_type(entry["value"]).alias("json_type")
-        )
-
-    def with_children(entry: Column) -> Column:
-        children = F.map_entries(F.from_json(entry["value"], _TEXT_MAP, STRICT_JSON))
-        below = F.transform(children, lambda child: shape(child, entry))
-        is_object = entry["value"].startswith("{")
-        return F.when(is_object, F.array_append(below, shape(entry))).otherwise(F.array(shape(entry)))
-
-    shapes = F.flatten(F.transform(F.map_entries("record"), with_children))
+def rental_corrections(rentals: DataFrame) -> DataFrame:
+    """Complete records that differ from their rental's previous one: in what, and by how much."""
+    fields = [name for name in RENTAL_FIELDS if name != "rental_id"]
+    changed = {name: F.expr(f"{name} != previous.{name}") for name in fields}
+    records = complete_rentals(rentals).withColumn("cents", cents(delivered_total()))
     return (
-        records.groupBy("batch_date", "file_name", shapes.alias("shapes"))
-        .count()
-        .select("batch_date", "file_name", "count", F.inline(F.array_distinct("shapes")))
-        .groupBy("batch_date", "path", "json_type")
-        .agg(F.sum("count").alias("records"), F.count_distinct("file_name").alias("files"))
-    )
-
-
-def _json_type(marked_value: Column) -> Column:
-    first = F.substring(marked_value, 1, 1)
-    return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == _STRING_MARK, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
+        Sequences.of(records, "rental_id", ["record_no"])
+        .with_preceding("previous", F.struct("record_no", "cents", *fields))
+        .rows()
+        .where(any_of(changed.values()))
+        .select(
+            "record_no",
+            "batch_date",
+            "rental_id",
+            F.col("previous.record_no").alias("previous_record_no"),
+            F.array_join(names_where(changed), ",").alias("changed_fields"),
+            (F.col("cents") - F.col("previous.cents")).alias("change_cents"),
+        )
     )
 
 

@@ -1,18 +1,14 @@
 """Where delivered rentals and their revenue get lost, or multiplied, on the way into the star."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.logic import sum_where
+from fleetmart.functions.logic import any_of, sum_where
 from fleetmart.functions.measures import cents
 from fleetmart.loading import lookups
 from fleetmart.loading.facts import load_counts
 from fleetmart.loading.lookups import Dimensions
 from fleetmart.loading.rentals import complete_rentals, delivered_total, is_complete
-from fleetmart.operators.fuzzy import edit_distance_matches
-from fleetmart.operators.joins import lookup
-
-SUGGESTION_EDITS = 3
 
 
 def stage_counts(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -32,14 +28,10 @@ def reconcile_revenue(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
     The surplus is what repeated dimension rows add by giving a rental several facts.
     """
     value, facts, valid = F.col("value"), F.col("facts"), F.col("valid")
+    delivered = F.sum(cents(delivered_total())).alias("value")
     return (
-        lookups.with_match_counts(rentals, dimensions)
-        .select(
-            "batch_date",
-            cents(delivered_total()).alias("value"),
-            lookups.fact_count().alias("facts"),
-            is_complete().alias("valid"),
-        )
+        lookups.tally_matches(rentals, dimensions, [is_complete().alias("valid")], delivered)
+        .withColumn("facts", lookups.fact_count())
         .groupBy("batch_date")
         .agg(
             F.coalesce(F.sum(value), F.lit(0)).alias("delivered_cents"),
@@ -53,57 +45,28 @@ def reconcile_revenue(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def unmatched_values(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The values of complete rentals that a dimension lacks, and the revenue each holds back."""
-    missed = [
-        F.when(
-            lookups.misses(role),
-            F.struct(
-                F.lit(role.dimension).alias("dimension"),
-                F.concat_ws("|", *role.fields).alias("value"),
-            ),
-        )
-        for role in lookups.ROLES
+    complete = complete_rentals(rentals)
+    totals = [
+        F.count("*").alias("records"),
+        F.sum(delivered_total()).alias("blocked_revenue"),
+        F.min("batch_date").alias("first_batch_date"),
     ]
-    return (
-        lookups.with_match_counts(complete_rentals(rentals), dimensions)
-        .where(lookups.fact_count() == 0)
-        .select("*", F.inline(F.array_distinct(F.array_compact(F.array(*missed)))))
-        .groupBy("dimension", "value")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum(delivered_total()).alias("blocked_revenue"),
-            F.min("batch_date").alias("first_batch_date"),
-        )
-    )
-
 
-def suggest_locations(
-    rentals: DataFrame, locations: DataFrame, edits: int = SUGGESTION_EDITS
-) -> DataFrame:
-    """For each delivered name that no location has, the nearest one within a few edits, if any.
+    def wanted(role: lookups.Role) -> list[Column]:
+        value = F.concat_ws("|", *role.fields)
+        return [F.lit(role.dimension).alias("dimension"), value.alias("value")]
 
-    Case and surrounding spaces cost nothing. Ties go to the lowest key.
-    """
-    mentions = (
-        rentals.select(F.explode(F.array("pickup_location", "dropoff_location")))
-        .toDF("delivered_name")
-        .dropna()
-        .groupBy("delivered_name")
-        .agg(F.count("*").alias("mentions"))
-    )
-    known_names = locations.select(F.col("location_name").alias("delivered_name"))
-    unknown = lookup(mentions, known_names, "delivered_name", "left_anti")
-    matches = edit_distance_matches(
-        unknown.withColumn("delivered", F.lower(F.trim("delivered_name"))),
-        "delivered",
-        locations.withColumn("known", F.lower(F.trim("location_name"))),
-        "known",
-        edits,
+    missed = [F.when(lookups.misses(role), F.struct(*wanted(role))) for role in lookups.SMALL_ROLES]
+    others = (
+        lookups.with_match_counts(complete, dimensions)
+        .where(any_of(map(lookups.misses, lookups.SMALL_ROLES)))
+        .select("*", F.inline(F.array_distinct(F.array_compact(F.array(*missed)))))
+        .groupBy("dimension", "value")
+        .agg(*totals)
     )
-    choice = F.struct("distance", "location_key", "location_name").alias("choice")
-    return (
-        matches.select("delivered_name", "mentions", choice)
-        .unionByName(unknown, allowMissingColumns=True)
-        .groupBy("delivered_name", "mentions")
-        .agg(F.min("choice").alias("choice"))
-        .select(*unknown.columns, "choice.location_key", "choice.location_name", "choice.distance")
+    customers = (
+        complete.groupBy("customer_id")
+        .agg(*totals)
+        .join(dimensions.match_counts(lookups.CUSTOMER), "customer_id", "left_anti")
     )
+    return others.union(customers.select(*wanted(lookups.CUSTOMER), *others.columns[2:]))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.schemas import CUSTOMER_FIELDS, ddl
@@ -12,9 +12,10 @@ from fleetmart.sources.landing import Landing
 # Quotes are escaped by doubling them, which leaves the backslash an ordinary character.
 _DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n"}
 
-# A record runs to the next LF or CRLF outside a quoted field. A quote opens a field only at its
-# start, so a stray one inside a name cannot swallow the lines that follow.
-_RECORD = r'(?:(?<![^,\n])(?:"[^"]*+")++|[^"\r\n]++|"|\r(?!\n))++'
+# A quote opens a field only at its start, so a stray one inside a name cannot swallow the lines
+# that follow. A record runs to the next LF or CRLF outside a quoted field.
+_QUOTED_FIELD = r'(?<![^,\n])(?:"[^"]*+")++'
+_RECORD = rf'(?:{_QUOTED_FIELD}|[^"\r\n]++|"|\r(?!\n))++'
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
@@ -27,17 +28,25 @@ def read_customers_csv(landing: Landing, days: Sequence[date] | None = None) ->
 def parse_customer_files(files: DataFrame) -> DataFrame:
     """One row per record, with its file, day and ``position`` in the file, from 1.
 
-    Missing and empty fields are null, further fields are ignored and nothing is trimmed. Records
-    are cut apart first because Spark's multi-line reader guesses the line ending from the first
-    break it meets, and misreads CRLF files whose first break is an LF inside quotes.
+    Missing and empty fields are null, further fields are ignored and nothing is trimmed.
     """
-    content = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    records = files.select(
-        "file_name",
-        "batch_date",
-        F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0)).alias("index", "record"),
-    )
     fields = F.from_csv("record", ddl(CUSTOMER_FIELDS), _DIALECT)
-    return records.withColumn("fields", fields).select(
-        "file_name", "batch_date", (F.col("index") + 1).alias("position"), "fields.*"
-    )
+    parsed = split_records(files).withColumn("fields", fields)
+    return parsed.select("file_name", "batch_date", "position", "fields.*")
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """The text of each ``record``, with its file, day and ``position``.
+
+    Spark's multi-line reader is not used for this. It guesses the line ending from the first break
+    it meets, and so misreads CRLF files whose first break is an LF inside quotes.
+    """
+    content = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
+    records = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 0))
+    numbered = files.select("file_name", "batch_date", records.alias("position", "record"))
+    return numbered.withColumn("position", F.col("position") + 1)
+
+
+def field_count(record: Column) -> Column:
+    """The number of fields in the text of a record."""
+    return F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, ""), F.lit(",")) + 1

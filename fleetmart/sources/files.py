@@ -1,6 +1,8 @@
 """Small file operations on whatever storage the session's Hadoop configuration reaches."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,17 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new random name, and remove that folder after the block."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+
     def read_text(self, path: str) -> str:
         """The content of a short UTF-8 file."""
         system, location = self._locate(path)

@@ -88,23 +88,32 @@ class Landing:
     def land(self, uploads: DataFrame) -> None:
         """Write each row's ``content`` as a file named ``file_name`` under its ``batch_date``.
 
-        Executors write the files. Each appears whole, and a retried task writes the same bytes.
+        Executors write the files. Each appears whole, and none is ever replaced: a file that is
+        there with the same bytes is passed over, as after a retry, and any other is an error.
         """
         if not self._folder_per_day:
             raise ValueError(f"uploads need a folder per day, not {self.pattern!r}")
         self._files.make_folder(self._root)
         root = self._arrow_root()
 
+        def write_file(system, folder, name, content):
+            if system.get_file_info(f"{folder}/{name}").is_file:
+                with system.open_input_stream(f"{folder}/{name}", compression=None) as landed:
+                    if landed.read() != content.to_pybytes():
+                        raise FileExistsError(f"another {name} has landed in {folder}")
+                return
+            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+            with system.open_output_stream(draft, compression=None) as stream:
+                stream.write(content)
+            system.move(draft, f"{folder}/{name}")
+
         def write_files(batches):
             system, base = arrow_fs.FileSystem.from_uri(root)
             for batch in batches:
                 for day_name in batch["day_name"].unique().to_pylist():
                     system.create_dir(f"{base}/{day_name}")
                 for day_name, file_name, content in zip(*batch.columns):
-                    draft = f"{base}/{day_name}/_draft-{uuid.uuid4().hex}"
-                    with system.open_output_stream(draft, compression=None) as stream:
-                        stream.write(content.as_buffer())
-                    system.move(draft, f"{base}/{day_name}/{file_name}")
+                    write_file(system, f"{base}/{day_name}", file_name, content.as_buffer())
                 yield batch.select(["file_name"])
 
         day = F.date_format("batch_date", "yyyyMMdd")

@@ -2,16 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the shared checkpoint folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/fleetmart-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -26,6 +32,24 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block of work a scratch folder of its own, which is removed when the block ends.
+
+    DataFrames made in the block may read from that folder, so write or collect them inside it.
+    """
+    with Files(spark).temporary_folder(_application_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/fleetmart-{spark.sparkContext.applicationId}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

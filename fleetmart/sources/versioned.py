@@ -12,50 +12,95 @@ Folders that no version lists are ignored, and nothing is ever deleted. One writ
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from fleetmart.schemas import ddl
 from fleetmart.sources.files import Files
 
+_OWN_ROOT = "."
+
+
+@dataclass(frozen=True)
+class Part:
+    """Parquet folders of one schema, under a root that is a URI or relative to the table."""
+
+    root: str
+    columns: dict[str, str]
+    folders: list[str]
+
+
+@dataclass(frozen=True)
+class Version:
+    """What a table consists of after ``number`` writes."""
+
+    number: int = 0
+    parts: list[Part] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
 
 class VersionedTable:
     """A stored table, optionally with a folder per value of one date column.
 
     Keyword arguments of a write are kept as *notes* in the same version as its rows. Jobs record
     their progress there, so that progress and data cannot disagree after a crash.
+
+    Until its first write, the table is whatever ``origin`` returns. That way it can continue a
+    table stored elsewhere, whose files it then lists without copying or changing them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        origin: Callable[[], Version] = Version,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._origin = origin
         self._files = Files(spark)
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self.version() > 0
+        """Whether any write has finished here."""
+        return self._last_written() > 0
 
     def version(self) -> int:
-        """The number of finished writes."""
-        names = self._files.names(f"{self.path}/_versions")
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        """The number of finished writes, those of the origin included."""
+        return self._describe().number
 
     def notes(self) -> dict:
         """The latest value of every note written so far."""
-        return self._describe(self.version())["notes"]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest. Later writes don't affect it."""
-        version = self.version() if version is None else version
-        if not version:
-            raise FileNotFoundError(f"no finished write in {self.path}")
-        description = self._describe(version)
-        schema = StructType.fromJson(description["schema"])
-        folders = [f"{self.path}/{folder}" for folder in description["folders"]]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return self._describe().notes
+
+    def snapshot(self, version: int | None = None) -> Version:
+        """A version, by default the latest, with its roots in full."""
+
+        def in_full(root: str) -> str:
+            return self._files.qualify(f"{self.path}/{root}") if root.startswith(".") else root
+
+        described = self._describe(version)
+        parts = [replace(part, root=in_full(part.root)) for part in described.parts]
+        return replace(described, parts=parts)
+
+    def read(self, version: int | None = None, file_columns: Sequence[str] = ()) -> DataFrame:
+        """The table as of a version, by default the latest. Later writes don't affect it.
+
+        ``file_columns`` adds fields of Spark's file metadata, such as ``row_index``.
+        """
+        metadata = [f"_metadata.{name}" for name in file_columns]
+        rows = None
+        for part in self.snapshot(version).parts:
+            reader = self.spark.read.schema(ddl(part.columns)).option("basePath", part.root)
+            scan = reader.parquet(*[f"{part.root}/{folder}" for folder in part.folders])
+            scan = scan.selectExpr(*part.columns, *metadata)
+            rows = scan if rows is None else rows.unionByName(scan, allowMissingColumns=True)
+        if rows is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return rows
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make the rows the whole table. They may be computed from the table itself."""
@@ -70,15 +115,16 @@ class VersionedTable:
         replaced = tuple(f"/{self.partition_by}={value}" for value in values)
         self._write(rows, notes, keeps=lambda folder: not folder.endswith(replaced))
 
-    def _write(self, rows: DataFrame, notes: dict, keeps) -> None:
-        version = self.version()
-        previous = self._describe(version)
-        description = {
-            "schema": rows.schema.jsonValue(),
-            "folders": [*filter(keeps, previous["folders"]), *self._write_folders(rows)],
-            "notes": {**previous["notes"], **notes},
-        }
-        self._files.create_text(self._version_file(version + 1), json.dumps(description))
+    def _write(self, rows: DataFrame, notes: dict, keeps: Callable[[str], bool]) -> None:
+        previous = self._describe()
+        kept = [replace(part, folders=[*filter(keeps, part.folders)]) for part in previous.parts]
+        own = [folder for part in kept if part.root == _OWN_ROOT for folder in part.folders]
+        parts = [
+            Part(_OWN_ROOT, dict(rows.dtypes), own + self._write_folders(rows)),
+            *[part for part in kept if part.root != _OWN_ROOT and part.folders],
+        ]
+        version = Version(previous.number + 1, parts, previous.notes | notes)
+        self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
 
     def _write_folders(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"
@@ -88,10 +134,16 @@ class VersionedTable:
         names = self._files.names(f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
-    def _describe(self, version: int) -> dict:
-        if not version:
-            return {"folders": [], "notes": {}}
-        return json.loads(self._files.read_text(self._version_file(version)))
+    def _describe(self, version: int | None = None) -> Version:
+        number = self._last_written() if version is None else version
+        if not number:
+            return self._origin()
+        stored = json.loads(self._files.read_text(self._version_file(number)))
+        return Version(number, [Part(**part) for part in stored["parts"]], stored["notes"])
+
+    def _last_written(self) -> int:
+        names = self._files.names(f"{self.path}/_versions")
+        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version:08d}.json"

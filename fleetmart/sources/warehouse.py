@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart import schemas
+from fleetmart.sources.files import Files
 from fleetmart.sources.scratch import new_folder
-from fleetmart.sources.versioned import VersionedTable
+from fleetmart.sources.versioned import Part, Version, VersionedTable
 
 _PARTITION_COLUMNS = {
     "rentals_fact": "batch_date",
@@ -19,11 +20,8 @@ _PARTITION_COLUMNS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The versioned table ``folder/name`` if there is one, else plain ``folder/name.parquet``."""
-    versioned = VersionedTable(spark, f"{folder}/{name}")
-    if versioned.exists() or name not in schemas.TABLES:
-        return versioned.read()
-    return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(f"{folder}/{name}.parquet")
+    """A table of a folder: plain ``name.parquet``, as changed by the writes under ``name``."""
+    return _stored_table(spark, folder, name).read()
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -33,15 +31,16 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """No rows, with the given columns and types."""
-    typed_nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items()]
-    return spark.range(0, numPartitions=1).select(*typed_nulls)
+    typed_nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items()]
+    return spark.range(0, numPartitions=1).selectExpr(*typed_nulls)
 
 
 class Warehouse:
-    """Tables that are read from ``source`` until a job has written them to ``target``.
+    """The tables of ``source``, continued by whatever jobs write to ``target``.
 
     With the same folder for both, jobs maintain a warehouse in place. Without a target they write
     to a new scratch folder, which makes any job a trial run that leaves the source untouched.
+    Summaries, quarantines and other tables that jobs derive start afresh in a new target.
     """
 
     def __init__(self, spark: SparkSession, source: str, target: str | None = None):
@@ -51,18 +50,30 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it stands now."""
-        written = self.table(name)
-        return written.read() if written.exists() else read_table(self.spark, self.source, name)
+        return self.table(name).read()
 
     def read_facts(self) -> DataFrame:
         """The facts with their ``batch_date``, which is null for history loaded elsewhere."""
         facts = self.read("rentals_fact")
-        day = F.col("batch_date") if "batch_date" in facts.columns else F.lit(None).cast("date")
-        return facts.select(*schemas.RENTALS_FACT, day.alias("batch_date"))
+        day = "batch_date" if "batch_date" in facts.columns else "CAST(NULL AS date) AS batch_date"
+        return facts.selectExpr(*schemas.RENTALS_FACT, day)
+
+    def read_loaded_facts(self) -> DataFrame:
+        """The facts without that history, whose files are then not read at all."""
+        return self.read_facts().where(F.isnotnull("batch_date"))
 
     def table(self, name: str) -> VersionedTable:
         """The writable table of that name."""
-        return VersionedTable(self.spark, f"{self.target}/{name}", _PARTITION_COLUMNS.get(name))
+        if self.target == self.source:
+            return _stored_table(self.spark, self.source, name)
+
+        def in_source() -> Version:
+            if name not in schemas.TABLES:
+                return Version()
+            return _stored_table(self.spark, self.source, name).snapshot()
+
+        path = f"{self.target}/{name}"
+        return VersionedTable(self.spark, path, _PARTITION_COLUMNS.get(name), in_source)
 
     def publish(self, name: str, rows: DataFrame, **notes) -> DataFrame:
         """Make the rows the whole table and return them as read back."""
@@ -73,3 +84,12 @@ class Warehouse:
     def new_model_folder(self, name: str) -> str:
         """An unused folder under ``models/<name>``. Their names sort by time of training."""
         return f"{self.target}/models/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+
+
+def _stored_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
+    def plain_parquet() -> Version:
+        if name in schemas.TABLES and Files(spark).exists(f"{folder}/{name}.parquet"):
+            return Version(parts=[Part("..", schemas.TABLES[name], [f"{name}.parquet"])])
+        return Version()
+
+    return VersionedTable(spark, f"{folder}/{name}", _PARTITION_COLUMNS.get(name), plain_parquet)

@@ -1,5 +1,7 @@
 """Walking from facts to their dimensions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,23 @@ def with_customer_id(
     return skew_join(narrow, ids, "customer_key", how).select("customer_id", *columns)
 
 
+def per_customer(
+    facts: DataFrame, customer_dim: DataFrame, **measures: tuple[Callable, Column]
+) -> DataFrame:
+    """Each ``customer_id`` with measures given as ``F.sum``, ``F.min`` or ``F.max`` and a value.
+
+    Facts are reduced to one row per version before they meet the dimension, so no key is hot.
+    """
+    versions = facts.groupBy("customer_key").agg(
+        *[fold(value).alias(name) for name, (fold, value) in measures.items()]
+    )
+    return (
+        versions.join(customer_dim.select("customer_key", "customer_id"), "customer_key")
+        .groupBy("customer_id")
+        .agg(*[fold(name).alias(name) for name, (fold, _) in measures.items()])
+    )
+
+
 def with_date(
     facts: DataFrame, calendar: DataFrame, name: str = "start_date", how: str = "inner"
 ) -> DataFrame:
@@ -70,8 +89,8 @@ def wide_rentals(
     """The star as one flat table with a row per fact. Unknown keys give nulls."""
     customers = customer_dim.select("customer_key", "customer_id", "name")
     wide = skew_join(facts, customers, "customer_key", "left")
-    wide = with_period(with_route(with_car(wide, cars, "left"), locations, "left"), calendar, "left")
-    return wide.select(
+    wide = with_route(with_car(wide, cars, "left"), locations, "left")
+    return with_period(wide, calendar, "left").select(
         "rental_id",
         "customer_id",
         F.col("name").alias("customer_name"),

@@ -1,13 +1,17 @@
 """Streams that involve customers. Their batches must hold whole days, in order."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetmart.concurrency import together
 from fleetmart.functions.dates import date_literal
+from fleetmart.loading import daily
 from fleetmart.loading.customers import CUSTOMER_HISTORY
+from fleetmart.loading.deliveries import delivery_days
 from fleetmart.loading.rentals import complete_rentals, flatten_rentals
 from fleetmart.operators import scd2
 from fleetmart.operators.joins import skew_join
@@ -36,9 +40,8 @@ def start_customer_history(
     table = warehouse.table("customer_dim")
 
     def merge(rows: DataFrame, **notes) -> None:
-        today = _advance_clock(table, rows)
-        updated = scd2.apply_feed(warehouse.read("customer_dim"), rows, CUSTOMER_HISTORY)
-        table.replace(updated, today=today.isoformat(), **notes)
+        days = _new_days(table, rows)
+        daily.apply_customers(warehouse, rows, days, CUSTOMER_HISTORY, **notes)
 
     return write_batches(feed, table, merge, trigger)
 
@@ -64,24 +67,35 @@ def start_awaiting_customers(
     waiting = warehouse.table(HELD_TABLES["waiting"])
     arrivals = Rollup(warehouse.table("customer_arrivals"), _first_arrivals, _BATCHES_PER_REWRITE)
 
-    def settle(batch: DataFrame, batch_id: int) -> None:
-        today = _advance_clock(waiting, batch)
-        known = scd2.current_versions(warehouse.read("customer_dim")).select("customer_id")
-        unknown = stage(skew_join(batch, known.distinct(), "customer_id", "left_anti"))
+    def note_arrivals(batch: DataFrame, batch_id: int) -> None:
         if not holds_batch(arrivals.table, batch_id):
-            delivered = unknown.where(~F.col("is_rental")).select("customer_id", "batch_date")
+            delivered = batch.where(~F.col("is_rental")).select("customer_id", "batch_date")
             arrivals.merge(delivered.toDF("customer_id", "arrived_on"), batch_id=batch_id)
 
+    def file_away(settled: DataFrame, status: str, batch_id: int) -> None:
+        table = warehouse.table(HELD_TABLES[status])
+        if not holds_batch(table, batch_id):
+            table.append(settled.where(F.col("status") == status), batch_id=batch_id)
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = scd2.current_versions(warehouse.read("customer_dim")).select("customer_id")
+        days, unknown = together(
+            spark,
+            lambda: _new_days(waiting, batch),
+            lambda: stage(skew_join(batch, known.distinct(), "customer_id", "left_anti")),
+        )
+        note_arrivals(unknown, batch_id)
+
         held = complete_rentals(unknown).select(*rentals.columns)
         if waiting.exists():
             held = held.unionByName(waiting.read().select(*rentals.columns))
+        today = max(days or daily.noted_days(waiting), default=date.min)
         settled = stage(_with_status(held, arrivals.read(), today, waiting_days))
-        for status in ("released", "expired"):
-            table = warehouse.table(HELD_TABLES[status])
-            if not holds_batch(table, batch_id):
-                table.append(settled.where(F.col("status") == status), batch_id=batch_id)
+        outcomes = ("released", "expired")
+        together(spark, *[partial(file_away, settled, status, batch_id) for status in outcomes])
         still_waiting = settled.where(F.col("status") == "waiting")
-        waiting.replace(still_waiting, today=today.isoformat(), batch_id=batch_id)
+        waiting.replace(still_waiting, batch_id=batch_id, **daily.note_of(days))
 
     return write_batches(events, waiting, settle, trigger)
 
@@ -105,11 +119,9 @@ def _with_status(rentals: DataFrame, arrivals: DataFrame, today: date, limit: in
     )
 
 
-def _advance_clock(table: VersionedTable, batch: DataFrame) -> date:
-    """The latest day delivered so far. A batch that goes back to a day already seen is refused."""
-    noted = table.notes().get("today")
-    today = date.fromisoformat(noted) if noted else date.min
-    first, last = batch.agg(F.min("batch_date"), F.max("batch_date")).first()
-    if noted and first and first <= today:
-        raise ValueError(f"rows of {first} arrived after {table.path} had completed {today}")
-    return last or today
+def _new_days(table: VersionedTable, batch: DataFrame) -> list[date]:
+    """The days of a batch. One that goes back to a day that the table has seen is refused."""
+    days, seen = delivery_days(batch), daily.noted_days(table)
+    if days and seen and days[0] <= seen[-1]:
+        raise ValueError(f"rows of {days[0]} arrived after {table.path} had completed {seen[-1]}")
+    return days

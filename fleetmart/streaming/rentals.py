@@ -11,7 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetmart.functions.dates import parse_date
 from fleetmart.loading.facts import build_facts
 from fleetmart.loading.lookups import Dimensions
-from fleetmart.loading.rentals import complete_rentals, delivered_total, flatten_rentals, is_complete
+from fleetmart.loading.rentals import (
+    complete_rentals,
+    delivered_total,
+    flatten_rentals,
+    is_complete,
+)
 from fleetmart.sources.rollup import Rollup
 from fleetmart.sources.warehouse import Warehouse
 from fleetmart.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, write_batches
@@ -39,8 +44,11 @@ _BATCHES_PER_REWRITE = 16
 def start_fact_load(
     feed: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append facts to ``streamed_facts``, against the dimensions as each batch finds them."""
-    table = warehouse.table("streamed_facts")
+    """Append facts to ``rentals_fact``, against the dimensions as each batch finds them.
+
+    This takes the place of the daily fact load, and each fact keeps its ``record_no``.
+    """
+    table = warehouse.table("rentals_fact")
 
     def append(rentals: DataFrame, **notes) -> None:
         dimensions = Dimensions.read(warehouse.read)

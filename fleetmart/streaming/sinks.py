@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetmart.sources.scratch import scratch_scope
 from fleetmart.sources.versioned import VersionedTable
 
 # Triggers are the keyword arguments of ``DataStreamWriter.trigger``.
@@ -24,11 +25,13 @@ def write_batches(
 
     After a crash Spark repeats the last batch; the note tells whether it has been written. The
     checkpoint lives inside the table's folder, so that the two cannot be mixed up or parted.
+    Whatever a batch stages is removed after it, so a stream can run for good.
     """
 
     def write_unless_written(batch: DataFrame, batch_id: int) -> None:
         if not holds_batch(table, batch_id):
-            write(batch, batch_id=batch_id)
+            with scratch_scope(table.spark):
+                write(batch, batch_id=batch_id)
 
     return (
         stream.writeStream.foreachBatch(write_unless_written)
@@ -39,8 +42,8 @@ def write_batches(
 
 
 def holds_batch(table: VersionedTable, batch_id: int) -> bool:
-    """Whether the batch is the one that the table received last."""
-    last = table.notes().get("batch_id", -1)
+    """Whether the batch is the one that the table received last, in its own folder."""
+    last = table.notes().get("batch_id", -1) if table.exists() else -1
     if batch_id < last:
         raise RuntimeError(f"{table.path} is at batch {last}, but its checkpoint at {batch_id}")
     return batch_id == last

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from fleetmart.operators.joins import HOT_KEY_SETTING
 from fleetmart.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.spark import settings
+from tests.support.spark import AS_IF_HUGE, settings
 from tests.support.tables import write_tables
 
 
@@ -18,7 +17,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -28,14 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of huge ones: no broadcasts, hot keys, many slices."""
-    changes = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        HOT_KEY_SETTING: "10",
-    }
-    with settings(spark, changes):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -38,3 +38,15 @@ def test_cents_round_the_printed_amount_half_away_from_zero(spark, amounts):
     rows = spark.createDataFrame([(amount,) for amount in amounts], "amount double")
     result = [row[0] for row in rows.select(measures.cents(F.col("amount"))).collect()]
     assert result == [(Decimal(repr(a)) * 100).quantize(1, ROUND_HALF_UP) for a in amounts]
+
+
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(HALF_CENTS | st.floats(-1e300, 1e300), min_size=100, max_size=200))
+@example([1.005, -0.004, 8.025, 1.0049999999999997, -0.0, 5e-324, 99999999999.995, 1e25])
+def test_the_daily_amount_rounds_exactly_as_spark_does(spark, totals):
+    cases = [(total, days) for total in totals for days in (1, 2, 3)]
+    total, days = F.col("total"), F.col("days")
+    rows = spark.createDataFrame(cases, "total double, days int").select(
+        measures.average_daily_rental_amount(total, days), F.round(total / days, 2)
+    )
+    assert all(repr(ours) == repr(sparks) for ours, sparks in rows.collect())

@@ -1,16 +1,23 @@
-"""Every job with an exact result returns what its plain SQL definition says."""
+"""Every job with an exact result returns what its plain SQL definition says.
+
+On tables this small a job mostly waits for planning, so several run at once.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fleetmart.plans import all_jobs
 from fleetmart.plans.sql import definitions
 from tests.support.compare import assert_same_rows, database
-from tests.support.spark import physical_plan
+from tests.support.spark import AS_IF_HUGE, physical_plan, settings
 
 DEFINITIONS = definitions()
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+JOBS_AT_ONCE = 6
+
 
 def check(spark, name: str, folder: str) -> int:
     result = all_jobs()[name](spark, folder)
@@ -23,16 +30,36 @@ def check(spark, name: str, folder: str) -> int:
     return len(rows)
 
 
+@pytest.fixture(scope="class")
+def checks(request, spark):
+    """The pending ``check`` of each job selected in the class, on the class's tables."""
+    folder = request.getfixturevalue(request.cls.tables)
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in selected]
+    with settings(spark, request.cls.session_settings), ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield {name: pool.submit(check, spark, name, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+class TestOnSampleTables:
+    tables, session_settings = "sample_dir", {}
+
+    def test_result(self, checks, name):
+        assert checks[name].result() > 0
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_tables_as_if_huge(spark, awkward_dir, as_if_huge, name):
-    assert check(spark, name, awkward_dir) > 0
+class TestOnAwkwardTablesAsIfHuge:
+    tables, session_settings = "awkward_dir", AS_IF_HUGE
+
+    def test_result(self, checks, name):
+        assert checks[name].result() > 0
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+class TestOnEmptyTables:
+    tables, session_settings = "empty_dir", {}
+
+    def test_result(self, checks, name):
+        checks[name].result()

@@ -19,7 +19,7 @@ from tests.support.tables import march, write_table
 @pytest.mark.parametrize(
     ("job", "table"),
     [
-        ("stream_fact_load", "streamed_facts"),
+        ("stream_fact_load", "rentals_fact"),
         ("stream_customer_scd2", "customer_dim"),
         ("stream_latest_rentals", "latest_rentals"),
         ("stream_location_revenue", "location_revenue"),

@@ -26,16 +26,41 @@ def test_a_salted_join_equals_a_plain_one(as_if_huge, rows, table, how):
     assert_same_rows(salted, rows.join(table, "key", how))
 
 
-def test_salting_spreads_a_hot_key_over_the_tasks(spark, as_if_huge, rows, table):
-    def largest_share(joined) -> float:
-        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-        return max(sizes) / sum(sizes)
+def largest_share(joined) -> float:
+    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
 
+def test_salting_spreads_a_hot_key_over_the_tasks(spark, as_if_huge, rows, table):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         assert largest_share(rows.join(table, "key", "left")) > 0.5
         assert largest_share(joins.skew_join(rows, table, "key", "left")) < 0.15
 
 
+def test_salting_also_spreads_rows_that_are_all_the_same(spark, as_if_huge, table):
+    copies = spark.range(3000, numPartitions=100).selectExpr("id div 3000 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert largest_share(joins.skew_join(copies, table, "key")) < 0.2
+
+
+@pytest.mark.parametrize(
+    ("threshold", "salted"), [("-1", True), ("7999", True), ("7k", True), ("8KB", False)]
+)
+def test_a_table_within_the_broadcast_threshold_gets_no_salt(
+    spark, as_if_huge, rows, threshold, salted
+):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = physical_plan(joins.skew_join(rows, spark.range(1000).toDF("key"), "key"))
+    assert ("_salt" in plan, "BroadcastHashJoin" in plan) == (salted, not salted)
+
+
+def test_a_table_of_unknown_size_is_broadcast_once_it_has_been_measured(as_if_huge, rows, table):
+    assert "Broadcast" not in physical_plan(joins.lookup(rows, table, "key"))
+    measured = joins.with_known_size(table)
+    assert "BroadcastHashJoin" in physical_plan(joins.lookup(rows, measured, "key"))
+    assert joins.with_known_size(measured) is measured
+
+
 def test_outer_joins_that_salting_would_falsify_are_refused(rows, table):
     with pytest.raises(ValueError):
         joins.skew_join(rows, table, "key", "full")

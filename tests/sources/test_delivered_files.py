@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from fleetmart.quality.feeds import json_shapes
+from fleetmart.quality.uploads import json_shapes
 from fleetmart.schemas import CUSTOMER_FIELDS, UPLOADS, ddl
 from fleetmart.sources.customer_csv import parse_customer_files
 from fleetmart.sources.landing import Landing
@@ -34,6 +34,14 @@ def test_landed_files_come_back_exactly_whatever_their_names(spark, tmp_path):
     assert {row.batch_date for row in landing.read([march(2)]).collect()} == {march(2)}
 
 
+def test_a_landed_file_is_never_replaced(spark, tmp_path):
+    landing = Landing(spark, f"{tmp_path}/{{date}}/")
+    landing.land(uploads(spark, "first"))
+    with pytest.raises(Exception, match="FileExistsError"):
+        landing.land(uploads(spark, "second"))
+    assert [row.content for row in landing.read().collect()] == ["first"]
+
+
 def test_one_file_per_day(spark, tmp_path):
     (tmp_path / "day_20250301.json").write_text('[{"rental_id": "R1"}]')
     (tmp_path / "day_20250302.json").write_text("")

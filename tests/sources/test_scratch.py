@@ -1,9 +1,12 @@
+from contextlib import suppress
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetmart.sources.scratch import CHECKPOINT_SETTING, new_folder, stage
+from fleetmart.concurrency import together
+from fleetmart.sources.files import Files
+from fleetmart.sources.scratch import CHECKPOINT_SETTING, new_folder, scratch_scope, stage
 
 
 def test_staged_rows_are_computed_once_and_kept_in_the_configured_folder(spark):
@@ -12,6 +15,24 @@ def test_staged_rows_are_computed_once_and_kept_in_the_configured_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in staged.inputFiles())
 
 
+@pytest.mark.parametrize("fails", [False, True])
+def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark, fails):
+    def staged_file() -> str:
+        return stage(spark.range(1, numPartitions=1)).inputFiles()[0]
+
+    exists = Files(spark).exists
+    before = staged_file()
+    with suppress(ZeroDivisionError), scratch_scope(spark):
+        inside = [staged_file(), *together(spark, staged_file)]
+        with scratch_scope(spark):
+            nested = staged_file()
+        assert all(map(exists, inside)) and not exists(nested)
+        if fails:
+            raise ZeroDivisionError
+    assert not any(map(exists, inside))
+    assert exists(before) and exists(staged_file())
+
+
 def session_without_checkpoint_folder(master: str) -> Mock:
     session = Mock()
     session.conf.get.return_value = None

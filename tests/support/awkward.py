@@ -187,6 +187,7 @@ def _csv(pick: random.Random) -> str:
 
 
 def _files(pick: random.Random, extension: str, contents: list[str]) -> list[tuple]:
+    contents = contents + contents[:2] + contents[2:3] * (len(contents) // 2)
     names = _ODD_FILE_NAMES + [f"upload_{n}.{extension}" for n in range(len(contents))]
     pick.shuffle(contents)
     days = BATCH_DATES[1:] if extension == "json" else BATCH_DATES[:-1]

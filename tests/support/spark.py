@@ -5,6 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.operators.joins import HOT_KEY_SETTING
+
+# These make small tables take the paths of huge ones: no broadcasts, hot keys, many slices.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    HOT_KEY_SETTING: "10",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]):

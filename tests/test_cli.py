@@ -85,7 +85,7 @@ def test_a_stream_takes_only_what_is_new_on_each_call(spark, tmp_path):
         landed = tmp_path / "inbox" / "rental_feed" / f"{day}.parquet"
         write_table(landed, "rental_feed", [rental(day, march(day))])
         main(["stream", "facts", f"--inbox={tmp_path}/inbox", f"--warehouse={folder}"])
-    facts = read_table(spark, folder, "streamed_facts")
+    facts = read_table(spark, folder, "rentals_fact")
     assert_same_rows(facts.select("rental_id"), [("R1",), ("R2",)])
 
 
