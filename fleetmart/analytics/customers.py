@@ -42,9 +42,9 @@ def patterns_by_name(facts: DataFrame, customer_dim: DataFrame) -> DataFrame:
 
 def lifetime_value(facts: DataFrame, customer_dim: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every customer under their latest name, with their whole rental record, if any."""
-    columns = ("pickup_location_key", "is_long_rental", "total_rental_amount", "rental_duration_days")
+    measures = ("is_long_rental", "total_rental_amount", "rental_duration_days")
     per_location = (
-        star.customer_rentals(facts, customer_dim, calendar, *columns)
+        star.customer_rentals(facts, customer_dim, calendar, "pickup_location_key", *measures)
         .groupBy("customer_id", "pickup_location_key")
         .agg(
             F.count("*").alias("rental_count"),
@@ -168,7 +168,9 @@ def rental_spells(facts: DataFrame, customer_dim: DataFrame, calendar: DataFrame
     )
 
 
-def overlapping_bookings(facts: DataFrame, customer_dim: DataFrame, calendar: DataFrame) -> DataFrame:
+def overlapping_bookings(
+    facts: DataFrame, customer_dim: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """Bookings that run at the same time as others of the customer, with the number of those."""
     bookings = _bookings(facts, customer_dim, calendar).where("end_date > start_date")
     return intervals.overlapping(stage(bookings), ["customer_id"])

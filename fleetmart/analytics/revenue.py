@@ -88,7 +88,8 @@ def cube(
     rentals = star.with_location_name(star.with_car(rentals, cars), locations)
     return (
         star.with_date(rentals, calendar)
-        .withColumns({"location_name": F.col("pickup_location"), "start_year": F.year("start_date")})
+        .withColumnRenamed("pickup_location", "location_name")
+        .withColumn("start_year", F.year("start_date"))
         .cube("location_name", "make", "start_year")
         .agg(
             F.grouping_id().cast("int").alias("level"),
@@ -204,8 +205,8 @@ def earned_by_month(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def price_bands(facts: DataFrame, cars: DataFrame, calendar: DataFrame) -> DataFrame:
     """Exact percentiles of the daily amount per make and start month, for positive durations."""
-    priced = star.with_car(facts.where(F.col("rental_duration_days") > 0), cars)
-    dated = star.with_date(priced, calendar).withColumn("month_start", F.trunc("start_date", "month"))
+    priced = star.with_date(facts.where(F.col("rental_duration_days") > 0), calendar)
+    dated = star.with_car(priced, cars).withColumn("month_start", F.trunc("start_date", "month"))
     bands = percentiles(dated, ["make", "month_start"], "average_daily_rental_amount", PRICE_BANDS)
     return bands.withColumnRenamed("size", "rental_count")
 

@@ -18,6 +18,7 @@ from fleetmart.plans import all_jobs
 from fleetmart.session import build_session
 from fleetmart.sources.catalog import register_views
 from fleetmart.sources.connection import Connection
+from fleetmart.sources.files import Files
 from fleetmart.sources.landing import Landing
 from fleetmart.sources.scratch import scratch_scope
 from fleetmart.sources.warehouse import Warehouse
@@ -113,6 +114,14 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders that no table's latest version reads. Nothing is deleted."""
+    warehouse = _warehouse(options)
+    for name in Files(warehouse.spark).names(options.warehouse):
+        for folder in warehouse.table(name).unused_folders():
+            print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in all_jobs().items():
@@ -183,5 +192,6 @@ def _parser() -> argparse.ArgumentParser:
         with_result.add_argument("--output", help="a new Parquet folder for the whole result")
         with_result.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
 
+    command("unused", _unused)
     command("list", _list, on_warehouse=False)
     return parser

@@ -97,7 +97,7 @@ def read_and_quarantine(
 
 
 def read_or_fail(landing: Landing, days: Sequence[date]) -> DataFrame:
-    """Parse the days' rental files once, for a load that has no quarantine to put corrupt ones in."""
+    """Parse the days' rental files once, for a load that has no quarantine for corrupt ones."""
     rows = stage(read_rentals_json(landing, days))
     if corrupt := rows.where(F.col("corrupt")).first():
         raise ValueError(f"{corrupt.file_name} is not one complete JSON array of objects")

@@ -74,7 +74,8 @@ def enter_cars(warehouse: Warehouse) -> DataFrame:
 
 def new_locations(location_list: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Dimension rows for the listed locations that are not there yet."""
-    return _new_members(location_list, "location_id", "location_key", existing).select(*LOCATION_DIM)
+    members = _new_members(location_list, "location_id", "location_key", existing)
+    return members.select(*LOCATION_DIM)
 
 
 def new_cars(car_list: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -84,8 +85,8 @@ def new_cars(car_list: DataFrame, existing: DataFrame | None = None) -> DataFram
 
 def locations_named_in(rentals: DataFrame) -> DataFrame:
     """A dimension of all locations that flat rentals name. Each name serves as its own id."""
-    names = rentals.select(F.explode(F.array("pickup_location", "dropoff_location")))
-    listed = names.toDF("location_name").distinct().withColumn("location_id", F.col("location_name"))
+    names = rentals.selectExpr("explode(array(pickup_location, dropoff_location)) AS location_name")
+    listed = names.distinct().withColumn("location_id", F.col("location_name"))
     return assign_surrogate_keys(listed, "location_key", ["location_id"]).select(*LOCATION_DIM)
 
 

@@ -64,7 +64,9 @@ def quarterly_snapshots(customer_dim: DataFrame, calendar: DataFrame) -> DataFra
     )
 
 
-def keys_at_rental_time(facts: DataFrame, customer_dim: DataFrame, calendar: DataFrame) -> DataFrame:
+def keys_at_rental_time(
+    facts: DataFrame, customer_dim: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """For each fact, the customer version that had taken effect by the end of its start date."""
     versions = customer_dim.select(
         "customer_id", F.col("effective_date").cast("date").alias("start_date"), *VERSION_ORDER
@@ -100,7 +102,8 @@ def with_runs(customer_dim: DataFrame) -> DataFrame:
         .with_preceding("earlier_key", own_key)
         .with_following("run_end", F.when(starts_run, F.col("effective_date")))
         .rows()
-        .select(*customer_dim.columns, F.coalesce(own_key, "earlier_key").alias("run_key"), "run_end")
+        .withColumn("run_key", F.coalesce(own_key, "earlier_key"))
+        .select(*customer_dim.columns, "run_key", "run_end")
     )
 
 

@@ -18,6 +18,7 @@ from fleetmart.functions.dates import date_array
 from fleetmart.functions.logic import all_present
 from fleetmart.operators import scd2
 from fleetmart.operators.joins import lookup, skew_join
+from fleetmart.sizes import is_auto_broadcast
 
 
 @dataclass(frozen=True)
@@ -160,15 +161,22 @@ def with_match_counts(
 def tally_matches(
     rentals: DataFrame, dimensions: Dimensions, by: Sequence[Column], *totals: Column
 ) -> DataFrame:
-    """The ``totals`` of rentals that agree in ``by``, day, customer and all six match counts.
+    """``totals`` of groups of rentals that agree in ``by``, their day and all six match counts.
 
-    Rentals are added up before they meet the customers. What is shuffled is narrow, and a customer
-    with a third of all rentals brings only a few rows a day, so this join needs no salt.
+    Unless the customers can be broadcast, rentals are added up before they meet them. What is
+    shuffled is then narrow, and even the largest account brings only a few rows a day.
     """
-    groups = ["batch_date", "customer_id", *by, *[role.matches for role in SMALL_ROLES]]
-    tallies = with_match_counts(rentals, dimensions).groupBy(*groups).agg(*totals)
-    joined = tallies.join(dimensions.match_counts(CUSTOMER), "customer_id", "left")
-    return _own_day(joined, dimensions).fillna(0, CUSTOMER.matches)
+    customers = dimensions.match_counts(CUSTOMER)
+
+    def with_customers(rows: DataFrame) -> DataFrame:
+        joined = rows.join(customers, "customer_id", "left")
+        return _own_day(joined, dimensions).fillna(0, CUSTOMER.matches)
+
+    counted = with_match_counts(rentals, dimensions)
+    groups = ["batch_date", *by, *[role.matches for role in SMALL_ROLES]]
+    if is_auto_broadcast(customers):
+        return with_customers(counted).groupBy(CUSTOMER.matches, *groups).agg(*totals)
+    return with_customers(counted.groupBy("customer_id", *groups).agg(*totals))
 
 
 def misses(role: Role) -> Column:

@@ -34,7 +34,8 @@ class RevenueSummary:
         merged = self._rollup.table.notes().get("batches", [])
         days = [day for day in delivery_days(rentals) if day.isoformat() not in merged]
         if days:
-            facts = build_facts(delivered_on(rentals, days), dimensions, ("batch_date", "start_date"))
+            pending = delivered_on(rentals, days)
+            facts = build_facts(pending, dimensions, ("batch_date", "start_date"))
             batches = merged + [day.isoformat() for day in days]
             self._rollup.merge(_contributions(facts), batches=batches)
 

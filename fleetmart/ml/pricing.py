@@ -44,7 +44,8 @@ def train(rentals: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, rentals: DataFrame) -> DataFrame:
     """Add ``predicted_amount``, the price of one car for the whole rental. No price is read."""
-    log_rate = F.greatest(F.least("prediction", F.lit(_LARGEST_LOG_RATE)), F.lit(-_LARGEST_LOG_RATE))
+    limit = F.lit(_LARGEST_LOG_RATE)
+    log_rate = F.greatest(F.least("prediction", limit), -limit)
     predicted = F.exp(log_rate) * F.col("rental_duration_days")
     return model.transform(_with_features(rentals)).select(
         *rentals.columns, predicted.alias("predicted_amount")

@@ -29,7 +29,8 @@ def recommend(rentals: DataFrame, cars: DataFrame, count: int = 5) -> DataFrame:
         lookup(rentals, models, "car_key").groupBy("customer_id", "make", "model", "item").count()
     )
     catalogue = stage(_catalogue(history))
-    ranking = F.sort_array(F.collect_list(F.struct(-F.col("share"), "make", "model", "item")))["item"]
+    popular_first = F.struct(-F.col("share"), "make", "model", "item")
+    ranking = F.sort_array(F.collect_list(popular_first))["item"]
     ranking_by_make = catalogue.groupBy("make").agg(ranking.alias("make_ranking"))
 
     def unrented(items: str) -> Column:

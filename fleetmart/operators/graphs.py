@@ -5,6 +5,7 @@ Where a task works on a piece of the graph in memory, that piece has been counte
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.operators.joins import hot_key_rows, lookup, shuffle_partitions, skew_join
+from fleetmart.operators.joins import lookup, skew_join
+from fleetmart.sizes import hot_key_rows, shuffle_partitions
 from fleetmart.sources.scratch import stage
 
 RANK_ROWS_PER_BLOCK = 1_000_000
@@ -51,17 +53,20 @@ def communities(edges: DataFrame) -> DataFrame:
 
     Starts from the groups formed by tying each node to its heaviest neighbour. Then, while that
     raises modularity, it merges every two groups that are each other's best choice. Those pairs
-    are disjoint, so their gains add up and modularity never falls.
+    are disjoint, so their gains add up and modularity never falls. Once the links between groups
+    are no more than one key may send to a task, a task makes the remaining merges.
     """
     links = stage(_sum_weights(both_directions(edges)))
     groups = connected_components(_best_targets(links, F.col("weight")))
     merges = members = stage(groups.select("node", F.col("component").alias("label")))
-    while True:
+    while not merges.isEmpty():
         links = stage(_sum_weights(_relabel(links, merges)))
+        if links.count() <= hot_key_rows(edges.sparkSession):
+            members = _follow(members, _merge_greedily(links))
+            break
         merges = stage(_mutual_merges(links))
-        if merges.isEmpty():
-            return members.withColumnRenamed("label", "community")
         members = stage(_follow(members, merges))
+    return members.withColumnRenamed("label", "community")
 
 
 def page_rank(
@@ -172,7 +177,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _unite(edges: DataFrame) -> DataFrame:
     """``node`` and a ``label`` shared by all connected ones, for edges few enough for one task."""
-    node_type = dict(edges.dtypes)["source"]
 
     def union_find(batches):
         parents, arrow_type = {}, None
@@ -191,7 +195,7 @@ def _unite(edges: DataFrame) -> DataFrame:
             columns = [pa.array(nodes, arrow_type), pa.array(map(root, nodes), arrow_type)]
             yield pa.record_batch(columns, names=["node", "label"])
 
-    return edges.coalesce(1).mapInArrow(union_find, f"node {node_type}, label {node_type}")
+    return _label_in_one_task(edges, union_find)
 
 
 def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -237,6 +241,37 @@ def _mutual_merges(links: DataFrame) -> DataFrame:
     )
 
 
+def _merge_greedily(links: DataFrame) -> DataFrame:
+    """``node`` and ``label`` after all gainful merges, the best first, made in one task."""
+
+    def merge(batches):
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        nodes, weights = table["source"].unique().sort(), table["weight"].to_numpy()
+        sources, targets = (pc.index_in(table[end], nodes) for end in ("source", "target"))
+        group = np.arange(len(nodes))
+        while True:
+            between = group[sources] * len(nodes) + group[targets]
+            pairs, pair = np.unique(between, return_inverse=True)
+            low, high = np.divmod(pairs, len(nodes))
+            strength = np.bincount(group[sources], weights)
+            gains = np.bincount(pair, weights) - strength[low] * strength[high] / weights.sum()
+            gains[low >= high] = 0
+            best = gains.argmax()
+            if gains[best] <= 0:
+                break
+            group[group == high[best]] = low[best]
+        yield pa.record_batch({"node": nodes, "label": nodes.take(group)})
+
+    return _label_in_one_task(links, merge)
+
+
+def _label_in_one_task(edges: DataFrame, label: Callable) -> DataFrame:
+    node_type = dict(edges.dtypes)["source"]
+    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, label {node_type}")
+
+
 def _sum_shares(moves: DataFrame) -> DataFrame:
     return moves.groupBy("source", "target").agg(F.sum("share").alias("share"))
 

@@ -1,18 +1,14 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows."""
 
 import math
-import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart import sizes
 from fleetmart.sources.scratch import stage
 
-# Session setting: the number of rows from which a key is spread over several tasks.
-HOT_KEY_SETTING = "spark.fleetmart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-
 LOOKUP_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _MOST_HOT_KEYS = 1_000
@@ -20,9 +16,6 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_PARTITION = 32
 _SALT = "_salt"
 
-# The planner takes a source that reports no size, such as JDBC, to hold exabytes.
-_UNKNOWN_SIZE = 2**56
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -31,7 +24,7 @@ def lookup(
 
     It is broadcast only if its size bears that out, and otherwise joined as by ``skew_join``.
     """
-    if estimated_bytes(table) <= LOOKUP_BROADCAST_BYTES:
+    if sizes.estimated_bytes(table) <= LOOKUP_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), _as_list(on), how)
     return skew_join(rows, table, on, how)
 
@@ -54,14 +47,14 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
-    keys, spark = _as_list(on), rows.sparkSession
-    if estimated_bytes(table) <= _broadcast_threshold(spark):
+    keys = _as_list(on)
+    if sizes.is_auto_broadcast(table):
         return rows.join(table, keys, how)
     hot = _hot_keys(rows if keys_like is None else keys_like, keys)
     if not hot:
         return rows.join(table, keys, how)
 
-    per_row = _SALTS_PER_PARTITION * shuffle_partitions(spark) / sum(hot.values())
+    per_row = _SALTS_PER_PARTITION * sizes.shuffle_partitions(rows.sparkSession) / sum(hot.values())
     entries = ", ".join(f"{key}L, {math.ceil(count * per_row)}" for key, count in hot.items())
     fingerprint = _fingerprint(rows, keys)
     salts = F.expr(f"if({_is_among(fingerprint, hot)}, map({entries})[{fingerprint}], 1)")
@@ -85,22 +78,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def with_known_size(table: DataFrame) -> DataFrame:
     """The table, or a staged copy if its source reports no size, so that joins can check it."""
-    return table if estimated_bytes(table) < _UNKNOWN_SIZE else stage(table)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate: file sizes for stored tables, and pessimistic after joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key counts as too much for one task."""
-    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return table if sizes.has_known_size(table) else stage(table)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -109,7 +87,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     The sample decides only where rows are processed, never what comes out, and a key beyond the
     thousand most frequent holds under a thousandth of the rows.
     """
-    hot_rows = hot_key_rows(rows.sparkSession)
+    hot_rows = sizes.hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     return dict(
         rows.select(*keys)
@@ -132,11 +110,5 @@ def _is_among(fingerprint: str, hot: Iterable[int]) -> str:
     return f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot)})"
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-
-
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

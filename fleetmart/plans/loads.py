@@ -40,7 +40,8 @@ def warehouse_setup(
     lists = read_tables(spark, data_dir, "location_list", "car_list")
     contents = dimensions.starting_dimensions(*lists, first_day, last_day)
     location = target or new_folder(spark, "catalog")
-    return profiling.describe_columns(dimensions.set_up_catalog(spark, namespace, location, contents))
+    stored = dimensions.set_up_catalog(spark, namespace, location, contents)
+    return profiling.describe_columns(stored)
 
 
 def load_location_dim(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -89,7 +90,8 @@ def customer_merge_and_insert(
 ) -> DataFrame:
     """Close changed customer versions and then insert every delivered row, changed or not."""
     warehouse = Warehouse(spark, data_dir, target)
-    daily.catch_up_customers(warehouse, warehouse.read("customer_feed"), customers.MERGE_THEN_INSERT)
+    feed = warehouse.read("customer_feed")
+    daily.catch_up_customers(warehouse, feed, customers.MERGE_THEN_INSERT)
     return warehouse.read("customer_dim").select(*schemas.CUSTOMER_DIM)
 
 
@@ -123,13 +125,18 @@ def load_rentals_fact(
 def daily_load(
     spark: SparkSession, data_dir: str, target: str | None = None, batch_date: str | None = None
 ) -> DataFrame:
-    """Run the daily load for one day or for all pending ones; return the facts with their version."""
+    """Keep the customer history, then load each day's rentals against it.
+
+    Loads all pending days, or only ``batch_date`` (``yyyymmdd``, or ``NA`` for today). Returns the
+    loaded facts as read back, each with its customer's id and the start of that version.
+    """
     warehouse, deliveries = Warehouse(spark, data_dir, target), inputs.feeds(spark, data_dir)
     if batch_date:
         daily.run_daily_load(warehouse, deliveries, batch_date)
     else:
         daily.catch_up(warehouse, deliveries)
-    versions = warehouse.read("customer_dim").select("customer_key", "customer_id", "effective_date")
+    customer_dim = warehouse.read("customer_dim")
+    versions = customer_dim.select("customer_key", "customer_id", "effective_date")
     return skew_join(warehouse.read_loaded_facts(), versions, "customer_key").select(
         "batch_date", "customer_id", "effective_date", *schemas.RENTALS_FACT
     )

@@ -49,35 +49,12 @@ OUTLIER_DEVIATIONS = 6
 
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of ``violations`` of each declared constraint of the five named tables."""
-
-    def result(rows: DataFrame, count: Column, table: str, rule: str, column: str) -> DataFrame:
-        return rows.agg(
-            F.lit(table).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            F.coalesce(count, F.lit(0)).alias("violations"),
-        )
-
-    results = []
-    for table, key in PRIMARY_KEYS.items():
-        surplus = F.count("*") - F.count_distinct(key)
-        results.append(result(tables[table], surplus, table, "primary_key", key))
-    for table, column in BUSINESS_IDS.items():
-        rows = tables[table]
-        live = rows.where("is_current") if table == "customer_dim" else rows
-        repeats = F.count(column) - F.count_distinct(column)
-        results.append(result(live, repeats, table, "unique", column))
-        results.append(result(rows, F.count_if(F.isnull(column)), table, "not_null", column))
-    for column, dimension in FOREIGN_KEYS.items():
-        used = tables["rentals_fact"].where(F.isnotnull(column)).groupBy(column).count()
-        known = tables[dimension].select(F.col(PRIMARY_KEYS[dimension]).alias(column))
-        orphans = used.join(known, column, "left_anti")
-        results.append(result(orphans, F.sum("count"), "rentals_fact", "foreign_key", column))
-    return union_all(results)
+    within_tables = [_key_violations(tables[table], table) for table in PRIMARY_KEYS]
+    return union_all([*within_tables, _orphaned_facts(tables)])
 
 
 def history_faults(customer_dim: DataFrame) -> DataFrame:
-    """Customers without exactly one current version, or with gaps, overlaps, repeats or bad flags."""
+    """Customers with gaps, overlaps, repeats or bad flags, or not exactly one current version."""
     previous, begins = F.col("previous"), F.col("effective_date")
     follows = previous.isNotNull()
     ended = previous["end_date"]
@@ -135,12 +112,12 @@ def rate_outliers(facts: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> D
     Both medians are exact. The second is taken from the counted rates of the first, so the facts
     are scanned just twice and never shuffled. A car whose rates do not vary has no outliers.
     """
-    rates = facts.where((F.col("amount") > 0) & (F.col("rental_duration_days") > 0)).select(
-        "rental_id", "car_key", (F.col("amount") / F.col("rental_duration_days")).alias("daily_rate")
+    rates = facts.where("amount > 0 AND rental_duration_days > 0").selectExpr(
+        "rental_id", "car_key", "amount / rental_duration_days AS daily_rate"
     )
     deviation = F.abs(F.col("daily_rate") - F.col("median_rate"))
     ranked = value_ranks(rates, ["car_key"], "daily_rate")
-    medians = stage(lower_medians(ranked).select("car_key", F.col("daily_rate").alias("median_rate")))
+    medians = stage(lower_medians(ranked).selectExpr("car_key", "daily_rate AS median_rate"))
     distances = lookup(ranked.select("car_key", "daily_rate", "equal"), medians, "car_key")
     spreads = lower_medians(
         value_ranks(
@@ -156,3 +133,41 @@ def rate_outliers(facts: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> D
         .where(deviation > deviations * F.col("median_deviation"))
         .select(*rates.columns, "median_rate", "median_deviation")
     )
+
+
+def _key_violations(rows: DataFrame, table: str) -> DataFrame:
+    """The constraints that concern one table alone, in one pass over it."""
+    key = PRIMARY_KEYS[table]
+    counts = {("primary_key", key): f"count(*) - count(DISTINCT {key})"}
+    if column := BUSINESS_IDS.get(table):
+        live = f"if(is_current, {column}, NULL)" if table == "customer_dim" else column
+        counts["unique", column] = f"count({live}) - count(DISTINCT {live})"
+        counts["not_null", column] = f"count(*) - count({column})"
+    return _violations(rows, table, counts)
+
+
+def _orphaned_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All six foreign keys in one pass. Keys are counted before the join, so none is hot in it."""
+    references = tables["rentals_fact"].unpivot([], list(FOREIGN_KEYS), "reference", "key")
+    known = union_all(
+        tables[table].select(
+            F.explode(F.lit([name for name, to in FOREIGN_KEYS.items() if to == table])),
+            F.col(PRIMARY_KEYS[table]).alias("key"),
+        )
+        for table in BUSINESS_IDS
+    ).toDF("reference", "key")
+    used = references.dropna().groupBy("reference", "key").count()
+    counts = {
+        ("foreign_key", column): f"coalesce(sum(count) FILTER (WHERE reference = '{column}'), 0)"
+        for column in FOREIGN_KEYS
+    }
+    return _violations(used.join(known, known.columns, "left_anti"), "rentals_fact", counts)
+
+
+def _violations(rows: DataFrame, table: str, counts: Mapping[tuple[str, str], str]) -> DataFrame:
+    """A row for each rule and column, with the value of its SQL aggregate over the rows."""
+    results = ", ".join(
+        f"('{table}', '{rule}', '{column}', {count})" for (rule, column), count in counts.items()
+    )
+    counted = rows.selectExpr(f"inline(array({results}))")
+    return counted.toDF("table_name", "rule", "column_name", "violations")

@@ -83,8 +83,8 @@ def json_shapes(files: DataFrame) -> DataFrame:
     def with_children(entry: Column) -> Column:
         children = F.map_entries(F.from_json(entry["value"], _TEXT_MAP, STRICT_JSON))
         below = F.transform(children, lambda child: shape(child, entry))
-        is_object = entry["value"].startswith("{")
-        return F.when(is_object, F.array_append(below, shape(entry))).otherwise(F.array(shape(entry)))
+        own = F.array(shape(entry))
+        return F.when(entry["value"].startswith("{"), F.concat(below, own)).otherwise(own)
 
     shapes = F.flatten(F.transform(F.map_entries("record"), with_children))
     return (

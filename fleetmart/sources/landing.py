@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.dates import format_batch_date, parse_batch_date
+from fleetmart.sizes import estimated_bytes, shuffle_partitions
 from fleetmart.sources.files import Files
 
 DATE_MARK = "{date}"
 
+_BYTES_PER_TASK = 32 * 1024 * 1024
+
 # Spark hides, decompresses or rejects files by their names. Any name that is not plainly
 # harmless is therefore stored percent-encoded, between these two marks.
 _PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]*\.(json|csv)\z"
@@ -57,7 +60,9 @@ class Landing:
         paths = [f"{self._root}/{name}" for name in self._day_names(days)]
         texts = self.spark.read.schema("content string").text(paths, wholetext=True)
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return texts.select(*self._identify(path), "content")
+        # Spark gives a task some thirty files however small they are; pack them by bytes instead.
+        tasks = max(shuffle_partitions(self.spark), estimated_bytes(texts) // _BYTES_PER_TASK)
+        return texts.select(*self._identify(path), "content").coalesce(tasks)
 
     def empty_files(self, days: Sequence[date] | None = None) -> DataFrame:
         """The same columns for files of zero bytes, which Spark's readers pass over in silence."""

@@ -12,7 +12,8 @@ Folders that no version lists are ignored, and nothing is ever deleted. One writ
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,17 +105,40 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make the rows the whole table. They may be computed from the table itself."""
+        rows = self._gathered(rows) if len(self.partitions()) > 1 else rows
         self._write(rows, notes, keeps=lambda folder: False)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add the rows to the table."""
-        self._write(rows, notes, keeps=lambda folder: True)
+        self._write(self._gathered(rows), notes, keeps=lambda folder: True)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable, **notes) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Sequence, **notes) -> None:
         """Put the rows in place of the named partitions, even of those for which there are none."""
+        rows = self._gathered(rows) if len(values) > 1 else rows
         replaced = tuple(f"/{self.partition_by}={value}" for value in values)
         self._write(rows, notes, keeps=lambda folder: not folder.endswith(replaced))
 
+    def partitions(self) -> Counter[str]:
+        """Each partition value, as in the names of folders, and the number of writes it holds."""
+        mark = f"/{self.partition_by}="
+        folders = [folder for part in self._describe().parts for folder in part.folders]
+        return Counter(folder.partition(mark)[2] for folder in folders if mark in folder)
+
+    def unused_folders(self) -> list[str]:
+        """The table's own folders that the latest version does not list: old or abandoned ones."""
+        parts = self._describe().parts
+        listed = {folder for part in parts if part.root == _OWN_ROOT for folder in part.folders}
+        writes = [name for name in self._files.names(self.path) if name.startswith("write=")]
+        folders = [folder for write in writes for folder in self._folders_of(write)]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in listed]
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows of several partitions, shuffled so that not every task writes a file into each.
+
+        Rebalancing also splits a partition that is too large for one task.
+        """
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def _write(self, rows: DataFrame, notes: dict, keeps: Callable[[str], bool]) -> None:
         previous = self._describe()
         kept = [replace(part, folders=[*filter(keeps, part.folders)]) for part in previous.parts]
@@ -127,12 +151,15 @@ class VersionedTable:
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
 
     def _write_folders(self, rows: DataFrame) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        write = f"write=w{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:
-            return [folder]
-        names = self._files.names(f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+            return [write]
+        names = self._files.names(f"{self.path}/{write}")
+        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
     def _describe(self, version: int | None = None) -> Version:
         number = self._last_written() if version is None else version

@@ -4,11 +4,14 @@ Rentals come up to a year late and none may be lost, so there is no watermark th
 state. Totals are therefore kept in the output tables, not in the stream's state store.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetmart.functions.dates import parse_date
+from fleetmart.loading.deliveries import delivered_on
 from fleetmart.loading.facts import build_facts
 from fleetmart.loading.lookups import Dimensions
 from fleetmart.loading.rentals import (
@@ -18,6 +21,7 @@ from fleetmart.loading.rentals import (
     is_complete,
 )
 from fleetmart.sources.rollup import Rollup
+from fleetmart.sources.versioned import VersionedTable
 from fleetmart.sources.warehouse import Warehouse
 from fleetmart.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, write_batches
 
@@ -46,11 +50,13 @@ def start_fact_load(
 ) -> StreamingQuery:
     """Append facts to ``rentals_fact``, against the dimensions as each batch finds them.
 
-    This takes the place of the daily fact load, and each fact keeps its ``record_no``.
+    This takes the place of the daily fact load, and each fact keeps its ``record_no``. A day that
+    came in many batches is rewritten into few files once a later day has begun.
     """
     table = warehouse.table("rentals_fact")
 
     def append(rentals: DataFrame, **notes) -> None:
+        _compact_past_days(table)
         dimensions = Dimensions.read(warehouse.read)
         table.append(build_facts(rentals, dimensions, ("record_no", "batch_date")), **notes)
 
@@ -133,6 +139,13 @@ def start_feed_health(
     return write_batches(records, rollup.table, rollup.merge, trigger)
 
 
+def _compact_past_days(facts: VersionedTable) -> None:
+    writes = {day: count for day, count in facts.partitions().items() if day[0].isdigit()}
+    scattered = [date.fromisoformat(day) for day in sorted(writes)[:-1] if writes[day] > 1]
+    if scattered:
+        facts.replace_partitions(delivered_on(facts.read(), scattered), scattered)
+
+
 def _sums(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         *[F.sum(name).alias(name) for name in rows.columns if name not in keys]

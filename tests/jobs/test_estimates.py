@@ -89,8 +89,10 @@ def test_heavy_hitters_hold_all_frequent_values_and_no_rare_ones(spark, folder):
     exact = query(
         folder,
         """
-        SELECT batch_date, field, value, count(*), sum(count(*)) OVER (PARTITION BY batch_date, field)
-        FROM (UNPIVOT (SELECT batch_date, customer_id, rental_location.*, car.model FROM rental_feed)
+        SELECT batch_date, field, value, count(*),
+               sum(count(*)) OVER (PARTITION BY batch_date, field)
+        FROM (UNPIVOT (SELECT batch_date, customer_id, rental_location.*, car.model
+                       FROM rental_feed)
               ON COLUMNS(* EXCLUDE (batch_date)) INTO NAME field VALUE value)
         GROUP BY batch_date, field, value
         """,

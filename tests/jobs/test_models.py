@@ -86,7 +86,8 @@ def test_long_rentals_are_ranked_better_than_by_location(spark, sample_dir, tmp_
     folder = str(next(tmp_path.glob("models/long_rental/*")))
     tables = read_tables(spark, sample_dir, "rentals_fact", "customer_dim", "car_dim", "date_dim")
     unlabelled = long_rentals.pickups(*tables).where(f"start_date >= '{CUTOFF}'")
-    again = long_rentals.LongRentalModel.load(spark, folder).score(unlabelled.drop("is_long_rental"))
+    saved = long_rentals.LongRentalModel.load(spark, folder)
+    again = saved.score(unlabelled.drop("is_long_rental"))
     assert_same_rows(again.select("rental_id", "probability"), result.drop("is_long_rental"))
 
 
@@ -133,8 +134,8 @@ def test_segments_are_tight_and_repeatable(spark, sample_dir):
 
 def test_segment_profiles_on_awkward_tables(spark, awkward_dir):
     profiles = """
-        SELECT customer_id, count(*), avg(greatest(total_rental_amount, 0)), avg(is_long_rental::INT),
-               avg((pickup_location_key != dropoff_location_key)::INT)
+        SELECT customer_id, count(*), avg(greatest(total_rental_amount, 0)),
+               avg(is_long_rental::INT), avg((pickup_location_key != dropoff_location_key)::INT)
         FROM rentals_fact JOIN customer_dim USING (customer_key) GROUP BY ALL
     """
     result = models.customer_segments(spark, awkward_dir).drop("segment")
@@ -143,7 +144,8 @@ def test_segment_profiles_on_awkward_tables(spark, awkward_dir):
 
 def rented_models(facts: pd.DataFrame) -> pd.Series:
     known = facts.dropna(subset=["customer_id", "make", "model"])
-    return pd.Series(list(zip(known.make, known.model)), known.customer_id).groupby(level=0).agg(set)
+    items = pd.Series(list(zip(known.make, known.model)), known.customer_id)
+    return items.groupby(level=0).agg(set)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -165,7 +167,8 @@ def test_recommendations_are_five_new_models_or_all_that_are_left(spark, request
 
 def test_recommendations_beat_the_most_popular_models(spark, sample_dir):
     facts = dated_facts(sample_dir)
-    past, future = rented_models(facts[facts.date < CUTOFF]), rented_models(facts[facts.date >= CUTOFF])
+    past = rented_models(facts[facts.date < CUTOFF])
+    future = rented_models(facts[facts.date >= CUTOFF])
     renters = past.explode().value_counts()
     popular = sorted(renters.index, key=lambda item: (-renters[item], item))
     baseline = sum(
@@ -216,8 +219,9 @@ def test_anomaly_scores_single_out_planted_errors(spark, sample_dir, tmp_path):
         SELECT * REPLACE (
             if(record_no % 200 = 0, amount * 100, amount) AS amount,
             {'pickup_location': rental_location.pickup_location,
-             'dropoff_location': if(record_no % 200 = 1, 'Atlantis', rental_location.dropoff_location)}
-                AS rental_location)
+             'dropoff_location':
+                if(record_no % 200 = 1, 'Atlantis', rental_location.dropoff_location)
+            } AS rental_location)
         FROM rental_feed
     """
     folder = copy_with(sample_dir, tmp_path, rental_feed=planted)

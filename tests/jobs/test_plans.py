@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from fleetmart.plans import reports, steps
+from fleetmart.plans import inputs, reports, steps
 from tests.support.spark import physical_plan
+from tests.support.tables import march
 
 
 @pytest.mark.parametrize(
@@ -32,8 +33,26 @@ def test_the_fact_load_shuffles_nothing_while_customers_are_few(spark, sample_di
     assert "EqualTo(is_current,true)" in plan
 
 
-def test_with_many_customers_only_their_join_shuffles_and_it_is_salted(spark, sample_dir, as_if_huge):
+def test_with_many_customers_only_their_salted_join_shuffles(spark, sample_dir, as_if_huge):
     plan = physical_plan(steps.build_fact_batch(spark, sample_dir))
     assert plan.count("BroadcastHashJoin") == 5
     shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)", plan)
     assert shuffles == [("customer_id", "_salt")] * 2
+
+
+def test_the_customer_join_carries_keys_instead_of_texts(spark, sample_dir, as_if_huge):
+    plan = physical_plan(steps.build_fact_batch(spark, sample_dir))
+    (shuffled,) = [line for line in plan.splitlines() if "SPARK_PARTITION_ID" in line]
+    assert "car_key#" in shuffled
+    assert not re.search(r"\b(make|model|pickup_location|start_date)#", shuffled)
+
+
+def test_a_salt_does_not_widen_the_scan(spark, sample_dir, as_if_huge):
+    plan = physical_plan(reports.location_shared_customers(spark, sample_dir))
+    assert "_salt" in plan
+    assert "ReadSchema: struct<customer_key:bigint,pickup_location_key:bigint>" in plan
+
+
+def test_the_days_of_a_load_are_pushed_down_to_the_scan(spark, sample_dir):
+    plan = physical_plan(inputs.feeds(spark, sample_dir).rentals([march(1), march(2)]))
+    assert "PushedFilters: [In(batch_date, [2025-03-01,2025-03-02])]" in plan

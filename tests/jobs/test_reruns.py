@@ -89,7 +89,7 @@ def test_a_replay_moves_recovered_rentals_from_the_quarantine_to_the_facts_once(
     recovered = corrections.replay_quarantine(warehouse).where("stage IS NULL")
 
     assert_same_rows(warehouse.read_facts().where("batch_date IS NOT NULL"), appended)
-    assert_same_rows(appended.select("rental_id").distinct(), recovered.select("rental_id").distinct())
+    assert_same_rows(*[rows.select("rental_id").distinct() for rows in (appended, recovered)])
     assert appended.join(warehouse.read("customer_dim"), "customer_key", "left_anti").isEmpty()
     assert warehouse.read("rejected_rentals").count() == rejected - recovered.count() < rejected
     assert corrections.replay_quarantine(warehouse).where("stage IS NULL").isEmpty()

@@ -95,7 +95,8 @@ def test_a_malformed_date_writes_nothing(warehouse, deliveries, tmp_path):
 
 
 def test_no_fact_file_is_written_when_no_rental_survives(warehouse, deliveries, tmp_path):
-    invalid = FeedDeliveries(deliveries.customer_feed, deliveries.rental_feed.where("amount IS NULL"))
+    unpriced = deliveries.rental_feed.where("amount IS NULL")
+    invalid = FeedDeliveries(deliveries.customer_feed, unpriced)
     daily.run_daily_load(warehouse, invalid, "20250301")
     assert not list(tmp_path.glob("rentals_fact/**/*.parquet"))
     assert daily.unfinished_days(warehouse) == []

@@ -52,7 +52,8 @@ def test_shared_owners_add_up_over_blocks_and_tasks(spark, as_if_huge):
 
 def test_as_of_join_finds_the_latest_change_in_a_long_timeline(spark):
     days = [date(2020, 1, 1) + timedelta(offset) for offset in range(1200)]
-    changes = [("busy", day, n) for n, day in enumerate(days) if n % 3 == 2] + [("calm", days[5], 7)]
+    changes = [("busy", day, n) for n, day in enumerate(days) if n % 3 == 2]
+    changes.append(("calm", days[5], 7))
     rows = [(key, day) for key in ("busy", "calm", "unknown") for day in days]
     result = as_of_join(
         spark.createDataFrame(rows, "key string, day date"),

@@ -72,7 +72,7 @@ def test_order_statistics_are_exact(rows):
     fractions = {"least": 0.0, "third": 1 / 3, "p99": 0.99, "most": 1.0}
     assert_same_rows(
         percentiles(rows, ["key"], "value", fractions),
-        [(k, len(v), *np.quantile(v, list(fractions.values())).tolist()) for k, v in groups.items()],
+        [(k, len(v), *np.quantile(v, [*fractions.values()]).tolist()) for k, v in groups.items()],
     )
     assert_same_rows(
         lower_medians(value_ranks(rows, ["key"], "value")),

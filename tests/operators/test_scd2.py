@@ -25,7 +25,8 @@ def day_by_day(dimension: list[tuple], feed: list[tuple], history: scd2.History)
         if not history.insert_unchanged:
             rows = list({row[0]: row for row in rows}.values())
         for version in versions:
-            if version[7] and any(r[0] == version[1] and differs(version[2:5], r[1:]) for r in rows):
+            delivered = [row[1:] for row in rows if row[0] == version[1]]
+            if version[7] and any(differs(version[2:5], values) for values in delivered):
                 version[6:] = midnight(day), False
         current = {version[1] for version in versions if version[7]}
         for row in sorted(rows, key=lambda row: row[0]):
@@ -54,8 +55,9 @@ def test_random_histories(spark, insert_unchanged, null_safe):
         values = [pick.choice(["x", "x", "x", "x", "y", None]) for _ in range(3)]
         return (pick.choice([None, *map(str, range(120))]), *values)
 
+    ends, flags = [None, LONG_AGO], [True, False, None]
     dimension = [
-        (key, *customer(), LONG_AGO, pick.choice([None, LONG_AGO]), pick.choice([True, False, None]))
+        (key, *customer(), LONG_AGO, pick.choice(ends), pick.choice(flags))
         for key in range(0, 600, 2)
     ]
     dimension = [row for row in dimension if row[1] is not None]

@@ -65,7 +65,8 @@ def test_missing_folders_and_days_are_errors(spark, tmp_path):
 
 def test_anything_but_one_array_of_objects_is_one_corrupt_row(spark):
     broken = ['[{"rental_id": "R1"}', '{"rental_id": "R1"}', "[{}]]", "[{}] []", "[{},]", "[{}, 1]"]
-    broken += ["[{'rental_id': 1}]", '[{"amount": NaN}]', '[{"amount": 01}]', '["{}"]', "[{}, null]"]
+    broken += ["[{'rental_id': 1}]", '[{"amount": NaN}]', '[{"amount": 01}]']
+    broken += ['["{}"]', "[{}, null]"]
     rows = parse_rental_files(uploads(spark, *broken)).collect()
     assert [row[2:] for row in rows] == [(True, *[None] * 11)] * len(broken)
 
@@ -113,8 +114,9 @@ def test_shapes_tell_types_as_written_and_count_a_record_once(spark):
 
 
 def test_csv_line_endings_quotes_and_odd_field_counts(spark):
-    content = '﻿"A","x\ny",,""\r\n\r\nB,"say ""hi"", ok",c\\,d,extra\n \n""\nC,6\'2" tall\nD'
-    assert parse_customer_files(uploads(spark, content)).drop("file_name", "batch_date").collect() == [
+    content = '\ufeff"A","x\ny",,""\r\n\r\nB,"say ""hi"", ok",c\\,d,extra\n \n""\nC,6\'2" tall\nD'
+    rows = parse_customer_files(uploads(spark, content)).drop("file_name", "batch_date")
+    assert rows.collect() == [
         (1, "A", "x\ny", None, None),
         (2, "B", 'say "hi", ok', "c\\", "d"),
         (3, " ", None, None, None),
@@ -142,4 +144,5 @@ def test_csv_round_trip(spark, records, ending):
     text = io.StringIO()
     csv.writer(text, lineterminator=ending).writerows(records)
     rows = parse_customer_files(uploads(spark, text.getvalue())).select(*CUSTOMER_FIELDS)
-    assert rows.collect() == [tuple(f or None for f in (*record, "", "", "")[:4]) for record in records]
+    padded = [(*record, "", "", "")[:4] for record in records]
+    assert rows.collect() == [tuple(field or None for field in record) for record in padded]

@@ -46,10 +46,20 @@ def test_only_the_named_partitions_are_replaced_even_by_nothing(spark, tmp_path)
     assert_same_rows(table.read(), [(None, "old"), (march(1), "old"), (march(2), "new")])
 
 
+def test_many_tasks_write_several_partitions_as_one_file_each(spark, tmp_path):
+    rows = spark.range(80, numPartitions=8).selectExpr("make_date(2025, 3, 1 + int(id % 2)) AS day")
+    table = VersionedTable(spark, str(tmp_path), partition_by="day")
+    table.replace_partitions(rows.withColumn("label", F.lit("new")), [march(1), march(2)])
+    assert (table.read().count(), len(table.read().inputFiles())) == (80, 2)
+
+
 @pytest.mark.parametrize("rewrite_every", [1, 3])
 def test_a_rollup_equals_the_aggregate_of_all_it_was_given(spark, tmp_path, rewrite_every):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
     table = VersionedTable(spark, str(tmp_path))
-    rollup = Rollup(table, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), rewrite_every)
+    rollup = Rollup(table, add_up, rewrite_every)
     for merged in range(1, 5):
         rollup.merge(spark.range(merged).withColumn("n", F.lit(1)))
         assert_same_rows(rollup.read(), [(key, merged - key) for key in range(merged)])

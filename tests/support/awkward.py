@@ -47,6 +47,7 @@ _MISSPELT = ["north", " North ", "D'Arcy Airport", "Zurich Sud", "", "  ", "Nowh
 
 _BROKEN_JSON = ["", " ", "null", "{}", "[", "[1]", "[null]", "[[]]", "[{}] x", "[{}],[{}]", "oops"]
 _ODD_NUMBERS = ["2", "12.5", 2.0, "two", True, "", " 1", "NaN", "1d", 2**31, [1], {"n": 1}]
+_EXTRA_KEYS = [{"note": 'a "]},{" \\'}, {"extra": {"deep": {"er": 1}}}]
 _ODD_FILE_NAMES = ["", "_hidden", ".dot", "a/b", "a:b*", "x.gz", "100% +é", "~a.upload", "{a,b}"]
 
 
@@ -120,8 +121,8 @@ def _version(pick: random.Random, key: int) -> tuple:
 
 
 def _fact(pick: random.Random) -> tuple:
-    anchor = pick.choice([date(2023, 10, 1), date(2024, 1, 1), date(2024, 10, 1), date(2025, 1, 25)])
-    start = anchor + timedelta(pick.randrange(-35, 35))
+    anchors = [date(2023, 10, 1), date(2024, 1, 1), date(2024, 10, 1), date(2025, 1, 25)]
+    start = pick.choice(anchors) + timedelta(pick.randrange(-35, 35))
     days = pick.choice([-2, 0, 1, 1, 2, 3, 7, 8, 40])
     amount, quantity = pick.choice(_AMOUNTS), pick.choice([1, 1, 1, 2, 3, 0, -1])
     places = [1, 1, 2, 3, 5, 6, 7, 8, 99]
@@ -167,10 +168,11 @@ def _json(pick: random.Random) -> str:
     def record() -> dict:
         fields = dict(zip(list(RENTAL_FEED)[2:], _rental(pick)))
         for name, nested in RENTAL_OBJECTS.items():
-            fields[name] = _maybe(pick, fields[name] and dict(zip(nested, fields[name])), "x", [], 1)
+            usual = fields[name] and dict(zip(nested, fields[name]))
+            fields[name] = _maybe(pick, usual, "x", [], 1)
         for name in ("amount", "quantity"):
             fields[name] = _maybe(pick, fields[name], *_ODD_NUMBERS, chance=0.15)
-        extra = _maybe(pick, {}, {"note": 'a "]},{" \\'}, {"extra": {"deep": {"er": 1}}}, chance=0.2)
+        extra = _maybe(pick, {}, *_EXTRA_KEYS, chance=0.2)
         return {name: value for name, value in (fields | extra).items() if pick.random() > 0.02}
 
     records = [record() for _ in range(pick.randrange(15))]

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.operators.joins import HOT_KEY_SETTING
+from fleetmart.sizes import HOT_KEY_SETTING
 
 # These make small tables take the paths of huge ones: no broadcasts, hot keys, many slices.
 AS_IF_HUGE = {

@@ -6,7 +6,7 @@ import pytest
 
 from fleetmart.cli import main
 from fleetmart.plans import all_jobs
-from fleetmart.sources.warehouse import read_table
+from fleetmart.sources.warehouse import Warehouse, read_table
 from tests.support.compare import assert_same_rows
 from tests.support.tables import march, rental, small_star, write_table, write_tables
 
@@ -72,10 +72,10 @@ def test_facts_are_appended_through_a_connection_unless_a_file_is_corrupt(spark,
     (tmp_path / "20250301.json").write_text(rental_file(("R1", "A", 10.0)))
     (tmp_path / "20250302.json").write_text(rental_file(("R2", "A", 10.0))[:-1])
 
-    command = ["facts", f"--rentals={tmp_path}/{{date}}.json", f"--connection={connection}", "--date"]
-    main([*command, "20250301"])
+    command = ["facts", f"--rentals={tmp_path}/{{date}}.json", f"--connection={connection}"]
+    main([*command, "--date=20250301"])
     with pytest.raises(ValueError, match="20250302.json"):
-        main([*command, "20250302"])
+        main([*command, "--date=20250302"])
     assert_same_rows(spark.read.orc(f"{tmp_path}/orc/rentals_fact").select("rental_id"), [("R1",)])
 
 
@@ -89,6 +89,22 @@ def test_a_stream_takes_only_what_is_new_on_each_call(spark, tmp_path):
     assert_same_rows(facts.select("rental_id"), [("R1",), ("R2",)])
 
 
+def test_a_streamed_day_is_compacted_and_its_old_folders_are_listed(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path / "mart", **small_star())
+    for number, day in enumerate([1, 1, 2, 2]):
+        landed = tmp_path / "inbox" / "rental_feed" / f"{number}.parquet"
+        write_table(landed, "rental_feed", [rental(number, march(day))])
+        main(["stream", "facts", f"--inbox={tmp_path}/inbox", f"--warehouse={folder}"])
+    facts = Warehouse(spark, folder, folder).table("rentals_fact")
+    assert facts.partitions() == {"2025-03-01": 1, "2025-03-02": 2}
+    assert_same_rows(facts.read().select("record_no"), [(0,), (1,), (2,), (3,)])
+
+    main(["unused", f"--warehouse={folder}"])
+    unused = capsys.readouterr().out.splitlines()
+    assert [path.rpartition("=")[2] for path in unused] == ["2025-03-01"] * 2
+    assert not [file for file in facts.read().inputFiles() for path in unused if path in file]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
