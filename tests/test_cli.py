@@ -1,6 +1,7 @@
 """From nothing to reports, through the command line. All people and files are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -111,6 +112,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(all_jobs())
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_target_is_refused_for_a_job_that_writes_nothing():
     with pytest.raises(SystemExit, match="--output"):
         main(["run", "revenue_by_car", "--warehouse=a", "--target=b"])
