@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.logic import names_where
+from fleetmart.functions.logic import any_of, names_where
 from fleetmart.loading import lookups
 from fleetmart.loading.facts import build_facts, build_single_facts
 from fleetmart.loading.lookups import Dimensions
@@ -50,10 +50,10 @@ def with_verdicts(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
     ``reasons`` lists the null fields of an ``invalid`` rental, or the failed lookups of an
     ``unresolved`` one.
     """
-    invalid, unresolved = ~is_complete(), lookups.fact_count() == 0
+    invalid, unresolved = ~is_complete(), any_of(map(lookups.misses, lookups.ROLES))
     null_fields = names_where({name: F.isnull(name) for name in RENTAL_FIELDS})
     failed = names_where({role.name: lookups.misses(role) for role in lookups.ROLES})
-    return lookups.with_match_counts(rentals, dimensions, lookups.ROLES).select(
+    return lookups.with_misses(rentals, dimensions).select(
         *rentals.columns,
         F.when(invalid, "invalid").when(unresolved, "unresolved").alias("stage"),
         F.array_join(F.when(invalid, null_fields).when(unresolved, failed), ",").alias("reasons"),

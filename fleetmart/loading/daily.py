@@ -19,7 +19,6 @@ from fleetmart.loading.facts import build_facts, report_load_counts
 from fleetmart.loading.lookups import Dimensions
 from fleetmart.operators import scd2
 from fleetmart.sources.scratch import scratch_scope
-from fleetmart.sources.versioned import VersionedTable
 from fleetmart.sources.warehouse import Warehouse
 
 # Days that a catch-up applies in one pass over the customer dimension. This also bounds the
@@ -96,9 +95,9 @@ def load_customers(
 ) -> None:
     """First half of a load, after which the days count as unfinished until their facts are in."""
     _refuse_stale(warehouse, days)
-    started = {"load_no": warehouse.table("customer_dim").version() + 1} if days else {}
+    load = {"number": warehouse.table("customer_dim").version() + 1, **note_of(days)}
     with scratch_scope(warehouse.spark):
-        apply_customers(warehouse, feed, days, history, **started)
+        apply_customers(warehouse, feed, days, history, **({"load": load} if days else {}))
 
 
 def apply_customers(
@@ -122,26 +121,26 @@ def load_rentals(warehouse: Warehouse, rentals: DataFrame, days: Sequence[date])
     A day on which no rental survives gets no files. Returns the load counts of each day.
     """
     dimensions = Dimensions.read(warehouse.read, days if len(days) > 1 else ())
-    load_no = warehouse.table("customer_dim").notes().get("load_no")
+    load = warehouse.table("customer_dim").notes().get("load")
     table = warehouse.table("rentals_fact")
     counts, _ = together(
         warehouse.spark,
         lambda: report_load_counts(rentals, dimensions),
-        lambda: table.replace_partitions(build_facts(rentals, dimensions), days, load_no=load_no),
+        lambda: table.replace_partitions(build_facts(rentals, dimensions), days, load=load),
     )
     return counts
 
 
 def latest_day(warehouse: Warehouse) -> date | None:
     """The latest day whose customers have been applied, by a daily load or by the stream."""
-    return max(noted_days(warehouse.table("customer_dim")), default=None)
+    return max(noted_days(warehouse.table("customer_dim").notes()), default=None)
 
 
 def unfinished_days(warehouse: Warehouse) -> list[date]:
     """The days of a load that wrote its customers but not its facts."""
-    customer_dim, facts = warehouse.table("customer_dim"), warehouse.table("rentals_fact")
-    is_finished = customer_dim.notes().get("load_no") == facts.notes().get("load_no")
-    return [] if is_finished else noted_days(customer_dim)
+    started = warehouse.table("customer_dim").notes().get("load")
+    finished = warehouse.table("rentals_fact").notes().get("load")
+    return noted_days(started) if started and started != finished else []
 
 
 def note_of(days: Sequence[date]) -> dict:
@@ -149,9 +148,9 @@ def note_of(days: Sequence[date]) -> dict:
     return {"days": sorted(day.isoformat() for day in days)} if days else {}
 
 
-def noted_days(table: VersionedTable) -> list[date]:
-    """The days that the table received last, in order."""
-    return [date.fromisoformat(day) for day in table.notes().get("days", [])]
+def noted_days(notes: dict) -> list[date]:
+    """The days recorded by ``note_of``, in order."""
+    return [date.fromisoformat(day) for day in notes.get("days", [])]
 
 
 def load_ledger(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:

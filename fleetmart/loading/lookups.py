@@ -19,6 +19,7 @@ from fleetmart.functions.logic import all_present
 from fleetmart.operators import scd2
 from fleetmart.operators.joins import lookup, skew_join
 from fleetmart.sizes import is_auto_broadcast
+from fleetmart.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -144,18 +145,24 @@ def resolved_rentals(rentals: DataFrame) -> DataFrame:
     return rentals.where(all_present(role.key for role in ROLES))
 
 
-def with_match_counts(
-    rentals: DataFrame, dimensions: Dimensions, roles: Sequence[Role] = SMALL_ROLES
-) -> DataFrame:
-    """Add the number of rows that each lookup finds, without multiplying or dropping a rental."""
-    counted = rentals
-    for role in roles:
-        if role is CUSTOMER:
-            counts = dimensions.match_counts(role)
-            counted = _own_day(skew_join(counted, counts, role.fields, "left", rentals), dimensions)
-        else:
-            counted = lookup(counted, dimensions.match_counts(role), role.fields, "left")
-    return counted.fillna(0, [role.matches for role in roles])
+def with_match_counts(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add the number of rows that each small lookup finds. No rental is multiplied or dropped."""
+    for role in SMALL_ROLES:
+        rentals = lookup(rentals, dimensions.match_counts(role), role.fields, "left")
+    return rentals.fillna(0, [role.matches for role in SMALL_ROLES])
+
+
+def with_misses(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add just enough for ``misses`` to hold for each of the six lookups that finds nothing.
+
+    Whole records are joined with the few ids that are unknown rather than with all that are known,
+    which spares them the shuffle for as long as those few can be broadcast.
+    """
+    delivered = rentals.select("customer_id").distinct()
+    unknown = stage(delivered.join(dimensions.match_counts(CUSTOMER), "customer_id", "left_anti"))
+    marks = unknown.withColumn(CUSTOMER.matches, F.lit(0))
+    marked = skew_join(rentals, marks, "customer_id", "left").fillna(1, CUSTOMER.matches)
+    return with_match_counts(marked, dimensions)
 
 
 def tally_matches(

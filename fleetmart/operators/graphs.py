@@ -1,11 +1,11 @@
 """Graph algorithms as repeated joins over an edge table of ``source``, ``target`` and ``weight``.
 
 Every pass ends in a staged table, so plans stay short and a lost executor costs one pass at most.
-Where a task works on a piece of the graph in memory, that piece has been counted first.
+What a task holds in memory is one Arrow batch, or one block of bounded size.
 """
 
 import math
-from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.concurrency import together
 from fleetmart.operators.joins import lookup, skew_join
-from fleetmart.sizes import hot_key_rows, shuffle_partitions
+from fleetmart.sizes import shuffle_partitions
 from fleetmart.sources.scratch import stage
 
 RANK_ROWS_PER_BLOCK = 1_000_000
@@ -27,19 +28,18 @@ _COST_UNIT = 2**20
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its lowest node) and ``size`` for every node linked to another.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node follows whichever of
-    itself and its neighbours hashes lowest, and followers of one leader become one node. The graph
-    shrinks by a constant share per pass, so even a long chain takes logarithmically many. Once no
-    more edges are left than one key may send to a task, a task unites the rest.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node follows whichever node
+    near it hashes lowest, and followers of one leader become one node. The graph shrinks by a
+    constant share per pass, so even a long chain takes logarithmically many.
     """
     remaining = stage(_simple(edges))
     passes = []
-    while remaining.count() > hot_key_rows(edges.sparkSession):
+    while not passes or not remaining.isEmpty():
         leaders = stage(_leaders(remaining, seed=len(passes)))
         remaining = stage(_simple(_relabel(remaining, leaders)))
         passes.append(leaders)
 
-    labels = stage(_unite(remaining))
+    labels = passes.pop()
     for leaders in reversed(passes):
         labels = stage(_follow(leaders, labels))
     components = labels.groupBy("label").agg(
@@ -53,19 +53,22 @@ def communities(edges: DataFrame) -> DataFrame:
 
     Starts from the groups formed by tying each node to its heaviest neighbour. Then, while that
     raises modularity, it merges every two groups that are each other's best choice. Those pairs
-    are disjoint, so their gains add up and modularity never falls. Once the links between groups
-    are no more than one key may send to a task, a task makes the remaining merges.
+    are disjoint, so their gains add up and modularity never falls.
     """
+
+    def contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+        return stage(_sum_weights(_relabel(links, merges)))
+
     links = stage(_sum_weights(both_directions(edges)))
     groups = connected_components(_best_targets(links, F.col("weight")))
-    merges = members = stage(groups.select("node", F.col("component").alias("label")))
-    while not merges.isEmpty():
-        links = stage(_sum_weights(_relabel(links, merges)))
-        if links.count() <= hot_key_rows(edges.sparkSession):
-            members = _follow(members, _merge_greedily(links))
-            break
-        merges = stage(_mutual_merges(links))
-        members = stage(_follow(members, merges))
+    members = stage(groups.select("node", F.col("component").alias("label")))
+    links = contract(links, members)
+    while not (merges := stage(_mutual_merges(links))).isEmpty():
+        links, members = together(
+            edges.sparkSession,
+            partial(contract, links, merges),
+            partial(stage, _follow(members, merges)),
+        )
     return members.withColumnRenamed("label", "community")
 
 
@@ -164,38 +167,38 @@ def _sum_weights(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
-
-    lowest = F.min(F.least(priority("source"), priority("target")))
-    return (
-        both_directions(edges)
-        .groupBy(F.col("source").alias("node"))
-        .agg(lowest["node"].alias("label"))
-    )
-
-
-def _unite(edges: DataFrame) -> DataFrame:
-    """``node`` and a ``label`` shared by all connected ones, for edges few enough for one task."""
+    """Each node's ``label``: the lowest-hashing node that it reaches within some batch of edges.
 
-    def union_find(batches):
-        parents, arrow_type = {}, None
+    That takes in all its neighbours, and often more, which saves passes at no cost in shuffles.
+    """
 
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
+    def lowest_connected(sources, targets, size):
+        lowest = np.arange(size)
+        while ((a := lowest[sources]) != (b := lowest[targets])).any():
+            np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        return lowest
 
+    def propose(batches):
         for batch in batches:
-            arrow_type = batch["source"].type
-            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-                parents[root(source)] = root(target)
-        if nodes := list(parents):
-            columns = [pa.array(nodes, arrow_type), pa.array(map(root, nodes), arrow_type)]
-            yield pa.record_batch(columns, names=["node", "label"])
+            ends = pa.concat_arrays([batch["source"], batch["target"]])
+            hashes = pa.concat_arrays([batch["source_hash"], batch["target_hash"]])
+            nodes = ends.take(pc.sort_indices(hashes)).unique()
+            sources, targets = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+            leaders = nodes.take(lowest_connected(sources, targets, len(nodes)))
+            yield pa.record_batch({"node": nodes, "label": leaders})
+
+    def priority(column: str) -> Column:
+        return F.xxhash64(column, F.lit(seed)).alias(f"{column}_hash")
 
-    return _label_in_one_task(edges, union_find)
+    node_type = dict(edges.dtypes)["source"]
+    return (
+        edges.select("source", "target", priority("source"), priority("target"))
+        .mapInArrow(propose, f"node {node_type}, label {node_type}")
+        .groupBy("node")
+        .agg(F.min(F.struct(priority("label"), "label"))["label"].alias("label"))
+    )
 
 
 def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -241,37 +244,6 @@ def _mutual_merges(links: DataFrame) -> DataFrame:
     )
 
 
-def _merge_greedily(links: DataFrame) -> DataFrame:
-    """``node`` and ``label`` after all gainful merges, the best first, made in one task."""
-
-    def merge(batches):
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
-        nodes, weights = table["source"].unique().sort(), table["weight"].to_numpy()
-        sources, targets = (pc.index_in(table[end], nodes) for end in ("source", "target"))
-        group = np.arange(len(nodes))
-        while True:
-            between = group[sources] * len(nodes) + group[targets]
-            pairs, pair = np.unique(between, return_inverse=True)
-            low, high = np.divmod(pairs, len(nodes))
-            strength = np.bincount(group[sources], weights)
-            gains = np.bincount(pair, weights) - strength[low] * strength[high] / weights.sum()
-            gains[low >= high] = 0
-            best = gains.argmax()
-            if gains[best] <= 0:
-                break
-            group[group == high[best]] = low[best]
-        yield pa.record_batch({"node": nodes, "label": nodes.take(group)})
-
-    return _label_in_one_task(links, merge)
-
-
-def _label_in_one_task(edges: DataFrame, label: Callable) -> DataFrame:
-    node_type = dict(edges.dtypes)["source"]
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, label {node_type}")
-
-
 def _sum_shares(moves: DataFrame) -> DataFrame:
     return moves.groupBy("source", "target").agg(F.sum("share").alias("share"))
 

@@ -11,14 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.operators.joins import hot_key_test, lookup
+from fleetmart.sizes import hot_key_rows
 from fleetmart.sources.scratch import stage
 
+_RANGE = "_range"
 _SLICE = "_slice"
 _PLACE = "_place"
 _GROUP = "_group"
 _CARRIED = "_carried"
 _UNSLICED = -1
 
+# Slices are hashed to tasks, which evens out only if each task gets several.
+_SLICES_PER_HOT_KEY = 4
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key. It is an aggregate, so each task ships one candidate per key."""
@@ -29,15 +34,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add consecutive numbers from 1 in the given order, which must leave no ties."""
-    sliced = _slice(rows, order)
-    slices = sliced.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect()
-    shifts = [0] * (max((row[_SLICE] for row in slices), default=0) + 1)
+    placed = _place(rows, order)
+    ranges = placed.groupBy(_RANGE).agg(F.min(_PLACE), F.count("*")).collect()
+    shifts = [0] * (max((row[_RANGE] for row in ranges), default=0) + 1)
     first_number = 1
-    for index, first_place, size in sorted(slices):
+    for index, first_place, size in sorted(ranges):
         shifts[index] = first_number - first_place
         first_number += size
-    number = F.expr(f"{_PLACE} + array({', '.join(map(str, shifts))})[{_SLICE}]")
-    return sliced.withColumn(name, number).drop(_SLICE, _PLACE)
+    number = F.expr(f"{_PLACE} + array({', '.join(map(str, shifts))})[{_RANGE}]")
+    return placed.withColumn(name, number).drop(_RANGE, _PLACE)
 
 
 def running_totals(
@@ -124,10 +129,16 @@ class Sequences:
 
 
 def _slice(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Add the row's slice and a place that rises by one from row to row within the slice.
+    """Add the row's place and slice. No slice has more rows than one key may send to a task."""
+    size = max(1, hot_key_rows(rows.sparkSession) // _SLICES_PER_HOT_KEY)
+    return _place(rows, order).selectExpr("*", f"{_PLACE} div {size} AS {_SLICE}").drop(_RANGE)
+
+
+def _place(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Add the row's range of the order, and a place that rises with it: by one within a range.
 
     Spark draws range boundaries anew for every action, so the result is staged to fix them.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    places = {_RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
     return stage(ranged.withColumns(places))

@@ -2,6 +2,8 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from fleetmart import schemas, star
 from fleetmart.concurrency import together
 from fleetmart.functions.dates import format_batch_date
 from fleetmart.loading import customers, daily, dimensions, facts
-from fleetmart.loading.deliveries import FileDeliveries, read_and_quarantine
+from fleetmart.loading.deliveries import FeedDeliveries, FileDeliveries, read_and_quarantine
 from fleetmart.loading.summary import RevenueSummary
 from fleetmart.operators import profiling
 from fleetmart.operators.joins import lookup, skew_join
@@ -173,14 +175,17 @@ def daily_load_from_files(
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery in scratch space, and return what each day's load left in the tables.
 
-    The latest day is broken off after its customer write, resumed, and then repeated in full.
+    The run of the latest day fails after its customer write. It is then resumed from what is
+    stored, in which files that no version lists play no part, and finally repeated in full.
     """
     deliveries = inputs.feeds(spark, data_dir)
     earlier, latest = deliveries.days[:-1], deliveries.days[-1:]
     warehouse = Warehouse(spark, data_dir)
     daily.load_days(warehouse, deliveries, earlier)
     for day in latest:
-        daily.load_customers(warehouse, deliveries.customers([day]), [day])
+        failing = _FailingDeliveries(deliveries.customer_feed, deliveries.rental_feed)
+        with suppress(InterruptedError):
+            daily.run_daily_load(warehouse, failing, format_batch_date(day))
         for attempt in ("resuming", "repeating"):
             log.info("%s the load of %s", attempt, day)
             warehouse = Warehouse(spark, data_dir, warehouse.target)
@@ -209,6 +214,13 @@ def rentals_wide_export(spark: SparkSession, data_dir: str, target: str | None =
     return Warehouse(spark, data_dir, target).publish("rentals_wide", by_month)
 
 
+class _FailingDeliveries(FeedDeliveries):
+    """Deliveries whose rentals cannot be read, which stops a load between its two writes."""
+
+    def rentals(self, days: Sequence[date]) -> DataFrame:
+        raise InterruptedError("rehearsed failure before the fact write")
+
+
 def _mark_inserted(dimension: DataFrame, before: DataFrame, key: str) -> DataFrame:
     old = before.select(key, F.lit(False).alias("inserted"))
     return lookup(dimension, old, key, "left").fillna(True, "inserted")

@@ -54,11 +54,12 @@ def repeated_ids(rentals: DataFrame, customer_feed: DataFrame) -> DataFrame:
 def rental_corrections(rentals: DataFrame) -> DataFrame:
     """Complete records that differ from their rental's previous one: in what, and by how much."""
     fields = [name for name in RENTAL_FIELDS if name != "rental_id"]
-    changed = {name: F.expr(f"{name} != previous.{name}") for name in fields}
-    records = complete_rentals(rentals).withColumn("cents", cents(delivered_total()))
+    changed = {name: F.expr(f"record.{name} != previous.{name}") for name in fields}
+    record = F.struct("record_no", cents(delivered_total()).alias("cents"), *fields).alias("record")
+    records = complete_rentals(rentals).select("record_no", "batch_date", "rental_id", record)
     return (
         Sequences.of(records, "rental_id", ["record_no"])
-        .with_preceding("previous", F.struct("record_no", "cents", *fields))
+        .with_preceding("previous", F.col("record"))
         .rows()
         .where(any_of(changed.values()))
         .select(
@@ -67,7 +68,7 @@ def rental_corrections(rentals: DataFrame) -> DataFrame:
             "rental_id",
             F.col("previous.record_no").alias("previous_record_no"),
             F.array_join(names_where(changed), ",").alias("changed_fields"),
-            (F.col("cents") - F.col("previous.cents")).alias("change_cents"),
+            F.expr("record.cents - previous.cents AS change_cents"),
         )
     )
 

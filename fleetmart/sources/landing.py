@@ -19,7 +19,7 @@ DATE_MARK = "{date}"
 
 _BYTES_PER_TASK = 32 * 1024 * 1024
 
-# Spark hides, decompresses or rejects files by their names. Any name that is not plainly
+# Spark hides or rejects some files because of their names. Any name that is not plainly
 # harmless is therefore stored percent-encoded, between these two marks.
 _PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]*\.(json|csv)\z"
 _ENCODED_PREFIX, _ENCODED_SUFFIX = "~", ".upload"
@@ -58,11 +58,11 @@ class Landing:
         Reads all days unless some are named. Naming a day that has not landed is an error.
         """
         paths = [f"{self._root}/{name}" for name in self._day_names(days)]
-        texts = self.spark.read.schema("content string").text(paths, wholetext=True)
+        files = self.spark.read.format("binaryFile").load(paths)
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         # Spark gives a task some thirty files however small they are; pack them by bytes instead.
-        tasks = max(shuffle_partitions(self.spark), estimated_bytes(texts) // _BYTES_PER_TASK)
-        return texts.select(*self._identify(path), "content").coalesce(tasks)
+        tasks = max(shuffle_partitions(self.spark), estimated_bytes(files) // _BYTES_PER_TASK)
+        return files.select(*self._identify(path), F.col("content").cast("string")).coalesce(tasks)
 
     def empty_files(self, days: Sequence[date] | None = None) -> DataFrame:
         """The same columns for files of zero bytes, which Spark's readers pass over in silence."""

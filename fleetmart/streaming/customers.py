@@ -90,7 +90,7 @@ def start_awaiting_customers(
         held = complete_rentals(unknown).select(*rentals.columns)
         if waiting.exists():
             held = held.unionByName(waiting.read().select(*rentals.columns))
-        today = max(days or daily.noted_days(waiting), default=date.min)
+        today = max(days or daily.noted_days(waiting.notes()), default=date.min)
         settled = stage(_with_status(held, arrivals.read(), today, waiting_days))
         outcomes = ("released", "expired")
         together(spark, *[partial(file_away, settled, status, batch_id) for status in outcomes])
@@ -121,7 +121,7 @@ def _with_status(rentals: DataFrame, arrivals: DataFrame, today: date, limit: in
 
 def _new_days(table: VersionedTable, batch: DataFrame) -> list[date]:
     """The days of a batch. One that goes back to a day that the table has seen is refused."""
-    days, seen = delivery_days(batch), daily.noted_days(table)
+    days, seen = delivery_days(batch), daily.noted_days(table.notes())
     if days and seen and days[0] <= seen[-1]:
         raise ValueError(f"rows of {days[0]} arrived after {table.path} had completed {seen[-1]}")
     return days

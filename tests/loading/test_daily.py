@@ -6,7 +6,7 @@ import pytest
 
 from fleetmart.loading import daily
 from fleetmart.loading.deliveries import FeedDeliveries
-from fleetmart.plans import inputs
+from fleetmart.plans import inputs, loads
 from fleetmart.sources.files import Files
 from fleetmart.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
@@ -88,6 +88,18 @@ def test_the_latest_day_replaces_its_own_facts_and_older_days_are_refused(wareho
     assert_same_rows(warehouse.read("customer_dim"), customers)
 
 
+def test_the_rehearsed_restart_really_finds_an_unfinished_day(spark, source):
+    unfinished_days, found = daily.unfinished_days, []
+
+    def record(warehouse):
+        found.append(unfinished_days(warehouse))
+        return found[-1]
+
+    with patch.object(daily, "unfinished_days", record):
+        loads.daily_load_restart(spark, source)
+    assert found == [[], [], [march(3)], []]
+
+
 def test_a_malformed_date_writes_nothing(warehouse, deliveries, tmp_path):
     with pytest.raises(ValueError):
         daily.run_daily_load(warehouse, deliveries, "2025-03-01")

@@ -5,7 +5,6 @@ from itertools import combinations, pairwise
 import pytest
 
 from fleetmart.operators import graphs
-from fleetmart.sizes import HOT_KEY_SETTING
 from tests.support import graphs as textbook
 from tests.support.compare import assert_same_rows
 from tests.support.spark import settings
@@ -19,10 +18,11 @@ def test_components_of_a_long_chain_a_big_star_and_small_change(spark, as_if_hug
     edges = [(a, b, 1) for a, b in [*chain, *star, (-1, -2), (-2, -1), (-1, -1)]]
     lowest = textbook.components(edges)
     sizes = Counter(lowest.values())
-    assert_same_rows(
-        graphs.connected_components(spark.createDataFrame(edges, EDGES)),
-        [(node, component, sizes[component]) for node, component in lowest.items()],
-    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        assert_same_rows(
+            graphs.connected_components(spark.createDataFrame(edges, EDGES)),
+            [(node, component, sizes[component]) for node, component in lowest.items()],
+        )
 
 
 def test_shortest_paths_follow_long_chains_and_prefer_fewer_edges(spark):
@@ -52,15 +52,13 @@ def test_page_rank_converges_across_blocks(spark):
     assert 0 < sum(abs(ranks[node] - score) for node, score in expected.items()) < 1e-4
 
 
-@pytest.mark.parametrize("rows_per_task", ["9", "1000"], ids=["by joins", "in one task"])
-def test_communities_unite_close_pairs_and_keep_distant_groups_apart(spark, rows_per_task):
+def test_communities_unite_close_pairs_and_keep_distant_groups_apart(spark):
     def group(first: int) -> list[tuple]:
         nodes = range(first, first + 6)
         return [(a, b, 12 if a // 2 == b // 2 else 10) for a, b in combinations(nodes, 2)]
 
     edges = [*group(0), *group(10), *group(20), (5, 10, 1), (15, 20, 1)]
-    with settings(spark, {HOT_KEY_SETTING: rows_per_task}):
-        assert_same_rows(
-            graphs.communities(spark.createDataFrame(edges, EDGES)),
-            [(first + offset, first) for first in (0, 10, 20) for offset in range(6)],
-        )
+    assert_same_rows(
+        graphs.communities(spark.createDataFrame(edges, EDGES)),
+        [(first + offset, first) for first in (0, 10, 20) for offset in range(6)],
+    )
