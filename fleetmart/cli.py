@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -101,10 +101,12 @@ def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     if options.target and "target" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} takes no --target; use --output to keep its result")
-    target = {"target": options.target} if options.target else {}
+    arguments = dict(_job_argument(job, setting) for setting in options.set)
+    if options.target:
+        arguments["target"] = options.target
     spark = build_session()
     with scratch_scope(spark):
-        _deliver(job(spark, options.warehouse, **target), options)
+        _deliver(job(spark, options.warehouse, **arguments), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -122,12 +124,35 @@ def _unused(options: argparse.Namespace) -> None:
             print(folder)
 
 
+def _describe(options: argparse.Namespace) -> None:
+    """Say what a job is for, and which settings it takes."""
+    job = all_jobs()[options.job]
+    print(inspect.getdoc(job))
+    for name, default in _job_defaults(job).items():
+        print(f"  --set {name}=...  (default: {default})")
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in all_jobs().items():
         print(f"{name:32}{job.__doc__.splitlines()[0]}")
 
 
+def _job_defaults(job: Callable) -> dict[str, object]:
+    _, _, *optional = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in optional}
+
+
+def _job_argument(job: Callable, setting: str) -> tuple[str, object]:
+    """A ``name=value`` setting, with the value read as the type of that parameter's default."""
+    name, _, text = setting.partition("=")
+    defaults = _job_defaults(job)
+    if name not in defaults:
+        raise SystemExit(f"{job.__name__} has no setting {name!r}; it has {list(defaults)}")
+    read = {date: date.fromisoformat, int: int}.get(type(defaults[name]), str)
+    return name, read(text)
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse, options.warehouse)
 
@@ -184,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--target", help="where the job writes its tables; else it is a trial run")
+    run.add_argument("--set", action="append", default=[], help="such as cutoff=2025-01-01")
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
@@ -193,5 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         with_result.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
 
     command("unused", _unused)
+    describe = command("describe", _describe, on_warehouse=False)
+    describe.add_argument("job", choices=all_jobs(), metavar="job")
     command("list", _list, on_warehouse=False)
     return parser

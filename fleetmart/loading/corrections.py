@@ -8,7 +8,7 @@ from fleetmart.loading import lookups
 from fleetmart.loading.facts import build_facts, build_single_facts
 from fleetmart.loading.lookups import Dimensions
 from fleetmart.loading.rentals import complete_rentals, is_complete
-from fleetmart.operators.joins import skew_join
+from fleetmart.operators.joins import prefilter, skew_join
 from fleetmart.operators.ordering import latest_per_key
 from fleetmart.schemas import RENTAL_FIELDS, RENTALS_FACT
 from fleetmart.sources.scratch import stage
@@ -25,8 +25,9 @@ def upsert_facts(facts: DataFrame, rentals: DataFrame, dimensions: Dimensions) -
     updates = stage(latest_per_key(candidates, ["rental_id"], ["record_no"]).drop("record_no"))
 
     kept = skew_join(facts, updates.select("rental_id"), "rental_id", "left_anti")
-    stored_ids = facts.select("rental_id").distinct().withColumn("action", F.lit("replaced"))
-    merged = updates.join(stored_ids, "rental_id", "left").fillna("inserted", "action")
+    stored_ids = prefilter(facts.select("rental_id"), updates, "rental_id").distinct()
+    replaced = stored_ids.withColumn("action", F.lit("replaced"))
+    merged = updates.join(replaced, "rental_id", "left").fillna("inserted", "action")
     return kept.withColumn("action", F.lit("kept")).unionByName(merged)
 
 

@@ -19,7 +19,7 @@ from fleetmart.loading.rentals import complete_rentals, with_duration
 from fleetmart.operators.joins import lookup, skew_join
 from fleetmart.sources.scratch import stage
 
-# Each term of the score, and the column whose value it judges.
+# Each term of the score, and the column whose value it rates.
 CUSTOMER_TERMS = {"car": "make", "branch": "pickup_location"}
 BRANCH_TERMS = {"route": "dropoff_location", "length": "length_class"}
 
@@ -45,9 +45,9 @@ def score_rentals(rentals: DataFrame, facts: DataFrame, dimensions: Dimensions)
         "record_no", "batch_date", "rental_id", *_traits()
     )
     scored = _with_price_surprise(scored, prices)
-    scored = branches.judge(lookup(scored, branches.profiles, "pickup_location", "left"))
+    scored = branches.score(lookup(scored, branches.profiles, "pickup_location", "left"))
     scored = scored.drop("model", "log_rate", *BRANCH_TERMS.values())
-    scored = customers.judge(skew_join(scored, customers.profiles, "customer_id", "left", rentals))
+    scored = customers.score(skew_join(scored, customers.profiles, "customer_id", "left", rentals))
 
     terms = {term: F.col(f"{term}_surprise") for term in (*CUSTOMER_TERMS, *BRANCH_TERMS, "price")}
     largest = F.greatest(
@@ -123,7 +123,7 @@ class _Habits:
             stage(counts.groupBy("term", "value").agg(share.alias("share"))),
         )
 
-    def judge(self, rentals: DataFrame) -> DataFrame:
+    def score(self, rentals: DataFrame) -> DataFrame:
         """Turn the profile joined to each rental into the surprise of each term."""
         for term, column in self.terms.items():
             shares = self.market.where(f"term = '{term}'").selectExpr(f"value AS {column}", "share")

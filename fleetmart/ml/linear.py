@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.sources.scratch import stage
 
-# Models learn from rentals that start before this day, and are judged on the rest.
+# Models learn from rentals that start before this day, and score the rest.
 DEFAULT_CUTOFF = date(2024, 11, 1)
 
 _NEUTRAL_WEIGHT = 0.01

@@ -56,17 +56,17 @@ def communities(edges: DataFrame) -> DataFrame:
     are disjoint, so their gains add up and modularity never falls.
     """
 
-    def contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+    def regroup(links: DataFrame, merges: DataFrame) -> DataFrame:
         return stage(_sum_weights(_relabel(links, merges)))
 
     links = stage(_sum_weights(both_directions(edges)))
     groups = connected_components(_best_targets(links, F.col("weight")))
     members = stage(groups.select("node", F.col("component").alias("label")))
-    links = contract(links, members)
+    links = regroup(links, members)
     while not (merges := stage(_mutual_merges(links))).isEmpty():
         links, members = together(
             edges.sparkSession,
-            partial(contract, links, merges),
+            partial(regroup, links, merges),
             partial(stage, _follow(members, merges)),
         )
     return members.withColumnRenamed("label", "community")

@@ -70,6 +70,16 @@ def skew_join(
     )
 
 
+def prefilter(table: DataFrame, rows: DataFrame, on: str) -> DataFrame:
+    """The table, cut down to the keys of ``rows`` if those can be broadcast, and otherwise whole.
+
+    A left join cannot broadcast its left side, so without this a small batch would have the whole
+    of a large table shuffled to meet it.
+    """
+    keys = rows.select(on)
+    return table.join(keys, on, "left_semi") if sizes.is_auto_broadcast(keys) else table
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the most frequent keys of ``rows``, or None if no key is hot."""
     hot = _hot_keys(rows, keys)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions.logic import any_of
-from fleetmart.operators.joins import skew_join
+from fleetmart.operators.joins import prefilter, skew_join
 from fleetmart.operators.keys import assign_surrogate_keys
 from fleetmart.operators.ordering import latest_per_key
 from fleetmart.sources.scratch import stage
@@ -144,7 +144,7 @@ def _not_stored(dimension: DataFrame, counted: DataFrame, history: History) -> D
     """The counted rows, less an id's first one if a current version equals it."""
     values = F.struct(*history.tracked).alias("values")
     stored = (
-        current_versions(dimension)
+        prefilter(current_versions(dimension), counted, history.business_id)
         .select(history.business_id, values, F.col("is_current").alias("is_first"))
         .distinct()
     )

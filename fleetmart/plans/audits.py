@@ -10,31 +10,46 @@ from fleetmart.sources.warehouse import Warehouse, read_table, read_tables
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows at each stage of the fact load, per day. The dimensions' sizes are logged."""
+    """The rows at each stage of the fact load, per day. The dimensions' sizes are logged.
+
+    The first thing to look at when a day loads too few facts, or too many.
+    """
     dimensions = inputs.dimensions(spark, data_dir)
     report_dimension_sizes(dimensions)
     return load.stage_counts(inputs.rentals(spark, data_dir), dimensions)
 
 
 def null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rentals that miss each of the six keys, per day."""
+    """The rentals that miss each of the six keys, per day.
+
+    Tells which dimension lags behind the deliveries. A rental can miss several.
+    """
     return load.null_key_counts(inputs.rentals(spark, data_dir), inputs.dimensions(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered against loaded revenue per day, with every cent of the difference explained."""
+    """Delivered against loaded revenue per day, with every cent of the difference explained.
+
+    Lets accounts sign off a load: what was invalid, what found no key and what was multiplied.
+    """
     rentals = inputs.rentals(spark, data_dir)
     return load.reconcile_revenue(rentals, inputs.dimensions(spark, data_dir))
 
 
 def unmatched_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered values that the dimensions lack, and the revenue that each holds back."""
+    """The delivered values that the dimensions lack, and the revenue that each holds back.
+
+    The work list for whoever keeps the dimensions, to be taken in order of revenue.
+    """
     rentals = inputs.rentals(spark, data_dir)
     return load.unmatched_values(rentals, inputs.dimensions(spark, data_dir))
 
 
 def location_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branch that was probably meant by each misspelt location name."""
+    """The branch that was probably meant by each misspelt location name.
+
+    A single wrong apostrophe keeps all rentals of a branch out of the star.
+    """
     locations = read_table(spark, data_dir, "location_dim")
     return suggestions.suggest_locations(inputs.rentals(spark, data_dir), locations)
 
@@ -52,7 +67,10 @@ def customer_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_insert_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts and revenue per day that inserting unchanged customers again would add."""
+    """The facts and revenue per day that inserting unchanged customers again would add.
+
+    Explains the drop in reported numbers when a warehouse moves to the clean history.
+    """
     return impact.merge_insert_overcount(
         inputs.rentals(spark, data_dir),
         read_table(spark, data_dir, "customer_feed"),
@@ -61,7 +79,10 @@ def merge_insert_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late rentals and corrections will change the revenue reported for each month."""
+    """How late rentals and corrections will change the revenue reported for each month.
+
+    Run it before ``rentals_fact_upsert``, to warn those who have already used the numbers.
+    """
     return impact.restated_revenue(
         Warehouse(spark, data_dir, data_dir).read_facts(),
         inputs.rentals(spark, data_dir),
@@ -85,7 +106,10 @@ def customer_file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads that repeat the text of an earlier one under another name."""
+    """The uploads that repeat the text of an earlier one under another name.
+
+    The load would take such a file for new, and double its rentals.
+    """
     return uploads.resent_files(*read_tables(spark, data_dir, "rental_files", "customer_files"))
 
 
@@ -95,26 +119,42 @@ def rental_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals and customers delivered more than once, harmlessly or in conflict."""
+    """Rentals and customers delivered more than once, harmlessly or in conflict.
+
+    The fact load keeps every repeat, and of a customer's rows on one day only the last counts.
+    """
     customer_feed = read_table(spark, data_dir, "customer_feed")
     return feeds.repeated_ids(inputs.rentals(spark, data_dir), customer_feed)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations of the star's 19 declared constraints."""
+    """The violations of the star's 19 declared constraints.
+
+    Parquet enforces no key, so they have to be checked. Every constraint gets a row, also at zero.
+    """
     return stored.constraint_violations({name: read_table(spark, data_dir, name) for name in STAR})
 
 
 def customer_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers whose history breaks the type 2 rules."""
+    """The customers whose history breaks the type 2 rules.
+
+    Two current rows double a customer's facts and none drops them. ``customer_history_repair``
+    mends both.
+    """
     return stored.history_faults(read_table(spark, data_dir, "customer_dim"))
 
 
 def fact_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts with implausible values or with measures that no longer agree."""
+    """The facts with implausible values or with measures that no longer agree.
+
+    Finds what validation lets through, and rows that were edited by hand in only one column.
+    """
     return stored.implausible_facts(*read_tables(spark, data_dir, "rentals_fact", "date_dim"))
 
 
 def daily_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts priced far from what their car usually costs per day."""
+    """The facts priced far from what their car usually costs per day.
+
+    Catches amounts keyed in cents. It uses medians, which such errors cannot drag along.
+    """
     return stored.rate_outliers(read_table(spark, data_dir, "rentals_fact"))

@@ -10,7 +10,10 @@ from fleetmart.sources.warehouse import Warehouse, read_table, read_tables
 def approx_distinct_customers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store a customer sketch per branch and month, and estimate every roll-up from those."""
+    """Store a customer sketch per branch and month, and estimate every roll-up from those.
+
+    Exact distinct counts cannot be added up; sketches can, without another pass over the facts.
+    """
     tables = read_tables(spark, data_dir, "rentals_fact", "customer_dim", "date_dim")
     sketches = estimates.customer_sketches(*tables)
     stored = Warehouse(spark, data_dir, target).publish("customer_sketches", sketches)
@@ -18,25 +21,37 @@ def approx_distinct_customers(
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the customers who rented in the last 7, 30 and 90 days."""
+    """For every day, the customers who rented in the last 7, 30 and 90 days.
+
+    Daily sketches are merged, where an exact count would handle every fact ninety times.
+    """
     tables = read_tables(spark, data_dir, "rentals_fact", "customer_dim", "date_dim")
     return estimates.active_customers(*tables)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper quantiles of rental value, per branch and overall."""
+    """The median and upper quantiles of rental value, per branch and overall.
+
+    A quick look at typical and large rentals that sorts nothing. The overall row has a null key.
+    """
     return estimates.amount_quantiles(read_table(spark, data_dir, "rentals_fact"))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, locations and models that dominate each day's deliveries."""
+    """The customers, locations and models that dominate each day's deliveries.
+
+    Warns of a runaway sender or a new hot key, in memory that does not grow with the day.
+    """
     return estimates.heavy_hitters(inputs.rentals(spark, data_dir))
 
 
 def approx_already_loaded(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store a Bloom filter of the loaded rental ids, and screen the deliveries with it alone."""
+    """Store a Bloom filter of the loaded rental ids, and screen the deliveries with it alone.
+
+    An id that fails the screen is certainly new, so only the rest need be sought in the facts.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     loaded_ids = warehouse.table("loaded_rental_ids")
     estimates.store_loaded_ids(warehouse.read("rentals_fact"), loaded_ids)
@@ -46,7 +61,10 @@ def approx_already_loaded(
 def stratified_rental_sample(
     spark: SparkSession, data_dir: str, target: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Store a weighted sample of each branch's facts, and estimate two shares from it."""
+    """Store a weighted sample of each branch's facts, and estimate two shares from it.
+
+    A small table to explore, in which small branches are as well covered as large ones.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     sample = estimates.sample_facts(warehouse.table("rentals_fact"), seed=seed)
     return estimates.sample_shares(warehouse.publish("rental_sample", sample))

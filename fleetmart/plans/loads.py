@@ -47,21 +47,32 @@ def warehouse_setup(
 
 
 def load_location_dim(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Enter the listed branches that the dimension lacks, and return all of it."""
+    """Enter the listed branches that the dimension lacks, and return all of it.
+
+    Known ids keep their keys and names, so stored facts stay right and the list can be loaded
+    again.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     before = warehouse.read("location_dim")
     return _mark_inserted(dimensions.enter_locations(warehouse), before, "location_key")
 
 
 def load_car_dim(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Enter the listed cars that the dimension lacks, and return all of it."""
+    """Enter the listed cars that the dimension lacks, and return all of it.
+
+    Known ids keep their keys and values, so stored facts stay right and the list can be loaded
+    again.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     before = warehouse.read("car_dim")
     return _mark_inserted(dimensions.enter_cars(warehouse), before, "car_key")
 
 
 def extend_date_dim(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Complete the calendar for every year that delivered rentals touch; return the added days."""
+    """Complete the calendar for every year that delivered rentals touch; return the added days.
+
+    A rental with a date outside the calendar cannot load.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     before = warehouse.read("date_dim")
     added = dimensions.missing_calendar_days(inputs.rentals(spark, data_dir), before)
@@ -70,18 +81,28 @@ def extend_date_dim(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def assign_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeatable keys for all delivered customers that the dimension lacks."""
+    """Repeatable keys for all delivered customers that the dimension lacks.
+
+    Includes ids seen only on rentals, for which a placeholder row would let those rentals load.
+    """
     tables = read_tables(spark, data_dir, "customer_feed", "rental_feed", "customer_dim")
     return customers.keys_for_unknown_customers(*tables)
 
 
 def customer_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview who is new, changed, unchanged or absent in the pending customer deliveries."""
+    """Preview who is new, changed, unchanged or absent in the pending customer deliveries.
+
+    Writes nothing. A sudden mass of changes usually means a faulty export.
+    """
     return customers.pending_changes(*read_tables(spark, data_dir, "customer_feed", "customer_dim"))
 
 
 def customer_scd2_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Close changed customer versions, open new ones, and return the whole history."""
+    """Close changed customer versions, open new ones, and return the whole history.
+
+    Old facts thus keep the name and contacts that held for them. Closing and opening become visible
+    together, and rows without an id go to ``refused_customers``.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     daily.catch_up_customers(warehouse, warehouse.read("customer_feed"))
     return warehouse.read("customer_dim").select(*schemas.CUSTOMER_DIM)
@@ -90,7 +111,11 @@ def customer_scd2_load(spark: SparkSession, data_dir: str, target: str | None =
 def customer_merge_and_insert(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Close changed customer versions and then insert every delivered row, changed or not."""
+    """Close changed customer versions and then insert every delivered row, changed or not.
+
+    For comparing with a warehouse that is loaded by such a merge and insert. It leaves unchanged
+    customers with several current rows.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     feed = warehouse.read("customer_feed")
     daily.catch_up_customers(warehouse, feed, customers.MERGE_THEN_INSERT)
@@ -98,12 +123,18 @@ def customer_merge_and_insert(
 
 
 def read_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the customer uploads as files and read them into four named columns."""
+    """Land the customer uploads as files and read them into four named columns.
+
+    Quoted fields may hold commas, quotes and line breaks. No header is skipped and nothing trimmed.
+    """
     return read_customers_csv(inputs.landed(spark, data_dir, "customer_files")).drop("position")
 
 
 def read_rental_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Land the rental uploads as files, read them into flat rows and quarantine corrupt files."""
+    """Land the rental uploads as files, read them into flat rows and quarantine corrupt files.
+
+    A bad value becomes null by itself, and a bad file one ``corrupt`` row; neither stops the rest.
+    """
     landing = inputs.landed(spark, data_dir, "rental_files")
     quarantine = Warehouse(spark, data_dir, target).table("corrupt_files")
     return read_and_quarantine(landing, landing.days(), quarantine)
@@ -147,7 +178,10 @@ def daily_load(
 def daily_load_from_files(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Land all uploads, run the daily load on the files, and return the distinct loaded rentals."""
+    """Land all uploads, run the daily load on the files, and return the distinct loaded rentals.
+
+    The whole way from raw CSV and JSON to the star, as ``fleetmart daily`` goes it.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     customer_landing, rental_landing = together(
         spark,
@@ -196,7 +230,10 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_summary_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Merge delivered batches into the stored daily revenue summary, building it if need be."""
+    """Merge delivered batches into the stored daily revenue summary, building it if need be.
+
+    Keeps dashboards current without reading old facts again. A batch merged twice counts once.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     summary = RevenueSummary(warehouse.table("revenue_summary"))
     if not summary.exists():
@@ -206,7 +243,10 @@ def revenue_summary_refresh(
 
 
 def rentals_wide_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the star as one flat table with a folder per month, in place of an earlier export."""
+    """Publish the star as one flat table with a folder per month, in place of an earlier export.
+
+    For tools that cannot join. Every fact gives one row, with nulls for keys that are unknown.
+    """
     names = ("rentals_fact", "customer_dim", "car_dim", "location_dim", "date_dim")
     wide = star.wide_rentals(*read_tables(spark, data_dir, *names))
     # Rebalancing gathers each month into few files, and splits a month too large for one task.

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,37 +23,65 @@ from fleetmart.sources.warehouse import Warehouse, read_table, read_tables
 
 
 def rental_amount_model(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    saved: str | None = None,
 ) -> DataFrame:
-    """Learn and save what a rental should cost, and price the rentals from the cutoff on."""
+    """Learn and save what a rental should cost, and price the rentals from the cutoff on.
+
+    For quotes, and for checking charged prices. Name the folder of a ``saved`` model to score
+    without training.
+    """
     tables = read_tables(spark, data_dir, "rentals_fact", "car_dim", "date_dim")
     past, future = _split(pricing.priced_rentals(*tables), cutoff)
-    model = pricing.train(past)
-    model.save(Warehouse(spark, data_dir, target).new_model_folder("rental_amount"))
+    if saved:
+        model = PipelineModel.load(saved)
+    else:
+        model = pricing.train(past)
+        model.save(Warehouse(spark, data_dir, target).new_model_folder("rental_amount"))
     return pricing.score(model, future).select("rental_id", "amount", "predicted_amount")
 
 
 def long_rental_model(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    saved: str | None = None,
 ) -> DataFrame:
-    """Learn and save which rentals run over a week, and score those from the cutoff on."""
+    """Learn and save which rentals run over a week, and score those from the cutoff on.
+
+    It tells a branch at pickup which cars not to expect back soon. Name the folder of a ``saved``
+    model to score without training.
+    """
     tables = read_tables(spark, data_dir, "rentals_fact", "customer_dim", "car_dim", "date_dim")
     past, future = _split(long_rentals.pickups(*tables), cutoff)
-    model = long_rentals.LongRentalModel.train(past)
-    model.save(Warehouse(spark, data_dir, target).new_model_folder("long_rental"))
+    if saved:
+        model = long_rentals.LongRentalModel.load(spark, saved)
+    else:
+        model = long_rentals.LongRentalModel.train(past)
+        model.save(Warehouse(spark, data_dir, target).new_model_folder("long_rental"))
     return model.score(future).select("rental_id", "is_long_rental", "probability")
 
 
 def customer_return_model(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Each customer's chance of renting again within 90 days of the cutoff."""
+    """Each customer's chance of renting again within 90 days of the cutoff.
+
+    Singles out good customers who are about to lapse. What really happened is shown beside it.
+    """
     tables = read_tables(spark, data_dir, "rentals_fact", "customer_dim", "date_dim")
     return retention.return_probabilities(star.customer_rentals(*tables), cutoff)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers in five segments, by how often, how dearly and how they rent."""
+    """Customers in five segments, by how often, how dearly and how they rent.
+
+    A few groups that offers can be written for. The same customers always get the same segments.
+    """
     tables = read_tables(spark, data_dir, "rentals_fact", "customer_dim")
     return segments.with_segments(segments.customer_profiles(*tables))
 
@@ -60,7 +89,10 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def car_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Five models for each customer that they had not rented by the cutoff."""
+    """Five models for each customer that they had not rented by the cutoff.
+
+    For offers and upgrades. It blends a customer's liking for makes with what is popular.
+    """
     tables = read_tables(spark, data_dir, "rentals_fact", "customer_dim", "date_dim")
     past, _ = _split(star.customer_rentals(*tables, "car_key"), cutoff)
     return recommendations.recommend(past, read_table(spark, data_dir, "car_dim"))
@@ -69,7 +101,10 @@ def car_recommendations(
 def location_demand_forecast(
     spark: SparkSession, data_dir: str, origin: date = forecast.DEFAULT_ORIGIN
 ) -> DataFrame:
-    """Daily pickups at every branch for four weeks from the origin, forecast and actual."""
+    """Daily pickups at every branch for four weeks from the origin, forecast and actual.
+
+    For planning staff and cars. Only days before the origin inform the forecast.
+    """
     names = ("rentals_fact", "location_dim", "date_dim")
     facts, locations, calendar = read_tables(spark, data_dir, *names)
     demand = forecast.daily_demand(facts, locations, calendar)
@@ -77,7 +112,10 @@ def location_demand_forecast(
 
 
 def rental_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each delivered rental is, given the stored facts, and in what respect."""
+    """How unusual each delivered rental is, given the stored facts, and in what respect.
+
+    Tells whoever checks for fraud and typing errors where to begin: with the highest scores.
+    """
     return anomalies.score_rentals(
         inputs.rentals(spark, data_dir),
         read_table(spark, data_dir, "rentals_fact"),

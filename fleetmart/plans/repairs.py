@@ -13,7 +13,11 @@ from fleetmart.sources.warehouse import Warehouse, read_table, read_tables
 
 
 def rentals_fact_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the deliveries into the facts by rental id, so that corrections replace old rows."""
+    """Merge the deliveries into the facts by rental id, so that corrections replace old rows.
+
+    The table is published whole or not at all, and merging the same deliveries again changes no
+    fact. Returns all of it, with the ``action`` taken on each row.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     merged = corrections.upsert_facts(
         warehouse.read_facts(), inputs.rentals(spark, data_dir), Dimensions.read(warehouse.read)
@@ -22,14 +26,20 @@ def rentals_fact_upsert(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def rentals_fact_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rewrite the facts with one row per rental, and say how many copies each had."""
+    """Rewrite the facts with one row per rental, and say how many copies each had.
+
+    Undoes days that were appended twice and rentals loaded under two versions of a customer.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     repaired = corrections.deduplicate_facts(warehouse.read_facts())
     return warehouse.publish("rentals_fact", repaired).select(*RENTALS_FACT, "copies")
 
 
 def rejected_rentals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Quarantine every record that the fact load drops, whole and with all its reasons."""
+    """Quarantine every record that the fact load drops, whole and with all its reasons.
+
+    Nothing is lost in silence, and ``replay_rejected_rentals`` can retry the records later.
+    """
     quarantined = _quarantine(Warehouse(spark, data_dir, target))
     return quarantined.select("record_no", "batch_date", "rental_id", "stage", "reasons")
 
@@ -37,7 +47,11 @@ def rejected_rentals(spark: SparkSession, data_dir: str, target: str | None = No
 def replay_rejected_rentals(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Enter pending customers, cars and branches, then load the rentals that had missed them."""
+    """Enter pending customers, cars and branches, then load the rentals that had missed them.
+
+    Recovers the revenue of rentals that merely came too early. Those that still miss stay in the
+    quarantine.
+    """
     warehouse = Warehouse(spark, data_dir, target)
     if not warehouse.table("rejected_rentals").exists():
         _quarantine(warehouse)
@@ -60,24 +74,37 @@ def replay_rejected_rentals(
 def customer_history_repair(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Rebuild the history without doubled versions, gaps or wrong flags, and rekey the facts."""
+    """Rebuild the history without doubled versions, gaps or wrong flags, and rekey the facts.
+
+    Afterwards every customer has exactly one current version, so loads neither drop nor double
+    their rentals.
+    """
     repaired = history.repair_history(Warehouse(spark, data_dir, target))
     return repaired.select(*CUSTOMER_DIM, "merged_rows", "fact_rows")
 
 
 def fact_point_in_time_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer version that held when each rental started, beside the one it was loaded on."""
+    """The customer version that held when each rental started, beside the one it was loaded on.
+
+    Loads take the version that is current on the day of loading, which is wrong for late rentals.
+    """
     tables = read_tables(spark, data_dir, "rentals_fact", "customer_dim", "date_dim")
     return history.keys_at_rental_time(*tables)
 
 
 def customer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer base as it stood at the start of every quarter."""
+    """The customer base as it stood at the start of every quarter.
+
+    Answers questions about the past without anyone having to join on validity periods.
+    """
     return history.quarterly_snapshots(*read_tables(spark, data_dir, "customer_dim", "date_dim"))
 
 
 def customer_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer history as a log of changes to single fields."""
+    """The customer history as a log of changes to single fields.
+
+    Answers who changed an email or phone when, without comparing whole versions by eye.
+    """
     return history.attribute_changes(read_table(spark, data_dir, "customer_dim"))
 
 

@@ -7,152 +7,243 @@ from fleetmart.sources.warehouse import read_table, read_tables
 
 
 def revenue_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per pickup location, highest first."""
+    """Revenue per pickup location, highest first.
+
+    The standard view of which branches earn the money. Branches that share a name are merged.
+    """
     return revenue.by_location(*read_tables(spark, data_dir, "rentals_fact", "location_dim"))
 
 
 def revenue_by_car(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals and revenue per make, model and year."""
+    """Rentals and revenue per make, model and year.
+
+    Shows which cars are worth buying again. Cars that agree in all three are merged.
+    """
     return revenue.by_car(*read_tables(spark, data_dir, "rentals_fact", "car_dim"))
 
 
 def revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals and revenue per day, month, quarter and year."""
+    """Rentals and revenue per day, month, quarter and year.
+
+    One table for every reporting calendar. A rental counts wholly on its start date, so each grain
+    adds up to the same totals.
+    """
     return revenue.by_period(*read_tables(spark, data_dir, "rentals_fact", "date_dim"))
 
 
 def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals and revenue per rental length."""
+    """Rentals and revenue per rental length.
+
+    Shows where length-based prices would bite. Zero and negative lengths are listed too.
+    """
     return revenue.by_duration(read_table(spark, data_dir, "rentals_fact"))
 
 
 def location_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals and revenue per pair of pickup and drop-off location."""
+    """Rentals and revenue per pair of pickup and drop-off location.
+
+    Shows which routes carry the business. Round trips are pairs like any other.
+    """
     return revenue.by_route(*read_tables(spark, data_dir, "rentals_fact", "location_dim"))
 
 
 def rental_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean daily amount and the share of long rentals, month by month."""
+    """The mean daily amount and the share of long rentals, month by month.
+
+    Separates a change in prices from a change in how long people rent.
+    """
     return revenue.monthly_kpis(*read_tables(spark, data_dir, "rentals_fact", "date_dim"))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, rentals and customers by location, make and year, with every subtotal."""
+    """Revenue, rentals and customers by location, make and year, with every subtotal.
+
+    Lets a dashboard drill down without touching the facts. Distinct customers do not add up, so
+    each subtotal has its own exact count.
+    """
     names = ("rentals_fact", "customer_dim", "car_dim", "location_dim", "date_dim")
     return revenue.cube(*read_tables(spark, data_dir, *names))
 
 
 def top_cars_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three highest-earning models of each branch and quarter."""
+    """The three highest-earning models of each branch and quarter.
+
+    Tells a branch what to stock. Model years are merged.
+    """
     return revenue.top_cars(*read_tables(spark, data_dir, "rentals_fact", "car_dim", "date_dim"))
 
 
 def location_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch's monthly revenue against the month before and the year before."""
+    """Each branch's monthly revenue against the month before and the year before.
+
+    The yearly ratio takes out the season. A month without rentals gives no comparison.
+    """
     return revenue.monthly_growth(*read_tables(spark, data_dir, "rentals_fact", "date_dim"))
 
 
 def rolling_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per branch with 7-day, 28-day and year-to-date totals, quiet days included."""
+    """Daily revenue per branch with 7-day, 28-day and year-to-date totals, quiet days included.
+
+    Smooths out the weekly pattern for charts, which also need a row for every day.
+    """
     tables = read_tables(spark, data_dir, "rentals_fact", "location_dim", "date_dim")
     return revenue.rolling_totals(*tables)
 
 
 def earned_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each branch earned in each month, with rentals spread over the days they ran."""
+    """What each branch earned in each month, with rentals spread over the days they ran.
+
+    The accrual view for accounts, in which a rental over the turn of a month belongs to both.
+    """
     return revenue.earned_by_month(*read_tables(spark, data_dir, "rentals_fact", "date_dim"))
 
 
 def daily_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact price bands per make and month."""
+    """Exact price bands per make and month.
+
+    Price bands that a few mistyped amounts cannot shift, as they would a mean.
+    """
     return revenue.price_bands(*read_tables(spark, data_dir, "rentals_fact", "car_dim", "date_dim"))
 
 
 def customer_rental_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals and mean duration per current customer name, most rentals first."""
+    """Rentals and mean duration per current customer name, most rentals first.
+
+    The standard customer report. It leaves out rentals on closed versions and merges namesakes;
+    ``customer_lifetime_value`` does neither.
+    """
     return customers.patterns_by_name(*read_tables(spark, data_dir, "rentals_fact", "customer_dim"))
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's whole rental record, across all versions."""
+    """Each customer's whole rental record, across all versions.
+
+    One row per id for account managers, so that a changed phone number loses no history.
+    """
     return customers.lifetime_value(*_customer_tables(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each renting customer scored from 1 to 5 on recency, frequency and spending."""
+    """Each renting customer scored from 1 to 5 on recency, frequency and spending.
+
+    For choosing whom to address in a campaign. Equal values get equal scores, and 5 is best.
+    """
     return customers.rfm_scores(*_customer_tables(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers of each first-rental month come back in later months."""
+    """How many customers of each first-rental month come back in later months.
+
+    Shows whether newer customers stay better or worse than earlier ones did.
+    """
     return customers.cohort_retention(*_customer_tables(spark, data_dir))
 
 
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers ranked by revenue, with the share that the largest hold."""
+    """All customers ranked by revenue, with the share that the largest hold.
+
+    Measures how much the business depends on a few accounts.
+    """
     tables = read_tables(spark, data_dir, "rentals_fact", "customer_dim")
     return customers.revenue_concentration(*tables)
 
 
 def customer_rental_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping and back-to-back rentals merged into unbroken spells."""
+    """Overlapping and back-to-back rentals merged into unbroken spells.
+
+    Reveals long hires that were booked as several short ones.
+    """
     return customers.rental_spells(*_customer_tables(spark, data_dir))
 
 
 def overlapping_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rentals that run at the same time as others of the same customer."""
+    """Rentals that run at the same time as others of the same customer.
+
+    Points to double bookings and shared accounts. A return and a pickup on one day do not overlap.
+    """
     return customers.overlapping_bookings(*_customer_tables(spark, data_dir))
 
 
 def make_switching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which make customers rent next, and how soon."""
+    """Which make customers rent next, and how soon.
+
+    Measures loyalty to a make, and which make can stand in for which.
+    """
     tables = read_tables(spark, data_dir, "rentals_fact", "customer_dim", "car_dim", "date_dim")
     return customers.make_switching(*tables)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids linked by chains of shared emails and phones."""
+    """Customer ids linked by chains of shared emails and phones.
+
+    Keeps one person from being counted, or written to, several times. Contacts that very many ids
+    share are taken for placeholders.
+    """
     tables = read_tables(spark, data_dir, "customer_dim", "customer_feed")
     return identity.identity_clusters(*tables)
 
 
 def one_way_rental_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-way rentals against round trips, per branch and weekday."""
+    """One-way rentals against round trips, per branch and weekday.
+
+    Shows whether one-way rentals earn enough to pay for bringing the cars back.
+    """
     return fleet.one_way_share(*read_tables(spark, data_dir, "rentals_fact", "date_dim"))
 
 
 def cars_on_rent_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cars that each branch has out on each day."""
+    """The cars that each branch has out on each day.
+
+    The daily load on each branch's fleet. A car is out on its start date and on its end date.
+    """
     return fleet.cars_on_rent(*read_tables(spark, data_dir, "rentals_fact", "date_dim"))
 
 
 def peak_fleet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most cars of each kind that a branch had out at once, and their utilisation."""
+    """The most cars of each kind that a branch had out at once, and their utilisation.
+
+    For sizing the fleet: a high peak with low utilization calls for borrowing cars, not buying.
+    """
     return fleet.peak_demand(*read_tables(spark, data_dir, "rentals_fact", "date_dim"))
 
 
 def location_car_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where one-way rentals pile cars up or drain them, day by day."""
+    """Where one-way rentals pile cars up or drain them, day by day.
+
+    A balance that keeps rising or falling marks a branch that needs regular transfers.
+    """
     return fleet.car_balance(*read_tables(spark, data_dir, "rentals_fact", "date_dim"))
 
 
 def location_shared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each two branches serve the same customers."""
+    """How far each two branches serve the same customers.
+
+    Shows where customers could turn if a branch closed or ran out of cars.
+    """
     return network.shared_customers(*read_tables(spark, data_dir, "rentals_fact", "customer_dim"))
 
 
 def location_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Branches ranked by where one-way rentals take cars in the long run."""
+    """Branches ranked by where one-way rentals take cars in the long run.
+
+    Unlike a count of arrivals, it follows cars through chains of one-way rentals.
+    """
     return network.flow_rank(*read_tables(spark, data_dir, "rentals_fact", "location_dim"))
 
 
 def relocation_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quickest chain of established one-way routes between each two branches."""
+    """The quickest chain of established one-way routes between each two branches.
+
+    Moving a car with paying customers is cheaper than driving it empty.
+    """
     return network.relocation_routes(*read_tables(spark, data_dir, "rentals_fact", "location_dim"))
 
 
 def location_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pools of branches that mostly exchange cars among themselves."""
+    """Pools of branches that mostly exchange cars among themselves.
+
+    Branches of one pool can plan with a common fleet.
+    """
     return network.pools(*read_tables(spark, data_dir, "rentals_fact", "location_dim"))
 
 

@@ -18,36 +18,54 @@ from fleetmart.streaming.inbox import replay
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load facts as deliveries land, each record exactly once."""
+    """Load facts as deliveries land, each record exactly once.
+
+    Facts are fresh within minutes instead of the next morning, and none is dropped for being late.
+    """
     facts = _replay(spark, data_dir, rentals.start_fact_load, "rental_feed").read("rentals_fact")
     return facts.where("record_no IS NOT NULL").select("record_no", "batch_date", *RENTALS_FACT)
 
 
 def stream_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the customer history up to date from a stream of customer rows."""
+    """Keep the customer history up to date from a stream of customer rows.
+
+    Batches must hold whole days, in order. The result is that of the daily load, keys included.
+    """
     warehouse = _replay(spark, data_dir, customers.start_customer_history, "customer_feed")
     return warehouse.read("customer_dim").select(*CUSTOMER_DIM)
 
 
 def stream_latest_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one up-to-date row per rental from a stream with repeats and corrections."""
+    """Keep one up-to-date row per rental from a stream with repeats and corrections.
+
+    The present state of every booking. An older record never displaces a newer one.
+    """
     warehouse = _replay(spark, data_dir, rentals.start_latest_rentals, "rental_feed")
     return rentals.latest_rentals(warehouse).read()
 
 
 def stream_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live revenue per pickup location and day, with late rentals booked apart."""
+    """Keep live revenue per pickup location and day, with late rentals booked apart.
+
+    It needs no lookup, so it also sees rentals that the star cannot take yet.
+    """
     warehouse = _replay(spark, data_dir, rentals.start_location_revenue, "rental_feed")
     return warehouse.read("location_revenue")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count unusable records as they land, and flag locations that send too many."""
+    """Count unusable records as they land, and flag locations that send too many.
+
+    A broken sender is noticed on the day, before the load has dropped its rentals.
+    """
     return _replay(spark, data_dir, rentals.start_feed_health, "rental_feed").read("feed_health")
 
 
 def stream_rentals_await_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold rentals that come before their customer for up to three days."""
+    """Hold rentals that come before their customer for up to three days.
+
+    The plain load would drop them. Each ends up released, expired or still waiting.
+    """
     start = customers.start_awaiting_customers
     warehouse = _replay(spark, data_dir, start, "rental_feed", "customer_feed")
     return union_all(map(warehouse.read, customers.HELD_TABLES.values())).select(

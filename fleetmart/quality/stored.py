@@ -148,17 +148,17 @@ def _key_violations(rows: DataFrame, table: str) -> DataFrame:
 
 def _orphaned_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All six foreign keys in one pass. Keys are counted before the join, so none is hot in it."""
-    references = tables["rentals_fact"].unpivot([], list(FOREIGN_KEYS), "reference", "key")
+    keys = tables["rentals_fact"].unpivot([], list(FOREIGN_KEYS), "role", "key")
     known = union_all(
         tables[table].select(
             F.explode(F.lit([name for name, to in FOREIGN_KEYS.items() if to == table])),
             F.col(PRIMARY_KEYS[table]).alias("key"),
         )
         for table in BUSINESS_IDS
-    ).toDF("reference", "key")
-    used = references.dropna().groupBy("reference", "key").count()
+    ).toDF("role", "key")
+    used = keys.dropna().groupBy("role", "key").count()
     counts = {
-        ("foreign_key", column): f"coalesce(sum(count) FILTER (WHERE reference = '{column}'), 0)"
+        ("foreign_key", column): f"coalesce(sum(count) FILTER (WHERE role = '{column}'), 0)"
         for column in FOREIGN_KEYS
     }
     return _violations(used.join(known, known.columns, "left_anti"), "rentals_fact", counts)

@@ -18,6 +18,7 @@ from fleetmart.sources.files import Files
 DATE_MARK = "{date}"
 
 _BYTES_PER_TASK = 32 * 1024 * 1024
+_DAYS_PER_LISTING = 16
 
 # Spark hides or rejects some files because of their names. Any name that is not plainly
 # harmless is therefore stored percent-encoded, between these two marks.
@@ -82,10 +83,11 @@ class Landing:
                     ]
                     yield pa.record_batch({"path": pa.array(empty, pa.string())})
 
-        day_names = F.lit(self._day_names(days)).cast("array<string>")
+        day_names = self._day_names(days)
+        day_name = F.lit(day_names).cast("array<string>")[F.col("id")]
         paths = (
-            self.spark.range(1, numPartitions=1)
-            .select(F.explode(day_names).alias("day_name"))
+            self.spark.range(len(day_names), numPartitions=1 + len(day_names) // _DAYS_PER_LISTING)
+            .select(day_name.alias("day_name"))
             .mapInArrow(list_empty, "path string")
         )
         return paths.select(*self._identify(F.col("path")), F.lit("").alias("content"))

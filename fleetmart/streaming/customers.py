@@ -14,7 +14,7 @@ from fleetmart.loading.customers import CUSTOMER_HISTORY
 from fleetmart.loading.deliveries import delivery_days
 from fleetmart.loading.rentals import complete_rentals, flatten_rentals
 from fleetmart.operators import scd2
-from fleetmart.operators.joins import skew_join
+from fleetmart.operators.joins import prefilter, skew_join
 from fleetmart.sources.rollup import Rollup
 from fleetmart.sources.scratch import stage
 from fleetmart.sources.versioned import VersionedTable
@@ -79,11 +79,12 @@ def start_awaiting_customers(
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        known = scd2.current_versions(warehouse.read("customer_dim")).select("customer_id")
+        current = scd2.current_versions(warehouse.read("customer_dim")).select("customer_id")
+        known = prefilter(current, batch, "customer_id").distinct()
         days, unknown = together(
             spark,
             lambda: _new_days(waiting, batch),
-            lambda: stage(skew_join(batch, known.distinct(), "customer_id", "left_anti")),
+            lambda: stage(skew_join(batch, known, "customer_id", "left_anti")),
         )
         note_arrivals(unknown, batch_id)
 

@@ -91,6 +91,15 @@ def test_long_rentals_are_ranked_better_than_by_location(spark, sample_dir, tmp_
     assert_same_rows(again.select("rental_id", "probability"), result.drop("is_long_rental"))
 
 
+@pytest.mark.parametrize("job", [models.rental_amount_model, models.long_rental_model])
+def test_a_saved_model_scores_without_the_past(spark, awkward_dir, tmp_path, job):
+    trained = job(spark, awkward_dir, str(tmp_path))
+    (saved,) = tmp_path.glob("models/*/*")
+    later = f"FROM rentals_fact WHERE start_date_key >= {CUTOFF:%Y%m%d}"
+    without_past = copy_with(awkward_dir, tmp_path, rentals_fact=later)
+    assert_same_rows(job(spark, without_past, saved=str(saved)), trained)
+
+
 def test_return_probabilities_rank_well_and_are_calibrated(spark, sample_dir):
     scored = models.customer_return_model(spark, sample_dir).toPandas()
     outcomes = f"""

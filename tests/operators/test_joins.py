@@ -61,6 +61,12 @@ def test_a_table_of_unknown_size_is_broadcast_once_it_has_been_measured(as_if_hu
     assert joins.with_known_size(measured) is measured
 
 
+def test_a_large_table_is_cut_down_only_by_keys_that_can_be_broadcast(spark):
+    table = spark.range(10_000)
+    assert_same_rows(joins.prefilter(table, spark.range(-1, 2), "id"), [(0,), (1,)])
+    assert joins.prefilter(table, spark.range(10**10), "id") is table
+
+
 def test_outer_joins_that_salting_would_falsify_are_refused(rows, table):
     with pytest.raises(ValueError):
         joins.skew_join(rows, table, "key", "full")

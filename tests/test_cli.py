@@ -117,6 +117,19 @@ def test_the_readme_names_every_job():
     assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
 
 
+def test_a_job_is_described_and_takes_its_settings(spark, tmp_path, capsys):
+    main(["describe", "location_demand_forecast"])
+    assert "--set origin=" in capsys.readouterr().out
+
+    folder = write_tables(tmp_path / "mart", **small_star())
+    command = ["run", "location_demand_forecast", f"--warehouse={folder}"]
+    main([*command, "--set=origin=2025-03-10", f"--output={tmp_path}/forecast"])
+    forecast = spark.read.parquet(f"{tmp_path}/forecast").collect()
+    assert min(row.date for row in forecast) == march(10)
+    with pytest.raises(SystemExit, match="no setting 'cutoff'"):
+        main([*command, "--set=cutoff=2025-03-10"])
+
+
 def test_a_target_is_refused_for_a_job_that_writes_nothing():
     with pytest.raises(SystemExit, match="--output"):
         main(["run", "revenue_by_car", "--warehouse=a", "--target=b"])
