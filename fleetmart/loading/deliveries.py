@@ -87,13 +87,13 @@ class FileDeliveries:
 def read_and_quarantine(
     landing: Landing, days: Sequence[date], quarantine: VersionedTable
 ) -> DataFrame:
-    """Parse the days' rental files once, and list the corrupt ones by name in the quarantine."""
+    """Parse the days' rental files once, and copy the corrupt ones to the quarantine."""
     rows = stage(read_rentals_json(landing, days))
-    corrupt = rows.where(F.col("corrupt")).select("file_name", "batch_date")
+    corrupt = rows.where(F.col("corrupt")).select("file_name", "batch_date", "content")
     quarantine.replace_partitions(corrupt, days)
     if corrupt_files := corrupt.count():
-        log.warning("%d corrupt rental files are listed in %s", corrupt_files, quarantine.path)
-    return rows
+        log.warning("%d corrupt rental files are kept in %s", corrupt_files, quarantine.path)
+    return rows.drop("content")
 
 
 def read_or_fail(landing: Landing, days: Sequence[date]) -> DataFrame:
@@ -101,7 +101,7 @@ def read_or_fail(landing: Landing, days: Sequence[date]) -> DataFrame:
     rows = stage(read_rentals_json(landing, days))
     if corrupt := rows.where(F.col("corrupt")).first():
         raise ValueError(f"{corrupt.file_name} is not one complete JSON array of objects")
-    return rows.drop("corrupt", "file_name")
+    return rows.drop("corrupt", "file_name", "content")
 
 
 def delivery_days(*feeds: DataFrame) -> list[date]:

@@ -74,7 +74,7 @@ def _history(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def _traits() -> list[str | Column]:
     """What rentals are compared by. Lengths fall into classes that double in size."""
-    days = F.col("rental_duration_days")
+    days = F.col("rental_duration_days").cast("bigint")
     length_class = (
         F.when(days > 0, F.floor(F.log2(days)).cast("string"))
         .when(days == 0, "same day")

@@ -4,7 +4,8 @@ updates AS (
     QUALIFY row_number() OVER (
         PARTITION BY rental_id
         ORDER BY record_no DESC, customer_key DESC, car_key DESC,
-                 pickup_location_key DESC, dropoff_location_key DESC) = 1
+                 pickup_location_key DESC, dropoff_location_key DESC,
+                 start_date_key DESC, end_date_key DESC) = 1
 )
 SELECT *, 'kept' AS action FROM rentals_fact ANTI JOIN updates USING (rental_id)
 UNION ALL

@@ -1,7 +1,7 @@
 WITH $facts,
 days AS (
     SELECT location_key, date, coalesce(sum(cents), 0)::BIGINT AS revenue_cents
-    FROM (SELECT location_key, unnest((SELECT list(date) FROM date_dim)) AS date FROM location_dim)
+    FROM (SELECT location_key, unnest((SELECT list(DISTINCT date) FROM date_dim)) AS date FROM location_dim)
     LEFT JOIN facts ON pickup_location_key = location_key AND start_date = date
     GROUP BY ALL
 )

@@ -23,7 +23,7 @@ from fleetmart.sources.warehouse import Warehouse, read_table, read_tables
 def read_rentals_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the sound rental files, as the fact load receives them."""
     rows = rental_json.read_rentals_json(inputs.landed(spark, data_dir, "rental_files"))
-    return rows.where(~F.col("corrupt")).drop("corrupt")
+    return rows.where(~F.col("corrupt")).drop("corrupt", "content")
 
 
 def read_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,31 +26,27 @@ def read_rentals_json(landing: Landing, days: Sequence[date] | None = None) -> D
 
 
 def parse_rental_files(files: DataFrame) -> DataFrame:
-    """One flat, typed row per record, and one row with ``corrupt`` set per unreadable file.
+    """One flat, typed row per record, and one ``corrupt`` row with the ``content`` of a bad file.
 
     The declared schema takes every value as text, and numbers are converted afterwards. A bad
     value therefore becomes null by itself, without taking its record or its file along.
     """
     top_level = dict.fromkeys(_PARENTS.get(field, field) for field in RENTAL_FIELDS)
-    parsed = with_records(files, _text_struct(top_level))
-    records = parsed.select(
-        "file_name",
-        "batch_date",
-        F.explode(F.coalesce("records", F.array(F.lit(None)))).alias("record"),
+    objects = {
+        parent: F.from_json(parent, _text_struct(fields), STRICT_JSON)
+        for parent, fields in RENTAL_OBJECTS.items()
+    }
+    return (
+        with_records(files, _text_struct(top_level))
+        .withColumn("record", F.explode(F.coalesce("records", F.array(F.lit(None)))))
+        .selectExpr("file_name", "batch_date", "record IS NULL AS corrupt", "record.*", "content")
+        .withColumns(objects)
+        .select("file_name", "batch_date", "corrupt", *map(_typed, RENTAL_FIELDS), "content")
     )
-    opened = records.select(
-        "file_name", "batch_date", F.isnull("record").alias("corrupt"), "record.*"
-    ).withColumns(
-        {
-            parent: F.from_json(parent, _text_struct(fields), STRICT_JSON)
-            for parent, fields in RENTAL_OBJECTS.items()
-        }
-    )
-    return opened.select("file_name", "batch_date", "corrupt", *map(_typed, RENTAL_FIELDS))
 
 
 def with_records(files: DataFrame, record_type: str) -> DataFrame:
-    """Turn ``content`` into ``records``, null unless it is one complete JSON array of objects.
+    """Move ``content`` into ``records`` if it is one complete JSON array of objects.
 
     On its own, Spark takes a lone object for an array and stops reading at the closing bracket.
     Parsing the content inside an envelope, whose last field must be reached, rules out both.
@@ -64,7 +60,8 @@ def with_records(files: DataFrame, record_type: str) -> DataFrame:
         & (F.array_size("envelope.arrays") == 1)
         & F.forall(records, lambda record: record.isNotNull())
     )
-    return parsed.withColumn("records", F.when(sound, records)).drop("content", "envelope")
+    checked = parsed.withColumn("records", F.when(sound, records)).drop("envelope")
+    return checked.withColumn("content", F.when(F.isnull("records"), F.col("content")))
 
 
 def _text_struct(fields: Iterable[str]) -> str:

@@ -242,6 +242,12 @@ def test_anomaly_scores_single_out_planted_errors(spark, sample_dir, tmp_path):
         assert (scored.main_reason[is_planted] == reason).mean() > 0.9
 
 
+def test_anomaly_scores_survive_the_lowest_stored_duration(spark, awkward_dir, tmp_path):
+    extreme = f"SELECT * REPLACE (({-(2**31)})::INTEGER AS rental_duration_days) FROM rentals_fact"
+    folder = copy_with(awkward_dir, tmp_path, rentals_fact=extreme)
+    assert np.isfinite(models.rental_anomaly_scores(spark, folder).toPandas().anomaly_score).all()
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("job", "column", "lowest", "highest"),

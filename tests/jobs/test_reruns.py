@@ -95,8 +95,9 @@ def test_a_replay_moves_recovered_rentals_from_the_quarantine_to_the_facts_once(
     assert corrections.replay_quarantine(warehouse).where("stage IS NULL").isEmpty()
 
 
-def test_corrupt_files_are_quarantined_by_name(spark, run, tmp_path):
+def test_corrupt_files_are_quarantined_whole(spark, run, warehouse, tmp_path):
     for _ in range(2):
         corrupt = run(loads.read_rental_files).where("corrupt").select("file_name", "batch_date")
-        assert_same_rows(read_table(spark, str(tmp_path), "corrupt_files"), corrupt)
+        delivered = warehouse.read("rental_files").join(corrupt, corrupt.columns)
+        assert_same_rows(read_table(spark, str(tmp_path), "corrupt_files"), delivered)
     assert not corrupt.isEmpty()

@@ -68,7 +68,7 @@ def test_anything_but_one_array_of_objects_is_one_corrupt_row(spark):
     broken += ["[{'rental_id': 1}]", '[{"amount": NaN}]', '[{"amount": 01}]']
     broken += ['["{}"]', "[{}, null]"]
     rows = parse_rental_files(uploads(spark, *broken)).collect()
-    assert [row[2:] for row in rows] == [(True, *[None] * 11)] * len(broken)
+    assert [row[2:] for row in rows] == [(True, *[None] * 11, content) for content in broken]
 
 
 def test_a_bad_number_becomes_null_and_spares_the_rest_of_its_record(spark):
