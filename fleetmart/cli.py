@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from fleetmart import schemas
 from fleetmart.functions.dates import parse_batch_date
-from fleetmart.loading import customers, daily, dimensions, facts
+from fleetmart.loading import corrections, customers, daily, dimensions, facts
 from fleetmart.loading.deliveries import FileDeliveries, read_or_fail
 from fleetmart.plans import all_jobs
 from fleetmart.session import build_session
@@ -72,10 +72,23 @@ def _daily(options: argparse.Namespace) -> None:
         warehouse.table("corrupt_files"),
     )
     daily.run_daily_load(
-        warehouse, deliveries, options.date, since=options.since, history=options.history
+        warehouse,
+        deliveries,
+        options.date,
+        since=options.since,
+        history=options.history,
+        keep_rejected=options.keep_rejected,
     )
 
 
+def _replay(options: argparse.Namespace) -> None:
+    """Load those of the kept rejected rentals that the dimensions can take by now."""
+    warehouse = _warehouse(options)
+    with scratch_scope(warehouse.spark):
+        recovered = corrections.replay_quarantine(warehouse).where("stage IS NULL")
+        print(f"{recovered.count()} rentals recovered")
+
+
 def _facts(options: argparse.Namespace) -> None:
     """Append a day's rental files to a fact table behind any Spark data source."""
     spark = build_session()
@@ -194,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
         default=customers.CUSTOMER_HISTORY,
         help="insert every delivered customer row, changed or not",
     )
+    load.add_argument("--keep-rejected", action="store_true", help="store dropped rentals")
+    command("replay", _replay)
 
     append = command("facts", _facts, on_warehouse=False)
     append.add_argument("--rentals", required=True, help=_LANDING_HELP)

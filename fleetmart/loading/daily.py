@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetmart.concurrency import together
 from fleetmart.functions.dates import date_array, parse_batch_date, resolve_batch_date
 from fleetmart.functions.logic import sum_where
+from fleetmart.loading.corrections import rejected_rentals
 from fleetmart.loading.customers import CUSTOMER_HISTORY
 from fleetmart.loading.deliveries import Deliveries, delivered_on, delivery_days
 from fleetmart.loading.facts import build_facts, report_load_counts
@@ -38,19 +39,22 @@ def run_daily_load(
     since: str | None = None,
     run_date: date | None = None,
     history: scd2.History = CUSTOMER_HISTORY,
+    keep_rejected: bool = False,
 ) -> list[Row]:
     """Load the day ``batch_date`` (``yyyymmdd``; ``NA`` or None for the run's own date).
 
     With ``since``, catch up on all deliveries from that day through ``batch_date``. The result,
     keys included, is that of loading them one by one. The latest day can be repeated, which
     replaces its facts; earlier days are refused. Returns the load counts of each day.
+
+    With ``keep_rejected``, dropped rentals are stored for ``corrections.replay_quarantine``.
     """
     last = resolve_batch_date(batch_date, run_date)
     first = parse_batch_date(since) if since else last
     if first > last:
         raise ValueError(f"cannot load from {first} through {last}")
     earlier = [day for day in deliveries.days if first <= day < last] if first < last else []
-    return load_days(warehouse, deliveries, [*earlier, last], history)
+    return load_days(warehouse, deliveries, [*earlier, last], history, keep_rejected)
 
 
 def catch_up(warehouse: Warehouse, deliveries: Deliveries) -> list[Row]:
@@ -71,19 +75,32 @@ def load_days(
     deliveries: Deliveries,
     days: Sequence[date],
     history: scd2.History = CUSTOMER_HISTORY,
+    keep_rejected: bool = False,
 ) -> list[Row]:
     """Finish an interrupted load, if there is one, and load those of the days that it leaves."""
     unfinished = unfinished_days(warehouse)
     days = sorted(set(days) - set(unfinished))
     _refuse_stale(warehouse, days)
-    counts = []
+    spark, counts = warehouse.spark, []
     if unfinished:
-        with scratch_scope(warehouse.spark):
-            counts += load_rentals(warehouse, deliveries.rentals(unfinished), unfinished)
+        with scratch_scope(spark):
+            rentals = deliveries.rentals(unfinished)
+            counts += load_rentals(warehouse, rentals, unfinished, keep_rejected)
         if not days:
             return counts
+
+    def load_pass(some: Sequence[date]) -> list[Row]:
+        # Rental files are parsed while the customers are being applied.
+        _, rentals = together(
+            spark,
+            lambda: load_customers(warehouse, deliveries.customers(some), some, history),
+            lambda: deliveries.rentals(some),
+        )
+        return load_rentals(warehouse, rentals, some, keep_rejected)
+
     for some in _passes(days):
-        counts += _load_pass(warehouse, deliveries, some, history)
+        with scratch_scope(spark):
+            counts += load_pass(some)
     return counts
 
 
@@ -115,12 +132,17 @@ def apply_customers(
     table.replace(updated, **note_of(days), **notes)
 
 
-def load_rentals(warehouse: Warehouse, rentals: DataFrame, days: Sequence[date]) -> list[Row]:
+def load_rentals(
+    warehouse: Warehouse, rentals: DataFrame, days: Sequence[date], keep_rejected: bool = False
+) -> list[Row]:
     """Second half of a load: put the days' facts in place of any they had before.
 
     A day on which no rental survives gets no files. Returns the load counts of each day.
     """
     dimensions = Dimensions.read(warehouse.read, days if len(days) > 1 else ())
+    if keep_rejected:
+        rejected = rejected_rentals(rentals, dimensions)
+        warehouse.table("rejected_rentals").replace_partitions(rejected, days)
     load = warehouse.table("customer_dim").notes().get("load")
     table = warehouse.table("rentals_fact")
     counts, _ = together(
@@ -182,19 +204,6 @@ def load_ledger(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     )
 
 
-def _load_pass(
-    warehouse: Warehouse, deliveries: Deliveries, days: Sequence[date], history: scd2.History
-) -> list[Row]:
-    """Both halves of a load. Rental files are parsed while the customers are being applied."""
-    with scratch_scope(warehouse.spark):
-        _, rentals = together(
-            warehouse.spark,
-            lambda: load_customers(warehouse, deliveries.customers(days), days, history),
-            lambda: deliveries.rentals(days),
-        )
-        return load_rentals(warehouse, rentals, days)
-
-
 def _pending_days(warehouse: Warehouse, days: Sequence[date]) -> list[date]:
     """Those of the days that can still be loaded: the latest one loaded and all after it."""
     latest = latest_day(warehouse) or date.min

@@ -158,10 +158,10 @@ def with_misses(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
     Whole records are joined with the few ids that are unknown rather than with all that are known,
     which spares them the shuffle for as long as those few can be broadcast.
     """
-    delivered = rentals.select("customer_id").distinct()
-    unknown = stage(delivered.join(dimensions.match_counts(CUSTOMER), "customer_id", "left_anti"))
-    marks = unknown.withColumn(CUSTOMER.matches, F.lit(0))
-    marked = skew_join(rentals, marks, "customer_id", "left").fillna(1, CUSTOMER.matches)
+    keys = ["customer_id", "batch_date"] if dimensions.days else ["customer_id"]
+    delivered = _with_customer_counts(rentals.select(*keys).distinct(), dimensions)
+    unknown = stage(delivered.where(misses(CUSTOMER)))
+    marked = skew_join(rentals, unknown, keys, "left").fillna(1, CUSTOMER.matches)
     return with_match_counts(marked, dimensions)
 
 
@@ -173,17 +173,12 @@ def tally_matches(
     Unless the customers can be broadcast, rentals are added up before they meet them. What is
     shuffled is then narrow, and even the largest account brings only a few rows a day.
     """
-    customers = dimensions.match_counts(CUSTOMER)
-
-    def with_customers(rows: DataFrame) -> DataFrame:
-        joined = rows.join(customers, "customer_id", "left")
-        return _own_day(joined, dimensions).fillna(0, CUSTOMER.matches)
-
     counted = with_match_counts(rentals, dimensions)
     groups = ["batch_date", *by, *[role.matches for role in SMALL_ROLES]]
-    if is_auto_broadcast(customers):
-        return with_customers(counted).groupBy(CUSTOMER.matches, *groups).agg(*totals)
-    return with_customers(counted.groupBy("customer_id", *groups).agg(*totals))
+    if is_auto_broadcast(dimensions.match_counts(CUSTOMER)):
+        counted = _with_customer_counts(counted, dimensions)
+        return counted.groupBy(CUSTOMER.matches, *groups).agg(*totals)
+    return _with_customer_counts(counted.groupBy("customer_id", *groups).agg(*totals), dimensions)
 
 
 def misses(role: Role) -> Column:
@@ -205,9 +200,10 @@ def _narrow(keyed: DataFrame, keep: Sequence[str]) -> DataFrame:
     return keyed.select(*dict.fromkeys([*keep, "customer_id"]), *[role.key for role in SMALL_ROLES])
 
 
-def _own_day(counted: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Of a customer's match counts for several days, keep that of the row's ``batch_date``."""
-    if not dimensions.days:
-        return counted
-    index = F.array_position(date_array(dimensions.days), F.col("batch_date")).cast("int") - 1
-    return counted.withColumn(CUSTOMER.matches, F.get(CUSTOMER.matches, index))
+def _with_customer_counts(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add the customer's match count; of those for several days, that of the row's own day."""
+    counted = rows.join(dimensions.match_counts(CUSTOMER), "customer_id", "left")
+    if dimensions.days:
+        index = F.array_position(date_array(dimensions.days), F.col("batch_date")).cast("int") - 1
+        counted = counted.withColumn(CUSTOMER.matches, F.get(CUSTOMER.matches, index))
+    return counted.fillna(0, CUSTOMER.matches)

@@ -90,7 +90,12 @@ def insert_versions(dimension: DataFrame, counted: DataFrame, history: History)
 
 
 def detect_changes(versions: DataFrame, counted: DataFrame, history: History) -> DataFrame:
-    """The current versions with ``changed_on``, the first day that contradicts them, or null."""
+    """The current versions with ``changed_on``, the first day that contradicts them, or null.
+
+    A version's own day contradicts it if that day is applied again with corrected values. Where
+    every row is inserted, conflicting rows of one day stand side by side, so only later days count.
+    """
+    first_day = F.date_add("opened_on", 1) if history.insert_unchanged else F.col("opened_on")
     deliveries = _extremes(counted, history) if history.insert_unchanged else counted
     timelines = deliveries.groupBy(history.business_id).agg(
         F.collect_list(F.struct("batch_date", *history.tracked)).alias("deliveries")
@@ -100,9 +105,9 @@ def detect_changes(versions: DataFrame, counted: DataFrame, history: History) ->
         return ~stored.eqNullSafe(delivered) if history.null_safe else stored != delivered
 
     def date_if_contradicting(delivery: Column) -> Column:
-        later = F.isnull("opened_on") | (delivery["batch_date"] > F.col("opened_on"))
+        applies = first_day.isNull() | (delivery["batch_date"] >= first_day)
         changed = any_of(differs(F.col(name), delivery[name]) for name in history.tracked)
-        return F.when(later & changed, delivery["batch_date"])
+        return F.when(applies & changed, delivery["batch_date"])
 
     current = current_versions(with_load_columns(versions))
     changed_on = F.array_min(F.transform("deliveries", date_if_contradicting)).alias("changed_on")

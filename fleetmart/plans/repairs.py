@@ -111,4 +111,4 @@ def customer_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _quarantine(warehouse: Warehouse) -> DataFrame:
     rentals = inputs.rentals(warehouse.spark, warehouse.source)
     rejected = corrections.rejected_rentals(rentals, Dimensions.read(warehouse.read))
-    return warehouse.publish("rejected_rentals", rejected)
+    return warehouse.publish("rejected_rentals", rejected.hint("rebalance", "batch_date"))

@@ -13,6 +13,7 @@ from fleetmart.sources.versioned import Part, Version, VersionedTable
 
 _PARTITION_COLUMNS = {
     "rentals_fact": "batch_date",
+    "rejected_rentals": "batch_date",
     "refused_customers": "batch_date",
     "corrupt_files": "batch_date",
     "rentals_wide": "start_month",

@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from fleetmart.loading import daily
+from fleetmart.loading.customers import MERGE_THEN_INSERT
 from fleetmart.loading.deliveries import FeedDeliveries
 from fleetmart.plans import inputs, loads
 from fleetmart.sources.files import Files
@@ -88,6 +89,22 @@ def test_the_latest_day_replaces_its_own_facts_and_older_days_are_refused(wareho
     assert_same_rows(warehouse.read("customer_dim"), customers)
 
 
+def test_a_day_repeated_with_a_corrected_customer_leaves_one_current_version(warehouse, deliveries):
+    daily.run_daily_load(warehouse, deliveries, "20250301")
+    renamed = deliveries.customer_feed.replace("Bo", "Bob", "name")
+    daily.run_daily_load(warehouse, FeedDeliveries(renamed, deliveries.rental_feed), "20250301")
+    versions = warehouse.read("customer_dim").where("customer_id = 'B'")
+    assert_same_rows(versions.select("name", "is_current"), [("Bo", False), ("Bob", True)])
+    assert stored_facts(warehouse) == [("R1", 5), ("R2", 7)]
+
+
+def test_merge_then_insert_doubles_the_rentals_of_an_unchanged_customer(warehouse, deliveries):
+    unchanged = deliveries.customer_feed.replace("Ann Lee", "Ann", "name")
+    resent = FeedDeliveries(unchanged, deliveries.rental_feed)
+    daily.run_daily_load(warehouse, resent, "20250302", history=MERGE_THEN_INSERT)
+    assert stored_facts(warehouse) == [("R5", 5), ("R5", 6)]
+
+
 def test_the_rehearsed_restart_really_finds_an_unfinished_day(spark, source):
     unfinished_days, found = daily.unfinished_days, []
 

@@ -37,6 +37,14 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, as_if_huge, rows, table
         assert largest_share(joins.skew_join(rows, table, "key", "left")) < 0.15
 
 
+def test_a_recomputed_row_goes_to_the_same_task(as_if_huge, rows, table):
+    def tasks() -> list:
+        joined = joins.skew_join(rows, table, "key")
+        return sorted(joined.select("id", F.spark_partition_id()).collect())
+
+    assert tasks() == tasks()
+
+
 def test_salting_also_spreads_rows_that_are_all_the_same(spark, as_if_huge, table):
     copies = spark.range(3000, numPartitions=100).selectExpr("id div 3000 AS key")
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):

@@ -63,6 +63,25 @@ def test_a_new_warehouse_is_loaded_from_daily_files_and_queried(spark, tmp_path,
     assert "sample_count" in capsys.readouterr().out
 
 
+def test_a_rental_that_came_before_its_customer_is_kept_and_replayed(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path / "mart", **small_star())
+    (tmp_path / "20250301.json").write_text(rental_file(("R1", "B", 1.0), ("R2", "C", 2.0)))
+    (tmp_path / "20250302.json").write_text(rental_file(("R3", "B", 3.0)))
+    (tmp_path / "20250302.csv").write_text("B,Bo,,")
+    files = [f"--customers={tmp_path}/{{date}}.csv", f"--rentals={tmp_path}/{{date}}.json"]
+    days = ["--since=20250301", "--date=20250302"]
+
+    def stored(table: str) -> list[str]:
+        return sorted(row.rental_id for row in read_table(spark, folder, table).collect())
+
+    main(["daily", *files, *days, "--keep-rejected", f"--warehouse={folder}"])
+    assert (stored("rentals_fact"), stored("rejected_rentals")) == (["R3"], ["R1", "R2"])
+    for recovered in (1, 0):
+        main(["replay", f"--warehouse={folder}"])
+        assert f"{recovered} rentals recovered" in capsys.readouterr().out
+        assert (stored("rentals_fact"), stored("rejected_rentals")) == (["R1", "R3"], ["R2"])
+
+
 def test_facts_are_appended_through_a_connection_unless_a_file_is_corrupt(spark, tmp_path):
     folder = write_tables(tmp_path / "star", **small_star())
     for name in small_star():
