@@ -1,5 +1,7 @@
 """Putting stored facts right: corrections by rental id, doubled facts and late dimension rows."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,15 +71,17 @@ def rejected_rentals(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
 def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     """Retry the stored ``rejected_rentals``: append those that now load, and keep the others.
 
-    Returns the retried records with their new verdicts. The facts note which version of the
-    quarantine they have absorbed, so a replay that stopped after appending can be run again.
+    Returns the retried records with their new verdicts. These are stored first, under an id
+    that the facts note when they take the recovered ones. A replay that stopped halfway is thus
+    finished by the next, with nothing lost or doubled, whatever was loaded in between.
     """
     quarantine, facts = warehouse.table("rejected_rentals"), warehouse.table("rentals_fact")
-    version = quarantine.version()
     dimensions = Dimensions.read(warehouse.read)
-    retried = stage(with_verdicts(quarantine.read(version).drop("stage", "reasons"), dimensions))
-    if facts.notes().get("replayed_quarantine") != version:
-        recovered = build_facts(retried.where(F.isnull("stage")), dimensions)
-        facts.append(recovered, replayed_quarantine=version)
-    quarantine.replace(retried.where(F.isnotnull("stage")))
+    if not quarantine.notes().get("replay"):
+        verdicts = with_verdicts(quarantine.read().drop("stage", "reasons"), dimensions)
+        quarantine.replace(verdicts, replay=uuid.uuid4().hex)
+    retried, replay = quarantine.read(), quarantine.notes()["replay"]
+    if facts.notes().get("replay") != replay:
+        facts.append(build_facts(retried.where(F.isnull("stage")), dimensions), replay=replay)
+    quarantine.replace(retried.where(F.isnotnull("stage")), replay=None)
     return complete_rentals(retried)

@@ -79,13 +79,15 @@ def test_a_replay_moves_recovered_rentals_from_the_quarantine_to_the_facts_once(
     replace = VersionedTable.replace
 
     def crash_on_quarantine(table, rows, **notes):
-        if table.path.endswith("rejected_rentals"):
+        if table.path.endswith("rejected_rentals") and warehouse.table("rentals_fact").exists():
             raise OSError("power cut")
         replace(table, rows, **notes)
 
     with patch.object(VersionedTable, "replace", crash_on_quarantine), pytest.raises(OSError):
         run(repairs.replay_rejected_rentals)
     appended = warehouse.read_facts().where("batch_date IS NOT NULL")
+    quarantine = warehouse.table("rejected_rentals")
+    quarantine.append(quarantine.read().limit(0))
     recovered = corrections.replay_quarantine(warehouse).where("stage IS NULL")
 
     assert_same_rows(warehouse.read_facts().where("batch_date IS NOT NULL"), appended)
