@@ -1,6 +1,7 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ _MOST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_PARTITION = 32
 _SALT = "_salt"
+_UNFIT_FOR_SALT = re.compile("double|map<|variant")
 
 
 def lookup(
@@ -22,9 +24,11 @@ def lookup(
 ) -> DataFrame:
     """Join with a table that should be small, such as locations, cars or the calendar.
 
-    It is broadcast only if its size bears that out, and otherwise joined as by ``skew_join``.
+    It is broadcast only if its size bears that out and the session allows broadcasts at all, and
+    otherwise joined as by ``skew_join``.
     """
-    if sizes.estimated_bytes(table) <= LOOKUP_BROADCAST_BYTES:
+    allowed = sizes.auto_broadcast_bytes(table.sparkSession) >= 0
+    if allowed and sizes.estimated_bytes(table) <= LOOKUP_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), _as_list(on), how)
     return skew_join(rows, table, on, how)
 
@@ -60,7 +64,7 @@ def skew_join(
     salts = F.expr(f"if({_is_among(fingerprint, hot)}, map({entries})[{fingerprint}], 1)")
     # A recomputed row must get the same salt, which rules out random numbers and sums of doubles.
     # Its partition is the same again, and tells apart copies that agree in every column.
-    exact_columns = [name for name, data_type in rows.dtypes if "double" not in data_type]
+    exact_columns = [name for name, kind in rows.dtypes if not _UNFIT_FOR_SALT.search(kind)]
     salt = F.pmod(F.hash(F.spark_partition_id(), *exact_columns), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (

@@ -22,11 +22,16 @@ def has_known_size(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < _UNKNOWN_SIZE
 
 
-def is_auto_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the size up to which Spark broadcasts of its own accord."""
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+def auto_broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark broadcasts of its own accord; negative if broadcasts are off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return estimated_bytes(table) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def is_auto_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within that size."""
+    return estimated_bytes(table) <= auto_broadcast_bytes(table.sparkSession)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
