@@ -37,7 +37,8 @@ def with_text_columns(
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # A generator keeps Catalyst from repeating the call for a later filter on its results.
-    return docs.drop(*schema.names).select("*", F.inline(F.array(derive(docs[text].cast("string")))))
+    derived = F.inline(F.array(derive(docs[text].cast("string"))))
+    return docs.drop(*schema.names).select("*", derived)
 
 
 def chunks(
@@ -92,3 +93,8 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 def as_numpy(values: pa.Array) -> np.ndarray:
     """The values of any Arrow array, copied only if their layout demands it."""
     return values.to_numpy(zero_copy_only=False)
+
+
+def long_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Runs of 64-bit values as a column of ``array<long>``."""
+    return pa.ListArray.from_arrays(boundaries(sizes).astype(np.int32), values.view(np.int64))
