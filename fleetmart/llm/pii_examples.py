@@ -60,9 +60,13 @@ def invent_examples(
 def _example(seed: str) -> tuple[str, list[Span]]:
     """Write inventions between the words that follow the seed's first."""
     draw = random.Random(seed)
-    phrases = [("{}", word, None) for word in seed.split(" ")[1:]]
+    words = seed.split(" ")[1:]
+    phrases = [("{}", word, None) for word in words]
+    # A plain word follows each invention, so that it cannot run into the next or into a capital.
+    plain = [word.lower() for word in words if word.isalpha()] or ["and"]
     for invent in draw.sample(_INVENTIONS, 5):
-        for phrase in invent(draw):
+        for template, mention, kind in invent(draw):
+            phrase = (f"{template} {draw.choice(plain)}", mention, kind)
             phrases.insert(draw.randint(0, len(phrases)), phrase)
     parts, spans, at = [], [], 0
     for template, mention, kind in phrases:

@@ -21,6 +21,7 @@ from fleetmart.llm.words import GOLDEN, Words, hash_strings, mix
 _PUNCTUATION = "!\"#$%&'()*,-./:;<=>?[\\]^_`{|}~«»“”‘’¡¿…"
 # Each mention is tied to the next, second next and fourth next of its form, not to all of them.
 _SKIPS = (1, 2, 4)
+_LONG_RUN = 5
 _TEXT_STRIDE = 2**32
 
 
@@ -54,6 +55,10 @@ class TokenGraph:
             inside = there.clip(0, len(words.codes) - 1)
             return values[words.codes[inside]] * ((inside == there) & (words.rows[inside] == rows))
 
+        continues = np.diff(places + rows, prepend=-2) == 1
+        continues[1:] &= ~forms.is_closed[codes[:-1]]
+        runs = np.cumsum(~continues)
+        run_length = np.minimum(np.bincount(runs)[runs], _LONG_RUN).view(np.uint64)
         shape, sort = forms.shapes[codes], forms.sorts[codes]
         verdicts = [*PATTERN_KINDS, REFUTED]
         named = [
@@ -68,12 +73,13 @@ class TokenGraph:
             [sort, beside(forms.words, -1)],
             [sort, beside(forms.words, -1), beside(forms.words, -2)],
             [sort, beside(forms.words, 1)],
+            [sort, beside(forms.words, -2) * continues],
+            [sort, beside(forms.words, -3) * (continues & np.roll(continues, 1))],
+            [sort, run_length, continues],
             [shape, beside(forms.shapes, -1), beside(forms.is_closed, -1)],
             [shape, beside(forms.shapes, 1), forms.is_closed[codes]],
         ]
         features = np.array([_conjoin(number, parts) for number, parts in enumerate(templates)])
-        continues = np.diff(places + rows, prepend=-2) == 1
-        continues[1:] &= ~forms.is_closed[codes[:-1]]
         followers = np.flatnonzero(continues)
         edges = [Edges(ADJACENT, followers - 1, followers), *_skip_edges(rows, codes, forms)]
         return cls(rows, starts, ends, continues, forms.in_brackets[codes], features, edges)

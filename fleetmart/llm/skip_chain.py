@@ -16,7 +16,8 @@ import pandas as pd
 ADJACENT, REPEATED, SIMILAR = EDGE_KINDS = range(3)
 
 _ROUNDS = 5
-_LEAST_FEATURE_COUNT = 3
+# Rarer features, such as the names themselves, would let the field learn its examples by heart.
+_LEAST_FEATURE_COUNT = 15
 _STEP = 0.25
 _PENALTY = 0.3
 
