@@ -18,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from fleetmart.llm.batches import boundaries, ranges
+from fleetmart.llm.batches import boundaries
 from fleetmart.llm.words import GOLDEN, mix
 
 _BAND_RATIO = Fraction(3, 2)

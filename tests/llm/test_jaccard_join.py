@@ -34,7 +34,7 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
 def tangled_texts() -> list[str | None]:
     """Clouds and chains of edits around the threshold, texts that share a passage, and oddities."""
     draw = random.Random(3)
-    texts = [None, None, "", " \t\n", "one", "ONE", "one two", "One\ttwo ", "É", "é", "a a a a a a a"]
+    texts = [None, None, "", " \t\n", "one", "ONE", "one two", "One\ttwo ", "É", "é", "a " * 7]
     for length in (12, 40, 90, 200):
         original = prose(draw, length)
         texts += [edited(draw, original, draw.randint(1, length // 10 + 1)) for _ in range(45)]

@@ -32,7 +32,8 @@ def model(spark):
 
 def test_new_texts_of_any_length_and_either_script_are_recognised(spark, model):
     draw = random.Random(1)
-    truths = [(lang, prose(draw, size, lang)) for lang in ("aa", "bb") for size in (2, 9, 40, 90_000)]
+    sizes = (2, 9, 40, 90_000)
+    truths = [(lang, prose(draw, size, lang)) for lang in ("aa", "bb") for size in sizes]
     truths += [("aa", prose(draw, 30).translate(IN_GREEK_LETTERS).upper()), truths[0]]
     found = identified(spark, model, [text for _, text in truths])
     assert [row.lang_pred for row in found] == [lang for lang, _ in truths]

@@ -72,7 +72,8 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_visible_text_has_a_line_per_block(spark):
-    html = '<title>T</title><script>a="</p>"</script><!-- <p>x --><P>1 < 2 <b>&amp;lt;</b><br> z <style>'
+    html = '<title>T</title><script>a="</p>"</script><!-- <p>x -->'
+    html += "<P>1 < 2 <b>&amp;lt;</b><br> z <style>"
     assert spark.range(1).select(visible_text(F.lit(html))).first()[0] == "T\n1 < 2 &lt;\nz"
 
 

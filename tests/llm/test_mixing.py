@@ -81,7 +81,7 @@ def test_odd_rows(spark):
         (5, "sizeless", 0, 1.0),
     ]
     weights = [("a", 1.0), ("a", None), ("sizeless", 5.0), ("absent", 9.0), ("unweighted", 0.0)]
-    found = Counter((row.doc_id, row.target, row.copies) for row in mixed(spark, rows, weights).collect())
+    found = Counter(mixed(spark, rows, weights).select("doc_id", "target", "copies").collect())
     singles = [(None, 50.0, 1), (2, 50.0, 0), (3, 50.0, 0), (4, 0.0, 0), (5, 0.0, 0)]
     assert found == Counter([(1, 50.0, 2)] * 2 + singles)
 

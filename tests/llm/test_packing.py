@@ -22,8 +22,8 @@ FRAGMENTS = [*" \n\t\r.,'aZ9é€\xa0\x85\x1c\x7f 　語🙂", "  ", "'s", "th
 
 
 def plain_ids(path: str, texts: list[str | None]) -> list[list[int]]:
-    whole = [text or "" for text in texts]
-    return [one.ids for one in Tokenizer.from_file(path).encode_batch(whole, add_special_tokens=False)]
+    tokenizer, whole = Tokenizer.from_file(path), [text or "" for text in texts]
+    return [one.ids for one in tokenizer.encode_batch(whole, add_special_tokens=False)]
 
 
 def assert_gapless(pieces: list, window: int) -> int:
@@ -60,7 +60,8 @@ def test_the_tree_finds_the_tightest_fit(window, seeds):
 
 def test_odd_rows_come_back_whole_from_the_sequences(spark):
     draw = random.Random(1)
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, prose(draw, 250_000))]
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice")]
+    rows += [(4, prose(draw, 250_000))]
     rows += [(doc_id, prose(draw, draw.randrange(30))) for doc_id in range(10, 90)]
     docs = with_clashes(spark.createDataFrame(rows, "doc_id long, text string")).coalesce(2)
     packed = pack_documents(docs, jobs.default_tokenizer(), window=48, end_id=7, pool_tokens=500)

@@ -24,7 +24,7 @@ def measured_recall(found: list, vectors: np.ndarray, k: int = 20) -> float:
         own = sorted(row for row in found if row.query_id == query)
         assert [row["rank"] for row in own] == list(range(1, k + 1))
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in own] == pytest.approx([scores[row.vec_id] for row in own], 1e-12)
+        assert all(row.score == pytest.approx(scores[row.vec_id], 1e-12) for row in own)
         hits += len({row.vec_id for row in own} & set(np.argsort(-scores)[:k]))
     return hits / (k * len(queries))
 

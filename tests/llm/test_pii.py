@@ -51,7 +51,7 @@ def carriers(spark, seed: int):
 
 def added(spark, tagger, *texts: str) -> list[list[tuple[str, str]]]:
     return [
-        [(span.kind, row.text[span.start : span.end]) for span in row.spans if span.origin == "model"]
+        [(s.kind, row.text[s.start : s.end]) for s in row.spans if s.origin == "model"]
         for row in sorted(tagger.scan(texts_frame(spark, list(texts))).collect())
     ]
 

@@ -61,7 +61,8 @@ def test_a_hidden_list_is_recovered_despite_wrong_labels(spark):
     draw = random.Random(0)
     points = [(draw.random(), draw.random(), draw.random()) for _ in range(8000)]
     rows = [(*point, is_good(*point) != (draw.random() < 0.05)) for point in points[:6000]]
-    rules = learned(spark, [*rows, (None, 0.0, 0.0, False), (0.0, 0.0, 0.0, None)], sample_rows=5000)
+    rows += [(None, 0.0, 0.0, False), (0.0, 0.0, 0.0, None)]
+    rules = learned(spark, rows, sample_rows=5000)
     assert rules.default and 2 <= len(rules.rules) <= 5
 
     held_out = spark.createDataFrame([(*p, is_good(*p)) for p in points[6000:]], [*"xyz", "good"])
@@ -89,7 +90,8 @@ def test_the_first_rule_that_covers_a_row_decides(spark):
 
 def test_empty_tables(spark):
     measured = quality.with_statistics(texts_frame(spark, []))
-    labels = spark.createDataFrame([(1, 0), (1, 1), (None, 0), (2, None)], "doc_id long, quality int")
+    votes = [(1, 0), (1, 1), (None, 0), (2, None)]
+    labels = spark.createDataFrame(votes, "doc_id long, quality int")
     rules = quality.learn_quality_rules(measured, labels)
     assert quality.apply_quality_rules(measured, rules).isEmpty()
 
@@ -107,5 +109,5 @@ def test_the_job_counts_right_and_keeps_good_documents(spark, sample_dir):
     found = {row.doc_id: row for row in jobs.quality_verdicts(spark, sample_dir).collect()}
     expected = {doc["doc_id"]: counted(doc["text"]) for doc in sample_rows(sample_dir)}
     assert {doc_id: row[1:7] for doc_id, row in found.items()} == expected
-    judged = [(found[label["doc_id"]], label["quality"]) for label in sample_rows(sample_dir, "labels")]
+    judged = [(found[one["doc_id"]], one["quality"]) for one in sample_rows(sample_dir, "labels")]
     assert sum(row.kept != good for row, good in judged if not row.base_failed) < 0.02 * len(judged)

@@ -19,7 +19,8 @@ from tests.llm.support import assert_clashes_kept, sample_rows, texts_frame, wit
 from tests.support.compare import assert_same_rows
 
 NOISE = random.Random(0).randbytes(300)
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def der(tag: int, *contents: bytes) -> bytes:
@@ -46,7 +47,8 @@ def token(header: object, *parts: bytes) -> str:
 
 
 def openssh(private: bytes) -> bytes:
-    return OPENSSH_MAGIC + strings(b"none", b"none", b"") + b"\0\0\0\1" + strings(NOISE[:51], private)
+    header = OPENSSH_MAGIC + strings(b"none", b"none", b"")
+    return header + b"\0\0\0\1" + strings(NOISE[:51], private)
 
 
 P, Q = 2**521 - 1, 2**127 - 1
@@ -62,6 +64,7 @@ KEYS = {
     "openssh_key": openssh(b"samesame" + NOISE[:128]),
 }
 SIGNED = token({"alg": "HS256"}, b'{"sub":"nobody"}', NOISE[:32])
+SEALED = token({"alg": "dir", "enc": "A128GCM"}, b"", NOISE[:12], b"x", NOISE[:16])
 
 
 def confirmed(text: str) -> list[tuple[str, str]]:
@@ -111,7 +114,7 @@ def test_look_alikes_are_not_confirmed(harmless):
 def test_tokens_logins_and_wrapped_secrets():
     secrets = [
         ("signed_token", SIGNED),
-        ("encrypted_token", token({"alg": "dir", "enc": "A128GCM"}, b"", NOISE[:12], b"x", NOISE[:16])),
+        ("encrypted_token", SEALED),
         ("wrapped_secret", b64(b64(f"-----BEGIN-----\n{b64(RSA)}\n".encode()).encode())),
         ("basic_login", b64(b"someone:made-up")),
     ]
@@ -129,11 +132,12 @@ def test_damaged_keys_never_break_the_parser(key, at, damage):
 def test_patterns_on_odd_texts(spark):
     draw = random.Random(1)
     fragments = ["Token", "toKen", "api_key", "AKIA", "ABCD1234", "0123abcdef01", *"=: '\"é🙂\n"]
-    texts = [None, "", "a" * 2_000_000, "token=" * 100_000, "token= " + " " * 500_000, SIGNED, SIGNED]
-    texts += ["".join(draw.choices(fragments, k=30)) for _ in range(2000)]
+    texts = [None, "", "a" * 2_000_000, "token=" * 100_000, "token= " + " " * 500_000]
+    texts += [SIGNED] * 2 + ["".join(draw.choices(fragments, k=30)) for _ in range(2000)]
     scanned = scan_secrets(texts_frame(spark, texts))
     report = scanned.select("doc_id", *span_report(scanned["spans"], PATTERN_KINDS))
-    assert_same_rows(report.drop("spans"), [(i, *by_patterns(text)) for i, text in enumerate(texts)])
+    expected = [(i, *by_patterns(text)) for i, text in enumerate(texts)]
+    assert_same_rows(report.drop("spans"), expected)
     assert report.where("doc_id = 5").first().spans == f"signed_token:0:{len(SIGNED)}"
 
 

@@ -7,7 +7,9 @@ from fleetmart.llm.url_filter import judge_captures, validity_intervals
 from tests.llm.support import assert_clashes_kept, with_clashes
 from tests.support.compare import assert_same_rows
 
-ENTRIES = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+)
 
 
 def day(number: int | None) -> datetime | None:
@@ -75,12 +77,14 @@ def test_a_capture_meets_the_most_specific_entry_active_when_it_was_fetched(spar
 def test_a_hot_host_whose_entries_keep_changing(spark, as_if_huge):
     draw = random.Random(0)
     patterns = ["example", "hot.example", "hot.example/a", "w.hot.example", "cold.example/a/b"]
+    actions = ["block", "allow", "remove"]
     entries = [
-        (draw.choice("xy"), draw.choice(patterns), draw.choice(["block", "allow", "remove"]), at, end)
+        (draw.choice("xy"), draw.choice(patterns), draw.choice(actions), at, end)
         for at in range(80)
         for end in [draw.choice([None, at + 4])]
     ]
-    hosts, paths = ["hot.example", "hot.example", "w.hot.example", "cold.example"], ["", "/a", "/a/b"]
+    hosts = ["hot.example", "hot.example", "w.hot.example", "cold.example"]
+    paths = ["", "/a", "/a/b"]
     captures = [(draw.choice(hosts) + draw.choice(paths), draw.randrange(85)) for _ in range(400)]
 
     def by_hand(url: str, at: int) -> tuple:
