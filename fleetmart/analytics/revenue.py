@@ -13,6 +13,7 @@ from fleetmart import star
 from fleetmart.functions.dates import month_number
 from fleetmart.functions.measures import cents
 from fleetmart.operators.quantiles import percentiles
+from fleetmart.operators.scd2 import current_versions
 
 GRAINS = ("day", "month", "quarter", "year")
 PRICE_BANDS = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -28,6 +29,28 @@ def by_location(facts: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def standard_reports(facts: DataFrame, locations: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Rentals, revenue and mean days per pickup location name and per current customer name."""
+
+    def report(title: str, names: DataFrame) -> DataFrame:
+        key = names.columns[0]
+        totals = facts.groupBy(key).agg(
+            F.count("*").alias("rentals"),
+            F.sum("total_rental_amount").alias("revenue"),
+            F.sum("rental_duration_days").alias("days"),
+        )
+        by_name = totals.join(names, key).groupBy(F.lit(title).alias("report"), "name")
+        return by_name.agg(
+            F.sum("rentals").alias("rental_count"),
+            F.sum("revenue").alias("total_revenue"),
+            (F.sum("days") / F.sum("rentals")).alias("avg_duration"),
+        )
+
+    branches = locations.selectExpr("location_key AS pickup_location_key", "location_name AS name")
+    customers = current_versions(customer_dim).select("customer_key", "name")
+    return report("location", branches).union(report("customer", customers))
+
+
 def by_route(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Rentals and revenue per pair of pickup and drop-off names, round trips included."""
     routes = _totals(facts, "pickup_location_key", "dropoff_location_key")
@@ -82,30 +105,28 @@ def cube(
     """Rentals, revenue and exact customers for every subset of location name, make and year.
 
     ``level`` adds 4, 2 and 1 for those left out, which tells subtotals from null names.
+
+    Facts are summed per cell and customer first. Each customer's cells, no more than the fixed
+    dimensions allow, are then gathered, so the eight levels arise in the task without a shuffle.
     """
     columns = ("pickup_location_key", "car_key", "start_date_key", "total_rental_amount")
     rentals = star.with_customer_id(facts, customer_dim, *columns, how="left")
     rentals = star.with_location_name(star.with_car(rentals, cars), locations)
+    bits = {"location_name": 4, "make": 2, "start_year": 1}
+    sums = [F.sum(name).alias(name) for name in ("rental_count", "total_revenue")]
     return (
         star.with_date(rentals, calendar)
         .withColumnRenamed("pickup_location", "location_name")
         .withColumn("start_year", F.year("start_date"))
-        .cube("location_name", "make", "start_year")
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("rental_count"),
-            F.sum("total_rental_amount").alias("total_revenue"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        .select(
-            "level",
-            "location_name",
-            "make",
-            "start_year",
-            "rental_count",
-            "total_revenue",
-            "customers",
-        )
+        .groupBy("customer_id", *bits)
+        .agg(F.expr("count(*) rental_count"), F.expr("sum(total_rental_amount) total_revenue"))
+        .repartition("customer_id")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns({c: F.expr(f"if(level & {bit} = 0, {c}, NULL)") for c, bit in bits.items()})
+        .groupBy("customer_id", "level", *bits)
+        .agg(*sums)
+        .groupBy("level", *bits)
+        .agg(*sums, F.count("customer_id").alias("customers"))
     )
 
 

@@ -1,10 +1,9 @@
 """Graph algorithms as repeated joins over an edge table of ``source``, ``target`` and ``weight``.
 
 Every pass ends in a staged table, so plans stay short and a lost executor costs one pass at most.
-What a task holds in memory is one Arrow batch, or one block of bounded size.
+What a task holds in memory is one Arrow batch.
 """
 
-import math
 from functools import partial
 
 import numpy as np
@@ -18,7 +17,8 @@ from fleetmart.operators.joins import lookup, skew_join
 from fleetmart.sizes import shuffle_partitions
 from fleetmart.sources.scratch import stage
 
-RANK_ROWS_PER_BLOCK = 1_000_000
+_EDGES_PER_BUNDLE = 10_000
+_RANK_STEPS_PER_PASS = 8
 
 # A path's cost and number of edges share one integer, which orders paths by cost and then by
 # edges, adds up along a path, and keeps the minimum a plain hash aggregate.
@@ -73,44 +73,46 @@ def communities(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    rows_per_block: int = RANK_ROWS_PER_BLOCK,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """``node`` and its weighted PageRank ``score``, with a total error below ``tolerance``.
 
     The scores are proportional to the fixed point at which every node holds 1 plus what it
-    receives, and dead ends pass nothing on. It is found by block Jacobi iteration: nodes are hashed
-    into blocks of bounded size, a task settles each block given what flows in from the others, and
-    a join carries those flows. Scores only rise, so the rise of their sum measures convergence.
+    receives, and dead ends pass nothing on. Each step towards it is a join and a sum. A node's
+    edges travel in bundles, so that even a hub brings few rows to the join.
     """
-    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    moves = stage(
-        skew_join(edges, outflows, "source")
-        .select("source", "target", share)
-        .unionByName(nodes.selectExpr("node AS target", "1d AS share"), allowMissingColumns=True)
+    outflows = edges.groupBy("source").agg(F.expr("sum(weight) outflow"), F.expr("count(*) degree"))
+    bundle = F.pmod(F.xxhash64("target"), F.ceil(F.col("degree") / _EDGES_PER_BUNDLE))
+    # A node's move to itself has no share. It keeps the node present and carries its last score.
+    moves = (
+        skew_join(edges, stage(outflows), "source")
+        .select("source", bundle, "target", damping * F.col("weight") / F.col("outflow"))
+        .union(nodes.select("node", F.lit(0), "node", F.lit(None)))
+        .toDF("node", "bundle", "target", "share")
     )
-    blocks = max(1, math.ceil(moves.count() / rows_per_block))
-    source_block, target_block = (F.pmod(F.xxhash64(end), blocks) for end in ("source", "target"))
-    is_crossing = F.isnotnull("source") & (source_block != target_block)
-    steps = math.ceil(math.log(tolerance * (1 - damping) / 4, damping))
-
-    def settle(rows: DataFrame) -> tuple[DataFrame, float]:
-        settled = stage(_settle_blocks(_sum_shares(rows).withColumn("block", target_block), steps))
-        return settled, settled.agg(F.sum("score")).first()[0] or 1.0
-
-    scores, total = settle(moves.where(~is_crossing))
-    for _ in range(steps if blocks > 1 else 0):
-        carried = skew_join(moves.where(is_crossing), scores.toDF("source", "score"), "source")
-        inflows = carried.selectExpr("NULL AS source", "target", "share * score AS share")
-        previous_total = total
-        scores, total = settle(moves.where(~is_crossing).union(inflows))
-        if total - previous_total < total * tolerance * (1 - damping) / 4:
-            break
-    return scores.withColumn("score", F.col("score") / total)
+    bundles = stage(
+        moves.groupBy("node", "bundle").agg(F.expr("collect_list(struct(target, share)) AS moves"))
+    )
+
+    def step(scores: DataFrame) -> DataFrame:
+        return (
+            bundles.join(scores, "node")
+            .select("score", F.inline("moves"))
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                F.expr("1 + coalesce(sum(share * score), 0) AS score"),
+                F.expr("max(if(share IS NULL, score, NULL)) AS previous"),
+            )
+        )
+
+    scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
+    while True:
+        for _ in range(_RANK_STEPS_PER_PASS):
+            scores = step(scores)
+        scores = stage(scores)
+        total, change = scores.selectExpr("sum(score)", "sum(abs(score - previous))").first()
+        if not total or 2 * change * damping / (1 - damping) <= tolerance * total:
+            return scores.select("node", (F.col("score") / (total or 1.0)).alias("score"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -242,25 +244,3 @@ def _mutual_merges(links: DataFrame) -> DataFrame:
         .where(F.col("count") == 2)
         .drop("count")
     )
-
-
-def _sum_shares(moves: DataFrame) -> DataFrame:
-    return moves.groupBy("source", "target").agg(F.sum("share").alias("share"))
-
-
-def _settle_blocks(moves: DataFrame, steps: int) -> DataFrame:
-    """Each block's fixed point. A move without a source is its target's constant inflow."""
-
-    def settle(block):
-        inflows, edges = block.filter(block["source"].is_null()), block.drop_null()
-        nodes = inflows["target"].combine_chunks()
-        sources = pc.index_in(edges["source"], nodes).to_numpy()
-        targets = pc.index_in(edges["target"], nodes).to_numpy()
-        shares = edges["share"].to_numpy()
-        scores = constant = inflows["share"].to_numpy()
-        for _ in range(steps):
-            scores = constant + np.bincount(targets, shares * scores[sources], len(nodes))
-        return pa.table({"node": nodes, "score": scores})
-
-    node_type = dict(moves.dtypes)["target"]
-    return moves.groupBy("block").applyInArrow(settle, f"node {node_type}, score double")

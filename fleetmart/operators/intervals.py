@@ -1,7 +1,7 @@
 """Periods of whole days: how many are open, which overlap, and which holds on a given day.
 
-No operator compares periods in pairs. Each reduces a key's rows to the days or distinct periods
-on which something happens, so its windows are bounded by the calendar and not by the rows.
+No operator compares periods in pairs. Each reduces a key's rows to the days on which something
+happens, so its windows are bounded by the calendar and not by the rows.
 Periods are given by the date columns ``start_date`` and ``end_date``.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.operators.joins import skew_join
+from fleetmart.sources.scratch import stage
 
 
 def occupancy(periods: DataFrame, keys: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
@@ -65,25 +66,23 @@ def overlapping(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     Periods exclude their end and must not be empty. A period overlaps all that start before it
     ends, except itself and those that have ended when it starts.
     """
-    period = [*keys, "start_date", "end_date"]
-    # On one day, ends sort before starts: a return and a pickup do not overlap.
-    events = F.array(
-        F.struct(F.col("start_date").alias("day"), F.lit(True).alias("is_start")),
-        F.struct(F.col("end_date").alias("day"), F.lit(False).alias("is_start")),
+    events = F.expr("stack(2, start_date, 1, 0, end_date, 0, 1) AS (day, starts, ends)")
+    so_far = Window.partitionBy(*keys).orderBy("day")
+    days = stage(
+        periods.select(*keys, events)
+        .groupBy(*keys, "day")
+        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+        .withColumn("started_before", F.sum("starts").over(so_far) - F.col("starts"))
+        .withColumn("ended", F.sum("ends").over(so_far))
     )
-    so_far = Window.partitionBy(*keys).orderBy("day", "is_start")
-    started = F.sum(F.when(F.col("is_start"), F.col("count")).otherwise(0)).over(so_far)
-    ended = F.sum(F.when(F.col("is_start"), 0).otherwise(F.col("count"))).over(so_far)
-    counts = (
-        periods.groupBy(*period)
-        .count()
-        .select("*", F.inline(events))
-        .withColumn("term", F.when(F.col("is_start"), -ended).otherwise(started))
-        .groupBy(*period)
-        .agg((F.sum("term") - 1).alias("overlap_count"))
-        .where(F.col("overlap_count") > 0)
+    at_ends = days.where("ends > 0").selectExpr(*keys, "day AS end_date", "started_before")
+    at_starts = days.where("starts > 0").selectExpr(*keys, "day AS start_date", "ended")
+    counted = skew_join(periods, at_ends.where("started_before > 1"), [*keys, "end_date"])
+    return (
+        skew_join(counted, at_starts, [*keys, "start_date"], keys_like=periods)
+        .selectExpr(*periods.columns, "started_before - ended - 1 AS overlap_count")
+        .where("overlap_count > 0")
     )
-    return skew_join(periods, counts, period).select(*periods.columns, "overlap_count")
 
 
 def as_of_join(rows: DataFrame, changes: DataFrame, key: str, day: str, value: str) -> DataFrame:

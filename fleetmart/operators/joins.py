@@ -39,6 +39,7 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a few keys may dominate, with a table that grows with the data.
 
@@ -47,16 +48,16 @@ def skew_join(
     to each. ``how`` is an inner or a left join. The salt reads every column, so narrow ``rows``.
 
     Finding the hot keys takes a pass over the key columns. If ``rows`` is costly to compute, give
-    the scan that it comes from as ``keys_like``.
+    the scan that it comes from as ``keys_like``. Partners must also meet any ``condition``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
     keys = _as_list(on)
     if sizes.is_auto_broadcast(table):
-        return rows.join(table, keys, how)
+        return _join(rows, table, keys, how, condition)
     hot = _hot_keys(rows if keys_like is None else keys_like, keys)
     if not hot:
-        return rows.join(table, keys, how)
+        return _join(rows, table, keys, how, condition)
 
     per_row = _SALTS_PER_PARTITION * sizes.shuffle_partitions(rows.sparkSession) / sum(hot.values())
     entries = ", ".join(f"{key}L, {math.ceil(count * per_row)}" for key, count in hot.items())
@@ -67,11 +68,14 @@ def skew_join(
     exact_columns = [name for name, kind in rows.dtypes if not _UNFIT_FOR_SALT.search(kind)]
     salt = F.pmod(F.hash(F.spark_partition_id(), *exact_columns), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return (
-        rows.withColumn(_SALT, salt)
-        .join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    salted = rows.withColumn(_SALT, salt), table.withColumn(_SALT, every_salt)
+    return _join(*salted, [*keys, _SALT], how, condition).drop(_SALT)
+
+
+def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null key another row has too. Only keys are shuffled to find that out."""
+    repeated = rows.groupBy(*keys).count().where("count > 1").drop("count")
+    return lookup(rows, stage(repeated), keys, "left_semi")
 
 
 def prefilter(table: DataFrame, rows: DataFrame, on: str) -> DataFrame:
@@ -95,6 +99,17 @@ def with_known_size(table: DataFrame) -> DataFrame:
     return table if sizes.has_known_size(table) else stage(table)
 
 
+def _join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None
+) -> DataFrame:
+    if condition is None:
+        return rows.join(table, keys, how)
+    partners = {key: f"_partner_{key}" for key in keys}
+    tests = [F.col(key) == F.col(partner) for key, partner in partners.items()]
+    joined = rows.join(table.withColumnsRenamed(partners), [*tests, condition], how)
+    return joined.drop(*partners.values())
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The fingerprints of the hot keys and their rows in a sample, most frequent first.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.logic import any_of, names_where, sum_where
 from fleetmart.functions.measures import cents
 from fleetmart.loading.rentals import complete_rentals, delivered_total
+from fleetmart.operators.joins import with_repeated_key
 from fleetmart.operators.ordering import Sequences
 from fleetmart.schemas import RENTAL_FIELDS, TRACKED_FIELDS
 
@@ -56,7 +57,8 @@ def rental_corrections(rentals: DataFrame) -> DataFrame:
     fields = [name for name in RENTAL_FIELDS if name != "rental_id"]
     changed = {name: F.expr(f"record.{name} != previous.{name}") for name in fields}
     record = F.struct("record_no", cents(delivered_total()).alias("cents"), *fields).alias("record")
-    records = complete_rentals(rentals).select("record_no", "batch_date", "rental_id", record)
+    repeated = with_repeated_key(rentals, ["rental_id"])
+    records = complete_rentals(repeated).select("record_no", "batch_date", "rental_id", record)
     return (
         Sequences.of(records, "rental_id", ["record_no"])
         .with_preceding("previous", F.col("record"))
@@ -76,7 +78,7 @@ def rental_corrections(rentals: DataFrame) -> DataFrame:
 def _repeats(rows: DataFrame, feed: str, keys: Sequence[str], content: Iterable[str]) -> DataFrame:
     """Groups of two or more rows by ``keys``, the first of which is the business id."""
     variants = (
-        rows.where(F.isnotnull(keys[0]))
+        with_repeated_key(rows, keys)
         .groupBy(*keys, *content)
         .agg(
             F.min("batch_date").alias("first_batch_date"),

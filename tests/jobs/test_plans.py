@@ -5,10 +5,16 @@ import re
 import pytest
 
 from fleetmart.plans import inputs, reports, steps
-from tests.support.spark import physical_plan
+from tests.support.spark import AS_IF_HUGE, physical_plan, settings
 from tests.support.tables import march
 
 
+@pytest.fixture
+def many_customers(spark):
+    with settings(spark, AS_IF_HUGE | {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
 @pytest.mark.parametrize(
     ("job", "column"),
     [
@@ -33,20 +39,24 @@ def test_the_fact_load_shuffles_nothing_while_customers_are_few(spark, sample_di
     assert "EqualTo(is_current,true)" in plan
 
 
-def test_with_many_customers_only_their_salted_join_shuffles(spark, sample_dir, as_if_huge):
+def test_with_many_customers_only_their_salted_join_shuffles(spark, sample_dir, many_customers):
     plan = physical_plan(steps.build_fact_batch(spark, sample_dir))
     assert plan.count("BroadcastHashJoin") == 5
     shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)", plan)
     assert shuffles == [("customer_id", "_salt")] * 2
 
 
-def test_the_customer_join_carries_keys_instead_of_texts(spark, sample_dir, as_if_huge):
+def test_the_customer_join_carries_keys_instead_of_texts(spark, sample_dir, many_customers):
     plan = physical_plan(steps.build_fact_batch(spark, sample_dir))
     (shuffled,) = [line for line in plan.splitlines() if "SPARK_PARTITION_ID" in line]
     assert "car_key#" in shuffled
     assert not re.search(r"\b(make|model|pickup_location|start_date)#", shuffled)
 
 
+def test_with_broadcasts_off_not_even_small_lookups_broadcast(spark, sample_dir, as_if_huge):
+    assert "Broadcast" not in physical_plan(steps.build_fact_batch(spark, sample_dir))
+
+
 def test_a_salt_does_not_widen_the_scan(spark, sample_dir, as_if_huge):
     plan = physical_plan(reports.location_shared_customers(spark, sample_dir))
     assert "_salt" in plan

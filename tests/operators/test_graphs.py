@@ -43,11 +43,11 @@ def test_page_rank(spark, edges):
     assert_same_rows(ranks, textbook.page_rank(list(range(5)), edges).items())
 
 
-def test_page_rank_converges_across_blocks(spark):
+def test_page_rank_stops_within_its_tolerance(spark):
     pick = random.Random(2)
     edges = [(*pair, pick.randrange(1, 9)) for pair in combinations(range(8), 2)] + [(5, 1, 1)]
     nodes, table = spark.range(9).toDF("node"), spark.createDataFrame(edges, EDGES)
-    ranks = dict(graphs.page_rank(nodes, table, tolerance=1e-4, rows_per_block=15).collect())
+    ranks = dict(graphs.page_rank(nodes, table, tolerance=1e-4).collect())
     expected = textbook.page_rank(list(range(9)), edges)
     assert 0 < sum(abs(ranks[node] - score) for node, score in expected.items()) < 1e-4
 
