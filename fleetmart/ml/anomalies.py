@@ -1,13 +1,15 @@
 """How unusual an incoming rental is, given the stored ones.
 
 The score is the rental's surprise in nats, minus the logarithm of its probability, added up over
-its make and branch given the customer, its route and length given the branch, and its price given
-the model. Each term is reported, so that whoever follows up can see what stood out.
+its make and branch given the customer, its model given the make, its model year and price given
+the model, and its route and length given the branch. Each term is reported, so that whoever follows
+up can see what stood out.
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,41 +17,57 @@ from pyspark.sql import functions as F
 from fleetmart import star
 from fleetmart.concurrency import together
 from fleetmart.loading.lookups import Dimensions
-from fleetmart.loading.rentals import complete_rentals, with_duration
+from fleetmart.loading.rentals import with_duration
 from fleetmart.operators.joins import lookup, skew_join
+from fleetmart.schemas import RENTAL_FIELDS
 from fleetmart.sources.scratch import stage
 
 # Each term of the score, and the column whose value it rates.
 CUSTOMER_TERMS = {"car": "make", "branch": "pickup_location"}
 BRANCH_TERMS = {"route": "dropoff_location", "length": "length_class"}
+LOOKED_UP_TERMS = {
+    "pickup_location": BRANCH_TERMS,
+    "make": {"model": "model"},
+    "model": {"year": "year"},
+}
 
 # How many of a customer's or branch's own rentals the habits of the whole market are worth.
 _MARKET_WEIGHT = 3.0
 _UNSEEN_SHARE = 1e-6
 
-# Prices are compared as logarithms. These bound a model's spread and the surprise of one price.
+_MISSING_FIELD_SURPRISE = 3.0
+
+# Prices are compared as logarithms, in spreads. Beyond ``_PRICE_TAIL`` spreads, surprise keeps
+# rising but only as a logarithm, so that one wild price does not drown all the other terms.
 _LEAST_SPREAD = 0.05
-_MOST_PRICE_SURPRISE = 30.0
+_PRICE_TAIL = 50.0
+_CENT = 0.01
 
 
 def score_rentals(rentals: DataFrame, facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Each complete flat rental with its five surprises, their sum and the ``main_reason``."""
+    """Every flat rental with its surprises, their sum and the ``main_reason``.
+
+    A null field adds to ``missing_surprise``, and nothing to the term that would have rated it.
+    """
     history = stage(_history(facts, dimensions))
-    customers, branches, prices = together(
+    prices, customers, *others = together(
         rentals.sparkSession,
-        lambda: _Habits.learn(history, "customer_id", CUSTOMER_TERMS),
-        lambda: _Habits.learn(history, "pickup_location", BRANCH_TERMS),
         lambda: stage(_usual_prices(history)),
+        lambda: _Habits.learn(history, "customer_id", CUSTOMER_TERMS),
+        *[partial(_Habits.learn, history, *entry) for entry in LOOKED_UP_TERMS.items()],
     )
-    scored = with_duration(complete_rentals(rentals)).select(
-        "record_no", "batch_date", "rental_id", *_traits()
+    missing = _MISSING_FIELD_SURPRISE * sum(F.isnull(name).cast("int") for name in RENTAL_FIELDS)
+    scored = with_duration(rentals).select(
+        "record_no", "batch_date", "rental_id", missing.alias("missing_surprise"), *_traits()
     )
     scored = _with_price_surprise(scored, prices)
-    scored = branches.score(lookup(scored, branches.profiles, "pickup_location", "left"))
-    scored = scored.drop("model", "log_rate", *BRANCH_TERMS.values())
+    for owner, habits in zip(LOOKED_UP_TERMS, others):
+        scored = habits.score(lookup(scored, habits.profiles, owner, "left"))
+    scored = scored.drop("model", "year", "log_rate", *BRANCH_TERMS.values())
     scored = customers.score(skew_join(scored, customers.profiles, "customer_id", "left", rentals))
 
-    terms = {term: F.col(f"{term}_surprise") for term in (*CUSTOMER_TERMS, *BRANCH_TERMS, "price")}
+    rated = [term for habits in (customers, *others) for term in habits.terms]
+    terms = {term: F.col(f"{term}_surprise") for term in (*rated, "price", "missing")}
     largest = F.greatest(
         *[F.struct(value.alias("nats"), F.lit(term).alias("term")) for term, value in terms.items()]
     )
@@ -65,15 +83,18 @@ def score_rentals(rentals: DataFrame, facts: DataFrame, dimensions: Dimensions)
 
 def _history(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     keys = ("car_key", "pickup_location_key", "dropoff_location_key")
-    rentals = star.customer_rentals(
-        facts, dimensions.customers, dimensions.calendar, *keys, "amount", "rental_duration_days"
-    )
-    described = star.with_route(star.with_car(rentals, dimensions.cars), dimensions.locations)
+    columns = (*keys, "amount", "rental_duration_days")
+    rentals = star.with_customer_id(facts, dimensions.customers, *columns, how="left")
+    rentals = star.with_car(rentals, dimensions.cars, "left")
+    described = star.with_route(rentals, dimensions.locations, "left")
     return described.select(*_traits())
 
 
 def _traits() -> list[str | Column]:
-    """What rentals are compared by. Lengths fall into classes that double in size."""
+    """What rentals are compared by. Lengths fall into classes that double in size.
+
+    Amounts of zero and less count as ever smaller fractions of a cent.
+    """
     days = F.col("rental_duration_days").cast("bigint")
     length_class = (
         F.when(days > 0, F.floor(F.log2(days)).cast("string"))
@@ -81,20 +102,23 @@ def _traits() -> list[str | Column]:
         .when(days < 0, "reversed")
         .otherwise("unreadable")
     )
+    amount = F.col("amount")
+    price = F.when(amount > 0, amount).when(amount <= 0, _CENT / (1 - amount))
     return [
         "customer_id",
         "make",
         "model",
+        F.col("year").cast("string"),
         "pickup_location",
         "dropoff_location",
         length_class.alias("length_class"),
-        F.log(F.col("amount") / F.greatest(F.abs(days), F.lit(1))).alias("log_rate"),
+        (F.log(price) - F.log(F.greatest(F.abs(days), F.lit(1)))).alias("log_rate"),
     ]
 
 
 @dataclass(frozen=True)
 class _Habits:
-    """What each customer, or each branch, has rented so far, and the same for the whole market.
+    """What has gone with each customer, branch, make or model so far, and in the whole market.
 
     A profile holds one map of counts per term, no larger than the cars and locations allow. Spark
     searches a map from its start, so the commonest values come first.
@@ -115,11 +139,11 @@ class _Habits:
             ordered = F.sort_array(entries, asc=False)
             return F.map_from_arrays(ordered["value"], ordered["count"]).alias(f"{term}_counts")
 
-        rentals = (F.sum("count") / len(terms)).alias("rentals")
+        totals = [F.expr(f"sum(if(term = '{term}', count, 0)) AS {term}_total") for term in terms]
         share = F.sum("count") / F.sum(F.sum("count")).over(Window.partitionBy("term"))
         return cls(
             terms,
-            stage(counts.groupBy(owner).agg(rentals, *map(profile, terms))),
+            stage(counts.groupBy(owner).agg(*totals, *map(profile, terms))),
             stage(counts.groupBy("term", "value").agg(share.alias("share"))),
         )
 
@@ -129,30 +153,33 @@ class _Habits:
             shares = self.market.where(f"term = '{term}'").selectExpr(f"value AS {column}", "share")
             market = _MARKET_WEIGHT * F.coalesce("share", F.lit(_UNSEEN_SHARE))
             own = F.zeroifnull(F.try_element_at(f"{term}_counts", column))
-            surprise = F.log((F.zeroifnull("rentals") + _MARKET_WEIGHT) / (own + market))
+            odds = (F.zeroifnull(f"{term}_total") + _MARKET_WEIGHT) / (own + market)
+            surprise = F.when(F.isnull(column), 0.0).otherwise(F.log(odds))
             rentals = (
                 lookup(rentals, shares, column, "left")
                 .withColumn(f"{term}_surprise", surprise)
-                .drop("share", f"{term}_counts")
+                .drop("share", f"{term}_counts", f"{term}_total")
             )
-        return rentals.drop("rentals")
+        return rentals
 
 
 def _usual_prices(history: DataFrame) -> DataFrame:
-    """Each model's ``median`` log rate, and the ``spread`` of a Laplace law with its quartiles."""
+    """The median log rate and Laplace spread of each model (``level`` 0), make (1) and all (3)."""
     quartiles = F.percentile_approx("log_rate", [0.25, 0.5, 0.75], 1_000)
     spread = F.greatest((quartiles[2] - quartiles[0]) / math.log(4), F.lit(_LEAST_SPREAD))
-    models = history.groupBy("make", "model")
-    return models.agg(quartiles[1].alias("median"), spread.alias("spread"))
+    usual = F.struct(quartiles[1].alias("median"), spread.alias("spread")).alias("usual")
+    return history.rollup("make", "model").agg(F.grouping_id().alias("level"), usual)
 
 
 def _with_price_surprise(rentals: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the distance of the daily price from the model's median, in spreads.
-
-    An unknown model says nothing about the price; a price of zero or less gets the most surprise.
-    """
-    distance = F.zeroifnull(F.abs(F.col("log_rate") - F.col("median")) / F.col("spread"))
-    surprise = F.least(F.when(F.isnotnull("log_rate"), distance), F.lit(_MOST_PRICE_SURPRISE))
-    return lookup(rentals, prices, ["make", "model"], "left").select(
-        *rentals.columns, surprise.alias("price_surprise")
+    """Rate the daily price against the model's, or failing that the make's, or the market's."""
+    models = prices.where("level = 0").selectExpr("make", "model", "usual AS of_model")
+    makes = prices.where("level = 1").selectExpr("make", "usual AS of_make")
+    usual = F.coalesce("of_model", "of_make", prices.where("level = 3").select("usual").scalar())
+    distance = F.expr("zeroifnull(abs(log_rate - usual.median) / usual.spread)")
+    surprise = _PRICE_TAIL * F.log1p(distance / _PRICE_TAIL)
+    return (
+        lookup(lookup(rentals, models, ["make", "model"], "left"), makes, "make", "left")
+        .withColumn("usual", usual)
+        .select(*rentals.columns, surprise.alias("price_surprise"))
     )

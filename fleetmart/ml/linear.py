@@ -23,6 +23,7 @@ def fit(
     numbers: Sequence[str],
     categories: Sequence[str] = (),
     merge_equal: bool = False,
+    weight: Column | float = 1.0,
 ) -> PipelineModel:
     """Fit the estimator to ``label``. Null and unseen categories score as no category at all.
 
@@ -40,7 +41,7 @@ def fit(
     )
     weighted = examples.select(
         F.col("label").cast("double"),
-        F.lit(1.0).alias("weight"),
+        F.lit(weight).alias("weight"),
         *[F.col(name).cast("double") for name in numbers],
         *categories,
     )

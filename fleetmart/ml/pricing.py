@@ -1,7 +1,7 @@
 """What a rental should cost.
 
 Prices multiply: a model's rate times factors for its age, the branch, the season and the length.
-So the model is a ridge regression on the logarithm of the price per day.
+So the model is a robust ridge regression on the logarithm of the price per day.
 """
 
 from pyspark.ml import PipelineModel
@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetmart import star
 from fleetmart.ml import linear
-
-# Rates this many interquartile ranges outside the quartiles, such as amounts keyed in cents, are
-# scored like any other but not learnt from.
-_FENCE = 2.5
+from fleetmart.sources.scratch import stage
 
 _TYPICAL_CAR_AGE = 3
 _LARGEST_LOG_RATE = 100.0
@@ -26,20 +23,24 @@ def priced_rentals(facts: DataFrame, cars: DataFrame, calendar: DataFrame) -> Da
     return star.with_car(star.with_date(priced, calendar), cars, "left")
 
 
-def train(rentals: DataFrame) -> PipelineModel:
-    """Learn from ``priced_rentals``. Keep the result with ``save`` and ``PipelineModel.load``."""
+def train(rentals: DataFrame, huber_delta: float = 0.25, reweightings: int = 2) -> PipelineModel:
+    """Learn from all ``priced_rentals``. Keep the result with ``save`` and ``PipelineModel.load``.
+
+    Huber's loss is approached by reweighting: a rental whose log rate misses the last fit by more
+    than ``huber_delta``, such as an amount keyed in cents, pulls no harder than one that just does.
+    """
     examples = _with_features(rentals).withColumn(
         "label", F.log("amount") - F.log("rental_duration_days")
     )
-    quartiles = examples.agg(F.percentile_approx("label", [0.25, 0.75], 1_000)).first()[0]
-    if quartiles:
-        lower, upper = quartiles
-        margin = _FENCE * max(upper - lower, 1.0)
-        examples = examples.where(F.col("label").between(lower - margin, upper + margin))
     numbers = ["log_days", "car_age", "one_way", "years_elapsed"]
-    return linear.fit(
-        examples, LinearRegression(regParam=1e-3), numbers, list(linear.season_and_place())
-    )
+    categories = list(linear.season_and_place())
+    examples = stage(examples.select("label", *numbers, *categories))
+    design = (LinearRegression(regParam=1e-3), numbers, categories)
+    weight = huber_delta / F.greatest(F.expr("abs(label - prediction)"), F.lit(huber_delta))
+    model = linear.fit(examples, *design)
+    for _ in range(reweightings):
+        model = linear.fit(model.transform(examples), *design, weight=weight)
+    return model
 
 
 def score(model: PipelineModel, rentals: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from fleetmart.sources.scratch import stage
 
 SEGMENTS = 5
 
-# Tasks grow with the square root of the customers, up to this size.
-_MOST_CUSTOMERS_PER_TASK = 1_000_000
+_CUSTOMERS_PER_TASK = 25_000
 
 # A feature that varies less than this differs only by the noise of floating-point sums.
 _CONSTANT_BELOW = 1e-9
@@ -60,7 +59,7 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     points = profiles.withColumn(
         "features", array_to_vector(F.array(*map(_standardised, measures, moments)))
     )
-    tasks = math.ceil(customers / min(100 * math.sqrt(customers), _MOST_CUSTOMERS_PER_TASK))
+    tasks = math.ceil(customers / _CUSTOMERS_PER_TASK)
     laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2).fit(laid_out)
 

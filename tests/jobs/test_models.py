@@ -242,6 +242,27 @@ def test_anomaly_scores_single_out_planted_errors(spark, sample_dir, tmp_path):
         assert (scored.main_reason[is_planted] == reason).mean() > 0.9
 
 
+def test_odd_cars_stand_out_and_prices_have_no_ceiling(spark, sample_dir, tmp_path):
+    # Errors made up for the test: an unknown model, an impossible year and two absurd prices.
+    planted = """
+        SELECT * REPLACE (
+            {'make': car.make, 'model': if(record_no % 200 IN (0, 2), 'Nonesuch', car.model),
+             'year': if(record_no % 200 = 1, 1900, car.year)} AS car,
+            amount * CASE record_no % 200 WHEN 2 THEN 1e2 WHEN 3 THEN 1e9 WHEN 4 THEN 1e30
+                     ELSE 1 END AS amount)
+        FROM rental_feed
+    """
+    folder = copy_with(sample_dir, tmp_path, rental_feed=planted)
+    scored = models.rental_anomaly_scores(spark, folder).toPandas()
+    assert [(len(scored),)] == query(sample_dir, "SELECT count(*) FROM rental_feed")
+    kind = scored.record_no % 200
+    for error in range(3):
+        some = scored[(kind == error) | (kind > 4)]
+        assert area_under_curve(some.record_no % 200 == error, some.anomaly_score) > 0.9
+    prices = scored.price_surprise.groupby(kind).median()
+    assert 3 * prices[0] < prices[2] < prices[3] < prices[4]
+
+
 def test_anomaly_scores_survive_the_lowest_stored_duration(spark, awkward_dir, tmp_path):
     extreme = f"SELECT * REPLACE (({-(2**31)})::INTEGER AS rental_duration_days) FROM rentals_fact"
     folder = copy_with(awkward_dir, tmp_path, rentals_fact=extreme)
