@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetmart import star
 from fleetmart.operators import bloom
 from fleetmart.operators.sampling import sample_per_group
+from fleetmart.schemas import RENTALS_FACT
 from fleetmart.sources.versioned import VersionedTable
 
 # HyperLogLog with 2**14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -124,17 +125,13 @@ def screen_deliveries(rental_feed: DataFrame, table: VersionedTable) -> DataFram
     return bloom.probe_filter(ids, "rental_id", table.read(), blocks, "maybe_loaded")
 
 
-def sample_facts(facts: VersionedTable, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+def sample_facts(facts: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Up to ``size`` facts per pickup location, each with the ``weight`` of facts it stands for.
 
-    A row is told from its copies by its place in its file, so a seed draws the same sample for as
-    long as the files stay the same.
+    A seed draws the same sample from the same facts, however they are stored.
     """
-    place = ["file_name", "row_index"]
-    placed = facts.read(file_columns=place)
-    drawn = sample_per_group(placed, "pickup_location_key", size, [*place, "rental_id"], seed)
-    weight = F.col("group_size") / F.least("group_size", F.lit(size))
-    return drawn.drop(*place).withColumn("weight", weight)
+    drawn = sample_per_group(facts, "pickup_location_key", size, list(RENTALS_FACT), seed)
+    return drawn.withColumn("weight", F.col("group_size") / F.least("group_size", F.lit(size)))
 
 
 def sample_shares(sample: DataFrame) -> DataFrame:

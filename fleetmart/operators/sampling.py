@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.operators.joins import lookup
@@ -10,23 +10,38 @@ from fleetmart.sources.scratch import stage
 
 
 def sample_per_group(
-    rows: DataFrame, key: str, size: int, identity: Sequence[str], seed: int
+    rows: DataFrame, key: str, size: int, columns: Sequence[str], seed: int
 ) -> DataFrame:
-    """``size`` rows of each non-null key, or all of a smaller group, with their ``group_size``.
+    """The ``columns`` of ``size`` rows of each non-null key, or of all, with their ``group_size``.
 
-    A row's lot is a hash of the seed and of ``identity``, the columns that tell it from every
-    other row, and the lowest lots win. The draw is thus the same on any cluster and after any
-    retry. Only lots low enough to stand a chance are shuffled: about ``2 * size + 100`` per group,
-    a margin that falls short with a probability below 1e-40.
+    Every row has an exponential lot, and the lowest win. Lots follow from the seed, the row's
+    values and its number among its copies, so the draw does not depend on files, tasks or retries.
+    The copies of a row get theirs in rising order, which leaves all but the first few undrawn. Only
+    about ``2 * size + 100`` lots per group are sorted, too few with a probability below 1e-40.
     """
-    sizes = stage(rows.groupBy(key).agg(F.count("*").alias("group_size")))
-    lot = F.xxhash64(F.lit(seed), *identity) / 2.0**64 + 0.5
-    by_lot = Window.partitionBy(key).orderBy("lot", *identity)
-    return (
-        lookup(rows, sizes, key)
-        .withColumn("lot", lot)
-        .where(F.col("lot") * F.col("group_size") <= 2 * size + 100)
-        .withColumn("draw", F.row_number().over(by_lot))
+    hashed = rows.select(*dict.fromkeys([*columns, key])).withColumn(
+        "content", F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+    )
+    counts = stage(hashed.groupBy(key, "content").agg(F.count("*").alias("copies")))
+    sizes = stage(counts.groupBy(key).agg(F.sum("copies").alias("group_size")))
+
+    def gap_before(copy: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("content", copy.cast("long")), 12) + 0.5) / 2**52
+        return -F.log(uniform) / (F.col("copies") - copy + 1)
+
+    def stands_a_chance(lot: Column) -> Column:
+        return -F.expm1(-lot) * F.col("group_size") <= 2 * size + 100
+
+    by_copy = Window.partitionBy(key, "content").orderBy("copy")
+    drawn = stage(
+        lookup(counts, sizes, key)
+        .where(stands_a_chance(gap_before(F.lit(1))))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
+        .withColumn("lot", F.sum(gap_before(F.col("copy"))).over(by_copy))
+        .where(stands_a_chance(F.col("lot")))
+        .withColumn("draw", F.row_number().over(Window.partitionBy(key).orderBy("lot", "content")))
         .where(F.col("draw") <= size)
-        .select(*rows.columns, "group_size")
+        .select(key, "content", "group_size")
     )
+    winners = lookup(hashed, drawn, [key, "content"], "left_semi").distinct()
+    return lookup(winners, drawn, [key, "content"]).select(*hashed.columns[:-1], "group_size")

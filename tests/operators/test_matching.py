@@ -86,3 +86,13 @@ def test_sampling_draws_evenly_from_a_large_group_and_keeps_a_small_one(spark):
     assert len({row.id for row in drawn}) == len(drawn) == 1030
     assert quarters.pop(4) == 30
     assert all(200 < count < 300 for count in quarters.values())
+
+
+def test_copies_are_drawn_like_any_row_however_the_table_is_stored(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("1 AS key", "if(id % 3 = 0, -1, id) AS value")
+    rows.repartition(5).write.parquet(f"{tmp_path}/rewritten")
+    first, again = (
+        sorted(row.value for row in sample_per_group(table, "key", 900, ["value"], 0).collect())
+        for table in (rows, spark.read.parquet(f"{tmp_path}/rewritten"))
+    )
+    assert first == again and len(first) == 900 and 250 < first.count(-1) < 350
