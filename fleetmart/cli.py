@@ -11,13 +11,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from fleetmart import schemas
-from fleetmart.functions.dates import parse_batch_date
-from fleetmart.loading import corrections, customers, daily, dimensions, facts
+from fleetmart.functions.dates import resolve_batch_date
+from fleetmart.loading import backfill, corrections, customers, daily, dimensions, facts, named
 from fleetmart.loading.deliveries import FileDeliveries, read_or_fail
 from fleetmart.plans import all_jobs
 from fleetmart.session import build_session
-from fleetmart.sources.catalog import register_views
-from fleetmart.sources.connection import Connection
+from fleetmart.sources.catalog import Namespace, register_views
+from fleetmart.sources.connection import Connection, Tables
 from fleetmart.sources.files import Files
 from fleetmart.sources.landing import Landing
 from fleetmart.sources.scratch import scratch_scope
@@ -64,21 +64,22 @@ def _init(options: argparse.Namespace) -> None:
 
 
 def _daily(options: argparse.Namespace) -> None:
-    """Load a day's customer and rental files into a warehouse folder."""
+    """Load a day's customer and rental files into a warehouse folder, or into named tables."""
     warehouse = _warehouse(options)
-    deliveries = FileDeliveries(
-        Landing(warehouse.spark, options.customers),
-        Landing(warehouse.spark, options.rentals),
-        warehouse.table("corrupt_files"),
-    )
-    daily.run_daily_load(
-        warehouse,
-        deliveries,
-        options.date,
-        since=options.since,
-        history=options.history,
-        keep_rejected=options.keep_rejected,
-    )
+    deliveries = _deliveries(warehouse, options)
+    days = daily.requested_days(deliveries, options.date, options.since)
+    if not (options.namespace or options.connection):
+        daily.load_days(warehouse, deliveries, days, options.history, options.keep_rejected)
+    elif options.keep_rejected:
+        raise SystemExit("--keep-rejected works only on the tables of a warehouse folder")
+    else:
+        named.load_days(warehouse.spark, _tables(options), deliveries, days, options.history)
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Fit a missed day's files into a warehouse folder that has gone past that day."""
+    warehouse = _warehouse(options)
+    backfill.backfill_day(warehouse, _deliveries(warehouse, options), options.date)
 
 
 def _replay(options: argparse.Namespace) -> None:
@@ -92,12 +93,10 @@ def _replay(options: argparse.Namespace) -> None:
 def _facts(options: argparse.Namespace) -> None:
     """Append a day's rental files to a fact table behind any Spark data source."""
     spark = build_session()
-    connection = Connection(**json.loads(Path(options.connection).read_text()))
+    tables, day = _tables(options), resolve_batch_date(options.date)
     with scratch_scope(spark):
-        rentals = read_or_fail(Landing(spark, options.rentals), [parse_batch_date(options.date)])
-        facts.load_facts(
-            spark, rentals, options.date, connection, connection, options.store_batch_date
-        )
+        rentals = read_or_fail(Landing(spark, options.rentals), [day])
+        facts.load_facts(spark, rentals, None, tables, tables, options.store_batch_date)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -170,6 +169,17 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse, options.warehouse)
 
 
+def _deliveries(warehouse: Warehouse, options: argparse.Namespace) -> FileDeliveries:
+    landings = (Landing(warehouse.spark, path) for path in (options.customers, options.rentals))
+    return FileDeliveries(*landings, warehouse.table("corrupt_files"))
+
+
+def _tables(options: argparse.Namespace) -> Tables:
+    if options.namespace:
+        return Namespace(options.namespace)
+    return Connection(**json.loads(Path(options.connection).read_text()))
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -195,9 +205,11 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--last-day", type=date.fromisoformat, default=dimensions.DEFAULT_LAST_DAY)
 
     load = command("daily", _daily)
-    load.add_argument("--customers", required=True, help=_LANDING_HELP)
-    load.add_argument("--rentals", required=True, help=_LANDING_HELP)
-    load.add_argument("--date", help="yyyymmdd; NA or nothing means today in UTC")
+    missed = command("backfill", _backfill)
+    missed.add_argument("--date", required=True, help="yyyymmdd")
+    for from_files in (load, missed):
+        from_files.add_argument("--customers", required=True, help=_LANDING_HELP)
+        from_files.add_argument("--rentals", required=True, help=_LANDING_HELP)
     load.add_argument("--since", help="yyyymmdd; also load all deliveries from this day on")
     load.add_argument(
         "--merge-then-insert",
@@ -212,10 +224,14 @@ def _parser() -> argparse.ArgumentParser:
 
     append = command("facts", _facts, on_warehouse=False)
     append.add_argument("--rentals", required=True, help=_LANDING_HELP)
-    append.add_argument("--date", required=True, help="yyyymmdd")
-    append.add_argument("--connection", required=True, help="JSON file with format and options")
     append.add_argument("--store-batch-date", action="store_true", help="add it as a 14th column")
 
+    for loader in (load, append):
+        loader.add_argument("--date", help="yyyymmdd; NA or nothing means today in UTC")
+        tables = loader.add_mutually_exclusive_group(required=loader is append)
+        tables.add_argument("--namespace", help="the catalog namespace that holds the star")
+        tables.add_argument("--connection", help="JSON file with a format and its options")
+
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="holds rental_feed/ and customer_feed/")

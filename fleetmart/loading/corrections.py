@@ -1,52 +1,71 @@
 """Putting stored facts right: corrections by rental id, doubled facts and late dimension rows."""
 
 import uuid
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.functions.dates import is_one_of_days
 from fleetmart.functions.logic import any_of, names_where
 from fleetmart.loading import lookups
 from fleetmart.loading.facts import build_facts, build_single_facts
 from fleetmart.loading.lookups import Dimensions
+from fleetmart.loading.progress import restatement
 from fleetmart.loading.rentals import complete_rentals, is_complete
-from fleetmart.operators.joins import prefilter, skew_join
+from fleetmart.operators.joins import lookup, prefilter, skew_join, with_repeated_key
 from fleetmart.operators.ordering import latest_per_key
 from fleetmart.schemas import RENTAL_FIELDS, RENTALS_FACT
 from fleetmart.sources.scratch import stage
 from fleetmart.sources.warehouse import Warehouse
 
+_RECORD = ["batch_date", "rental_id"]
 
-def upsert_facts(facts: DataFrame, rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The facts, with ``batch_date``, after merging in each rental's latest loadable record.
 
-    That record becomes one fact, under the highest matching keys, and displaces all stored rows
-    of its id. ``action`` says whether a row was ``kept``, ``replaced`` or ``inserted``.
+def latest_updates(facts: DataFrame, rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Each rental's latest loadable record as one fact, under the highest matching keys.
+
+    Its ``action`` is ``replaced`` if the stored facts have its id, and otherwise ``inserted``.
     """
     candidates = build_single_facts(rentals, dimensions, ("record_no", "batch_date"))
-    updates = stage(latest_per_key(candidates, ["rental_id"], ["record_no"]).drop("record_no"))
-
-    kept = skew_join(facts, updates.select("rental_id"), "rental_id", "left_anti")
+    updates = stage(latest_per_key(candidates, ["rental_id"], ["record_no"]))
     stored_ids = prefilter(facts.select("rental_id"), updates, "rental_id").distinct()
-    replaced = stored_ids.withColumn("action", F.lit("replaced"))
-    merged = updates.join(replaced, "rental_id", "left").fillna("inserted", "action")
-    return kept.withColumn("action", F.lit("kept")).unionByName(merged)
+    replaced = stage(stored_ids.withColumn("action", F.lit("replaced")))
+    return lookup(updates, replaced, "rental_id", "left").fillna("inserted", "action")
 
 
-def deduplicate_facts(facts: DataFrame) -> DataFrame:
-    """One whole row per rental id, and the number of ``copies`` that the id had.
+def surviving_duplicates(facts: DataFrame) -> DataFrame:
+    """One whole row for each rental id that has several, and the number of those ``copies``.
 
     The row of the newest customer version wins; ties go to the highest values in column order.
     """
     columns = [*RENTALS_FACT, *(name for name in facts.columns if name not in RENTALS_FACT)]
     winner = F.max(F.struct(*(name for name in columns if name != "rental_id")))
     return (
-        facts.groupBy("rental_id")
+        with_repeated_key(facts, ["rental_id"])
+        .groupBy("rental_id")
         .agg(winner.alias("winner"), F.count("*").alias("copies"))
         .select("rental_id", "winner.*", "copies")
     )
 
 
+def replace_rentals(warehouse: Warehouse, replacements: DataFrame) -> None:
+    """Store these facts in place of all that have their ids, in one write.
+
+    Only the days that hold such an id are rewritten. The table keeps its columns.
+    """
+    facts, ids = warehouse.read_facts(), replacements.select("rental_id")
+    displaced = lookup(facts.select(*_RECORD), ids, "rental_id", "left_semi")
+    days = [row.batch_date for row in displaced.select("batch_date").distinct().collect()]
+    is_affected = is_one_of_days("batch_date", filter(None, days))
+    if None in days:
+        is_affected |= F.isnull("batch_date")
+    kept = lookup(facts.where(is_affected), ids, "rental_id", "left_anti").select(*facts.columns)
+    rows = kept.unionByName(replacements.select(*facts.columns))
+    warehouse.table("rentals_fact").replace_partitions(rows, days, **restatement())
+
+
 def with_verdicts(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the ``stage`` at which the load drops a flat rental, null if it loads, and the reasons.
 
@@ -81,7 +100,27 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
         verdicts = with_verdicts(quarantine.read().drop("stage", "reasons"), dimensions)
         quarantine.replace(verdicts, replay=uuid.uuid4().hex)
     retried, replay = quarantine.read(), quarantine.notes()["replay"]
-    if facts.notes().get("replay") != replay:
-        facts.append(build_facts(retried.where(F.isnull("stage")), dimensions), replay=replay)
+    recovered = stage(build_facts(retried.where(F.isnull("stage")), dimensions))
+    for table in (facts, warehouse.table("recovered_facts")):
+        if table.notes().get("replay") != replay:
+            table.append(recovered, replay=replay, **restatement())
     quarantine.replace(retried.where(F.isnotnull("stage")), replay=None)
     return complete_rentals(retried)
+
+
+def with_recovered_facts(warehouse: Warehouse, facts: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The facts of a load of these days, and those that only an earlier replay could give them."""
+    recovered = warehouse.table("recovered_facts")
+    if not recovered.exists():
+        return facts
+    own = recovered.read().where(is_one_of_days("batch_date", days))
+    return facts.unionByName(skew_join(own, facts.select(_RECORD).distinct(), _RECORD, "left_anti"))
+
+
+def not_recovered(warehouse: Warehouse, rejected: DataFrame) -> DataFrame:
+    """The rejected rentals that no replay has loaded yet, so that none is recovered twice."""
+    recovered = warehouse.table("recovered_facts")
+    if not recovered.exists():
+        return rejected
+    loaded = recovered.read().select(*_RECORD, F.lit("unresolved").alias("stage")).distinct()
+    return skew_join(rejected, loaded, loaded.columns, "left_anti").select(*rejected.columns)

@@ -1,7 +1,7 @@
 """The daily load: customer history first, then the day's rentals against it.
 
-A load makes two atomic writes, the customer dimension and then the facts, and notes its number
-with each. If the numbers differ, a run stopped in between; the next one finishes it first.
+A load makes two atomic writes, the customer dimension and then the facts. Days that have had only
+the first, because a run stopped or another job applied their customers, are finished first.
 """
 
 from collections.abc import Sequence
@@ -13,24 +13,22 @@ from pyspark.sql import functions as F
 from fleetmart.concurrency import together
 from fleetmart.functions.dates import date_array, parse_batch_date, resolve_batch_date
 from fleetmart.functions.logic import sum_where
-from fleetmart.loading.corrections import rejected_rentals
+from fleetmart.loading.corrections import not_recovered, rejected_rentals, with_recovered_facts
 from fleetmart.loading.customers import CUSTOMER_HISTORY
 from fleetmart.loading.deliveries import Deliveries, delivered_on, delivery_days
-from fleetmart.loading.facts import build_facts, report_load_counts
+from fleetmart.loading.facts import FactBatch
 from fleetmart.loading.lookups import Dimensions
+from fleetmart.loading.progress import Progress, refuse_before, restatement
 from fleetmart.operators import scd2
+from fleetmart.schemas import RENTALS_FACT
 from fleetmart.sources.scratch import scratch_scope
 from fleetmart.sources.warehouse import Warehouse
 
 # Days that a catch-up applies in one pass over the customer dimension. This also bounds the
-# per-day entries that a customer carries through the joins.
+# per-day entries that a customer carries through the joins. It has no effect on any result.
 DAYS_PER_PASS = 31
 
 
-class StaleBatchError(ValueError):
-    """A day was asked for that lies before the latest one loaded."""
-
-
 def run_daily_load(
     warehouse: Warehouse,
     deliveries: Deliveries,
@@ -49,24 +47,38 @@ def run_daily_load(
 
     With ``keep_rejected``, dropped rentals are stored for ``corrections.replay_quarantine``.
     """
+    days = requested_days(deliveries, batch_date, since, run_date)
+    return load_days(warehouse, deliveries, days, history, keep_rejected)
+
+
+def requested_days(
+    deliveries: Deliveries, batch_date: str | None, since: str | None, run_date: date | None = None
+) -> list[date]:
+    """The day ``batch_date``, after the delivered days from ``since`` on."""
     last = resolve_batch_date(batch_date, run_date)
     first = parse_batch_date(since) if since else last
     if first > last:
         raise ValueError(f"cannot load from {first} through {last}")
     earlier = [day for day in deliveries.days if first <= day < last] if first < last else []
-    return load_days(warehouse, deliveries, [*earlier, last], history, keep_rejected)
+    return [*earlier, last]
 
 
 def catch_up(warehouse: Warehouse, deliveries: Deliveries) -> list[Row]:
-    """Load every delivered day from the latest one loaded onwards."""
-    return load_days(warehouse, deliveries, _pending_days(warehouse, deliveries.days))
+    """Load every delivered day whose facts are not in yet, and the latest one loaded again.
+
+    A day that was passed over is not skipped but refused; ``loading.backfill`` fits it in.
+    """
+    progress = Progress.of(warehouse)
+    settled = set(sorted(progress.loaded)[:-1]) - set(progress.unfinished)
+    return load_days(warehouse, deliveries, [day for day in deliveries.days if day not in settled])
 
 
 def catch_up_customers(
     warehouse: Warehouse, feed: DataFrame, history: scd2.History = CUSTOMER_HISTORY
 ) -> None:
     """Do the same for the customer dimension alone."""
-    for days in _passes(_pending_days(warehouse, delivery_days(feed))):
+    settled = sorted(Progress.of(warehouse).applied)[:-1]
+    for days in passes([day for day in delivery_days(feed) if day not in settled]):
         load_customers(warehouse, delivered_on(feed, days), days, history)
 
 
@@ -77,17 +89,12 @@ def load_days(
     history: scd2.History = CUSTOMER_HISTORY,
     keep_rejected: bool = False,
 ) -> list[Row]:
-    """Finish an interrupted load, if there is one, and load those of the days that it leaves."""
-    unfinished = unfinished_days(warehouse)
-    days = sorted(set(days) - set(unfinished))
-    _refuse_stale(warehouse, days)
+    """Load the days, and the facts of any unfinished days before them."""
     spark, counts = warehouse.spark, []
-    if unfinished:
+    facts_only, whole = _plan(Progress.of(warehouse), deliveries, days)
+    for some in passes(facts_only):
         with scratch_scope(spark):
-            rentals = deliveries.rentals(unfinished)
-            counts += load_rentals(warehouse, rentals, unfinished, keep_rejected)
-        if not days:
-            return counts
+            counts += load_rentals(warehouse, deliveries.rentals(some), some, keep_rejected)
 
     def load_pass(some: Sequence[date]) -> list[Row]:
         # Rental files are parsed while the customers are being applied.
@@ -98,7 +105,7 @@ def load_days(
         )
         return load_rentals(warehouse, rentals, some, keep_rejected)
 
-    for some in _passes(days):
+    for some in passes(whole):
         with scratch_scope(spark):
             counts += load_pass(some)
     return counts
@@ -109,27 +116,33 @@ def load_customers(
     feed: DataFrame,
     days: Sequence[date],
     history: scd2.History = CUSTOMER_HISTORY,
+    **notes,
 ) -> None:
-    """First half of a load, after which the days count as unfinished until their facts are in."""
-    _refuse_stale(warehouse, days)
-    load = {"number": warehouse.table("customer_dim").version() + 1, **note_of(days)}
+    """First half of a load: set aside the rows without an id, and publish the next dimension.
+
+    Only current versions are rewritten. Those that close are added to the files of the closed ones.
+    """
+    progress, table = Progress.of(warehouse), warehouse.table("customer_dim")
+    refuse_before(max(progress.applied, default=None), days)
+    apply = scd2.open_versions_after if table.is_partitioned() else scd2.apply_feed
     with scratch_scope(warehouse.spark):
-        apply_customers(warehouse, feed, days, history, **({"load": load} if days else {}))
+        updated, _ = together(
+            feed.sparkSession,
+            lambda: apply(table.read(), feed, history),
+            lambda: set_aside_unnamed(warehouse, feed, days),
+        )
+        notes |= progress.after_customers(days)
+        if table.is_partitioned():
+            table.replace_partitions(updated, [True], **notes)
+        else:
+            table.replace(updated, **notes)
 
 
-def apply_customers(
-    warehouse: Warehouse, feed: DataFrame, days: Sequence[date], history: scd2.History, **notes
-) -> None:
-    """Set aside the rows without an id, then publish the next dimension with the days it holds."""
-    table = warehouse.table("customer_dim")
+def set_aside_unnamed(warehouse: Warehouse, feed: DataFrame, days: Sequence[date]) -> None:
+    """Keep the days' customer rows that have no id in ``refused_customers``."""
     refused = feed.where(F.isnull("customer_id"))
     refused = refused.withColumn("record_no", F.col("record_no").cast("string"))
-    updated, _ = together(
-        feed.sparkSession,
-        lambda: scd2.apply_feed(table.read(), feed, history),
-        lambda: warehouse.table("refused_customers").replace_partitions(refused, days),
-    )
-    table.replace(updated, **note_of(days), **notes)
+    warehouse.table("refused_customers").replace_partitions(refused, days)
 
 
 def load_rentals(
@@ -137,42 +150,30 @@ def load_rentals(
 ) -> list[Row]:
     """Second half of a load: put the days' facts in place of any they had before.
 
-    A day on which no rental survives gets no files. Returns the load counts of each day.
+    Rentals meet the customer versions of their own day. A day on which none survives gets no
+    files. Returns the load counts of each day.
     """
-    dimensions = Dimensions.read(warehouse.read, days if len(days) > 1 else ())
+    progress, table = Progress.of(warehouse), warehouse.table("rentals_fact")
+    is_latest_day = list(days) == [max(progress.applied, default=None)]
+    dimensions = Dimensions.read(warehouse.read, () if is_latest_day else days)
     if keep_rejected:
-        rejected = rejected_rentals(rentals, dimensions)
+        rejected = not_recovered(warehouse, rejected_rentals(rentals, dimensions))
         warehouse.table("rejected_rentals").replace_partitions(rejected, days)
-    load = warehouse.table("customer_dim").notes().get("load")
-    table = warehouse.table("rentals_fact")
+    batch = FactBatch.resolve(rentals, dimensions)
+    facts = with_recovered_facts(warehouse, batch.facts(), days)
+    notes = progress.after_facts(days)
+    if repeated := [day for day in days if day in progress.loaded]:
+        if _checksum(facts, repeated) != _checksum(warehouse.read_facts(), repeated):
+            notes |= restatement()
     counts, _ = together(
-        warehouse.spark,
-        lambda: report_load_counts(rentals, dimensions),
-        lambda: table.replace_partitions(build_facts(rentals, dimensions), days, load=load),
+        warehouse.spark, batch.report_counts, lambda: table.replace_partitions(facts, days, **notes)
     )
     return counts
 
 
-def latest_day(warehouse: Warehouse) -> date | None:
-    """The latest day whose customers have been applied, by a daily load or by the stream."""
-    return max(noted_days(warehouse.table("customer_dim").notes()), default=None)
-
-
-def unfinished_days(warehouse: Warehouse) -> list[date]:
-    """The days of a load that wrote its customers but not its facts."""
-    started = warehouse.table("customer_dim").notes().get("load")
-    finished = warehouse.table("rentals_fact").notes().get("load")
-    return noted_days(started) if started and started != finished else []
-
-
-def note_of(days: Sequence[date]) -> dict:
-    """The note by which a write records its days. Without any, the earlier note stands."""
-    return {"days": sorted(day.isoformat() for day in days)} if days else {}
-
-
-def noted_days(notes: dict) -> list[date]:
-    """The days recorded by ``note_of``, in order."""
-    return [date.fromisoformat(day) for day in notes.get("days", [])]
+def passes(days: Sequence[date]) -> list[Sequence[date]]:
+    """The days in groups that are loaded together."""
+    return [days[start : start + DAYS_PER_PASS] for start in range(0, len(days), DAYS_PER_PASS)]
 
 
 def load_ledger(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
@@ -204,19 +205,21 @@ def load_ledger(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     )
 
 
-def _pending_days(warehouse: Warehouse, days: Sequence[date]) -> list[date]:
-    """Those of the days that can still be loaded: the latest one loaded and all after it."""
-    latest = latest_day(warehouse) or date.min
-    return [day for day in days if day >= latest]
-
+def _checksum(facts: DataFrame, days: Sequence[date]) -> Row:
+    hashes = F.xxhash64("batch_date", *RENTALS_FACT).cast("decimal(20)")
+    return delivered_on(facts, days).agg(F.sum(hashes)).first()
 
-def _passes(days: Sequence[date]) -> list[Sequence[date]]:
-    """The days in groups that are loaded together. No days give one empty group."""
-    starts = range(0, len(days) or 1, DAYS_PER_PASS)
-    return [days[start : start + DAYS_PER_PASS] for start in starts]
 
-
-def _refuse_stale(warehouse: Warehouse, days: Sequence[date]) -> None:
-    latest = latest_day(warehouse)
-    if latest and days and min(days) < latest:
-        raise StaleBatchError(f"cannot load {min(days)}: the warehouse has reached {latest}")
+def _plan(
+    progress: Progress, deliveries: Deliveries, days: Sequence[date]
+) -> tuple[list[date], list[date]]:
+    """The days that need only their facts, and those that need their customers first."""
+    unfinished = [day for day in progress.unfinished if day <= max(days, default=date.max)]
+    days = sorted(set(days) - set(unfinished))
+    refuse_before(max(progress.loaded, default=None), days)
+    reached = max(progress.applied, default=date.min)
+    overtaken = [day for day in days if day < reached]
+    unapplied = [day for day in overtaken if day not in progress.applied]
+    if unapplied:
+        refuse_before(reached, delivery_days(deliveries.customers(unapplied)))
+    return sorted([*unfinished, *overtaken]), [day for day in days if day >= reached]

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.concurrency import together
@@ -54,8 +54,8 @@ def set_up_folder(warehouse: Warehouse, contents: Mapping[str, DataFrame]) -> No
     for name, columns in STAR.items():
         table = warehouse.table(name)
         if not table.snapshot().parts:
-            partition = {table.partition_by: "date"} if table.partition_by else {}
-            table.replace(contents.get(name, empty_table(warehouse.spark, columns | partition)))
+            day = {"batch_date": "date"} if table.partition_by == "batch_date" else {}
+            table.replace(contents.get(name, empty_table(warehouse.spark, columns | day)))
 
 
 def enter_locations(warehouse: Warehouse) -> DataFrame:
@@ -86,21 +86,29 @@ def new_cars(car_list: DataFrame, existing: DataFrame | None = None) -> DataFram
 def locations_named_in(rentals: DataFrame) -> DataFrame:
     """A dimension of all locations that flat rentals name. Each name serves as its own id."""
     names = rentals.selectExpr("explode(array(pickup_location, dropoff_location)) AS location_name")
-    listed = names.distinct().withColumn("location_id", F.col("location_name"))
+    listed = names.dropna().distinct().withColumn("location_id", F.col("location_name"))
     return assign_surrogate_keys(listed, "location_key", ["location_id"]).select(*LOCATION_DIM)
 
 
 def cars_named_in(rentals: DataFrame) -> DataFrame:
     """A dimension of all cars that flat rentals name, with ``make|model|year`` as the id."""
     fields = ["make", "model", "year"]
-    listed = rentals.select(*fields).distinct().withColumn("car_id", F.concat_ws("|", *fields))
+    cars = rentals.select(*fields).dropna().distinct()
+    listed = cars.withColumn("car_id", F.concat_ws("|", *fields))
     return assign_surrogate_keys(listed, "car_key", fields).select(*CAR_DIM)
 
 
-def calendar_spanning(rentals: DataFrame) -> DataFrame:
-    """The calendar from the earliest to the latest day that flat rentals name."""
-    span = _named_days(rentals).agg(F.sequence(F.min("date"), F.max("date")).alias("days"))
-    return _calendar_rows(span.select(F.explode("days").alias("date")))
+def calendar_spanning(
+    rentals: DataFrame, first_day: date | str | None = None, last_day: date | str | None = None
+) -> DataFrame:
+    """The calendar between two days, by default the earliest and latest that flat rentals name."""
+
+    def bound(given: date | str | None, named: Column) -> Column:
+        return date_literal(date.fromisoformat(str(given))) if given else named
+
+    first, last = bound(first_day, F.min("date")), bound(last_day, F.max("date"))
+    span = _named_days(rentals).agg(F.when(first <= last, F.sequence(first, last)).alias("days"))
+    return calendar_rows(span.select(F.explode("days").alias("date")))
 
 
 def build_date_dim(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
@@ -109,7 +117,7 @@ def build_date_dim(spark: SparkSession, first_day: date, last_day: date) -> Data
         raise ValueError(f"the calendar cannot end on {last_day}, before {first_day}")
     offsets = spark.range((last_day - first_day).days + 1, numPartitions=1)
     day = F.date_add(date_literal(first_day), F.col("id").cast("int"))
-    return _calendar_rows(offsets.select(day.alias("date")))
+    return calendar_rows(offsets.select(day.alias("date")))
 
 
 def missing_calendar_days(rentals: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ def missing_calendar_days(rentals: DataFrame, calendar: DataFrame) -> DataFrame:
         F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31))
     )
     days = years.select(F.explode(whole_year).alias("date"))
-    return _calendar_rows(lookup(days, calendar.select("date"), "date", "left_anti"))
+    return calendar_rows(lookup(days, calendar.select("date"), "date", "left_anti"))
 
 
 def _new_members(
@@ -138,7 +146,8 @@ def _named_days(rentals: DataFrame) -> DataFrame:
     return texts.select(parse_date(F.col("text")).alias("date"))
 
 
-def _calendar_rows(days: DataFrame) -> DataFrame:
+def calendar_rows(days: DataFrame) -> DataFrame:
+    """The calendar's row for each ``date``."""
     year, month, day = F.year("date"), F.month("date"), F.dayofmonth("date")
     return days.select(
         (year * 10_000 + month * 100 + day).cast("bigint").alias("date_key"),

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.concurrency import together
-from fleetmart.functions.dates import is_one_of_days, parse_batch_date
+from fleetmart.functions.dates import is_one_of_days, resolve_batch_date
 from fleetmart.loading import lookups
 from fleetmart.loading.lookups import Dimensions
 from fleetmart.loading.rentals import complete_rentals, is_complete, with_amounts, with_duration
-from fleetmart.operators.joins import with_known_size
+from fleetmart.operators.joins import lookup, with_known_size
 from fleetmart.operators.profiling import row_counts
 from fleetmart.operators.scd2 import current_versions
 from fleetmart.schemas import RENTALS_FACT
-from fleetmart.sources.connection import Connection
-from fleetmart.sources.scratch import scratch_scope
+from fleetmart.sources.connection import Tables
+from fleetmart.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +37,54 @@ _LOAD_COUNTS = {
     "rows_loaded": "if(valid, facts, 0)",
 } | {f"null_{role.key}": f"if(valid AND {role.matches} = 0, joined, 0)" for role in lookups.ROLES}
 
+# The same counts, as far as they follow from the rows of the lookups.
+_RESOLVED_COUNTS = {
+    "rows_after_lookups": "true",
+    "rows_unresolved": " OR ".join(f"{role.key} IS NULL" for role in lookups.ROLES),
+    "rows_loaded": " AND ".join(f"{role.key} IS NOT NULL" for role in lookups.ROLES),
+} | {f"null_{role.key}": f"{role.key} IS NULL" for role in lookups.ROLES}
+
+
+@dataclass(frozen=True)
+class FactBatch:
+    """Rentals that were looked up once, into a narrow table that gives both facts and counts."""
+
+    _resolved: DataFrame
+    _delivered: list[Row]
+
+    @classmethod
+    def resolve(cls, rentals: DataFrame, dimensions: Dimensions) -> "FactBatch":
+        """Look up flat rentals. The result lives in the current scratch folder."""
+        resolved, delivered = together(
+            rentals.sparkSession,
+            lambda: stage(_keyed(rentals, dimensions, ["batch_date"], "left").drop("customer_id")),
+            lambda: _delivered_counts(rentals, dimensions).collect(),
+        )
+        return cls(resolved, sorted(delivered))
+
+    def facts(self, carry: Sequence[str] = ("batch_date",)) -> DataFrame:
+        """The rows of ``build_facts``."""
+        return project_facts(with_amounts(lookups.resolved_rentals(self._resolved)), carry)
+
+    def report_counts(self) -> list[Row]:
+        """Log and return the rows of ``load_counts``, one per day in order."""
+        totals = [F.expr(f"count_if({test}) AS {name}") for name, test in _RESOLVED_COUNTS.items()]
+        by_day = self._resolved.groupBy("batch_date").agg(*totals).collect()
+        resolved = {row.batch_date: row.asDict() for row in by_day}
+        nothing = dict.fromkeys(_RESOLVED_COUNTS, 0)
+        days = [row.asDict() | resolved.get(row.batch_date, nothing) for row in self._delivered]
+        for day in days:
+            log.info("load counts: %s", " ".join(f"{k}={v}" for k, v in day.items()))
+        return [Row(**day) for day in days]
+
 
 @dataclass(frozen=True)
 class FactLoadReport:
-    """What a fact load saw: dimension sizes, ``load_counts`` per day and a few loaded rows."""
+    """Dimension sizes, ``load_counts`` per day, the appended facts and a preview of them."""
 
     dimension_rows: dict[str, int]
     days: list[Row]
+    facts: DataFrame
     preview: list[Row]
 
     @property
@@ -56,39 +97,34 @@ def load_facts(
     spark: SparkSession,
     rentals: DataFrame,
     batch_date: str | None,
-    source: Connection,
-    target: Connection,
+    source: Tables,
+    target: Tables,
     store_batch_date: bool = True,
 ) -> FactLoadReport:
-    """Append the flat rentals of a ``yyyymmdd`` day, or of all days for None, to ``rentals_fact``.
+    """Append flat rentals to ``rentals_fact``: of a ``yyyymmdd`` day, today's (``NA``) or all.
 
     Dimensions are read from ``source`` as they stand; those of a database are fetched just once.
     Nothing is written if no rental survives, and nothing checks for rows that are there already;
-    ``loading.daily`` is the repeatable load. Turn ``store_batch_date`` off for a fact table that
+    the daily loads are the repeatable ones. Turn ``store_batch_date`` off for a fact table that
     has only the thirteen columns of the star.
     """
     if batch_date is not None:
-        rentals = rentals.where(is_one_of_days("batch_date", [parse_batch_date(batch_date)]))
-    with scratch_scope(spark):
-        dimensions = Dimensions.read(lambda name: with_known_size(source.read(spark, name)))
-        sizes, days, facts = together(
-            spark,
-            lambda: report_dimension_sizes(dimensions),
-            lambda: report_load_counts(rentals, dimensions),
-            lambda: build_facts(rentals, dimensions, ("batch_date",) if store_batch_date else ()),
-        )
-        loaded_days = [day.batch_date for day in days if day.rows_loaded]
-        if not loaded_days:
-            log.warning("no rental can be loaded; nothing is written")
-            return FactLoadReport(sizes, days, [])
-        target.append(facts, "rentals_fact")
+        rentals = rentals.where(is_one_of_days("batch_date", [resolve_batch_date(batch_date)]))
+    dimensions = Dimensions.read(lambda name: with_known_size(source.read(spark, name)))
+    sizes, batch = together(
+        spark,
+        lambda: report_dimension_sizes(dimensions),
+        lambda: FactBatch.resolve(rentals, dimensions),
+    )
+    facts = batch.facts(("batch_date",) if store_batch_date else ())
+
+    def append() -> list[Row]:
+        if preview := report_preview(facts):
+            target.append(facts, "rentals_fact")
+        return preview
 
-    stored = target.read(spark, "rentals_fact")
-    if store_batch_date:
-        stored = stored.where(is_one_of_days("batch_date", loaded_days))
-    preview = stored.take(PREVIEW_ROWS)
-    log.info("some stored facts:\n%s", "\n".join(map(str, preview)))
-    return FactLoadReport(sizes, days, preview)
+    days, preview = together(spark, batch.report_counts, append)
+    return FactLoadReport(sizes, days, facts, preview)
 
 
 def build_facts(
@@ -101,9 +137,7 @@ def build_facts(
 
     With left joins for ``how``, rentals that miss a dimension stay, with a null key.
     """
-    timed = with_duration(complete_rentals(rentals))
-    keyed = lookups.with_keys(timed, dimensions, [*carry, *_FACT_INPUTS], how)
-    return project_facts(with_amounts(keyed), carry)
+    return project_facts(with_amounts(_keyed(rentals, dimensions, carry, how)), carry)
 
 
 def build_single_facts(
@@ -147,12 +181,14 @@ def load_counts(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def report_load_counts(rentals: DataFrame, dimensions: Dimensions) -> list[Row]:
-    """Log and return ``load_counts``, one row per day in order."""
-    days = sorted(load_counts(rentals, dimensions).collect())
-    for day in days:
-        log.info("load counts: %s", " ".join(f"{k}={v}" for k, v in day.asDict().items()))
-    return days
+def report_preview(facts: DataFrame) -> list[Row]:
+    """Log and return five of the facts that are about to be written."""
+    preview = facts.take(PREVIEW_ROWS)
+    if preview:
+        log.info("about to write facts such as:\n%s", "\n".join(map(str, preview)))
+    else:
+        log.warning("no rental can be loaded; nothing is written")
+    return preview
 
 
 def report_dimension_sizes(dimensions: Dimensions) -> dict[str, int]:
@@ -166,3 +202,21 @@ def report_dimension_sizes(dimensions: Dimensions) -> dict[str, int]:
     sizes = dict(row_counts(tables).collect())
     log.info("dimension rows: %s", sizes)
     return sizes
+
+
+def _keyed(rentals: DataFrame, dimensions: Dimensions, carry: Sequence[str], how: str) -> DataFrame:
+    timed = with_duration(complete_rentals(rentals))
+    return lookups.with_keys(timed, dimensions, [*carry, *_FACT_INPUTS], how)
+
+
+def _delivered_counts(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Per day, the ``load_counts`` up to the first lookup, which meets only sums per car."""
+    car = lookups.CAR
+    groups = rentals.groupBy("batch_date", is_complete().alias("valid"), *car.fields).count()
+    early = {name: each for name, each in _LOAD_COUNTS.items() if name not in _RESOLVED_COUNTS}
+    return (
+        lookup(groups, dimensions.match_counts(car), car.fields, "left")
+        .withColumn("after_car", lookups.joined_row_count([car]))
+        .groupBy("batch_date")
+        .agg(*[F.expr(f"sum(count * {each}) AS {name}") for name, each in early.items()])
+    )

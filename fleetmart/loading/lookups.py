@@ -87,7 +87,8 @@ class Dimensions:
             )
         if not self.days:
             return scd2.current_versions(self.customers).select("customer_id", role.key)
-        recent = self.customers.where(f"is_current OR closed_on > DATE '{min(self.days)}'")
+        versions = scd2.with_load_columns(self.customers)
+        recent = versions.where(f"is_current OR closed_on > DATE '{min(self.days)}'")
         return recent.select("customer_id", role.key, "is_current", *scd2.LOAD_COLUMNS)
 
     def match_counts(self, role: Role) -> DataFrame:
@@ -109,11 +110,8 @@ def with_key(
     """Add one key. Several matches multiply a rental; without any, a left join keeps it once."""
     if role is not CUSTOMER:
         return lookup(rentals, dimensions.candidates(role), role.fields, how)
-    if dimensions.days and how != "inner":
-        raise ValueError("customers of several days can only be looked up by an inner join")
-    joined = skew_join(rentals, dimensions.candidates(role), role.fields, how, keys_like)
-    if dimensions.days:
-        joined = joined.where(scd2.was_current_after("batch_date"))
+    in_time = F.expr(scd2.was_current_after("batch_date")) if dimensions.days else None
+    joined = skew_join(rentals, dimensions.candidates(role), role.fields, how, keys_like, in_time)
     return joined.drop("is_current", *scd2.LOAD_COLUMNS)
 
 

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmart.functions.dates import is_one_of_days
 from fleetmart.loading.deliveries import delivered_on, delivery_days
 from fleetmart.loading.facts import build_facts
 from fleetmart.loading.lookups import Dimensions
+from fleetmart.loading.progress import Progress
 from fleetmart.sources.rollup import Rollup
 from fleetmart.sources.versioned import VersionedTable
+from fleetmart.sources.warehouse import Warehouse
 from fleetmart.star import with_date
 
 
@@ -17,27 +20,30 @@ class RevenueSummary:
     def __init__(self, table: VersionedTable):
         self._rollup = Rollup(table, _combine)
 
-    def exists(self) -> bool:
-        """Whether the summary has been built."""
-        return self._rollup.table.exists()
-
-    def build(self, facts: DataFrame, calendar: DataFrame) -> None:
-        """Start afresh from stored facts, whose ``batch_date`` is null where it is not known."""
-        batches = delivery_days(facts.where(F.isnotnull("batch_date")))
-        self._rollup.table.replace(
-            _combine(_contributions(with_date(facts, calendar))),
-            batches=[day.isoformat() for day in batches],
-        )
-
-    def merge(self, rentals: DataFrame, dimensions: Dimensions) -> None:
-        """Add the batches of these flat rentals that it does not hold yet. No old fact is read."""
-        merged = self._rollup.table.notes().get("batches", [])
-        days = [day for day in delivery_days(rentals) if day.isoformat() not in merged]
-        if days:
-            pending = delivered_on(rentals, days)
-            facts = build_facts(pending, dimensions, ("batch_date", "start_date"))
-            batches = merged + [day.isoformat() for day in days]
-            self._rollup.merge(_contributions(facts), batches=batches)
+    def refresh(self, warehouse: Warehouse, rentals: DataFrame) -> None:
+        """Merge the flat rentals' batches that it lacks, without reading any old fact.
+
+        It is built from the stored facts at first, and again after a job has restated those. Days
+        of which they hold only a part, as after a replay, are then taken from the rentals instead.
+        """
+        delivered = delivery_days(rentals)
+        sources = map(warehouse.table, ("rentals_fact", "date_dim"))
+        restatement = [source.notes().get("restatement") for source in sources]
+        table = self._rollup.table
+        if not table.exists() or table.notes().get("restatement") != restatement:
+            partial = set(delivered) - set(Progress.of(warehouse).loaded)
+            is_partial = is_one_of_days("batch_date", partial).eqNullSafe(True)
+            facts = warehouse.read_facts().where(~is_partial)
+            table.replace(
+                _combine(_contributions(with_date(facts, warehouse.read("date_dim")))),
+                batches=[str(day) for day in delivery_days(facts.dropna(subset="batch_date"))],
+                restatement=restatement,
+            )
+        merged = table.notes()["batches"]
+        if days := [day for day in delivered if str(day) not in merged]:
+            dimensions, carry = Dimensions.read(warehouse.read), ("batch_date", "start_date")
+            added = build_facts(delivered_on(rentals, days), dimensions, carry)
+            self._rollup.merge(_contributions(added), batches=merged + list(map(str, days)))
 
     def read(self) -> DataFrame:
         """One row per start date and pickup location with facts."""

@@ -48,6 +48,12 @@ def apply_feed(dimension: DataFrame, feed: DataFrame, history: History) -> DataF
     return close_versions(insert_versions(dimension, counted, history), counted, history)
 
 
+def open_versions_after(dimension: DataFrame, feed: DataFrame, history: History) -> DataFrame:
+    """The part of ``apply_feed`` that can change: the versions that were current, and new ones."""
+    counted = counted_rows(feed, history)
+    return _ended(insert_versions(dimension, counted, history), counted, history)
+
+
 def counted_rows(feed: DataFrame, history: History) -> DataFrame:
     """The delivered rows that may open or close a version. Rows without an id never do.
 
@@ -117,16 +123,8 @@ def detect_changes(versions: DataFrame, counted: DataFrame, history: History) ->
 
 def close_versions(versions: DataFrame, counted: DataFrame, history: History) -> DataFrame:
     """All versions, with the current ones ended on the day on which they changed."""
-    changed = F.isnotnull("changed_on")
-    ended = detect_changes(versions, counted, history).withColumns(
-        {
-            "end_date": F.coalesce(F.col("changed_on").cast("timestamp_ntz"), "end_date"),
-            "is_current": ~changed,
-            "closed_on": F.col("changed_on"),
-        }
-    )
     past = with_load_columns(versions).where(~F.col("is_current").eqNullSafe(True))
-    return past.unionByName(ended.drop("changed_on"))
+    return past.unionByName(_ended(versions, counted, history))
 
 
 def current_versions(dimension: DataFrame) -> DataFrame:
@@ -145,6 +143,16 @@ def with_load_columns(dimension: DataFrame) -> DataFrame:
     return dimension.selectExpr("*", *[f"CAST(NULL AS date) AS {name}" for name in missing])
 
 
+def _ended(versions: DataFrame, counted: DataFrame, history: History) -> DataFrame:
+    """The current versions, each ended on the day on which it changed, if it did."""
+    endings = {
+        "end_date": F.coalesce(F.col("changed_on").cast("timestamp_ntz"), "end_date"),
+        "is_current": F.isnull("changed_on"),
+        "closed_on": F.col("changed_on"),
+    }
+    return detect_changes(versions, counted, history).withColumns(endings).drop("changed_on")
+
+
 def _not_stored(dimension: DataFrame, counted: DataFrame, history: History) -> DataFrame:
     """The counted rows, less an id's first one if a current version equals it."""
     values = F.struct(*history.tracked).alias("values")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.loading.facts import report_dimension_sizes
 from fleetmart.plans import inputs
-from fleetmart.quality import feeds, impact, load, stored, suggestions, uploads
+from fleetmart.quality import drift, feeds, impact, load, stored, suggestions, uploads
 from fleetmart.schemas import STAR
 from fleetmart.sources.warehouse import Warehouse, read_table, read_tables
 
@@ -95,6 +95,15 @@ def rental_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.profile_rentals(inputs.rentals(spark, data_dir))
 
 
+def rental_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's makes, branches, amounts, quantities and lengths depart from the facts.
+
+    Catches shifts that pass validation, such as amounts in another currency or a silent branch.
+    """
+    tables = read_tables(spark, data_dir, "rentals_fact", "car_dim", "location_dim")
+    return drift.distribution_drift(inputs.rentals(spark, data_dir), *tables)
+
+
 def rental_file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that rental files really hold, which a fixed schema would hide."""
     return uploads.json_shapes(read_table(spark, data_dir, "rental_files"))

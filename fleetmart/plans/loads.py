@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart import schemas, star
+from fleetmart.analytics import revenue
 from fleetmart.concurrency import together
-from fleetmart.functions.dates import format_batch_date
-from fleetmart.loading import customers, daily, dimensions, facts
+from fleetmart.functions.dates import format_batch_date, resolve_batch_date
+from fleetmart.loading import customers, daily, dimensions, facts, named
 from fleetmart.loading.deliveries import FeedDeliveries, FileDeliveries, read_and_quarantine
 from fleetmart.loading.summary import RevenueSummary
 from fleetmart.operators import profiling
 from fleetmart.operators.joins import lookup, skew_join
 from fleetmart.plans import inputs
-from fleetmart.sources.connection import Connection
+from fleetmart.sources.catalog import Namespace
+from fleetmart.sources.connection import FolderTables
 from fleetmart.sources.customer_csv import read_customers_csv
 from fleetmart.sources.scratch import new_folder
-from fleetmart.sources.warehouse import Warehouse, empty_table, read_tables
+from fleetmart.sources.warehouse import Warehouse, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -143,16 +145,39 @@ def read_rental_files(spark: SparkSession, data_dir: str, target: str | None = N
 def load_rentals_fact(
     spark: SparkSession, data_dir: str, target: str | None = None, batch_date: str | None = None
 ) -> DataFrame:
-    """Append the rentals of one ``yyyymmdd`` day, or of all, to a plain Parquet fact table.
+    """Append the rentals of one day, or of all, to the facts, and return the appended rows.
 
-    Returns that table. For other formats, call ``loading.facts.load_facts``.
+    The day is ``yyyymmdd``, or ``NA`` for today. For tables in other formats, call
+    ``loading.facts.load_facts``.
     """
+    tables = FolderTables(Warehouse(spark, data_dir, target))
     rentals = inputs.rentals(spark, data_dir)
-    sink = Connection.parquet(target or new_folder(spark, "facts"))
-    report = facts.load_facts(spark, rentals, batch_date, Connection.parquet(data_dir), sink)
-    if not report.rows_loaded:
-        return empty_table(spark, {"batch_date": "date", **schemas.RENTALS_FACT})
-    return sink.read(spark, "rentals_fact")
+    return facts.load_facts(spark, rentals, batch_date, tables, tables).facts
+
+
+def warehouse_load_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    namespace: str | None = None,
+    batch_date: str | None = None,
+) -> DataFrame:
+    """Load the deliveries into the tables that users query by name, and report from those.
+
+    A namespace without the star gets a copy of the folder's. Loads all pending days, or only
+    ``batch_date`` (``yyyymmdd``, or ``NA`` for today). Returns rentals, revenue and mean duration
+    per pickup location and per current customer name.
+    """
+    tables = Namespace(namespace or f"trial_{uuid.uuid4().hex}")
+    if not tables.holds_star(spark):
+        contents = dict(zip(schemas.STAR, read_tables(spark, data_dir, *schemas.STAR)))
+        location = target or new_folder(spark, "catalog")
+        dimensions.set_up_catalog(spark, tables.name, location, contents)
+    deliveries = inputs.feeds(spark, data_dir)
+    days = [resolve_batch_date(batch_date)] if batch_date else deliveries.days
+    named.load_days(spark, tables, deliveries, days)
+    names = ("rentals_fact", "location_dim", "customer_dim")
+    return revenue.standard_reports(*[tables.read(spark, name) for name in names])
 
 
 def daily_load(
@@ -236,9 +261,7 @@ def revenue_summary_refresh(
     """
     warehouse = Warehouse(spark, data_dir, target)
     summary = RevenueSummary(warehouse.table("revenue_summary"))
-    if not summary.exists():
-        summary.build(warehouse.read_facts(), warehouse.read("date_dim"))
-    summary.merge(inputs.rentals(spark, data_dir), inputs.dimensions(spark, data_dir))
+    summary.refresh(warehouse, inputs.rentals(spark, data_dir))
     return summary.read()
 
 

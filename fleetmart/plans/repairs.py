@@ -1,14 +1,20 @@
 """Correcting stored facts and the customer history, and reading that history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.concurrency import together
-from fleetmart.loading import corrections, daily, dimensions, history
+from fleetmart.functions.dates import parse_batch_date
+from fleetmart.loading import backfill, corrections, daily, dimensions, history, orphans, retention
 from fleetmart.loading.lookups import Dimensions
+from fleetmart.loading.progress import Progress
 from fleetmart.loading.rentals import delivered_total
+from fleetmart.operators.joins import lookup
 from fleetmart.plans import inputs
 from fleetmart.schemas import CUSTOMER_DIM, RENTALS_FACT
+from fleetmart.sources.scratch import stage
 from fleetmart.sources.warehouse import Warehouse, read_table, read_tables
 
 
@@ -16,13 +22,14 @@ def rentals_fact_upsert(spark: SparkSession, data_dir: str, target: str | None =
     """Merge the deliveries into the facts by rental id, so that corrections replace old rows.
 
     The table is published whole or not at all, and merging the same deliveries again changes no
-    fact. Returns all of it, with the ``action`` taken on each row.
+    fact. Returns all of it, with the ``action`` taken on each row, which is not stored.
     """
     warehouse = Warehouse(spark, data_dir, target)
-    merged = corrections.upsert_facts(
+    updates = corrections.latest_updates(
         warehouse.read_facts(), inputs.rentals(spark, data_dir), Dimensions.read(warehouse.read)
     )
-    return warehouse.publish("rentals_fact", merged).select(*RENTALS_FACT, "action")
+    corrections.replace_rentals(warehouse, updates)
+    return _facts_with(warehouse, updates, "action", "kept")
 
 
 def rentals_fact_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -31,8 +38,51 @@ def rentals_fact_dedup(spark: SparkSession, data_dir: str, target: str | None =
     Undoes days that were appended twice and rentals loaded under two versions of a customer.
     """
     warehouse = Warehouse(spark, data_dir, target)
-    repaired = corrections.deduplicate_facts(warehouse.read_facts())
-    return warehouse.publish("rentals_fact", repaired).select(*RENTALS_FACT, "copies")
+    survivors = stage(corrections.surviving_duplicates(warehouse.read_facts()))
+    corrections.replace_rentals(warehouse, survivors)
+    return _facts_with(warehouse, survivors, "copies", 1)
+
+
+def backfill_missed_day(
+    spark: SparkSession, data_dir: str, target: str | None = None, missed: str = "20250226"
+) -> DataFrame:
+    """Fit in a day that was missed, and return the records whose facts or customer that changes.
+
+    Any other pending days are loaded first, without the ``yyyymmdd`` day. Afterwards the tables are
+    as if all days had been loaded in order, apart from the new keys.
+    """
+    warehouse, deliveries = Warehouse(spark, data_dir, target), inputs.feeds(spark, data_dir)
+    day, loaded = parse_batch_date(missed), Progress.of(warehouse).loaded
+    others = [other for other in deliveries.days if other != day and other not in loaded]
+    daily.load_days(warehouse, deliveries, others)
+    days = sorted({day, *(later for later in deliveries.days if later > day)})
+    before = Dimensions.read(warehouse.read, days)
+    backfill.backfill_day(warehouse, deliveries, missed)
+    rentals = deliveries.rentals(days)
+    earlier = rentals if day in loaded else deliveries.rentals(days[1:])
+    return backfill.changed_records(earlier, before, rentals, Dimensions.read(warehouse.read, days))
+
+
+def repair_orphan_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Enter a placeholder for every key that facts name and its dimension lacks, and list them.
+
+    Reports then stop dropping those facts. No fact and no existing dimension row changes.
+    """
+    return orphans.repair_orphans(Warehouse(spark, data_dir, target))
+
+
+def erase_dormant_customers(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: date = retention.DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Store the customer history without the personal data of those inactive since the cutoff.
+
+    Every version and key stays, so all facts keep their customer. Returns that copy, with the
+    ``erased`` versions marked.
+    """
+    return retention.erase_dormant(Warehouse(spark, data_dir, target), cutoff)
 
 
 def rejected_rentals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -108,6 +158,13 @@ def customer_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.attribute_changes(read_table(spark, data_dir, "customer_dim"))
 
 
+def _facts_with(warehouse: Warehouse, changed: DataFrame, column: str, otherwise) -> DataFrame:
+    """The stored facts, with a column that says what happened to each rental."""
+    facts = warehouse.read("rentals_fact").select(*RENTALS_FACT)
+    marked = lookup(facts, changed.select("rental_id", column), "rental_id", "left")
+    return marked.fillna(otherwise, column)
+
+
 def _quarantine(warehouse: Warehouse) -> DataFrame:
     rentals = inputs.rentals(warehouse.spark, warehouse.source)
     rejected = corrections.rejected_rentals(rentals, Dimensions.read(warehouse.read))

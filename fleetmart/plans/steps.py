@@ -4,6 +4,7 @@ Where a result has a row per delivered record, ``record_no`` leads back to it.
 """
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,24 @@ from fleetmart import schemas
 from fleetmart.functions.dates import parse_date
 from fleetmart.loading import daily, dimensions, facts, lookups, rentals
 from fleetmart.loading.customers import CUSTOMER_HISTORY
+from fleetmart.loading.deliveries import read_and_quarantine
 from fleetmart.operators import profiling, scd2
 from fleetmart.plans import inputs
-from fleetmart.sources import customer_csv, rental_json
+from fleetmart.sources import customer_csv
 from fleetmart.sources.connection import Connection
 from fleetmart.sources.scratch import new_folder
 from fleetmart.sources.warehouse import Warehouse, read_table, read_tables
 
 
-def read_rentals_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the sound rental files, as the fact load receives them."""
-    rows = rental_json.read_rentals_json(inputs.landed(spark, data_dir, "rental_files"))
-    return rows.where(~F.col("corrupt")).drop("corrupt", "content")
+def read_rentals_json(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The records of the sound rental files, as the fact load receives them.
+
+    Corrupt files are logged and kept whole in the table ``corrupt_files``.
+    """
+    landing = inputs.landed(spark, data_dir, "rental_files")
+    quarantine = Warehouse(spark, data_dir, target).table("corrupt_files")
+    rows = read_and_quarantine(landing, landing.days(), quarantine)
+    return rows.where(~F.col("corrupt")).drop("corrupt")
 
 
 def read_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +39,8 @@ def read_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, data_dir: str, table: str = "rentals_fact") -> DataFrame:
-    """A whole plain Parquet table, read through a connection."""
-    return Connection.parquet(data_dir).read(spark, table)
+    """A whole table as it stands, with every write that jobs have made to it."""
+    return read_table(spark, data_dir, table)
 
 
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +52,25 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first location dimension for a warehouse without a list: every name that was delivered."""
-    return dimensions.locations_named_in(_valid(spark, data_dir))
+    return dimensions.locations_named_in(inputs.rentals(spark, data_dir))
 
 
 def build_car_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first car dimension for a warehouse without a list: every car that was delivered."""
-    return dimensions.cars_named_in(_valid(spark, data_dir))
+    return dimensions.cars_named_in(inputs.rentals(spark, data_dir))
+
 
+def build_date_dim(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date | str | None = None,
+    last_day: date | str | None = None,
+) -> DataFrame:
+    """A first calendar: every day from the earliest to the latest that a rental names.
 
-def build_date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first calendar: every day from the earliest to the latest that a rental names."""
-    return dimensions.calendar_spanning(_valid(spark, data_dir))
+    Give ``first_day`` or ``last_day`` to keep placeholder dates, such as 1970, from stretching it.
+    """
+    return dimensions.calendar_spanning(inputs.rentals(spark, data_dir), first_day, last_day)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from fleetmart.functions.logic import sum_where
 from fleetmart.functions.measures import cents
 from fleetmart.loading import lookups
-from fleetmart.loading.corrections import upsert_facts
+from fleetmart.loading.corrections import latest_updates
 from fleetmart.loading.customers import CUSTOMER_HISTORY, MERGE_THEN_INSERT
 from fleetmart.loading.lookups import Dimensions
 from fleetmart.loading.rentals import complete_rentals, delivered_total
 from fleetmart.operators import scd2
+from fleetmart.operators.joins import skew_join
 from fleetmart.star import with_date
 
 
@@ -65,8 +66,11 @@ def restated_revenue(facts: DataFrame, rentals: DataFrame, dimensions: Dimension
     Always, reported - withdrawn + corrected + added = restated. A correction is withdrawn from the
     month in which the rental stood, and counts as corrected in the one in which it now starts.
     """
-    merged = upsert_facts(facts, rentals, dimensions)
-    entries = facts.withColumn("action", F.lit("reported")).unionByName(merged)
+    columns = ("rental_id", "start_date_key", "total_rental_amount")
+    updates = latest_updates(facts, rentals, dimensions).select(*columns, "action")
+    withdrawn = updates.select("rental_id", F.lit("withdrawn").alias("action"))
+    stored = skew_join(facts.select(*columns), withdrawn, "rental_id", "left")
+    entries = stored.fillna("kept", "action").unionByName(updates)
 
     def total(*actions: str) -> Column:
         return sum_where(F.col("action").isin(*actions), F.col("cents"))
@@ -76,8 +80,8 @@ def restated_revenue(facts: DataFrame, rentals: DataFrame, dimensions: Dimension
         .withColumn("cents", cents(F.col("total_rental_amount")))
         .groupBy(F.trunc("start_date", "month").alias("month_start"))
         .agg(
-            total("reported").alias("reported_cents"),
-            (total("reported") - total("kept")).alias("withdrawn_cents"),
+            total("kept", "withdrawn").alias("reported_cents"),
+            total("withdrawn").alias("withdrawn_cents"),
             total("replaced").alias("corrected_cents"),
             total("inserted").alias("added_cents"),
             total("kept", "replaced", "inserted").alias("restated_cents"),

@@ -50,7 +50,7 @@ OUTLIER_DEVIATIONS = 6
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of ``violations`` of each declared constraint of the five named tables."""
     within_tables = [_key_violations(tables[table], table) for table in PRIMARY_KEYS]
-    return union_all([*within_tables, _orphaned_facts(tables)])
+    return union_all([*within_tables, orphaned_facts(tables)])
 
 
 def history_faults(customer_dim: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def _key_violations(rows: DataFrame, table: str) -> DataFrame:
     return _violations(rows, table, counts)
 
 
-def _orphaned_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def orphaned_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All six foreign keys in one pass. Keys are counted before the join, so none is hot in it."""
     keys = tables["rentals_fact"].unpivot([], list(FOREIGN_KEYS), "role", "key")
     known = union_all(

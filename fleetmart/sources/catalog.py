@@ -2,14 +2,60 @@
 
 import re
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart import schemas
 from fleetmart.sources.files import Files
 from fleetmart.sources.warehouse import read_table
 
 
+@dataclass(frozen=True)
+class Namespace:
+    """The tables that users query as ``<name>.<table>``. Writes keep their columns and types."""
+
+    name: str
+
+    def __post_init__(self):
+        _check_name(self.name)
+
+    def holds_star(self, spark: SparkSession) -> bool:
+        """Whether all five tables are there."""
+        return all(spark.catalog.tableExists(self._qualified(table)) for table in schemas.STAR)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """Scan a table as it stands now."""
+        spark.catalog.refreshTable(self._qualified(table))
+        return spark.table(self._qualified(table))
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add the rows to a table, which is created if it is missing."""
+        spark, name = rows.sparkSession, self._qualified(table)
+        if spark.catalog.tableExists(name):
+            rows.select(*spark.table(name).columns).write.insertInto(name)
+        else:
+            rows.write.saveAsTable(name, format="parquet")
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Write the rows to a new folder and point the table at it, in one step for its readers.
+
+        That takes an unpartitioned external Parquet table, such as ``create_star_schema`` makes.
+        The old folder stays where it is.
+        """
+        spark, name = rows.sparkSession, self._qualified(table)
+        described = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        kind = described.get("Type"), described.get("Provider", "").lower()
+        if kind != ("EXTERNAL", "parquet") or "# Partition Information" in described:
+            raise ValueError(f"{name} is not an unpartitioned external Parquet table")
+        folder = f"{described['Location'].rpartition('/')[0]}/{table}-{uuid.uuid4().hex}"
+        rows.to(spark.table(name).schema).write.parquet(folder)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+
+    def _qualified(self, table: str) -> str:
+        return f"`{self.name}`.{table}"
+
+
 def create_star_schema(
     spark: SparkSession, namespace: str, location: str, replace: bool = False
 ) -> str:
@@ -18,8 +64,7 @@ def create_star_schema(
     With ``replace``, existing tables give way to empty ones in a new folder. Their files stay
     where they are; a managed table is refused, since dropping it would delete them.
     """
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", namespace):
-        raise ValueError(f"not a namespace name: {namespace!r}")
+    _check_name(namespace)
     files = Files(spark)
     location = files.qualify(location)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(location)}")
@@ -49,6 +94,11 @@ def register_views(spark: SparkSession, folder: str) -> None:
         read_table(spark, folder, name).createOrReplaceTempView(name)
 
 
+def _check_name(namespace: str) -> None:
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", namespace):
+        raise ValueError(f"not a namespace name: {namespace!r}")
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -1,10 +1,42 @@
-"""Tables behind any Spark data source, such as files, JDBC or a warehouse connector."""
+"""The places where a load can find the star: a data source, a catalog namespace or a folder."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.sources.warehouse import Warehouse
+
+
+class Tables(Protocol):
+    """Tables by name."""
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """Scan a table."""
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add the rows to a table, which is created if it is missing."""
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Make the rows, which must not be computed from the table, its whole content."""
+
+
+@dataclass(frozen=True)
+class FolderTables:
+    """The tables of a warehouse folder, with every write that jobs have made to them."""
+
+    warehouse: Warehouse
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return self.warehouse.read(table)
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        self.warehouse.table(table).append(rows)
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        self.warehouse.table(table).replace(rows)
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -30,5 +62,12 @@ class Connection:
         """Add the rows to a table, with no check for rows that are already there."""
         rows.write.format(self.format).options(**self._options_for(table)).mode("append").save()
 
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Empty a database table and fill it again. Files are refused, as they would be deleted."""
+        if "path" in map(str.lower, self.options):
+            raise ValueError("files are never overwritten; use a namespace or a warehouse folder")
+        options = {"truncate": "true", **self._options_for(table)}
+        rows.write.format(self.format).options(**options).mode("overwrite").save()
+
     def _options_for(self, table: str) -> dict[str, str]:
         return {name: value.replace("{table}", table) for name, value in self.options.items()}

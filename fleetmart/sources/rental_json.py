@@ -1,5 +1,6 @@
 """Rental files: one JSON array of nested records each."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -49,17 +50,16 @@ def with_records(files: DataFrame, record_type: str) -> DataFrame:
     """Move ``content`` into ``records`` if it is one complete JSON array of objects.
 
     On its own, Spark takes a lone object for an array and stops reading at the closing bracket.
-    Parsing the content inside an envelope, whose last field must be reached, rules out both.
+    So the content is parsed as the first of two items in an envelope. The second is a random seal,
+    which content can neither forge nor leave in its place if it closes the envelope early.
     """
-    enveloped = F.concat(F.lit('{"arrays": ['), "content", F.lit('], "end_reached": true}'))
-    schema = f"arrays array<array<{record_type}>>, end_reached boolean"
+    seal = uuid.uuid4().hex
+    enveloped = F.concat(F.lit("["), "content", F.lit(f', [{{"rental_id": "{seal}"}}]]'))
+    schema = f"array<array<{record_type}>>"
     parsed = files.withColumn("envelope", F.from_json(enveloped, schema, STRICT_JSON))
-    records = F.get("envelope.arrays", 0)
-    sound = (
-        F.col("envelope.end_reached")
-        & (F.array_size("envelope.arrays") == 1)
-        & F.forall(records, lambda record: record.isNotNull())
-    )
+    records = F.get("envelope", 0)
+    is_sealed = F.get(F.get("envelope", 1), 0)["rental_id"] == seal
+    sound = is_sealed & F.forall(records, lambda record: record.isNotNull())
     checked = parsed.withColumn("records", F.when(sound, records)).drop("envelope")
     return checked.withColumn("content", F.when(F.isnull("records"), F.col("content")))
 

@@ -3,38 +3,44 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetmart.sources.versioned import VersionedTable
 
+DEFAULT_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Rollup:
     """A table of one row per key, kept by an aggregation that can be applied to its own output.
 
-    A small table is rewritten with every merge. For a large one, raise ``rewrite_every``: merges
-    in between only append their own rows, which ``read`` combines with the rest.
+    A small table is rewritten with every merge. One that grows with the data names its ``key``: it
+    is then partitioned by a hash of that, and a merge rewrites only the buckets that it touches.
+    The number of ``buckets`` is fixed by the first merge.
     """
 
     table: VersionedTable
     combine: Callable[[DataFrame], DataFrame]
-    rewrite_every: int = 1
+    key: str | None = None
+    buckets: int = DEFAULT_BUCKETS
 
     def merge(self, rows: DataFrame, **notes) -> None:
         """Fold the rows into the table, in one write together with the notes."""
-        appended = self._appended() + 1
-        if not self.table.exists():
-            self.table.replace(self.combine(rows), appended=0, **notes)
-        elif appended < self.rewrite_every:
-            self.table.append(self.combine(rows), appended=appended, **notes)
-        else:
-            together = self.table.read().select(*rows.columns).unionByName(rows)
-            self.table.replace(self.combine(together), appended=0, **notes)
+        if self.key is None:
+            self.table.replace(self._combined(rows, F.lit(True)), **notes)
+            return
+        buckets = self.table.notes().get("buckets", self.buckets)
+        bucket = F.pmod(F.xxhash64(self.key), buckets)
+        touched = [row[0] for row in rows.select(bucket).distinct().collect()]
+        merged = self._combined(rows, F.col("bucket").isin(touched)).withColumn("bucket", bucket)
+        self.table.replace_partitions(merged, touched, buckets=buckets, **notes)
 
     def read(self) -> DataFrame:
         """One up-to-date row per key."""
-        stored = self.table.read()
-        return self.combine(stored) if self._appended() else stored
+        return self.table.read().drop("bucket")
 
-    def _appended(self) -> int:
-        return self.table.notes().get("appended", 0)
+    def _combined(self, rows: DataFrame, is_affected: Column) -> DataFrame:
+        if self.table.exists():
+            rows = self.table.read().where(is_affected).select(*rows.columns).unionByName(rows)
+        return self.combine(rows)

@@ -22,6 +22,7 @@ from fleetmart.schemas import ddl
 from fleetmart.sources.files import Files
 
 _OWN_ROOT = "."
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Version:
 
 
 class VersionedTable:
-    """A stored table, optionally with a folder per value of one date column.
+    """A stored table, optionally with a folder per value of one date, number or flag column.
 
     Keyword arguments of a write are kept as *notes* in the same version as its rows. Jobs record
     their progress there, so that progress and data cannot disagree after a crash.
@@ -87,17 +88,13 @@ class VersionedTable:
         parts = [replace(part, root=in_full(part.root)) for part in described.parts]
         return replace(described, parts=parts)
 
-    def read(self, version: int | None = None, file_columns: Sequence[str] = ()) -> DataFrame:
-        """The table as of a version, by default the latest. Later writes don't affect it.
-
-        ``file_columns`` adds fields of Spark's file metadata, such as ``row_index``.
-        """
-        metadata = [f"_metadata.{name}" for name in file_columns]
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of a version, by default the latest. Later writes don't affect it."""
         rows = None
         for part in self.snapshot(version).parts:
             reader = self.spark.read.schema(ddl(part.columns)).option("basePath", part.root)
             scan = reader.parquet(*[f"{part.root}/{folder}" for folder in part.folders])
-            scan = scan.selectExpr(*part.columns, *metadata)
+            scan = scan.selectExpr(*part.columns)
             rows = scan if rows is None else rows.unionByName(scan, allowMissingColumns=True)
         if rows is None:
             raise FileNotFoundError(f"no table at {self.path}")
@@ -109,20 +106,30 @@ class VersionedTable:
         self._write(rows, notes, keeps=lambda folder: False)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add the rows to the table."""
+        """Add the rows to the table. Columns that only one side has are null on the other."""
         self._write(self._gathered(rows), notes, keeps=lambda folder: True)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence, **notes) -> None:
-        """Put the rows in place of the named partitions, even of those for which there are none."""
+        """Put the rows in place of the named partitions, even of those for which there are none.
+
+        Rows of other partitions are added to those. A plain table that was taken over counts as
+        the partition of None.
+        """
         rows = self._gathered(rows) if len(values) > 1 else rows
-        replaced = tuple(f"/{self.partition_by}={value}" for value in values)
-        self._write(rows, notes, keeps=lambda folder: not folder.endswith(replaced))
+        replaced = {_NULL_PARTITION if value is None else str(value).lower() for value in values}
+
+        def keeps(folder: str) -> bool:
+            return (self._partition_of(folder) or _NULL_PARTITION) not in replaced
+
+        self._write(rows, notes, keeps)
 
     def partitions(self) -> Counter[str]:
         """Each partition value, as in the names of folders, and the number of writes it holds."""
-        mark = f"/{self.partition_by}="
-        folders = [folder for part in self._describe().parts for folder in part.folders]
-        return Counter(folder.partition(mark)[2] for folder in folders if mark in folder)
+        return Counter(filter(None, map(self._partition_of, self._folders())))
+
+    def is_partitioned(self) -> bool:
+        """Whether all rows lie in partition folders, and none in a plain table taken over."""
+        return all(map(self._partition_of, self._folders()))
 
     def unused_folders(self) -> list[str]:
         """The table's own folders that the latest version does not list: old or abandoned ones."""
@@ -132,6 +139,12 @@ class VersionedTable:
         folders = [folder for write in writes for folder in self._folders_of(write)]
         return [f"{self.path}/{folder}" for folder in folders if folder not in listed]
 
+    def _folders(self) -> list[str]:
+        return [folder for part in self._describe().parts for folder in part.folders]
+
+    def _partition_of(self, folder: str) -> str:
+        return folder.partition(f"/{self.partition_by}=")[2]
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rows of several partitions, shuffled so that not every task writes a file into each.
 
@@ -144,12 +157,21 @@ class VersionedTable:
         kept = [replace(part, folders=[*filter(keeps, part.folders)]) for part in previous.parts]
         own = [folder for part in kept if part.root == _OWN_ROOT for folder in part.folders]
         parts = [
-            Part(_OWN_ROOT, dict(rows.dtypes), own + self._write_folders(rows)),
+            Part(_OWN_ROOT, self._merged_columns(kept, rows), own + self._write_folders(rows)),
             *[part for part in kept if part.root != _OWN_ROOT and part.folders],
         ]
         version = Version(previous.number + 1, parts, previous.notes | notes)
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
 
+    def _merged_columns(self, kept: Sequence[Part], rows: DataFrame) -> dict[str, str]:
+        columns = {}
+        for part in kept:
+            columns |= part.columns if part.folders else {}
+        for name, data_type in rows.dtypes:
+            if columns.setdefault(name, data_type).replace(" ", "") != data_type:
+                raise ValueError(f"{self.path} holds {name} as {columns[name]}, not {data_type}")
+        return columns
+
     def _write_folders(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)

@@ -12,6 +12,9 @@ from fleetmart.sources.scratch import new_folder
 from fleetmart.sources.versioned import Part, Version, VersionedTable
 
 _PARTITION_COLUMNS = {
+    "customer_dim": "is_current",
+    "latest_rentals": "bucket",
+    "customer_arrivals": "bucket",
     "rentals_fact": "batch_date",
     "rejected_rentals": "batch_date",
     "refused_customers": "batch_date",
@@ -56,8 +59,9 @@ class Warehouse:
     def read_facts(self) -> DataFrame:
         """The facts with their ``batch_date``, which is null for history loaded elsewhere."""
         facts = self.read("rentals_fact")
-        day = "batch_date" if "batch_date" in facts.columns else "CAST(NULL AS date) AS batch_date"
-        return facts.selectExpr(*schemas.RENTALS_FACT, day)
+        if "batch_date" in facts.columns:
+            return facts
+        return facts.selectExpr("*", "CAST(NULL AS date) AS batch_date")
 
     def read_loaded_facts(self) -> DataFrame:
         """The facts without that history, whose files are then not read at all."""

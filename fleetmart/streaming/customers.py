@@ -1,6 +1,6 @@
-"""Streams that involve customers. Their batches must hold whole days, in order."""
+"""Streams that involve customers. Their rows must arrive in the order of their days."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetmart.concurrency import together
 from fleetmart.functions.dates import date_literal
 from fleetmart.loading import daily
-from fleetmart.loading.customers import CUSTOMER_HISTORY
 from fleetmart.loading.deliveries import delivery_days
+from fleetmart.loading.progress import Progress
 from fleetmart.loading.rentals import complete_rentals, flatten_rentals
 from fleetmart.operators import scd2
 from fleetmart.operators.joins import prefilter, skew_join
 from fleetmart.sources.rollup import Rollup
 from fleetmart.sources.scratch import stage
-from fleetmart.sources.versioned import VersionedTable
 from fleetmart.sources.warehouse import Warehouse
 from fleetmart.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, holds_batch, write_batches
 
@@ -30,18 +29,16 @@ HELD_TABLES = {
     "waiting": "waiting_rentals",
 }
 
-_BATCHES_PER_REWRITE = 16
-
 
 def start_customer_history(
     feed: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Merge each batch of customer rows into ``customer_dim``, by the rules of the daily load."""
+    """Merge each batch, of whole days, into ``customer_dim`` by the rules of the daily load."""
     table = warehouse.table("customer_dim")
 
     def merge(rows: DataFrame, **notes) -> None:
-        days = _new_days(table, rows)
-        daily.apply_customers(warehouse, rows, days, CUSTOMER_HISTORY, **notes)
+        completed = max(Progress.of(warehouse).applied, default=date.min)
+        daily.load_customers(warehouse, rows, _days_from(completed + timedelta(1), rows), **notes)
 
     return write_batches(feed, table, merge, trigger)
 
@@ -58,6 +55,9 @@ def start_awaiting_customers(
     Whole records are kept in the ``HELD_TABLES``: released ones ready to load, expired ones as a
     quarantine. Only those still waiting are read again, and as a table they need no per-customer
     state, so one unknown account may have any number of them.
+
+    A day may come in any number of batches. A rental on the last day of its wait is marked expired
+    but stays among the waiting until a later day begins, since its customer may yet come.
     """
     rentals = flatten_rentals(rental_feed)
     events = rentals.withColumn("is_rental", F.lit(True)).unionByName(
@@ -65,25 +65,26 @@ def start_awaiting_customers(
         allowMissingColumns=True,
     )
     waiting = warehouse.table(HELD_TABLES["waiting"])
-    arrivals = Rollup(warehouse.table("customer_arrivals"), _first_arrivals, _BATCHES_PER_REWRITE)
+    arrivals = Rollup(warehouse.table("customer_arrivals"), _first_arrivals, "customer_id")
 
     def note_arrivals(batch: DataFrame, batch_id: int) -> None:
         if not holds_batch(arrivals.table, batch_id):
             delivered = batch.where(~F.col("is_rental")).select("customer_id", "batch_date")
             arrivals.merge(delivered.toDF("customer_id", "arrived_on"), batch_id=batch_id)
 
-    def file_away(settled: DataFrame, status: str, batch_id: int) -> None:
+    def file_away(final: DataFrame, status: str, batch_id: int) -> None:
         table = warehouse.table(HELD_TABLES[status])
         if not holds_batch(table, batch_id):
-            table.append(settled.where(F.col("status") == status), batch_id=batch_id)
+            table.append(final.where(F.col("status") == status), batch_id=batch_id)
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = scd2.current_versions(warehouse.read("customer_dim")).select("customer_id")
         known = prefilter(current, batch, "customer_id").distinct()
+        reached = date.fromisoformat(waiting.notes().get("today", str(date.min)))
         days, unknown = together(
             spark,
-            lambda: _new_days(waiting, batch),
+            lambda: _days_from(reached, batch),
             lambda: stage(skew_join(batch, known, "customer_id", "left_anti")),
         )
         note_arrivals(unknown, batch_id)
@@ -91,12 +92,13 @@ def start_awaiting_customers(
         held = complete_rentals(unknown).select(*rentals.columns)
         if waiting.exists():
             held = held.unionByName(waiting.read().select(*rentals.columns))
-        today = max(days or daily.noted_days(waiting.notes()), default=date.min)
+        today = max(days, default=reached)
         settled = stage(_with_status(held, arrivals.read(), today, waiting_days))
-        outcomes = ("released", "expired")
-        together(spark, *[partial(file_away, settled, status, batch_id) for status in outcomes])
-        still_waiting = settled.where(F.col("status") == "waiting")
-        waiting.replace(still_waiting, batch_id=batch_id, **daily.note_of(days))
+        wait_is_over = F.datediff(date_literal(today), "batch_date") > waiting_days
+        is_final = wait_is_over | (F.col("status") == "released")
+        final, outcomes = settled.where(is_final), ("released", "expired")
+        together(spark, *[partial(file_away, final, status, batch_id) for status in outcomes])
+        waiting.replace(settled.where(~is_final), batch_id=batch_id, today=str(today))
 
     return write_batches(events, waiting, settle, trigger)
 
@@ -120,9 +122,9 @@ def _with_status(rentals: DataFrame, arrivals: DataFrame, today: date, limit: in
     )
 
 
-def _new_days(table: VersionedTable, batch: DataFrame) -> list[date]:
-    """The days of a batch. One that goes back to a day that the table has seen is refused."""
-    days, seen = delivery_days(batch), daily.noted_days(table.notes())
-    if days and seen and days[0] <= seen[-1]:
-        raise ValueError(f"rows of {days[0]} arrived after {table.path} had completed {seen[-1]}")
+def _days_from(earliest: date, batch: DataFrame) -> list[date]:
+    """The days of a batch, which is refused if it goes back before the earliest."""
+    days = delivery_days(batch)
+    if days and days[0] < earliest:
+        raise ValueError(f"rows of {days[0]} arrived after the stream had moved on to {earliest}")
     return days

@@ -15,7 +15,7 @@ def read_inbox(spark: SparkSession, inbox: str, feed: str, **options: str) -> Da
     """The Parquet files that land in ``inbox/<feed>``, as a stream with the feed's schema.
 
     A batch takes all new files. Options such as ``maxBytesPerTrigger`` may cut a day in two, which
-    the rental streams allow and the customer streams do not.
+    all streams allow except that of the customer history.
     """
     reader = spark.readStream.schema(schemas.ddl(schemas.TABLES[feed])).options(**options)
     return reader.option("recursiveFileLookup", "true").parquet(f"{inbox}/{feed}")

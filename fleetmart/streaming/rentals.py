@@ -20,7 +20,7 @@ from fleetmart.loading.rentals import (
     flatten_rentals,
     is_complete,
 )
-from fleetmart.sources.rollup import Rollup
+from fleetmart.sources.rollup import DEFAULT_BUCKETS, Rollup
 from fleetmart.sources.versioned import VersionedTable
 from fleetmart.sources.warehouse import Warehouse
 from fleetmart.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, write_batches
@@ -41,9 +41,6 @@ _LATEST_FIELDS = (
     "quantity",
 )
 
-# The table of latest rentals grows with the feed, so most batches only append their own ids.
-_BATCHES_PER_REWRITE = 16
-
 
 def start_fact_load(
     feed: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -63,7 +60,7 @@ def start_fact_load(
     return write_batches(flatten_rentals(feed), table, append, trigger)
 
 
-def latest_rentals(warehouse: Warehouse) -> Rollup:
+def latest_rentals(warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS) -> Rollup:
     """The table of each rental's latest complete record and its number of deliveries."""
 
     def combine(records: DataFrame) -> DataFrame:
@@ -77,20 +74,27 @@ def latest_rentals(warehouse: Warehouse) -> Rollup:
             .select("rental_id", "latest.*", "deliveries", "first_batch_date")
         )
 
-    return Rollup(warehouse.table("latest_rentals"), combine, _BATCHES_PER_REWRITE)
+    return Rollup(warehouse.table("latest_rentals"), combine, "rental_id", buckets)
 
 
 def start_latest_rentals(
-    feed: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
+    feed: DataFrame,
+    warehouse: Warehouse,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
-    """Upsert complete records into ``latest_rentals``; an older one never displaces a newer."""
+    """Upsert complete records into ``latest_rentals``; an older one never displaces a newer.
+
+    After every batch the stored table has one row per id. It has so many ``buckets`` of ids, and a
+    batch rewrites those that it touches.
+    """
     records = complete_rentals(flatten_rentals(feed)).select(
         "rental_id",
         *_LATEST_FIELDS,
         F.lit(1).alias("deliveries"),
         F.col("batch_date").alias("first_batch_date"),
     )
-    rollup = latest_rentals(warehouse)
+    rollup = latest_rentals(warehouse, buckets)
     return write_batches(records, rollup.table, rollup.merge, trigger)
 
 

@@ -13,7 +13,7 @@ from fleetmart.sources.warehouse import Warehouse
 from fleetmart.streaming import customers, inbox, rentals
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, query
-from tests.support.tables import march, write_table
+from tests.support.tables import march, rental, write_table
 
 
 @pytest.mark.parametrize(
@@ -67,7 +67,8 @@ def test_older_records_arriving_later_do_not_overwrite_newer_ones(spark, awkward
 
     latest = rentals.latest_rentals(warehouse)
     assert latest.table.version() == 4
-    assert_same_rows(latest.read(), query(awkward_dir, definitions()["stream_latest_rentals"]))
+    stored = warehouse.read("latest_rentals").drop("bucket")
+    assert_same_rows(stored, query(awkward_dir, definitions()["stream_latest_rentals"]))
 
 
 def test_customer_rows_for_a_completed_day_stop_the_stream(spark, empty_dir, tmp_path):
@@ -83,3 +84,31 @@ def test_customer_rows_for_a_completed_day_stop_the_stream(spark, empty_dir, tmp
     with pytest.raises(StreamingQueryException, match="arrived after"):
         deliver(1)
     assert [row.name for row in warehouse.read("customer_dim").collect()] == ["name 2"]
+
+
+@pytest.mark.parametrize("rentals_first", [True, False])
+def test_days_that_arrive_in_parts_give_the_outcomes_of_whole_days(
+    spark, empty_dir, tmp_path, rentals_first
+):
+    warehouse, feeds = Warehouse(spark, empty_dir), ["rental_feed", "customer_feed"]
+    for feed in feeds:
+        (tmp_path / feed).mkdir()
+
+    def deliver(day: int, renting: dict[int, str], arriving: str) -> None:
+        parts = [
+            [rental(number, march(day), customer_id=name) for number, name in renting.items()],
+            [(day, march(day), arriving, None, None, None)],
+        ]
+        for feed, rows in list(zip(feeds, parts))[:: 1 if rentals_first else -1]:
+            write_table(tmp_path / feed / f"{day}.parquet", feed, rows)
+            inputs = [inbox.read_inbox(spark, str(tmp_path), name) for name in feeds]
+            customers.start_awaiting_customers(*inputs, warehouse).awaitTermination()
+
+    deliver(1, {1: "same day", 2: "last moment", 3: "too late"}, "same day")
+    deliver(4, {4: "never"}, "last moment")
+    assert warehouse.read("expired_rentals").isEmpty()
+    deliver(5, {}, "too late")
+    outcomes = {"released": (2, march(4)), "expired": (3, None), "waiting": (4, None)}
+    for status, expected in outcomes.items():
+        held = warehouse.read(customers.HELD_TABLES[status])
+        assert_same_rows(held.select("status", "record_no", "released_on"), [(status, *expected)])

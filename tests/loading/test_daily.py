@@ -7,6 +7,7 @@ import pytest
 from fleetmart.loading import daily
 from fleetmart.loading.customers import MERGE_THEN_INSERT
 from fleetmart.loading.deliveries import FeedDeliveries
+from fleetmart.loading.progress import Progress, StaleBatchError
 from fleetmart.plans import inputs, loads
 from fleetmart.sources.files import Files
 from fleetmart.sources.warehouse import Warehouse
@@ -78,7 +79,7 @@ def test_the_latest_day_replaces_its_own_facts_and_older_days_are_refused(wareho
     daily.catch_up(warehouse, deliveries)
     customers = warehouse.read("customer_dim")
     for refused in ({"batch_date": "20250302"}, {"batch_date": "20250304", "since": "20250301"}):
-        with pytest.raises(daily.StaleBatchError):
+        with pytest.raises(StaleBatchError):
             daily.run_daily_load(warehouse, deliveries, **refused)
 
     daily.run_daily_load(warehouse, deliveries, "20250303")
@@ -106,13 +107,13 @@ def test_merge_then_insert_doubles_the_rentals_of_an_unchanged_customer(warehous
 
 
 def test_the_rehearsed_restart_really_finds_an_unfinished_day(spark, source):
-    unfinished_days, found = daily.unfinished_days, []
+    load_days, found = daily.load_days, []
 
-    def record(warehouse):
-        found.append(unfinished_days(warehouse))
-        return found[-1]
+    def record(warehouse, *arguments):
+        found.append(Progress.of(warehouse).unfinished)
+        return load_days(warehouse, *arguments)
 
-    with patch.object(daily, "unfinished_days", record):
+    with patch.object(daily, "load_days", record):
         loads.daily_load_restart(spark, source)
     assert found == [[], [], [march(3)], []]
 
@@ -128,7 +129,7 @@ def test_no_fact_file_is_written_when_no_rental_survives(warehouse, deliveries,
     invalid = FeedDeliveries(deliveries.customer_feed, unpriced)
     daily.run_daily_load(warehouse, invalid, "20250301")
     assert not list(tmp_path.glob("rentals_fact/**/*.parquet"))
-    assert daily.unfinished_days(warehouse) == []
+    assert Progress.of(warehouse).unfinished == []
 
 
 @pytest.mark.parametrize(
@@ -147,7 +148,7 @@ def test_recovery_from_a_crash_after_the_files_but_before_the_version(
 
     with patch.object(Files, "create_text", crash), pytest.raises(OSError):
         daily.run_daily_load(warehouse, deliveries, "20250302", since="20250301")
-    assert daily.unfinished_days(warehouse) == unfinished
+    assert Progress.of(warehouse).unfinished == unfinished
     assert not warehouse.table(crashing_table).exists()
 
     daily.run_daily_load(warehouse, deliveries, "20250303", since=rerun_since)

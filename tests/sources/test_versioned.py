@@ -53,14 +53,30 @@ def test_many_tasks_write_several_partitions_as_one_file_each(spark, tmp_path):
     assert (table.read().count(), len(table.read().inputFiles())) == (80, 2)
 
 
-@pytest.mark.parametrize("rewrite_every", [1, 3])
-def test_a_rollup_equals_the_aggregate_of_all_it_was_given(spark, tmp_path, rewrite_every):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
+def test_an_append_keeps_every_column_and_refuses_another_type(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
-    rollup = Rollup(table, add_up, rewrite_every)
+    table.append(spark.sql("SELECT 1 AS id, 'first' AS note"))
+    table.append(spark.sql("SELECT 2 AS id"))
+    with pytest.raises(ValueError, match="holds id as int"):
+        table.append(spark.sql("SELECT 'three' AS id"))
+    assert_same_rows(table.read(), [(1, "first"), (2, None)])
+
+
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+@pytest.mark.parametrize("key", [None, "id"])
+def test_a_stored_rollup_equals_the_aggregate_of_all_it_was_given(spark, tmp_path, key):
+    table = VersionedTable(spark, str(tmp_path), key and "bucket")
     for merged in range(1, 5):
-        rollup.merge(spark.range(merged).withColumn("n", F.lit(1)))
-        assert_same_rows(rollup.read(), [(key, merged - key) for key in range(merged)])
-    assert table.read().count() == 4
+        Rollup(table, add_up, key).merge(spark.range(merged).withColumn("n", F.lit(1)))
+        assert_same_rows(table.read().select("id", "n"), [(i, merged - i) for i in range(merged)])
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    rollup = Rollup(VersionedTable(spark, str(tmp_path), "bucket"), add_up, "id", buckets=4)
+    rollup.merge(spark.range(100).withColumn("n", F.lit(1)))
+    files = set(rollup.read().inputFiles())
+    rollup.merge(spark.range(1).withColumn("n", F.lit(1)))
+    assert len(files & set(rollup.read().inputFiles())) == 3

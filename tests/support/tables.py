@@ -69,6 +69,24 @@ def rental(record_no: int, batch_date: date, **changes) -> tuple:
     return (record_no, batch_date, *(fields | changes).values())
 
 
+def fact(
+    rental_id: str,
+    customer: int = 5,
+    car: int = 1,
+    route: tuple[int, int] = (1, 2),
+    start: date = date(2025, 3, 1),
+    days: int = 2,
+    amount: float = 100.0,
+    quantity: int = 1,
+    keys: tuple[int, int] | None = None,
+) -> tuple:
+    """A stored fact with measures that agree. ``keys`` overrides its two date keys."""
+    dates = keys or (date_key(start), date_key(start + timedelta(days)))
+    total = amount * quantity
+    daily = round(total / days, 2) if days > 0 else 0.0
+    return rental_id, customer, car, *route, *dates, amount, quantity, days, total, daily, days > 7
+
+
 def small_star() -> dict[str, list[tuple]]:
     """One made-up customer, one car, two locations and the calendar of March 2025."""
     return {
