@@ -4,8 +4,12 @@ Every length that an encoding declares must fit exactly into the one around it.
 cut-off keys, public keys and certificates therefore never pass.
 """
 
+import math
+
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+_MOST_LENGTH_BYTES = 3
+
 # ASN.1 tags.
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 # How the object identifiers of password-based encryption (PKCS #5 and #12) and of PKCS #7 begin.
@@ -13,9 +17,13 @@ _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f
 _PKCS7 = bytes.fromhex("2a864886f70d0107")
 
 
-def may_begin_key(head: bytes) -> bool:
-    """Whether it is worth decoding what follows these bytes."""
-    return head.startswith((bytes([_SEQUENCE]), OPENSSH_MAGIC))
+def longest_key(head: bytes) -> float:
+    """The most bytes that a key can have which begins with these; 0 if none does."""
+    if head.startswith(OPENSSH_MAGIC):
+        return math.inf
+    if head[0] != _SEQUENCE or head[1] > 0x80 + _MOST_LENGTH_BYTES:
+        return 0
+    return sum(_der_header(head, 0))
 
 
 def parse_private_key(data: bytes) -> tuple[str, int] | None:
@@ -65,11 +73,15 @@ def _der_elements(body: bytes) -> list[tuple[int, bytes]]:
 
 
 def _der_element(data: bytes, at: int) -> tuple[int, bytes, int]:
-    tag, length, start = data[at], data[at + 1], at + 2
-    if length >= 0x80:
-        digits, start = _take(data, start, length - 0x80)
-        length = _number(digits)
-    return tag, *_take(data, start, length)
+    return data[at], *_take(data, *_der_header(data, at))
+
+
+def _der_header(data: bytes, at: int) -> tuple[int, int]:
+    """Where an element's content starts, and its length."""
+    if data[at + 1] < 0x80:
+        return at + 2, data[at + 1]
+    digits, start = _take(data, at + 2, data[at + 1] - 0x80)
+    return start, _number(digits)
 
 
 def _openssh_length(data: bytes) -> int:

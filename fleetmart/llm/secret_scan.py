@@ -11,12 +11,13 @@ import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetmart.llm.batches import with_text_columns
-from fleetmart.llm.key_formats import may_begin_key, parse_private_key
+from fleetmart.llm.key_formats import longest_key, parse_private_key
 from fleetmart.llm.spans import SPANS, Span, in_order, scan_hinted
 
 BY_STRUCTURE = "structure"
@@ -109,26 +110,38 @@ class _Encoding:
             if run.start() < done:
                 continue
             head = self.decode(run[0][:_HEAD_CHARACTERS])
-            is_text = _PRINTABLE.fullmatch(head)
-            if not (is_text or may_begin_key(head)):
+            if _PRINTABLE.fullmatch(head):
+                lines, data = self._read(text, run, _PRINTABLE.fullmatch)
+                kind, length = _wrapped_secret(data)
+            elif longest := longest_key(head):
+                lines, data = self._read(text, run, lambda data: len(data) < longest)
+                kind, length = parse_private_key(data) or (None, 0)
+            else:
                 continue
-            lines = self._lines(text, run)
-            data = self.decode("".join(text[start:end] for start, end in lines))
-            parse = _wrapped_secret if is_text else parse_private_key
-            kind, length = parse(data) or (None, 0)
             done = self._end(text, lines, length)
             if kind:
                 yield kind, run.start(), done
 
-    def _lines(self, text: str, first: re.Match) -> list[tuple[int, int]]:
+    def _read(
+        self, text: str, first: re.Match, needs_more: Callable[[bytes], object]
+    ) -> tuple[list[tuple[int, int]], bytes]:
+        """Decode twice as many lines each time, so that a long listing is not read from each."""
+        remaining, lines = self._lines(text, first), []
+        while more := list(islice(remaining, len(lines) + 1)):
+            lines += more
+            data = self.decode("".join(text[start:end] for start, end in lines))
+            if not needs_more(data):
+                break
+        return lines, data
+
+    def _lines(self, text: str, first: re.Match) -> Iterator[tuple[int, int]]:
         """The run and those that continue it, up to the first short one."""
         continuation = re.compile(rf"(?:\s|\\[rn])+({self.digit}+)")
-        lines = [first.span()]
-        while lines[-1][1] - lines[-1][0] >= _HEAD_CHARACTERS:
-            if not (line := continuation.match(text, lines[-1][1])):
-                break
-            lines.append(line.span(1))
-        return lines
+        start, end = first.span()
+        yield start, end
+        while end - start >= _HEAD_CHARACTERS and (line := continuation.match(text, end)):
+            start, end = line.span(1)
+            yield start, end
 
     def _end(self, text: str, lines: list[tuple[int, int]], length: int) -> int:
         """Where the digits of the first ``length`` bytes end, with their padding."""

@@ -121,6 +121,11 @@ def test_tokens_logins_and_wrapped_secrets():
     assert confirmed("{}. {}, {}; Basic {}".format(*dict(secrets).values())) == secrets
 
 
+def test_a_key_is_found_at_the_end_of_a_very_long_listing_of_digests():
+    digests = "\n".join(hashlib.sha1(b"%d" % number).hexdigest() for number in range(100_000))
+    assert confirmed(f"{digests}\n{RSA.hex()}") == [("rsa_key", RSA.hex())]
+
+
 @given(st.sampled_from(list(KEYS.values())), st.integers(0, 400), st.binary(max_size=4))
 @settings(max_examples=500, deadline=None)
 def test_damaged_keys_never_break_the_parser(key, at, damage):
