@@ -109,7 +109,7 @@ def _cover(
     uncovered = np.ones(len(labels), bool)
     rules = []
     while grown := _grow(examples, wanted, uncovered & ~for_pruning, max_conditions):
-        shortenings = [Rule(tuple(grown[: n + 1]), not default) for n in range(len(grown))]
+        shortenings = [Rule(_tightest(grown[: n + 1]), not default) for n in range(len(grown))]
         merits = [
             _precision(wanted[rule.covers(examples) & uncovered & for_pruning])
             for rule in shortenings
@@ -123,6 +123,11 @@ def _cover(
     return DecisionList(tuple(rules), default)
 
 
+def _tightest(conditions: Sequence[Condition]) -> tuple[Condition, ...]:
+    """A later bound on the same side of a feature implies the earlier one."""
+    return tuple({(test.feature, test.above): test for test in conditions}.values())
+
+
 def _precision(hits: np.ndarray) -> float:
     """Laplace's estimate, which is one half without evidence."""
     return (hits.sum() + 1) / (len(hits) + 2)

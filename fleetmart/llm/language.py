@@ -26,7 +26,7 @@ _LONGEST_NGRAM = 3
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXTS_PER_CHUNK = 64
 _TEXTS_PER_CENTROID = 25
-_CLUSTERING_ROUNDS = 10
+_CLUSTERING_STEPS = 10
 _LENGTH_CLASSES = np.arange(32)
 
 
@@ -194,7 +194,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _spherical_k_means(vectors: np.ndarray, most: int) -> np.ndarray:
     """Unit centroids of unit vectors, which come in random order; fewer if there is little data."""
     centroids = vectors[: max(1, min(most, len(vectors) // _TEXTS_PER_CENTROID))]
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_STEPS):
         nearest = (vectors @ centroids.T).argmax(axis=1)
         membership = (nearest == np.unique(nearest)[:, None]).astype(np.float32)
         centroids = _unit(membership @ vectors)

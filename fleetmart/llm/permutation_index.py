@@ -179,10 +179,10 @@ def _rerank(
 
     rows = np.flatnonzero(is_close)
     scores = score(rows)
-    if not is_far.any():
-        return rows, scores
-    to_beat, per_length = np.partition([scores, scores / norms[rows]], -k)[:, -k]
-    more = np.flatnonzero(is_far & (norms * per_length > to_beat + _NORM_TOLERANCE * abs(to_beat)))
+    if len(rows) >= k:
+        to_beat, per_length = np.partition([scores, scores / norms[rows]], -k)[:, -k]
+        is_far = is_far & (norms * per_length > to_beat + _NORM_TOLERANCE * abs(to_beat))
+    more = np.flatnonzero(is_far)
     return np.append(rows, more), np.append(scores, score(more))
 
 

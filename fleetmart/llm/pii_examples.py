@@ -1,7 +1,7 @@
 """Training examples for the personal-data tagger, for teams that have no annotated text.
 
 Texts of the corpus supply the ordinary language. Invented people and numbers are written into them,
-first with a cue and then again without one. Invented places and reference numbers of the same forms
+first with a cue and then again without one. Invented places and order numbers of the same forms
 go in too, so that only the link to a cued mention tells a bare mention from a harmless one.
 """
 

@@ -15,7 +15,7 @@ import pandas as pd
 
 ADJACENT, REPEATED, SIMILAR = EDGE_KINDS = range(3)
 
-_ROUNDS = 5
+_SWEEPS = 5
 # Rarer features, such as the names themselves, would let the field learn its examples by heart.
 _LEAST_FEATURE_COUNT = 15
 _STEP = 0.25
@@ -114,7 +114,7 @@ class SkipChainCrf:
                 belief[receivers] += change
             sent[:] = news
 
-        for _ in range(_ROUNDS):
+        for _ in range(_SWEEPS):
             for (kind, left, right), (to_left, to_right) in zip(edges, messages):
                 send(factors[kind].T, left, to_left, right, to_right)
                 send(factors[kind], right, to_right, left, to_left)

@@ -17,8 +17,8 @@ _BLOCK_ELEMENTS = (
 ).split()
 _BLOCK_TAG = rf"(?i)</?(?:{'|'.join(_BLOCK_ELEMENTS)})\b[^<>]*+>"
 _OTHER_TAG = r"<[!/?A-Za-z][^<>]*+>"
-# Common character references. The ampersand comes last, so that nothing is decoded twice.
-_REFERENCES = {
+# Common named and numeric entities. The ampersand comes last, so that nothing is decoded twice.
+_ENTITIES = {
     "&lt;": "<",
     "&gt;": ">",
     "&quot;": '"',
@@ -47,8 +47,8 @@ def visible_text(html: Column) -> Column:
     """The text of a page, with a line per block, and without scripts, styles and comments."""
     text = F.regexp_replace(F.regexp_replace(html, _HIDDEN, ""), _BLOCK_TAG, "\n")
     text = F.regexp_replace(text, _OTHER_TAG, "")
-    for reference, character in _REFERENCES.items():
-        text = F.replace(text, F.lit(reference), F.lit(character))
+    for entity, character in _ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
     lines = F.transform(F.split(text, "\n"), lambda line: trim_spaces(line))
     return F.array_join(F.array_remove(lines, ""), "\n")
 
