@@ -20,7 +20,7 @@ from fleetmart.sources.scratch import stage
 
 # Phrases that introduce a person, a telephone number, a place or firm, and any other number.
 _PERSON_CUES = (
-    "Mr. {}|Mrs. {}|Ms. {}|Dr. {}|Prof. {}|Mr {}|Mrs {}|Dear {},|my name is {}|Name: {}|"
+    "Mr. {}|Mrs. {}|Ms. {}|Dr. {}|Prof. {}|Mr {}|Mrs {}|Dear {}|my name is {}|Name: {}|"
     "signed by {}|Regards, {}|Herr {}|Frau {}|Monsieur {}|Madame {}|Señor {}|Señora {}"
 ).split("|")
 _PHONE_CUES = (
@@ -37,7 +37,7 @@ _Phrase = tuple[str, str, str | None]
 
 
 def invent_examples(
-    docs: DataFrame, examples: int = 800, max_characters: int = 1500, text: str = "text"
+    docs: DataFrame, examples: int = 600, max_characters: int = 1500, text: str = "text"
 ) -> DataFrame:
     """``text`` and true ``spans`` of so many examples, set in texts of at most ``max_characters``.
 
@@ -64,9 +64,10 @@ def _example(seed: str) -> tuple[str, list[Span]]:
     phrases = [("{}", word, None) for word in words]
     # A plain word follows each invention, so that it cannot run into the next or into a capital.
     plain = [word.lower() for word in words if word.isalpha()] or ["and"]
-    for invent in draw.sample(_INVENTIONS, 5):
+    for invent in _INVENTIONS:
         for template, mention, kind in invent(draw):
-            phrase = (f"{template} {draw.choice(plain)}", mention, kind)
+            opening = f" {draw.choice(plain).title()}" if template.endswith(".") else ""
+            phrase = (f"{template}{opening} {draw.choice(plain)}", mention, kind)
             phrases.insert(draw.randint(0, len(phrases)), phrase)
     parts, spans, at = [], [], 0
     for template, mention, kind in phrases:
@@ -90,15 +91,15 @@ def _digits(draw: random.Random, layout: str) -> str:
 
 def _mentions(draw: random.Random, cue: str, forms: list[str], kind: str | None) -> list[_Phrase]:
     """The first form with its cue, and up to six bare repeats in any form."""
-    repeats = draw.choices(forms, k=draw.choice((0, 1, 2, 3, 6)))
-    settings = ("{}", "{}", "{},", "{}.", f"{_word(draw).lower()}. {_word(draw)} {{}}")
-    bare = [(draw.choice(settings), form, kind) for form in repeats]
-    return [(cue, forms[0], kind), *bare]
+    repeats = draw.choices(forms, k=draw.choice((0, 0, 0, 1, 1, 2, 6)))
+    settings = ("{}", "{}", "{}", "{}", f"{_word(draw).lower()}. {_word(draw)} {{}}")
+    placed = [(cue, forms[0]), *((draw.choice(settings), form) for form in repeats)]
+    return [(setting + draw.choice(("", "", ",", ".")), form, kind) for setting, form in placed]
 
 
 def _names(cues: list[str], kind: str | None) -> Callable[[random.Random], list[_Phrase]]:
     def invent(draw: random.Random) -> list[_Phrase]:
-        words = [_word(draw) for _ in range(draw.choice((1, 2, 2, 3)))]
+        words = [_word(draw) for _ in range(draw.choice((1, 1, 2, 2, 3)))]
         forms = [" ".join(words), words[0], words[-1], words[-1].upper()]
         return _mentions(draw, draw.choice(cues), forms, kind)
 
