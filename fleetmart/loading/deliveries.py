@@ -91,8 +91,8 @@ def read_and_quarantine(
     rows = stage(read_rentals_json(landing, days))
     corrupt = rows.where(F.col("corrupt")).select("file_name", "batch_date", "content")
     quarantine.replace_partitions(corrupt, days)
-    if corrupt_files := corrupt.count():
-        log.warning("%d corrupt rental files are kept in %s", corrupt_files, quarantine.path)
+    if affected := ", ".join(sorted(quarantine.partitions().keys() & map(str, days))):
+        log.warning("corrupt rental files of %s are kept in %s", affected, quarantine.path)
     return rows.drop("content")
 
 

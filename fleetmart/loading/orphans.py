@@ -44,12 +44,12 @@ def repair_orphans(warehouse: Warehouse) -> DataFrame:
 def _missing_keys(warehouse: Warehouse) -> DataFrame:
     """Facts are summed per key before they meet a dimension, so no key is hot."""
 
-    def reference(name: str, key: str) -> str:
+    def tagged(name: str, key: str) -> str:
         return f"named_struct('dimension', {_DIMENSIONS.index(name)}, 'missing_key', {key})"
 
-    named = ", ".join(reference(name, key) for key, name in FOREIGN_KEYS.items())
+    named = ", ".join(tagged(name, key) for key, name in FOREIGN_KEYS.items())
     present = union_all(
-        warehouse.read(name).selectExpr(f"{reference(name, PRIMARY_KEYS[name])} AS key")
+        warehouse.read(name).selectExpr(f"{tagged(name, PRIMARY_KEYS[name])} AS key")
         for name in _DIMENSIONS
     ).select("key.*")
     name, key = F.lit(_DIMENSIONS)[F.col("dimension")], F.col("missing_key").cast("string")

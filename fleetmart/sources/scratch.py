@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.sources.files import Files
+from fleetmart.sources.files import NO_SUCCESS_MARKER, Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +28,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

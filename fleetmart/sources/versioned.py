@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.schemas import ddl
-from fleetmart.sources.files import Files
+from fleetmart.sources.files import NO_SUCCESS_MARKER, Files
 
 _OWN_ROOT = "."
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -78,20 +78,20 @@ class VersionedTable:
         """The latest value of every note written so far."""
         return self._describe().notes
 
-    def snapshot(self, version: int | None = None) -> Version:
-        """A version, by default the latest, with its roots in full."""
+    def snapshot(self) -> Version:
+        """The latest version, with its roots in full."""
 
         def in_full(root: str) -> str:
             return self._files.qualify(f"{self.path}/{root}") if root.startswith(".") else root
 
-        described = self._describe(version)
+        described = self._describe()
         parts = [replace(part, root=in_full(part.root)) for part in described.parts]
         return replace(described, parts=parts)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest. Later writes don't affect it."""
+    def read(self) -> DataFrame:
+        """The table as it stands now. Later writes don't affect it."""
         rows = None
-        for part in self.snapshot(version).parts:
+        for part in self.snapshot().parts:
             reader = self.spark.read.schema(ddl(part.columns)).option("basePath", part.root)
             scan = reader.parquet(*[f"{part.root}/{folder}" for folder in part.folders])
             scan = scan.selectExpr(*part.columns)
@@ -174,7 +174,8 @@ class VersionedTable:
 
     def _write_folders(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        writer = rows.write.options(**NO_SUCCESS_MARKER)
+        writer.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -183,8 +184,8 @@ class VersionedTable:
         names = self._files.names(f"{self.path}/{write}")
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
-    def _describe(self, version: int | None = None) -> Version:
-        number = self._last_written() if version is None else version
+    def _describe(self) -> Version:
+        number = self._last_written()
         if not number:
             return self._origin()
         stored = json.loads(self._files.read_text(self._version_file(number)))

@@ -14,7 +14,6 @@ def test_a_table_can_be_replaced_by_rows_computed_from_itself(spark, tmp_path):
     table.replace(before.withColumn("id", F.col("id") + 10), step=2)
     assert_same_rows(table.read(), [(10,), (11,), (12,)])
     assert_same_rows(before, [(0,), (1,), (2,)])
-    assert_same_rows(table.read(version=1), before)
     assert table.notes() == {"step": 2, "kept": "yes"}
 
 

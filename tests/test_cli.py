@@ -1,11 +1,14 @@
 """From nothing to reports, through the command line. All people and files are made up."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from fleetmart.cli import main
+from fleetmart.functions.dates import resolve_batch_date
+from fleetmart.loading.dimensions import set_up_catalog
 from fleetmart.plans import all_jobs
 from fleetmart.sources.warehouse import Warehouse, read_table
 from tests.support.compare import assert_same_rows
@@ -99,6 +102,34 @@ def test_facts_are_appended_through_a_connection_unless_a_file_is_corrupt(spark,
     assert_same_rows(spark.read.orc(f"{tmp_path}/orc/rentals_fact").select("rental_id"), [("R1",)])
 
 
+def test_days_are_loaded_into_a_namespace_and_no_date_means_today(spark, tmp_path):
+    folder = write_tables(tmp_path / "mart", **small_star())
+    contents = {name: read_table(spark, folder, name) for name in small_star()}
+    set_up_catalog(spark, "by_command", folder, contents)
+    (tmp_path / "20250301.csv").write_text("B,Bo,,")
+    (tmp_path / "20250301.json").write_text(rental_file(("R1", "B", 1.0)))
+    for today in (resolve_batch_date(None) + timedelta(days) for days in (0, 1)):
+        (tmp_path / f"{today:%Y%m%d}.json").write_text(rental_file(("R2", "B", 2.0)))
+
+    common = [f"--rentals={tmp_path}/{{date}}.json", "--namespace=by_command"]
+    customers = [f"--customers={tmp_path}/{{date}}.csv", f"--warehouse={folder}"]
+    main(["daily", *common, *customers, "--date=20250301"])
+    main(["facts", *common, "--date=NA"])
+    stored = spark.sql("SELECT rental_id, customer_key FROM by_command.rentals_fact")
+    assert_same_rows(stored, [("R1", 6), ("R2", 6)])
+
+
+def test_a_missed_day_is_backfilled_from_its_files(spark, tmp_path):
+    folder = write_tables(tmp_path / "mart", **small_star())
+    (tmp_path / "20250301.csv").write_text("B,Bo,,")
+    (tmp_path / "20250301.json").write_text("[]")
+    (tmp_path / "20250302.json").write_text(rental_file(("R1", "B", 1.0)))
+    files = [f"--customers={tmp_path}/{{date}}.csv", f"--rentals={tmp_path}/{{date}}.json"]
+    for command, day, facts in [("daily", "20250302", 0), ("backfill", "20250301", 1)]:
+        main([command, *files, f"--date={day}", f"--warehouse={folder}"])
+        assert read_table(spark, folder, "rentals_fact").count() == facts
+
+
 def test_a_stream_takes_only_what_is_new_on_each_call(spark, tmp_path):
     folder = write_tables(tmp_path / "mart", **small_star())
     for day in (1, 2):
