@@ -3,6 +3,7 @@
 Nearly all hashes occur once, so a row for each would spend most of a shuffle on row overhead.
 They travel as packed arrays instead, to buckets whose number grows with the data. A hash that
 repeats within a chunk is settled there and travels once, so a hot one cannot fill a bucket.
+An owner's hashes are scattered over the buckets, so its counts return packed as well.
 """
 
 import math
@@ -12,14 +13,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetmart.llm.batches import cut_bytes
+from fleetmart.llm.batches import cut_bytes, run_starts
 from fleetmart.sizes import shuffle_partitions
 
 HASHES_PER_BUCKET = 500_000
 
 _BUCKETS_PER_TASK = 4
+_BUCKETS_PER_TALLY = 16
+_COUNT_PARCELS = "tally long, owners binary, counts binary"
 _SEVERAL_OWNERS = np.iinfo(np.int64).min
 
 # The owners of a chunk, their distinct hashes end to end, and how many each owner has.
@@ -36,47 +38,44 @@ def count_shared(
     """
     least = _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
     buckets = max(least, math.ceil(hashes / HASHES_PER_BUCKET))
+    tallies = math.ceil(buckets / _BUCKETS_PER_TALLY)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in holdings(batch):
                 yield _pack(*chunk, buckets)
 
-    def settle(parcels: pa.Table) -> pa.Table:
-        hashes, owners, credited = (
-            np.frombuffer(b"".join(parcels[name].to_pylist()), np.int64)
-            for name in ("hashes", "owners", "credited")
-        )
-        codes, distinct = pd.factorize(hashes)
-        some_owner = np.empty(len(distinct), np.int64)
-        some_owner[codes] = owners
-        is_shared = np.zeros(len(distinct), bool)
-        is_shared[codes[owners != some_owner[codes]]] = True
-        sharers = owners[is_shared[codes] & (owners != _SEVERAL_OWNERS)]
-        sharers, counts = np.unique(np.concatenate([sharers, credited]), return_counts=True)
-        return pa.table({"owner": sharers, "shared": counts})
-
     return (
         rows.mapInArrow(pack, "bucket long, hashes binary, owners binary, credited binary")
         .groupBy("bucket")
-        .applyInArrow(settle, "owner long, shared long")
-        .groupBy("owner")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(lambda parcels: _settle(parcels, tallies), _COUNT_PARCELS)
+        .groupBy("tally")
+        .applyInArrow(_add_up, "owner long, shared long")
     )
 
 
-def _pack(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, buckets: int):
-    """One parcel per bucket: hashes with their owners, and owners credited within the chunk."""
+class _Routing:
+    """Sorts 64-bit values into one parcel per destination, which their keys decide."""
+
+    def __init__(self, keys: np.ndarray, destinations: int):
+        targets = (keys % destinations).astype(np.min_scalar_type(destinations))
+        self._order = np.argsort(targets, kind="stable")
+        self._targets = targets[self._order]
+        self.used = self._targets[run_starts(self._targets)]
+
+    def parcels(self, values: np.ndarray, destinations: np.ndarray) -> pa.Array:
+        bounds = np.append(np.searchsorted(self._targets, destinations), len(values))
+        return cut_bytes(values[self._order], bounds * values.itemsize, pa.binary())
 
-    def by_bucket(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        targets = (keys % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(targets, kind="stable")
-        return order, targets[order]
 
-    def parcels(values: np.ndarray, targets: np.ndarray) -> pa.Array:
-        bounds = np.append(np.searchsorted(targets, used), len(targets))
-        return cut_bytes(values, bounds * values.itemsize, pa.binary())
+def _opened(parcels: pa.Table, *names: str) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(parcels[name].to_pylist()), np.int64) for name in names]
 
+
+def _pack(
+    owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    """One parcel per bucket: hashes with their owners, and owners credited within the chunk."""
     listed_first = np.repeat(~pd.Index(owners).duplicated(), sizes)
     owners = np.repeat(owners, sizes)[listed_first]
     codes, distinct = pd.factorize(hashes.view(np.int64)[listed_first])
@@ -85,14 +84,39 @@ def _pack(owners: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, buckets: in
     holders[codes] = np.where(repeats, _SEVERAL_OWNERS, owners)
     credited = owners[repeats]
 
-    hash_order, hash_targets = by_bucket(distinct)
-    credit_order, credit_targets = by_bucket(credited)
-    used = np.union1d(hash_targets, credit_targets)
+    by_hash, by_owner = _Routing(distinct, buckets), _Routing(credited, buckets)
+    used = np.union1d(by_hash.used, by_owner.used)
     return pa.record_batch(
         {
             "bucket": used.astype(np.int64),
-            "hashes": parcels(distinct[hash_order], hash_targets),
-            "owners": parcels(holders[hash_order], hash_targets),
-            "credited": parcels(credited[credit_order], credit_targets),
+            "hashes": by_hash.parcels(distinct, used),
+            "owners": by_hash.parcels(holders, used),
+            "credited": by_owner.parcels(credited, used),
         }
     )
+
+
+def _settle(parcels: pa.Table, tallies: int) -> pa.Table:
+    """One parcel per tally: the owners of a bucket's shared hashes, and how many each holds."""
+    hashes, owners, credited = _opened(parcels, "hashes", "owners", "credited")
+    codes, distinct = pd.factorize(hashes)
+    some_owner = np.empty(len(distinct), np.int64)
+    some_owner[codes] = owners
+    is_shared = np.zeros(len(distinct), bool)
+    is_shared[codes[owners != some_owner[codes]]] = True
+    sharers = owners[is_shared[codes] & (owners != _SEVERAL_OWNERS)]
+    sharers, counts = np.unique(np.concatenate([sharers, credited]), return_counts=True)
+    by_owner = _Routing(sharers, tallies)
+    return pa.table(
+        {
+            "tally": by_owner.used.astype(np.int64),
+            "owners": by_owner.parcels(sharers, by_owner.used),
+            "counts": by_owner.parcels(counts, by_owner.used),
+        }
+    )
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    owners, counts = _opened(parcels, "owners", "counts")
+    codes, distinct = pd.factorize(owners)
+    return pa.table({"owner": distinct, "shared": np.bincount(codes, counts).astype(np.int64)})
