@@ -2,36 +2,46 @@
 
 import json
 import os
-from array import array
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from fleetmart.llm.batches import as_numpy, cut_bytes, utf8_bytes
+from fleetmart.llm.batches import as_numpy, boundaries, cut_bytes, utf8_bytes
 
 REMEMBERED_SEGMENTS = 500_000
 
-_SEGMENTS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
 _LONGEST_REMEMBERED = 64
-# The bytes with which white space beyond ASCII begins in UTF-8.
-_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Whether a character that begins with this byte in UTF-8 is surely no white space.
+_OPENS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition. It is read where the job starts, so executors need no file."""
+    """A tokenizer's definition. It is read where the job starts, so executors need no file.
+
+    ``token_bytes`` has the length of each token, if this is a plain byte-level tokenizer.
+    """
 
     definition: str
-    splits_at_words: bool
+    token_bytes: np.ndarray | None
 
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
         """Read a ``tokenizers`` JSON file."""
         definition = Path(path).read_text(encoding="utf-8")
-        return cls(definition, _splits_at_words(json.loads(definition)))
+        settings = json.loads(definition)
+        if not _is_plain_byte_level(settings):
+            return cls(definition, None)
+        sizes = {token_id: len(token) for token, token_id in settings["model"]["vocab"].items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+        return cls(definition, np.bincount(list(sizes), list(sizes.values())).astype(np.int32))
 
 
 class Encoder:
@@ -46,63 +56,82 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_at_words = vocabulary.splits_at_words
-        self._known: dict[str, bytes] = {}
+        self._token_bytes = vocabulary.token_bytes
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of non-null texts, end to end, and how many each text has."""
         data, bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_at_words:
+        if self._token_bytes is not None:
             is_cut[:-1] = _safe_cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        segments = cut_bytes(data, cuts, pa.string()).dictionary_encode()
-        encoded = pa.array(self._look_up(as_numpy(segments.dictionary).tolist()), pa.binary())
+        segments = cut_bytes(data, cuts, pa.binary()).dictionary_encode()
+        encoded = pa.array(self._look_up(segments.dictionary), pa.binary())
         ids, id_bounds = utf8_bytes(encoded.take(segments.indices))
         return ids.view(np.uint32), np.diff(id_bounds[np.searchsorted(cuts, bounds)]) // 4
 
-    def _look_up(self, segments: list[str]) -> list[bytes]:
+    def _look_up(self, segments: pa.Array) -> np.ndarray:
+        """The ids of each segment, as bytes."""
         if len(self._known) > REMEMBERED_SEGMENTS:
             self._known.clear()
-        found = list(map(self._known.get, segments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _SEGMENTS_PER_CALL):
-            places = missing[start : start + _SEGMENTS_PER_CALL]
-            new = [segments[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, segment, encoding in zip(places, new, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(segment) <= _LONGEST_REMEMBERED:
-                    self._known[segment] = found[place]
+        texts = as_numpy(segments)
+        found = np.fromiter(map(self._known.get, texts), object, len(texts))
+        is_new = pd.isna(found)
+        data, bounds = utf8_bytes(segments)
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        is_word = (data[starts] == ord(" ")) & _OPENS_WORD[data[starts + (sizes > 1)]]
+        is_word &= self._token_bytes is not None
+
+        words = np.flatnonzero(is_new & is_word)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            found[some] = self._encode_words(texts[some], sizes[some])
+        for other in np.flatnonzero(is_new & ~is_word):
+            found[other] = self._ids(texts[other]).tobytes()
+        is_new &= sizes <= _LONGEST_REMEMBERED
+        self._known.update(zip(texts[is_new], found[is_new]))
         return found
 
+    def _encode_words(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Encode words with leading spaces in one call, and part their ids by the bytes spelt."""
+        ids = self._ids(b"".join(words))
+        cuts = np.searchsorted(boundaries(self._token_bytes[ids]), boundaries(sizes))
+        packed, spans = ids.tobytes(), pairwise((cuts * ids.itemsize).tolist())
+        return np.array([packed[start:end] for start, end in spans], object)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Where a pre-token surely begins: at a word's leading space, and at a stop after a letter."""
-    opens_word = np.arange(256) > ord(" ")
-    opens_word[list(_SPACE_LEADS)] = False
     before, after = data[:-1], data[1:]
     cuts = np.zeros(len(data), bool)
-    cuts[:-1] = (before == ord(" ")) & opens_word[after]
+    cuts[:-1] = (before == ord(" ")) & _OPENS_WORD[after]
     is_stop = (after == ord(".")) | (after == ord(","))
     cuts[1:] |= is_stop & (before >= ord("a")) & (before <= ord("z"))
     cuts[1:] |= (after == ord("\n")) & (before > ord(" ")) & (before <= ord("~"))
     return cuts
 
 
-def _splits_at_words(settings: dict) -> bool:
-    splitter = settings.get("pre_tokenizer") or {}
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether tokens spell out the text's bytes and never span one of the ``_safe_cuts``."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         not settings.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
             or set(token["content"]) & set(" .,\n")
-            for token in settings.get("added_tokens", ())
+            for token in settings["added_tokens"]
         )
     )
