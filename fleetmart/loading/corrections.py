@@ -14,7 +14,7 @@ from fleetmart.loading.facts import build_facts, build_single_facts
 from fleetmart.loading.lookups import Dimensions
 from fleetmart.loading.progress import restatement
 from fleetmart.loading.rentals import complete_rentals, is_complete
-from fleetmart.operators.joins import lookup, prefilter, skew_join, with_repeated_key
+from fleetmart.operators.joins import lookup, skew_join, with_repeated_key
 from fleetmart.operators.ordering import latest_per_key
 from fleetmart.schemas import RENTAL_FIELDS, RENTALS_FACT
 from fleetmart.sources.scratch import stage
@@ -23,15 +23,15 @@ from fleetmart.sources.warehouse import Warehouse
 _RECORD = ["batch_date", "rental_id"]
 
 
-def latest_updates(facts: DataFrame, rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Each rental's latest loadable record as one fact, under the highest matching keys.
-
-    Its ``action`` is ``replaced`` if the stored facts have its id, and otherwise ``inserted``.
-    """
+def latest_updates(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Each rental's latest loadable record as one fact, under the highest matching keys."""
     candidates = build_single_facts(rentals, dimensions, ("record_no", "batch_date"))
-    updates = stage(latest_per_key(candidates, ["rental_id"], ["record_no"]))
-    stored_ids = prefilter(facts.select("rental_id"), updates, "rental_id").distinct()
-    replaced = stage(stored_ids.withColumn("action", F.lit("replaced")))
+    return latest_per_key(candidates, ["rental_id"], ["record_no"])
+
+
+def with_actions(updates: DataFrame, displaced: DataFrame) -> DataFrame:
+    """Add the ``action``: ``replaced`` for ids of displaced facts, and otherwise ``inserted``."""
+    replaced = displaced.select("rental_id", F.lit("replaced").alias("action")).distinct()
     return lookup(updates, replaced, "rental_id", "left").fillna("inserted", "action")
 
 
@@ -50,20 +50,22 @@ def surviving_duplicates(facts: DataFrame) -> DataFrame:
     )
 
 
-def replace_rentals(warehouse: Warehouse, replacements: DataFrame) -> None:
+def replace_rentals(warehouse: Warehouse, replacements: DataFrame) -> DataFrame:
     """Store these facts in place of all that have their ids, in one write.
 
-    Only the days that hold such an id are rewritten. The table keeps its columns.
+    Only the days that hold such an id are rewritten. The table keeps its columns. Returns the day
+    and id of the displaced facts.
     """
     facts, ids = warehouse.read_facts(), replacements.select("rental_id")
-    displaced = lookup(facts.select(*_RECORD), ids, "rental_id", "left_semi")
+    displaced = stage(lookup(facts.select(*_RECORD), ids, "rental_id", "left_semi").distinct())
     days = [row.batch_date for row in displaced.select("batch_date").distinct().collect()]
     is_affected = is_one_of_days("batch_date", filter(None, days))
     if None in days:
         is_affected |= F.isnull("batch_date")
-    kept = lookup(facts.where(is_affected), ids, "rental_id", "left_anti").select(*facts.columns)
-    rows = kept.unionByName(replacements.select(*facts.columns))
+    kept = lookup(facts.where(is_affected), displaced.select("rental_id"), "rental_id", "left_anti")
+    rows = replacements.select(*facts.columns).unionByName(kept)
     warehouse.table("rentals_fact").replace_partitions(rows, days, **restatement())
+    return displaced
 
 
 def with_verdicts(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:

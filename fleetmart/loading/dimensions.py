@@ -40,12 +40,7 @@ def set_up_catalog(
     spark: SparkSession, namespace: str, location: str, contents: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
     """Create or replace the star as catalog tables, fill the given ones, and read all back."""
-    create_star_schema(spark, namespace, location, replace=True)
-
-    def fill(name: str) -> None:
-        contents[name].select(*STAR[name]).write.insertInto(f"{namespace}.{name}")
-
-    together(spark, *[partial(fill, name) for name in contents])
+    create_star_schema(spark, namespace, location, replace=True, contents=contents)
     return {name: spark.table(f"{namespace}.{name}") for name in STAR}
 
 

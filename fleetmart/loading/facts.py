@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,11 @@ class FactBatch:
         )
         return cls(resolved, sorted(delivered))
 
+    @property
+    def days(self) -> list[date]:
+        """The days on which the rentals were delivered."""
+        return [row.batch_date for row in self._delivered]
+
     def facts(self, carry: Sequence[str] = ("batch_date",)) -> DataFrame:
         """The rows of ``build_facts``."""
         return project_facts(with_amounts(lookups.resolved_rentals(self._resolved)), carry)
@@ -120,7 +126,9 @@ def load_facts(
 
     def append() -> list[Row]:
         if preview := report_preview(facts):
-            target.append(facts, "rentals_fact")
+            by_day = store_batch_date and len(batch.days) > 1
+            rows = facts.hint("rebalance", "batch_date") if by_day else facts
+            target.append(rows, "rentals_fact")
         return preview
 
     days, preview = together(spark, batch.report_counts, append)

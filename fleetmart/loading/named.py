@@ -18,10 +18,10 @@ from fleetmart.loading.daily import passes
 from fleetmart.loading.deliveries import Deliveries, delivery_days
 from fleetmart.loading.facts import FactBatch, report_preview
 from fleetmart.loading.lookups import Dimensions
-from fleetmart.loading.progress import refuse_before
+from fleetmart.loading.progress import Progress, refuse_before
 from fleetmart.operators import scd2
 from fleetmart.operators.joins import with_known_size
-from fleetmart.schemas import CUSTOMER_DIM
+from fleetmart.schemas import CUSTOMER_DIM, LOAD_LOG
 from fleetmart.sources.connection import Tables
 from fleetmart.sources.scratch import scratch_scope, stage
 
@@ -66,6 +66,15 @@ def load_days(
     return counts
 
 
+def take_over(spark: SparkSession, tables: Tables, progress: Progress) -> None:
+    """Log the days that a star copied from a warehouse folder holds already."""
+    finished = progress.loaded.keys() - progress.unfinished
+    for table, days in {"customer_dim": progress.applied, "rentals_fact": finished}.items():
+        if days:
+            rows = tables.read(spark, table).count()
+            _LoadLog(spark, tables).finish(sorted(days), table, rows, rows)
+
+
 def _with_logged_days(customers: DataFrame, applied: set[date]) -> DataFrame:
     """Add the days that opened and closed each version: those on whose midnight that happened."""
 
@@ -83,7 +92,7 @@ class _LoadLog:
     def __init__(self, spark: SparkSession, tables: Tables):
         self._spark, self._tables = spark, tables
         self._note([], "", 0, 0, 0, done=True)
-        entries = tables.read(spark, "load_log").collect()
+        entries = tables.read(spark, LOAD_LOG).collect()
         self._done = {(entry.table_name, entry.batch_date) for entry in entries if entry.done}
         self._attempts = max((entry.attempt for entry in entries), default=0)
         last = [entry for entry in entries if entry.attempt == self._attempts]
@@ -100,7 +109,11 @@ class _LoadLog:
         self._note(days, table, self._attempts, before, after, done=False)
         if written:
             how(rows, table)
-        self._finish(days, table, before, after)
+        self.finish(days, table, before, after)
+
+    def finish(self, days: Sequence[date], table: str, before: int, after: int) -> None:
+        self._note(days, table, self._attempts, before, after, done=True)
+        self._done |= {(table, day) for day in days}
 
     def _recover(self, entry: Row, days: Sequence[date]) -> None:
         found = self._tables.read(self._spark, entry.table_name).count()
@@ -110,11 +123,7 @@ class _LoadLog:
                 f"{entry.rows_before} or {entry.rows_after}, and must be restored"
             )
         if found != entry.rows_before:
-            self._finish(days, entry.table_name, entry.rows_before, found)
-
-    def _finish(self, days: Sequence[date], table: str, before: int, after: int) -> None:
-        self._note(days, table, self._attempts, before, after, done=True)
-        self._done |= {(table, day) for day in days}
+            self.finish(days, entry.table_name, entry.rows_before, found)
 
     def _note(
         self, days: Sequence[date], table: str, attempt: int, before: int, after: int, done: bool
@@ -126,4 +135,4 @@ class _LoadLog:
             *[F.lit(number).cast("long").alias(name) for name, number in numbers.items()],
             F.lit(done).alias("done"),
         )
-        self._tables.append(entries, "load_log")
+        self._tables.append(entries, LOAD_LOG)

@@ -25,11 +25,10 @@ def rentals_fact_upsert(spark: SparkSession, data_dir: str, target: str | None =
     fact. Returns all of it, with the ``action`` taken on each row, which is not stored.
     """
     warehouse = Warehouse(spark, data_dir, target)
-    updates = corrections.latest_updates(
-        warehouse.read_facts(), inputs.rentals(spark, data_dir), Dimensions.read(warehouse.read)
-    )
-    corrections.replace_rentals(warehouse, updates)
-    return _facts_with(warehouse, updates, "action", "kept")
+    delivered = inputs.rentals(spark, data_dir)
+    updates = stage(corrections.latest_updates(delivered, Dimensions.read(warehouse.read)))
+    displaced = corrections.replace_rentals(warehouse, updates)
+    return _facts_with(warehouse, corrections.with_actions(updates, displaced), "action", "kept")
 
 
 def rentals_fact_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

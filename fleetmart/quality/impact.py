@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from fleetmart.functions.logic import sum_where
 from fleetmart.functions.measures import cents
 from fleetmart.loading import lookups
-from fleetmart.loading.corrections import latest_updates
+from fleetmart.loading.corrections import with_actions
 from fleetmart.loading.customers import CUSTOMER_HISTORY, MERGE_THEN_INSERT
+from fleetmart.loading.facts import build_single_facts
 from fleetmart.loading.lookups import Dimensions
 from fleetmart.loading.rentals import complete_rentals, delivered_total
 from fleetmart.operators import scd2
-from fleetmart.operators.joins import skew_join
+from fleetmart.operators.joins import lookup
+from fleetmart.operators.ordering import latest_per_key
+from fleetmart.sources.scratch import stage
 from fleetmart.star import with_date
 
 
@@ -67,23 +70,29 @@ def restated_revenue(facts: DataFrame, rentals: DataFrame, dimensions: Dimension
     month in which the rental stood, and counts as corrected in the one in which it now starts.
     """
     columns = ("rental_id", "start_date_key", "total_rental_amount")
-    updates = latest_updates(facts, rentals, dimensions).select(*columns, "action")
-    withdrawn = updates.select("rental_id", F.lit("withdrawn").alias("action"))
-    stored = skew_join(facts.select(*columns), withdrawn, "rental_id", "left")
-    entries = stored.fillna("kept", "action").unionByName(updates)
+    loadable = build_single_facts(rentals, dimensions, ["record_no"]).select("record_no", *columns)
+    updates = stage(latest_per_key(loadable, ["rental_id"], ["record_no"]).select(*columns))
+    stored = facts.select(*columns)
+    displaced = stage(lookup(stored, updates.select("rental_id"), "rental_id", "left_semi"))
+    entries = (
+        with_actions(updates, displaced)
+        .unionByName(stored.withColumn("action", F.lit("reported")))
+        .unionByName(displaced.withColumn("action", F.lit("withdrawn")))
+    )
 
     def total(*actions: str) -> Column:
         return sum_where(F.col("action").isin(*actions), F.col("cents"))
 
+    restated = total("reported", "replaced", "inserted") - total("withdrawn")
     return (
         with_date(entries, dimensions.calendar)
         .withColumn("cents", cents(F.col("total_rental_amount")))
         .groupBy(F.trunc("start_date", "month").alias("month_start"))
         .agg(
-            total("kept", "withdrawn").alias("reported_cents"),
+            total("reported").alias("reported_cents"),
             total("withdrawn").alias("withdrawn_cents"),
             total("replaced").alias("corrected_cents"),
             total("inserted").alias("added_cents"),
-            total("kept", "replaced", "inserted").alias("restated_cents"),
+            restated.alias("restated_cents"),
         )
     )

@@ -61,6 +61,9 @@ STAR = {
     "rentals_fact": RENTALS_FACT,
 }
 
+# The table in which loads into named tables record their days.
+LOAD_LOG = "load_log"
+
 # The eleven fields of a rental, all of which the fact load requires.
 RENTAL_FIELDS = {
     "rental_id": "string",

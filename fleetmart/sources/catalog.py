@@ -2,12 +2,15 @@
 
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart import schemas
-from fleetmart.sources.files import Files
+from fleetmart.concurrency import together
+from fleetmart.sources.files import NO_SUCCESS_MARKER, Files
 from fleetmart.sources.warehouse import read_table
 
 
@@ -30,12 +33,13 @@ class Namespace:
         return spark.table(self._qualified(table))
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add the rows to a table, which is created if it is missing."""
+        """Add the rows to a table, which is created beside the facts if it is missing."""
         spark, name = rows.sparkSession, self._qualified(table)
         if spark.catalog.tableExists(name):
             rows.select(*spark.table(name).columns).write.insertInto(name)
         else:
-            rows.write.saveAsTable(name, format="parquet")
+            folder = self._new_folder(self._describe(spark, "rentals_fact"), table)
+            rows.write.saveAsTable(name, format="parquet", path=folder)
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Write the rows to a new folder and point the table at it, in one step for its readers.
@@ -44,40 +48,61 @@ class Namespace:
         The old folder stays where it is.
         """
         spark, name = rows.sparkSession, self._qualified(table)
-        described = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        described = self._describe(spark, table)
         kind = described.get("Type"), described.get("Provider", "").lower()
         if kind != ("EXTERNAL", "parquet") or "# Partition Information" in described:
             raise ValueError(f"{name} is not an unpartitioned external Parquet table")
-        folder = f"{described['Location'].rpartition('/')[0]}/{table}-{uuid.uuid4().hex}"
+        folder = self._new_folder(described, table)
         rows.to(spark.table(name).schema).write.parquet(folder)
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
 
+    def _describe(self, spark: SparkSession, table: str) -> dict[str, str]:
+        lines = spark.sql(f"DESCRIBE EXTENDED {self._qualified(table)}").collect()
+        return {line.col_name: line.data_type for line in lines}
+
+    @staticmethod
+    def _new_folder(beside: Mapping[str, str], table: str) -> str:
+        return f"{beside['Location'].rpartition('/')[0]}/{table}-{uuid.uuid4().hex}"
+
     def _qualified(self, table: str) -> str:
         return f"`{self.name}`.{table}"
 
 
 def create_star_schema(
-    spark: SparkSession, namespace: str, location: str, replace: bool = False
+    spark: SparkSession,
+    namespace: str,
+    location: str,
+    replace: bool = False,
+    contents: Mapping[str, DataFrame] | None = None,
 ) -> str:
-    """Create the namespace and the five typed, empty tables. Returns their folder in ``location``.
+    """Create the namespace and the five typed tables. Returns their folder in ``location``.
 
-    With ``replace``, existing tables give way to empty ones in a new folder. Their files stay
+    Tables are empty unless they have ``contents``, which are written before any table appears.
+    With ``replace``, existing tables give way, and so does their log of loads. Their files stay
     where they are; a managed table is refused, since dropping it would delete them.
     """
     _check_name(namespace)
     files = Files(spark)
     location = files.qualify(location)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(location)}")
-    present = [name for name in schemas.STAR if spark.catalog.tableExists(f"{namespace}.{name}")]
+    own = (schemas.LOAD_LOG, *schemas.STAR)
+    present = [name for name in own if spark.catalog.tableExists(f"{namespace}.{name}")]
     for name in present:
         if not replace:
             raise ValueError(f"{namespace}.{name} exists already")
         if spark.catalog.getTable(f"{namespace}.{name}").tableType != "EXTERNAL":
             raise ValueError(f"{namespace}.{name} is not an external table; drop it yourself")
-    for name in present:
-        spark.sql(f"DROP TABLE `{namespace}`.{name}")
 
     folder = f"{location}/star-{uuid.uuid4().hex}"
+
+    def fill(name: str) -> None:
+        typed = [f"CAST({column} AS {kind})" for column, kind in schemas.STAR[name].items()]
+        writer = contents[name].selectExpr(*typed).write.options(**NO_SUCCESS_MARKER)
+        writer.parquet(f"{folder}/{name}.parquet")
+
+    together(spark, *[partial(fill, name) for name in contents or ()])
+    for name in present:
+        spark.sql(f"DROP TABLE `{namespace}`.{name}")
     for name, columns in schemas.STAR.items():
         path = f"{folder}/{name}.parquet"
         files.make_folder(path)

@@ -32,7 +32,7 @@ class FolderTables:
         return self.warehouse.read(table)
 
     def append(self, rows: DataFrame, table: str) -> None:
-        self.warehouse.table(table).append(rows)
+        self.warehouse.table(table).append(rows, gather=False)
 
     def replace(self, rows: DataFrame, table: str) -> None:
         self.warehouse.table(table).replace(rows)

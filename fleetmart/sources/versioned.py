@@ -105,9 +105,12 @@ class VersionedTable:
         rows = self._gathered(rows) if len(self.partitions()) > 1 else rows
         self._write(rows, notes, keeps=lambda folder: False)
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add the rows to the table. Columns that only one side has are null on the other."""
-        self._write(self._gathered(rows), notes, keeps=lambda folder: True)
+    def append(self, rows: DataFrame, gather: bool = True, **notes) -> None:
+        """Add the rows to the table. Columns that only one side has are null on the other.
+
+        Rows that are already grouped by partition need not be shuffled to ``gather`` them.
+        """
+        self._write(self._gathered(rows) if gather else rows, notes, keeps=lambda folder: True)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence, **notes) -> None:
         """Put the rows in place of the named partitions, even of those for which there are none.

@@ -58,6 +58,17 @@ def test_every_day_gets_its_facts_after_the_customer_stream(spark, tmp_path):
     assert closed_files[2] < files(spark, folder, "customer_dim", "is_current=false")
 
 
+def test_named_tables_go_on_where_the_copied_folder_stood(spark, tmp_path):
+    days = [march(1), march(2), march(3)]
+    feed = [rental(number, day) for number, day in enumerate(days)]
+    folder = star(tmp_path, customer_feed=renames(days), rental_feed=feed)
+    loads.daily_load(spark, folder, folder, "20250301")
+    loads.customer_scd2_load(spark, folder, folder)
+    loads.warehouse_load_and_report(spark, folder, namespace="continued")
+    assert keyed(spark.table("continued.rentals_fact")) == [("R0", 6), ("R1", 7), ("R2", 8)]
+    assert spark.table("continued.customer_dim").count() == 4
+
+
 def test_a_passed_over_day_is_refused_and_then_backfilled(spark, tmp_path):
     customer_feed = [
         (1, march(1), "B", "Bo", None, None),

@@ -79,6 +79,13 @@ def test_a_crash_beside_a_write_loses_and_doubles_nothing(
     assert spark.table(f"{mart}.customer_dim").count() == 3
 
 
+def test_a_star_that_is_set_up_again_has_loaded_nothing(spark, source, mart, tmp_path):
+    loads.warehouse_load_and_report(spark, source, namespace=mart)
+    loads.warehouse_setup(spark, source, str(tmp_path), mart)
+    loads.warehouse_load_and_report(spark, source, namespace=mart)
+    assert stored_facts(spark, mart) == ALL_FACTS
+
+
 def test_files_behind_a_connection_are_never_overwritten(spark, source):
     with pytest.raises(ValueError, match="never overwritten"):
         Connection.parquet(source).replace(spark.range(1), "customer_dim")
