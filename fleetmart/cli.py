@@ -96,7 +96,7 @@ def _facts(options: argparse.Namespace) -> None:
     tables, day = _tables(options), resolve_batch_date(options.date)
     with scratch_scope(spark):
         rentals = read_or_fail(Landing(spark, options.rentals), [day])
-        facts.load_facts(spark, rentals, None, tables, tables, options.store_batch_date)
+        facts.load_facts(spark, rentals, f"{day:%Y%m%d}", tables, tables, options.store_batch_date)
 
 
 def _stream(options: argparse.Namespace) -> None:

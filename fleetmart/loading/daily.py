@@ -159,14 +159,16 @@ def load_rentals(
     if keep_rejected:
         rejected = not_recovered(warehouse, rejected_rentals(rentals, dimensions))
         warehouse.table("rejected_rentals").replace_partitions(rejected, days)
-    batch = FactBatch.resolve(rentals, dimensions)
+    batch = FactBatch.resolve(rentals, dimensions, by_day=len(days) > 1)
     facts = with_recovered_facts(warehouse, batch.facts(), days)
     notes = progress.after_facts(days)
     if repeated := [day for day in days if day in progress.loaded]:
         if _checksum(facts, repeated) != _checksum(warehouse.read_facts(), repeated):
             notes |= restatement()
     counts, _ = together(
-        warehouse.spark, batch.report_counts, lambda: table.replace_partitions(facts, days, **notes)
+        warehouse.spark,
+        batch.report_counts,
+        lambda: table.replace_partitions(facts, days, gather=False, **notes),
     )
     return counts
 

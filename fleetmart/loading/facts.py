@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +53,25 @@ class FactBatch:
     _delivered: list[Row]
 
     @classmethod
-    def resolve(cls, rentals: DataFrame, dimensions: Dimensions) -> "FactBatch":
-        """Look up flat rentals. The result lives in the current scratch folder."""
+    def resolve(cls, rentals: DataFrame, dimensions: Dimensions, by_day: bool) -> "FactBatch":
+        """Look up flat rentals. The result lives in the current scratch folder.
+
+        ``by_day`` gathers each day's rows, for a target that has a folder per day.
+        """
+        # Only rentals with both dates in the calendar become facts, so no strict parsing is needed.
+        days = F.expr("datediff(try_cast(end_date AS date), try_cast(start_date AS date))")
+        timed = complete_rentals(rentals).withColumn("rental_duration_days", days)
+
+        def look_up() -> DataFrame:
+            keyed = lookups.with_keys(timed, dimensions, ["batch_date", *_FACT_INPUTS])
+            narrow = keyed.drop("customer_id")
+            return stage(narrow.hint("rebalance", "batch_date") if by_day else narrow)
+
         resolved, delivered = together(
-            rentals.sparkSession,
-            lambda: stage(_keyed(rentals, dimensions, ["batch_date"], "left").drop("customer_id")),
-            lambda: _delivered_counts(rentals, dimensions).collect(),
+            rentals.sparkSession, look_up, lambda: _delivered_counts(rentals, dimensions).collect()
         )
         return cls(resolved, sorted(delivered))
 
-    @property
-    def days(self) -> list[date]:
-        """The days on which the rentals were delivered."""
-        return [row.batch_date for row in self._delivered]
-
     def facts(self, carry: Sequence[str] = ("batch_date",)) -> DataFrame:
         """The rows of ``build_facts``."""
         return project_facts(with_amounts(lookups.resolved_rentals(self._resolved)), carry)
@@ -120,15 +124,13 @@ def load_facts(
     sizes, batch = together(
         spark,
         lambda: report_dimension_sizes(dimensions),
-        lambda: FactBatch.resolve(rentals, dimensions),
+        lambda: FactBatch.resolve(rentals, dimensions, by_day=store_batch_date and not batch_date),
     )
     facts = batch.facts(("batch_date",) if store_batch_date else ())
 
     def append() -> list[Row]:
         if preview := report_preview(facts):
-            by_day = store_batch_date and len(batch.days) > 1
-            rows = facts.hint("rebalance", "batch_date") if by_day else facts
-            target.append(rows, "rentals_fact")
+            target.append(facts, "rentals_fact")
         return preview
 
     days, preview = together(spark, batch.report_counts, append)
@@ -145,7 +147,9 @@ def build_facts(
 
     With left joins for ``how``, rentals that miss a dimension stay, with a null key.
     """
-    return project_facts(with_amounts(_keyed(rentals, dimensions, carry, how)), carry)
+    timed = with_duration(complete_rentals(rentals))
+    keyed = lookups.with_keys(timed, dimensions, [*carry, *_FACT_INPUTS], how)
+    return project_facts(with_amounts(keyed), carry)
 
 
 def build_single_facts(
@@ -212,11 +216,6 @@ def report_dimension_sizes(dimensions: Dimensions) -> dict[str, int]:
     return sizes
 
 
-def _keyed(rentals: DataFrame, dimensions: Dimensions, carry: Sequence[str], how: str) -> DataFrame:
-    timed = with_duration(complete_rentals(rentals))
-    return lookups.with_keys(timed, dimensions, [*carry, *_FACT_INPUTS], how)
-
-
 def _delivered_counts(rentals: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per day, the ``load_counts`` up to the first lookup, which meets only sums per car."""
     car = lookups.CAR

@@ -21,9 +21,11 @@ from fleetmart.loading.lookups import Dimensions
 from fleetmart.loading.progress import Progress, refuse_before
 from fleetmart.operators import scd2
 from fleetmart.operators.joins import with_known_size
-from fleetmart.schemas import CUSTOMER_DIM, LOAD_LOG
+from fleetmart.schemas import CUSTOMER_DIM, LOAD_LOG, STAR
+from fleetmart.sources.catalog import Namespace, create_star_schema
 from fleetmart.sources.connection import Tables
 from fleetmart.sources.scratch import scratch_scope, stage
+from fleetmart.sources.warehouse import Warehouse
 
 
 def load_days(
@@ -53,7 +55,7 @@ def load_days(
             customers = stage(scd2.apply_feed(customers, deliveries.customers(new), history))
             log.write(tables.replace, customers.select(*CUSTOMER_DIM), "customer_dim", new)
         rentals = deliveries.rentals(some)
-        batch = FactBatch.resolve(rentals, replace(dimensions, customers=customers))
+        batch = FactBatch.resolve(rentals, replace(dimensions, customers=customers), by_day=False)
         facts = batch.facts(carry=())
         report_preview(facts)
         log.write(tables.append, facts, "rentals_fact", some)
@@ -66,13 +68,20 @@ def load_days(
     return counts
 
 
-def take_over(spark: SparkSession, tables: Tables, progress: Progress) -> None:
-    """Log the days that a star copied from a warehouse folder holds already."""
-    finished = progress.loaded.keys() - progress.unfinished
-    for table, days in {"customer_dim": progress.applied, "rentals_fact": finished}.items():
+def copy_star(source: Warehouse, namespace: Namespace, location: str) -> None:
+    """Create the namespace's tables from a folder's, and log the days that those hold already.
+
+    Facts of a day that no daily load completed are refused, as loading it would double them.
+    """
+    spark, progress = source.spark, Progress.of(source)
+    if partial := sorted(set(delivery_days(source.read_loaded_facts())) - set(progress.loaded)):
+        raise ValueError(f"run the daily load for {partial[0]} before copying {source.source}")
+    contents = {name: source.read(name) for name in STAR}
+    create_star_schema(spark, namespace.name, location, contents=contents)
+    for table, days in {"customer_dim": progress.applied, "rentals_fact": progress.loaded}.items():
         if days:
-            rows = tables.read(spark, table).count()
-            _LoadLog(spark, tables).finish(sorted(days), table, rows, rows)
+            rows = contents[table].count()
+            _LoadLog(spark, namespace).finish(sorted(days), table, rows, rows)
 
 
 def _with_logged_days(customers: DataFrame, applied: set[date]) -> DataFrame:

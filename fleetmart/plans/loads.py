@@ -15,12 +15,11 @@ from fleetmart.concurrency import together
 from fleetmart.functions.dates import format_batch_date, resolve_batch_date
 from fleetmart.loading import customers, daily, dimensions, facts, named
 from fleetmart.loading.deliveries import FeedDeliveries, FileDeliveries, read_and_quarantine
-from fleetmart.loading.progress import Progress
 from fleetmart.loading.summary import RevenueSummary
 from fleetmart.operators import profiling
 from fleetmart.operators.joins import lookup, skew_join
 from fleetmart.plans import inputs
-from fleetmart.sources.catalog import Namespace, create_star_schema
+from fleetmart.sources.catalog import Namespace
 from fleetmart.sources.connection import FolderTables
 from fleetmart.sources.customer_csv import read_customers_csv
 from fleetmart.sources.scratch import new_folder
@@ -171,10 +170,8 @@ def warehouse_load_and_report(
     """
     tables = Namespace(namespace or f"trial_{uuid.uuid4().hex}")
     if not tables.holds_star(spark):
-        contents = dict(zip(schemas.STAR, read_tables(spark, data_dir, *schemas.STAR)))
         location = target or new_folder(spark, "catalog")
-        create_star_schema(spark, tables.name, location, contents=contents)
-        named.take_over(spark, tables, Progress.of(Warehouse(spark, data_dir, data_dir)))
+        named.copy_star(Warehouse(spark, data_dir, data_dir), tables, location)
     deliveries = inputs.feeds(spark, data_dir)
     days = [resolve_batch_date(batch_date)] if batch_date else deliveries.days
     named.load_days(spark, tables, deliveries, days)

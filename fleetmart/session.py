@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever every measured partition is below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task that writes only a few partitions, such as current and closed versions, need not sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Batch work wants throughput, not short pauses. This holds only if the JVM starts here.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     # Loads and iterations plan many small queries. These cut the cost of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -112,13 +112,15 @@ class VersionedTable:
         """
         self._write(self._gathered(rows) if gather else rows, notes, keeps=lambda folder: True)
 
-    def replace_partitions(self, rows: DataFrame, values: Sequence, **notes) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, values: Sequence, gather: bool = True, **notes
+    ) -> None:
         """Put the rows in place of the named partitions, even of those for which there are none.
 
         Rows of other partitions are added to those. A plain table that was taken over counts as
         the partition of None.
         """
-        rows = self._gathered(rows) if len(values) > 1 else rows
+        rows = self._gathered(rows) if gather and len(values) != 1 else rows
         replaced = {_NULL_PARTITION if value is None else str(value).lower() for value in values}
 
         def keeps(folder: str) -> bool:
