@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 2**21
 CHUNK_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def with_text_columns(
     docs: DataFrame,
@@ -25,6 +27,7 @@ def with_text_columns(
 
     Only the text travels to Python. Other columns pass through, unless a new one takes their name.
     """
+    limit_batches(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
@@ -41,6 +44,15 @@ def with_text_columns(
     return docs.drop(*schema.names).select("*", derived)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few chunks at a time, unless the session says how many.
+
+    Both sides buffer a whole batch outside the heap, where Spark can neither count nor spill it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+
+
 def chunks(
     texts: pa.Array, size: int = CHUNK_BYTES, rows: int = CHUNK_ROWS
 ) -> Iterator[tuple[slice, pa.Array]]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.llm.batches import boundaries, chunks, cut_bytes, ranges
+from fleetmart.llm.batches import boundaries, chunks, cut_bytes, limit_batches, ranges
 from fleetmart.llm.tokenizing import Encoder, Vocabulary
 
 POOL_TOKENS = 2**23
@@ -46,6 +46,7 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")
+    limit_batches(docs.sparkSession)
     vocabulary = Vocabulary.from_file(tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
