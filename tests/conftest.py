@@ -32,6 +32,13 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture
+def lookups_only(spark):
+    """As if huge, except that small lookup tables may be broadcast."""
+    with settings(spark, AS_IF_HUGE | {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

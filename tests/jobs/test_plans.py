@@ -5,16 +5,10 @@ import re
 import pytest
 
 from fleetmart.plans import inputs, reports, steps
-from tests.support.spark import AS_IF_HUGE, physical_plan, settings
+from tests.support.spark import physical_plan
 from tests.support.tables import march
 
 
-@pytest.fixture
-def many_customers(spark):
-    with settings(spark, AS_IF_HUGE | {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        yield
-
-
 @pytest.mark.parametrize(
     ("job", "column"),
     [
@@ -39,14 +33,14 @@ def test_the_fact_load_shuffles_nothing_while_customers_are_few(spark, sample_di
     assert "EqualTo(is_current,true)" in plan
 
 
-def test_with_many_customers_only_their_salted_join_shuffles(spark, sample_dir, many_customers):
+def test_with_many_customers_only_their_salted_join_shuffles(spark, sample_dir, lookups_only):
     plan = physical_plan(steps.build_fact_batch(spark, sample_dir))
     assert plan.count("BroadcastHashJoin") == 5
     shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)", plan)
     assert shuffles == [("customer_id", "_salt")] * 2
 
 
-def test_the_customer_join_carries_keys_instead_of_texts(spark, sample_dir, many_customers):
+def test_the_customer_join_carries_keys_instead_of_texts(spark, sample_dir, lookups_only):
     plan = physical_plan(steps.build_fact_batch(spark, sample_dir))
     (shuffled,) = [line for line in plan.splitlines() if "SPARK_PARTITION_ID" in line]
     assert "car_key#" in shuffled

@@ -62,7 +62,7 @@ def test_a_table_within_the_broadcast_threshold_gets_no_salt(
     assert ("_salt" in plan, "BroadcastHashJoin" in plan) == (salted, not salted)
 
 
-def test_a_table_of_unknown_size_is_broadcast_once_it_has_been_measured(as_if_huge, rows, table):
+def test_a_table_of_unknown_size_is_broadcast_once_it_has_been_measured(lookups_only, rows, table):
     assert "Broadcast" not in physical_plan(joins.lookup(rows, table, "key"))
     measured = joins.with_known_size(table)
     assert "BroadcastHashJoin" in physical_plan(joins.lookup(rows, measured, "key"))
@@ -80,7 +80,7 @@ def test_outer_joins_that_salting_would_falsify_are_refused(rows, table):
         joins.skew_join(rows, table, "key", "full")
 
 
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, as_if_huge, rows):
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, lookups_only, rows):
     def plan(size: int) -> str:
         return physical_plan(joins.lookup(rows, spark.range(size).toDF("key"), "key"))
 
