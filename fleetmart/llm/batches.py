@@ -1,5 +1,8 @@
 """Running array code on texts inside Spark tasks, a bounded number of bytes at a time."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -38,6 +41,7 @@ def with_text_columns(
                 found = compute(texts)
                 arrays = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_memory()
 
     # A generator keeps Catalyst from repeating the call for a later filter on its results.
     derived = F.inline(F.array(derive(docs[text].cast("string"))))
@@ -53,6 +57,14 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive tasks and would each keep their peak."""
+    gc.collect(1)
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def chunks(
     texts: pa.Array, size: int = CHUNK_BYTES, rows: int = CHUNK_ROWS
 ) -> Iterator[tuple[slice, pa.Array]]:

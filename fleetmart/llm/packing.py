@@ -15,7 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.llm.batches import boundaries, chunks, cut_bytes, limit_batches, ranges
+from fleetmart.llm.batches import (
+    boundaries,
+    chunks,
+    cut_bytes,
+    limit_batches,
+    ranges,
+    release_memory,
+)
 from fleetmart.llm.tokenizing import Encoder, Vocabulary
 
 POOL_TOKENS = 2**23
@@ -50,6 +57,7 @@ def pack_documents(
     vocabulary = Vocabulary.from_file(tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         used = 0
         for pool in _pools(_tokenized(batches, vocabulary, end_id), pool_tokens):
             pieces = [_cut(chunk, window) for chunk in pool]
@@ -60,6 +68,7 @@ def pack_documents(
             ends = np.cumsum([len(part["length"]) for part in pieces])
             for part, own, at in zip(pieces, np.split(sequences, ends), np.split(offsets, ends)):
                 yield pa.record_batch({**part, "sequence_id": first + own, "offset": at})
+        release_memory()
 
     rows = docs.select(docs[id_column].alias("doc"), docs[text].cast("string").alias("text"))
     return (

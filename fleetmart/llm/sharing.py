@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetmart.llm.batches import cut_bytes, run_starts
+from fleetmart.llm.batches import cut_bytes, release_memory, run_starts
 from fleetmart.sizes import shuffle_partitions
 
 HASHES_PER_BUCKET = 500_000
@@ -44,6 +44,7 @@ def count_shared(
         for batch in batches:
             for chunk in holdings(batch):
                 yield _pack(*chunk, buckets)
+        release_memory()
 
     return (
         rows.mapInArrow(pack, "bucket long, hashes binary, owners binary, credited binary")
