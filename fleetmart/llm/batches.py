@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -28,7 +28,8 @@ def with_text_columns(
 ) -> DataFrame:
     """Add the ``columns`` (DDL) that ``compute`` derives from a chunk of texts; null is empty.
 
-    Only the text travels to Python. Other columns pass through, unless a new one takes their name.
+    Only the text travels to Python, made ``decodable``. Other columns pass through, unless a new
+    one takes their name.
     """
     limit_batches(docs.sparkSession)
     schema = StructType.fromDDL(columns)
@@ -44,10 +45,15 @@ def with_text_columns(
         release_memory()
 
     # A generator keeps Catalyst from repeating the call for a later filter on its results.
-    derived = F.inline(F.array(derive(docs[text].cast("string"))))
+    derived = F.inline(F.array(derive(decodable(docs[text]))))
     return docs.drop(*schema.names).select("*", derived)
 
 
+def decodable(text: Column) -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, which Spark carries but Python refuses."""
+    return F.make_valid_utf8(text.cast("string"))
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Have Spark hand texts to Python a few chunks at a time, unless the session says how many.
 

@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.llm.batches import with_text_columns
+from fleetmart.llm.batches import decodable, with_text_columns
 from fleetmart.llm.frames import box, releasing_shuffles, unbox, uniform
 from fleetmart.llm.partenum import PartEnum
 from fleetmart.llm.sharing import count_shared
@@ -93,7 +93,7 @@ class _Join:
     def classify(self, docs: DataFrame, id_column: str, text: str) -> DataFrame:
         """Each row's ``key``, ``n_shingles`` and, unless it is alone, its class's lowest key."""
         key = _row_key(docs, id_column, text)
-        texts = docs.select(key.alias("key"), docs[text].cast("string").alias("text"))
+        texts = docs.select(key.alias("key"), decodable(docs[text]).alias("text"))
         with releasing_shuffles(docs.sparkSession):
             members = stage(self._members(texts))
             distinct = stage(

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmart.llm.batches import as_numpy, chunks, with_text_columns
+from fleetmart.llm.batches import as_numpy, chunks, decodable, with_text_columns
 from fleetmart.llm.frames import uniform
 from fleetmart.operators.joins import lookup
 from fleetmart.sources.scratch import stage
@@ -82,7 +82,7 @@ def fit_language_model(
     what three quarters of its language's training texts of that length reach.
     """
     labelled = docs.select(
-        docs[label].cast("string").alias("lang"), docs[text].cast("string").alias("text")
+        docs[label].cast("string").alias("lang"), decodable(docs[text]).alias("text")
     )
     sample = stage(_sample_per_language(labelled.dropna(subset="lang"), texts_per_language))
     idf = _inverse_document_frequencies(sample)

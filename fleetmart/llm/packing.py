@@ -19,6 +19,7 @@ from fleetmart.llm.batches import (
     boundaries,
     chunks,
     cut_bytes,
+    decodable,
     limit_batches,
     ranges,
     release_memory,
@@ -48,8 +49,9 @@ def pack_documents(
     Sequence ids are unique but not consecutive. A recomputed task gives the same pieces, in
     whatever order it receives its rows.
 
-    A null or empty text is the end token alone. Every row is packed, also if it repeats another or
-    its id is null. Other columns are ignored, and an empty table gives no pieces.
+    A null or empty text is the end token alone, and bytes that are not UTF-8 read as U+FFFD. Every
+    row is packed, also if it repeats another or its id is null. Other columns are ignored, and an
+    empty table gives no pieces.
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")
@@ -70,7 +72,7 @@ def pack_documents(
                 yield pa.record_batch({**part, "sequence_id": first + own, "offset": at})
         release_memory()
 
-    rows = docs.select(docs[id_column].alias("doc"), docs[text].cast("string").alias("text"))
+    rows = docs.select(docs[id_column].alias("doc"), decodable(docs[text]).alias("text"))
     return (
         rows.sortWithinPartitions(F.xxhash64("doc", "text"))
         .withColumn("partition", F.spark_partition_id())

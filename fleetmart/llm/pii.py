@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.llm.batches import run_starts, with_text_columns
+from fleetmart.llm.batches import decodable, run_starts, with_text_columns
 from fleetmart.llm.frames import bounded_sample, uniform
 from fleetmart.llm.pii_patterns import HINT, PATTERN_KINDS, match_patterns
 from fleetmart.llm.pii_tokens import TokenGraph
@@ -38,7 +38,8 @@ class PersonalDataTagger:
         An example has a ``text`` and its true ``spans``, with ``kind``, ``start`` and ``end``. Null
         texts and incomplete spans are ignored. Without examples, the field adds nothing.
         """
-        usable = examples.select("text", "spans").where(F.length("text") <= max_characters)
+        readable = examples.select(decodable(examples["text"]).alias("text"), "spans")
+        usable = readable.where(F.length("text") <= max_characters)
         sample = bounded_sample(usable, sample_texts, uniform("text", "spans")).toArrow()
         texts = sample["text"].combine_chunks().cast(pa.string())
         marked = [

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.llm.batches import with_text_columns
+from fleetmart.llm.batches import decodable, with_text_columns
 from fleetmart.llm.frames import bounded_sample, uniform
 from fleetmart.llm.pii_patterns import REFUTED, luhn_sum, match_patterns
 from fleetmart.llm.spans import SPANS, Span
@@ -44,7 +44,7 @@ def invent_examples(
     What patterns find in those texts is marked too; any real names in them count as ordinary text.
     A small corpus is used several times over, and an empty one gives the inventions alone.
     """
-    texts = docs.select(docs[text].cast("string").alias("text"))
+    texts = docs.select(decodable(docs[text]).alias("text"))
     short = texts.where(F.length("text") <= max_characters)
     carriers = bounded_sample(short, examples, uniform("text")).distinct()
     carriers = stage(carriers.union(docs.sparkSession.sql("SELECT ''")))

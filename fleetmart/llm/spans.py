@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetmart.llm.batches import as_numpy
+from fleetmart.llm.batches import as_numpy, decodable
 
 SPANS = "spans array<struct<kind: string, start: long, end: long, origin: string>>"
 BY_PATTERN = "pattern"
@@ -76,4 +76,4 @@ def redact(text: Column, spans: Column) -> Column:
     def covered(texts: pa.Array, found: pa.Array) -> pa.Array:
         return pa.array(map(cover, texts.to_pylist(), found.to_pylist()), pa.string())
 
-    return covered(text, spans)
+    return covered(decodable(text), spans)
