@@ -5,7 +5,8 @@ without replacement: each document draws an exponential key divided by its quali
 are taken in the order of their keys until their sizes add up to what is missing.
 
 The order is summed in slices, so no source meets in one task. What comes of it is one cut-off key
-per source, against which every document can be judged wherever it lies.
+per source, against which every document can be judged wherever it lies. Only repeated rows that
+lie right on a cut-off have to be counted off one by one.
 """
 
 from collections.abc import Sequence
@@ -41,28 +42,19 @@ def mix_sources(
 
     A null source is a source of its own, and one without a positive weight gets nothing. Null and
     negative sizes are 0, and such documents get no copies. Documents of null or no quality are
-    drawn last. Rows that agree in source, id and quality draw one key and count as one document
-    of their total size. Other columns pass through. The same seed gives the same mix.
+    drawn last. A row without an id draws by its size and quality. Repeated rows draw the same key
+    and are taken one by one. Other columns pass through. The same seed gives the same mix.
     """
-    boxed = box(
-        docs,
-        source=_null_safe(docs[source]),
-        size=F.greatest(size.cast("long"), F.lit(0)),
-        key=-F.log(uniform(docs[id_column], F.lit(seed)))
-        / F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY)),
-    )
-    draws = stage(boxed.groupBy("source", "key").agg(F.sum("size").alias("size")))
+    doc_id, size = docs[id_column], F.greatest(size.cast("long"), F.lit(0))
+    quality = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY))
+    lot = uniform(doc_id, F.lit(seed), F.when(doc_id.isNull(), F.struct(size, quality)))
+    boxed = box(docs, source=_null_safe(docs[source]), size=size, key=-F.log(lot) / quality)
+    draws = stage(boxed.groupBy("source", "key", "size").agg(F.sum("size").alias("sizes")))
     targets = _targets(draws, weights, budget_share, max_epochs)
-    cutoffs = (
-        lookup(running_totals(draws, ["source"], ["key"], ["size"]), targets, "source")
-        .where("cumulative_size - size / 2 < target - epochs * source_size")
-        .groupBy("source")
-        .agg(F.max("key").alias("cutoff"))
-    )
-    plan = stage(targets.join(cutoffs, "source", "left"))
-    copies = F.expr("if(size > 0, epochs + if(key <= cutoff, 1, 0), 0)")
+    plan = stage(targets.join(_cutoffs(draws, targets), "source", "left"))
+    copies = F.expr("if(size > 0, epochs + if(sampled, 1, 0), 0)")
     return unbox(
-        lookup(boxed, plan, "source", "left"),
+        _with_sampled(boxed, plan),
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
@@ -101,6 +93,35 @@ def _null_safe(source: Column) -> Column:
     return F.struct(source.cast("string").alias("name"))
 
 
+def _cutoffs(draws: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each source's ``cutoff``: the last draw of which a row is taken, and the room left for it."""
+    room = F.expr("target - epochs * source_size - (cumulative_sizes - sizes)")
+    return (
+        lookup(running_totals(draws, ["source"], ["key", "size"], ["sizes"]), targets, "source")
+        .withColumn("room", room)
+        .where("size / 2 < room")
+        .groupBy("source")
+        .agg(F.max(F.struct("key", "size", "sizes", "room")).alias("cutoff"))
+    )
+
+
+def _with_sampled(boxed: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows with their source's plan, and whether they are ``sampled`` after its epochs."""
+    drawn, cutoff = F.struct("key", "size"), F.struct("cutoff.key", "cutoff.size")
+    judged = lookup(boxed, plan, "source", "left").withColumn("sampled", drawn <= cutoff)
+    overflows = F.expr("cutoff.sizes - cutoff.size / 2 >= cutoff.room")
+    if plan.where(overflows).isEmpty():
+        return judged
+    is_tied = drawn.eqNullSafe(cutoff) & overflows
+    # The serial number lets any number of identical rows be spread over ranges.
+    tied = stage(judged.where(is_tied).withColumn("serial", F.monotonically_increasing_id()))
+    order = [F.xxhash64(F.col("row").cast("string")), "serial"]
+    counted = running_totals(tied, ["source"], order, ["size"]).withColumn(
+        "sampled", F.expr("cumulative_size - size / 2 < cutoff.room")
+    )
+    return judged.where(~is_tied).unionByName(counted.select(judged.columns))
+
+
 def _targets(
     draws: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int
 ) -> DataFrame:
@@ -116,7 +137,7 @@ def _targets(
     )
     sources = stage(
         draws.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(F.sum("sizes").alias("source_size"))
         .join(summed, "source", "left")
         .withColumn("cap", F.col("source_size") * max_epochs)
     )

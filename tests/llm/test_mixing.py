@@ -86,6 +86,28 @@ def test_odd_rows(spark):
     assert found == Counter([(1, 50.0, 2)] * 2 + singles)
 
 
+def test_repeated_rows_are_taken_one_by_one(spark, as_if_huge):
+    repeated = [(7, "copies", 10, 0.5)] * 300 + [(None, None, 4, 0.5)] * 250
+    rows = repeated + [(i, "plain", 10, 0.5) for i in range(100)]
+    found = mixed(spark, rows, [("copies", 1.0), (None, 1.5), ("plain", 1.5)]).collect()
+    assert_clashes_kept(found)
+    # Of 5,000 words, the targets are 1,250, 1,875 and 1,875.
+    assert Counter((row.source, row.copies) for row in found) == {
+        ("copies", 0): 175,
+        ("copies", 1): 125,
+        (None, 1): 31,
+        (None, 2): 219,
+        ("plain", 1): 13,
+        ("plain", 2): 87,
+    }
+
+
+def test_rows_without_an_id_are_drawn_by_chance_too(spark):
+    rows = [(None, "only", 1, 0.5 + i / 10_000) for i in range(400)]
+    taken = mixing.repeat_copies(mixed(spark, rows, budget_share=0.5)).collect()
+    assert len(taken) == 200 and 70 < sum(row.grade < 0.52 for row in taken) < 130
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mixed(spark, []).isEmpty()
 
