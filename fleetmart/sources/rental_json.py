@@ -1,7 +1,7 @@
 """Rental files: one JSON array of nested records each."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -31,41 +31,66 @@ def parse_rental_files(files: DataFrame) -> DataFrame:
 
     The declared schema takes every value as text, and numbers are converted afterwards. A bad
     value therefore becomes null by itself, without taking its record or its file along.
+
+    Spark reports a value in place of an object as it does a syntax error. To tell them apart, a
+    file that fails is parsed again with its objects as text. All other files are parsed once.
     """
-    top_level = dict.fromkeys(_PARENTS.get(field, field) for field in RENTAL_FIELDS)
-    objects = {
-        parent: F.from_json(parent, _text_struct(fields), STRICT_JSON)
-        for parent, fields in RENTAL_OBJECTS.items()
-    }
+    top_level = dict.fromkeys((_PARENTS.get(field, field) for field in RENTAL_FIELDS), "string")
+    objects = {key: _struct(dict.fromkeys(own, "string")) for key, own in RENTAL_OBJECTS.items()}
+
+    def with_objects(record: Column) -> Column:
+        parsed = {key: F.from_json(record[key], kind, STRICT_JSON) for key, kind in objects.items()}
+        return F.struct(*[parsed.get(key, record[key]).alias(key) for key in top_level])
+
+    records = F.coalesce(
+        _records(_struct(top_level | objects)),
+        F.transform(_records(_struct(top_level)), with_objects),
+    )
     return (
-        with_records(files, _text_struct(top_level))
+        _in_place_of_content(files, records)
         .withColumn("record", F.explode(F.coalesce("records", F.array(F.lit(None)))))
         .selectExpr("file_name", "batch_date", "record IS NULL AS corrupt", "record.*", "content")
-        .withColumns(objects)
         .select("file_name", "batch_date", "corrupt", *map(_typed, RENTAL_FIELDS), "content")
     )
 
 
 def with_records(files: DataFrame, record_type: str) -> DataFrame:
-    """Move ``content`` into ``records`` if it is one complete JSON array of objects.
+    """Move ``content`` into ``records`` if it is one complete JSON array of objects."""
+    return _in_place_of_content(files, _records(record_type))
+
+
+def _in_place_of_content(files: DataFrame, records: Column) -> DataFrame:
+    parsed = files.withColumn("records", records)
+    return parsed.withColumn("content", F.when(F.isnull("records"), F.col("content")))
+
+
+def _records(record_type: str) -> Column:
+    """The records in ``content``, or null unless it is exactly one array of such records.
 
     On its own, Spark takes a lone object for an array and stops reading at the closing bracket.
     So the content is parsed as the first of two items in an envelope. The second is a random seal,
-    which content can neither forge nor leave in its place if it closes the envelope early.
+    which content can neither forge nor leave in its place if it closes the envelope early. Spark
+    also reads on after some syntax errors, which show only in its column for corrupt records.
     """
-    seal = uuid.uuid4().hex
-    enveloped = F.concat(F.lit("["), "content", F.lit(f', [{{"rental_id": "{seal}"}}]]'))
-    schema = f"array<array<{record_type}>>"
-    parsed = files.withColumn("envelope", F.from_json(enveloped, schema, STRICT_JSON))
-    records = F.get("envelope", 0)
-    is_sealed = F.get(F.get("envelope", 1), 0)["rental_id"] == seal
-    sound = is_sealed & F.forall(records, lambda record: record.isNotNull())
-    checked = parsed.withColumn("records", F.when(sound, records)).drop("envelope")
-    return checked.withColumn("content", F.when(F.isnull("records"), F.col("content")))
-
-
-def _text_struct(fields: Iterable[str]) -> str:
-    return "struct<" + ", ".join(f"{field}: string" for field in fields) + ">"
+    seal = f"seal_{uuid.uuid4().hex}"
+    opening, closing = f'{{"{seal}": [', f', [{{"rental_id": "{seal}"}}]]}}'
+    envelope = F.from_json(
+        F.concat(F.lit(opening), "content", F.lit(closing)),
+        _struct({seal: f"array<array<{record_type}>>", "flawed": "string"}),
+        STRICT_JSON | {"columnNameOfCorruptRecord": "flawed"},
+    )
+
+    def if_sound(parsed: Column) -> Column:
+        records, after = F.get(parsed[seal], 0), F.get(parsed[seal], 1)
+        is_intact = parsed["flawed"].isNull() & (F.get(after, 0)["rental_id"] == seal)
+        return F.when(is_intact & F.forall(records, lambda record: record.isNotNull()), records)
+
+    # As the argument of a function, the envelope is parsed once however often it is looked at.
+    return F.transform(F.array(envelope), if_sound)[0]
+
+
+def _struct(types: Mapping[str, str]) -> str:
+    return "struct<" + ", ".join(f"{field}: {kind}" for field, kind in types.items()) + ">"
 
 
 def _typed(field: str) -> Column:

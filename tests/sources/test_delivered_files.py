@@ -71,6 +71,27 @@ def test_anything_but_one_array_of_objects_is_one_corrupt_row(spark):
     assert [row[2:] for row in rows] == [(True, *[None] * 11, content) for content in broken]
 
 
+def test_a_file_with_one_slip_is_corrupt_exactly_if_a_strict_parser_refuses_it(spark):
+    record = {"rental_id": "R", "car": {"make": "Aro", "year": 2020}, "x": [{}], "amount": 1.5}
+    whole = json.dumps([record, record])
+    slips = {
+        whole[:at] + sign + whole[at + dropped :]
+        for at in range(len(whole))
+        for sign in ["", *'{}[],:"\\x0\n', "\\q", "\t"]
+        for dropped in (0, 1)
+    }
+
+    def is_sound(content: str) -> bool:
+        try:
+            records = json.loads(content)
+        except ValueError:
+            return False
+        return isinstance(records, list) and all(isinstance(each, dict) for each in records)
+
+    corrupt = parse_rental_files(uploads(spark, *slips)).where("corrupt").collect()
+    assert {row.content for row in corrupt} == {slip for slip in slips if not is_sound(slip)}
+
+
 def test_a_bad_number_becomes_null_and_spares_the_rest_of_its_record(spark):
     cases = {
         "7": (7, 7.0),
@@ -95,6 +116,16 @@ def test_a_bad_number_becomes_null_and_spares_the_rest_of_its_record(spark):
     assert all((row.year, row.make, row.rental_id) == (row.quantity, "Aro", "R") for row in rows)
 
 
+def test_a_value_in_place_of_an_object_spares_the_rest_of_its_file(spark):
+    cars = [7, "Aro", "", [], [[1]], True, None, {"make": "Aro"}]
+    records = [{"car": car, "rental_period": {"end_date": "x"}, "quantity": 2} for car in cars]
+    rows = parse_rental_files(uploads(spark, json.dumps(records)))
+    assert_same_rows(
+        rows.select("corrupt", "make", "end_date", "quantity"),
+        [(False, None, "x", 2)] * 7 + [(False, "Aro", "x", 2)],
+    )
+
+
 def test_shapes_tell_types_as_written_and_count_a_record_once(spark):
     record = {"a": "{}", "b": {"c": "1", "d": {"deep": 1}}, "b.c": "true", "": None, 'q"\\': [{}]}
     content = json.dumps([record, {"a": -1.5, "b": {}}, {"a": False}])
