@@ -24,8 +24,9 @@ from fleetmart.llm.frames import bounded_sample, uniform
 from fleetmart.sizes import shuffle_partitions
 from fleetmart.sources.scratch import stage
 
+# A shard travels once per block and a block once per shard, which costs least at equal sizes.
 SHARD_VECTORS = 8192
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 8192
 
 _VECTORS_PER_PRODUCT = 1024
 _LEAST_RERANKED_PER_NEIGHBOUR = 10
@@ -187,8 +188,11 @@ def _rerank(
 
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
+    """The distinct rows that take part. Floats travel as such and are widened to be scored."""
+    given = rows.select(rows[vector]).dtypes[0][1]
+    stored = given if given == "array<float>" else "array<double>"
     return (
-        rows.select(rows[id_column].cast("long"), rows[vector].cast("array<double>"))
+        rows.select(rows[id_column].cast("long"), rows[vector].cast(stored))
         .toDF("id", "vector")
         .where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")
         .where("exists(vector, x -> x != 0)")
