@@ -7,7 +7,7 @@ Packing is as good in a pool of thousands of documents as in the whole corpus. S
 what it reads, one bounded pool at a time, and neither text nor tokens are ever shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -62,14 +62,7 @@ def pack_documents(
         release_memory()
         used = 0
         for pool in _pools(_tokenized(batches, vocabulary, end_id), pool_tokens):
-            pieces = [_cut(chunk, window) for chunk in pool]
-            lengths = np.concatenate([part["length"] for part in pieces])
-            sequences, offsets = best_fit_decreasing(lengths, window)
-            first = pool[0].partition * _SEQUENCES_PER_PARTITION + used
-            used += sequences.max() + 1
-            ends = np.cumsum([len(part["length"]) for part in pieces])
-            for part, own, at in zip(pieces, np.split(sequences, ends), np.split(offsets, ends)):
-                yield pa.record_batch({**part, "sequence_id": first + own, "offset": at})
+            used += yield from _placed(pool, window, used)
         release_memory()
 
     rows = docs.select(docs[id_column].alias("doc"), decodable(docs[text]).alias("text"))
@@ -165,17 +158,31 @@ def _tokenized(
 
 
 def _pools(tokenized: Iterable[_Chunk], pool_tokens: int) -> Iterator[list[_Chunk]]:
+    """Each pool is emptied before the next is filled, so that a task never holds two."""
     pool, tokens = [], 0
     for chunk in tokenized:
         pool.append(chunk)
         tokens += len(chunk.ids)
         if tokens >= pool_tokens:
             yield pool
-            pool, tokens = [], 0
+            pool.clear()
+            tokens = 0
     if pool:
         yield pool
 
 
+def _placed(pool: list[_Chunk], window: int, used: int) -> Generator[pa.RecordBatch, None, int]:
+    """Yield the pool's pieces in sequences after those ``used``, and return how many they fill."""
+    pieces = [_cut(chunk, window) for chunk in pool]
+    lengths = [part["length"] for part in pieces]
+    sequences, offsets = best_fit_decreasing(np.concatenate(lengths), window)
+    first = pool[0].partition * _SEQUENCES_PER_PARTITION + used
+    ends = np.cumsum(list(map(len, lengths)))
+    for part, own, at in zip(pieces, np.split(sequences, ends), np.split(offsets, ends)):
+        yield pa.record_batch({**part, "sequence_id": first + own, "offset": at})
+    return sequences.max() + 1
+
+
 def _cut(chunk: _Chunk, window: int) -> dict:
     """The documents as full windows and a rest."""
     counts = -(-chunk.sizes // window)
