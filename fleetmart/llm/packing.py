@@ -59,7 +59,6 @@ def pack_documents(
     vocabulary = Vocabulary.from_file(tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
         used = 0
         for pool in _pools(_tokenized(batches, vocabulary, end_id), pool_tokens):
             used += yield from _placed(pool, window, used)
@@ -150,6 +149,7 @@ def _tokenized(
     encoder = None
     for batch in batches:
         encoder = encoder or Encoder(vocabulary)
+        release_memory()
         for run, texts in chunks(batch["text"]):
             ids, sizes = encoder.encode(texts)
             ended = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4", copy=False)

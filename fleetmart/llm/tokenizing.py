@@ -7,8 +7,8 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -49,6 +49,7 @@ class Encoder:
 
     A byte-level tokenizer never merges across the start of a word, and most words recur. So texts
     are cut there, and each distinct segment is encoded once. Other tokenizers get whole texts.
+    Known segments are kept in an Arrow table, which is several times smaller than a dictionary.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -57,7 +58,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = vocabulary.token_bytes
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"segment": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of non-null texts, end to end, and how many each text has."""
@@ -68,31 +69,37 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = cut_bytes(data, cuts, pa.binary()).dictionary_encode()
-        encoded = pa.array(self._look_up(segments.dictionary), pa.binary())
-        ids, id_bounds = utf8_bytes(encoded.take(segments.indices))
+        ids, id_bounds = utf8_bytes(self._look_up(segments.dictionary).take(segments.indices))
         return ids.view(np.uint32), np.diff(id_bounds[np.searchsorted(cuts, bounds)]) // 4
 
-    def _look_up(self, segments: pa.Array) -> np.ndarray:
-        """The ids of each segment, as bytes."""
-        if len(self._known) > REMEMBERED_SEGMENTS:
-            self._known.clear()
-        texts = as_numpy(segments)
-        found = np.fromiter(map(self._known.get, texts), object, len(texts))
-        is_new = pd.isna(found)
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        """The ids of each of these distinct segments, as bytes."""
+        places = pc.index_in(self._known["segment"], segments)
+        recalled, places = self._known.filter(places.is_valid()), as_numpy(places.drop_null())
+        missing = np.delete(np.arange(len(segments)), places)
+        new = segments.take(missing)
+        learned = pa.table({"segment": new, "ids": self._encode_segments(new)})
+
+        kept = recalled if len(self._known) > REMEMBERED_SEGMENTS else self._known
+        is_short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)
+        self._known = pa.concat_tables([kept, learned.filter(is_short)])
+        found = pa.concat_tables([recalled, learned])["ids"].combine_chunks()
+        return found.take(np.argsort(np.concatenate([places, missing])))
+
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        texts, found = as_numpy(segments), np.empty(len(segments), object)
         data, bounds = utf8_bytes(segments)
         starts, sizes = bounds[:-1], np.diff(bounds)
         is_word = (data[starts] == ord(" ")) & _OPENS_WORD[data[starts + (sizes > 1)]]
         is_word &= self._token_bytes is not None
 
-        words = np.flatnonzero(is_new & is_word)
+        words = np.flatnonzero(is_word)
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             found[some] = self._encode_words(texts[some], sizes[some])
-        for other in np.flatnonzero(is_new & ~is_word):
+        for other in np.flatnonzero(~is_word):
             found[other] = self._ids(texts[other]).tobytes()
-        is_new &= sizes <= _LONGEST_REMEMBERED
-        self._known.update(zip(texts[is_new], found[is_new]))
-        return found
+        return pa.array(found, pa.binary())
 
     def _encode_words(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Encode words with leading spaces in one call, and part their ids by the bytes spelt."""

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fleetmart.llm import jobs
+from fleetmart.llm import jobs, tokenizing
 from fleetmart.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from fleetmart.llm.tokenizing import Encoder, Vocabulary
 from tests.llm.support import prose, sample_rows, texts_frame, with_clashes
@@ -44,6 +44,19 @@ def test_encoding_by_segments_gives_the_ids_of_whole_texts(name):
     assert [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])] == plain_ids(path, texts)
 
 
+@pytest.mark.parametrize("remembered", [0, 300, tokenizing.REMEMBERED_SEGMENTS])
+def test_what_an_encoder_remembers_or_forgets_changes_no_id(monkeypatch, remembered):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_SEGMENTS", remembered)
+    draw, path = random.Random(2), jobs.default_tokenizer()
+    calls = [[prose(draw, 200), "".join(draw.choices(FRAGMENTS, k=90)), "x" * 99] for _ in range(6)]
+    calls = [[""], *calls, calls[-1], ["", ""], ["known"], ["known"], calls[0]]
+    encoder, found = Encoder(Vocabulary.from_file(path)), []
+    for texts in calls:
+        ids, sizes = encoder.encode(pa.array(texts))
+        found += [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == plain_ids(path, [text for texts in calls for text in texts])
+
+
 @given(st.integers(1, 40), st.lists(st.integers(0, 1000), max_size=60))
 @settings(deadline=None)
 def test_the_tree_finds_the_tightest_fit(window, seeds):
