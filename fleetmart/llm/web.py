@@ -37,10 +37,20 @@ def url_host(url: Column) -> Column:
 
 
 def url_segments(url: Column) -> Column:
-    """The percent-decoded segments of the path, without empty ones and ``.``."""
+    """The percent-decoded segments of the path, without empty ones and ``.``.
+
+    A ``..`` takes away the segment before it, so that a URL is judged by where it leads.
+    """
+
+    def follow(above: Column, segment: Column) -> Column:
+        parent = F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(above, segment))
+
     path = F.rtrim(F.regexp_extract(url, _URL, 2))
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+    segments = F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+    resolved = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    return F.when(F.array_contains(segments, ".."), resolved).otherwise(segments)
 
 
 def visible_text(html: Column) -> Column:

@@ -62,6 +62,10 @@ def test_a_capture_meets_the_most_specific_entry_active_when_it_was_fetched(spar
         ("https://notbad.example/", 12): False,
         ("bad.example/ok/page", 14): True,
         ("bad.example/./%6Fk/page", 15): False,
+        ("bad.example/ok/../page", 15): True,
+        ("bad.example/ok/a/%2E%2e/../page", 15): True,
+        ("bad.example/../../a/../ok/page", 15): False,
+        ("bad.example/ok/.../page", 15): False,
         ("bad.example/okay/100%", 15): True,
         ("http://[::1]:80/", 1): True,
         ("http://" + "a." * 5000 + "bad.example" + "/b" * 5000, 12): True,
