@@ -4,7 +4,7 @@ Every report counts repeated facts each time and keeps zero and negative totals.
 by their integer keys first, so that names and dates are joined to sums rather than to facts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,27 +106,30 @@ def cube(
 
     ``level`` adds 4, 2 and 1 for those left out, which tells subtotals from null names.
 
-    Facts are summed per cell and customer first. Each customer's cells, no more than the fixed
-    dimensions allow, are then gathered, so the eight levels arise in the task without a shuffle.
+    Facts are summed per cell and customer first. At each level a customer is counted in only the
+    first of their cells in a group, so the counts add up and all subtotals follow from the cells.
     """
     columns = ("pickup_location_key", "car_key", "start_date_key", "total_rental_amount")
     rentals = star.with_customer_id(facts, customer_dim, *columns, how="left")
     rentals = star.with_location_name(star.with_car(rentals, cars), locations)
     bits = {"location_name": 4, "make": 2, "start_year": 1}
     sums = [F.sum(name).alias(name) for name in ("rental_count", "total_revenue")]
-    return (
+    cells = (
         star.with_date(rentals, calendar)
         .withColumnRenamed("pickup_location", "location_name")
         .withColumn("start_year", F.year("start_date"))
         .groupBy("customer_id", *bits)
         .agg(F.expr("count(*) rental_count"), F.expr("sum(total_rental_amount) total_revenue"))
-        .repartition("customer_id")
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+    )
+    counts = [F.count_if(f"first_{level}") for level in range(sum(bits.values()) + 1)]
+    return (
+        _with_first_cells(cells, bits)
+        .groupBy(*bits)
+        .agg(*sums, F.array(*counts).alias("counts"))
+        .select("*", F.posexplode("counts").alias("level", "customers"))
         .withColumns({c: F.expr(f"if(level & {bit} = 0, {c}, NULL)") for c, bit in bits.items()})
-        .groupBy("customer_id", "level", *bits)
-        .agg(*sums)
         .groupBy("level", *bits)
-        .agg(*sums, F.count("customer_id").alias("customers"))
+        .agg(*sums, F.sum("customers").alias("customers"))
     )
 
 
@@ -237,6 +240,26 @@ def revenue_cents() -> Column:
     return F.sum(cents(F.col("total_rental_amount"))).alias("revenue_cents")
 
 
+def _with_first_cells(cells: DataFrame, bits: Mapping[str, int]) -> DataFrame:
+    """Add ``first_<level>``: whether a cell is a known customer's first in its group of that level.
+
+    Every subset of three columns leads one of their rotations, so three sorts serve eight levels.
+    A window holds one customer's cells, no more than the fixed dimensions allow.
+    """
+    names, is_known = list(bits), F.isnotnull("customer_id")
+    for turn in range(len(names)):
+        order = names[turn:] + names[:turn]
+        window = Window.partitionBy("customer_id").orderBy(*order)
+        is_first, level = F.lag("customer_id").over(window).isNull(), sum(bits.values())
+        marks = {f"first_{level}": is_known & is_first}
+        for name in order:
+            is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(window))
+            level -= bits[name]
+            marks[f"first_{level}"] = is_known & is_first
+        cells = cells.withColumns(marks)
+    return cells
+
+
 def _totals(facts: DataFrame, *keys: str) -> DataFrame:
     return facts.groupBy(*keys).agg(
         F.count("*").alias("rental_count"), F.sum("total_rental_amount").alias("total_revenue")
