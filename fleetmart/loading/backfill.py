@@ -1,9 +1,12 @@
 """Loading a missed day after later ones are in."""
 
+from collections.abc import Mapping, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetmart.functions.dates import parse_batch_date
+from fleetmart.functions.dates import is_one_of_days, parse_batch_date
 from fleetmart.loading import daily, lookups
 from fleetmart.loading.customers import CUSTOMER_HISTORY
 from fleetmart.loading.deliveries import Deliveries, delivery_days
@@ -13,6 +16,7 @@ from fleetmart.loading.rentals import complete_rentals
 from fleetmart.operators import scd2
 from fleetmart.operators.joins import skew_join
 from fleetmart.operators.keys import assign_surrogate_keys
+from fleetmart.operators.profiling import union_all
 from fleetmart.schemas import CUSTOMER_FIELDS
 from fleetmart.sources.scratch import scratch_scope, stage
 from fleetmart.sources.warehouse import Warehouse
@@ -54,32 +58,54 @@ def backfill_day(warehouse: Warehouse, deliveries: Deliveries, missed: str) -> l
             history = stage(scd2.apply_feed(history, feed, CUSTOMER_HISTORY))
         redone = _with_stored_keys(history.where(is_redone), stored.where(is_redone), stored)
         rebuilt = history.where(~is_redone).unionByName(redone)
-        warehouse.table("customer_dim").replace(rebuilt, **progress.after_customers(days))
+        notes = progress.after_customers(days)
+        warehouse.table("customer_dim").replace(rebuilt, gather=False, **notes)
     return daily.load_days(warehouse, deliveries, days)
 
 
 def changed_records(
-    rentals_before: DataFrame, before: Dimensions, rentals_after: DataFrame, after: Dimensions
+    rentals: DataFrame, before: Dimensions, after: Dimensions, added: Sequence[date]
 ) -> DataFrame:
-    """The records whose number of facts, or whose latest customer version, differs."""
-    record = ["record_no", "batch_date", "rental_id"]
-
-    def loaded(rentals: DataFrame, dimensions: Dimensions, state: str) -> DataFrame:
-        keyed = lookups.with_keys(complete_rentals(rentals), dimensions, record, "inner")
-        versions = dimensions.customers.select("customer_key", "effective_date")
-        dated = skew_join(keyed.select(*record, "customer_key"), versions, "customer_key")
-        return dated.withColumn("state", F.lit(state))
+    """The records whose number of facts, or whose latest customer version, differs.
 
-    starts = {s: F.when(F.col("state") == s, F.col("effective_date")) for s in ("before", "after")}
+    Both dimensions are read for the days of the rentals, of which the ``added`` ones had no facts
+    before. A record is shuffled once, to meet its customer's versions of both states together.
+    """
+    record, states = ["record_no", "batch_date", "rental_id"], {"before": before, "after": after}
+    rows = complete_rentals(rentals)
+    for state, dimensions in states.items():
+        rows = lookups.with_match_counts(rows, dimensions).select(
+            *rows.columns, lookups.fact_count(lookups.SMALL_ROLES).alias(f"each_{state}")
+        )
+    each_before = F.when(is_one_of_days("batch_date", added), 0).otherwise(F.col("each_before"))
+    rows = rows.select(*record, "customer_id", each_before.alias("each_before"), "each_after")
+    rows = skew_join(rows, _versions_by_customer(states), "customer_id", keys_like=rentals)
+    in_time = scd2.was_current_after("batch_date", "version.")
+    for state in states:
+        met = F.expr(f"filter({state}, version -> each_{state} > 0 AND {in_time})")
+        facts, latest = F.col(f"each_{state}") * F.size(met), F.array_max(met["effective_date"])
+        rows = rows.withColumns({f"facts_{state}": facts, f"version_{state}": latest})
     return (
-        loaded(rentals_before, before, "before")
-        .union(loaded(rentals_after, after, "after"))
+        rows.where("facts_before != facts_after OR NOT version_before <=> version_after")
         .groupBy(*record)
         .agg(
-            *[F.count(start).alias(f"facts_{state}") for state, start in starts.items()],
-            *[F.max(start).alias(f"version_{state}") for state, start in starts.items()],
+            *[F.sum(f"facts_{state}").alias(f"facts_{state}") for state in states],
+            *[F.max(f"version_{state}").alias(f"version_{state}") for state in states],
         )
-        .where("facts_before != facts_after OR NOT version_before <=> version_after")
+    )
+
+
+def _versions_by_customer(states: Mapping[str, Dimensions]) -> DataFrame:
+    """Per customer and state, a list of just the versions that rentals of its days can meet."""
+    version = F.struct("effective_date", "is_current", *scd2.LOAD_COLUMNS).alias("version")
+    versions = union_all(
+        scd2.current_since(dimensions.customers, min(dimensions.days))
+        .dropna(subset="customer_key")
+        .select("customer_id", F.lit(state).alias("state"), version)
+        for state, dimensions in states.items()
+    )
+    return versions.groupBy("customer_id").agg(
+        *[F.expr(f"collect_list(if(state = '{s}', version, NULL))").alias(s) for s in states]
     )
 
 

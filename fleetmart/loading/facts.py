@@ -16,6 +16,7 @@ from fleetmart.operators.joins import lookup, with_known_size
 from fleetmart.operators.profiling import row_counts
 from fleetmart.operators.scd2 import current_versions
 from fleetmart.schemas import RENTALS_FACT
+from fleetmart.sizes import is_auto_broadcast
 from fleetmart.sources.connection import Tables
 from fleetmart.sources.scratch import stage
 
@@ -56,7 +57,8 @@ class FactBatch:
     def resolve(cls, rentals: DataFrame, dimensions: Dimensions, by_day: bool) -> "FactBatch":
         """Look up flat rentals. The result lives in the current scratch folder.
 
-        ``by_day`` gathers each day's rows, for a target that has a folder per day.
+        ``by_day`` keeps each day's rows together, for a target that has a folder per day. Rentals
+        are shuffled once at most: if it takes that to meet the customers, each task sorts its own.
         """
         # Only rentals with both dates in the calendar become facts, so no strict parsing is needed.
         days = F.expr("datediff(try_cast(end_date AS date), try_cast(start_date AS date))")
@@ -65,7 +67,11 @@ class FactBatch:
         def look_up() -> DataFrame:
             keyed = lookups.with_keys(timed, dimensions, ["batch_date", *_FACT_INPUTS])
             narrow = keyed.drop("customer_id")
-            return stage(narrow.hint("rebalance", "batch_date") if by_day else narrow)
+            if not by_day:
+                return stage(narrow)
+            if is_auto_broadcast(dimensions.candidates(lookups.CUSTOMER)):
+                return stage(narrow.hint("rebalance", "batch_date"))
+            return stage(narrow.sortWithinPartitions("batch_date"))
 
         resolved, delivered = together(
             rentals.sparkSession, look_up, lambda: _delivered_counts(rentals, dimensions).collect()

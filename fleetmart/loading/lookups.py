@@ -87,8 +87,7 @@ class Dimensions:
             )
         if not self.days:
             return scd2.current_versions(self.customers).select("customer_id", role.key)
-        versions = scd2.with_load_columns(self.customers)
-        recent = versions.where(f"is_current OR closed_on > DATE '{min(self.days)}'")
+        recent = scd2.current_since(self.customers, min(self.days))
         return recent.select("customer_id", role.key, "is_current", *scd2.LOAD_COLUMNS)
 
     def match_counts(self, role: Role) -> DataFrame:

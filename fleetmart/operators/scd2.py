@@ -8,6 +8,7 @@ A feed has the id, the tracked columns, ``batch_date`` and ``record_no``, which
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,9 +133,18 @@ def current_versions(dimension: DataFrame) -> DataFrame:
     return dimension.where(F.col("is_current"))
 
 
-def was_current_after(day: str) -> str:
-    """SQL for whether a version was current after the deliveries through ``day``, an expression."""
-    return f"(opened_on IS NULL OR opened_on <= {day}) AND (is_current OR closed_on > {day})"
+def current_since(dimension: DataFrame, day: date) -> DataFrame:
+    """The versions that were current after the deliveries of that day or of any later one."""
+    return with_load_columns(dimension).where(f"is_current OR closed_on > DATE '{day}'")
+
+
+def was_current_after(day: str, prefix: str = "") -> str:
+    """SQL for whether a version was current after the deliveries through ``day``, an expression.
+
+    The ``prefix`` goes before the version's columns, for one that is held in a struct.
+    """
+    opened, closed, current = (f"{prefix}{name}" for name in (*LOAD_COLUMNS, "is_current"))
+    return f"({opened} IS NULL OR {opened} <= {day}) AND ({current} OR {closed} > {day})"
 
 
 def with_load_columns(dimension: DataFrame) -> DataFrame:
@@ -155,13 +165,11 @@ def _ended(versions: DataFrame, counted: DataFrame, history: History) -> DataFra
 
 def _not_stored(dimension: DataFrame, counted: DataFrame, history: History) -> DataFrame:
     """The counted rows, less an id's first one if a current version equals it."""
-    values = F.struct(*history.tracked).alias("values")
-    stored = (
-        prefilter(current_versions(dimension), counted, history.business_id)
-        .select(history.business_id, values, F.col("is_current").alias("is_first"))
-        .distinct()
-    )
-    return counted.select("*", values).join(stored, stored.columns, "left_anti").drop("values")
+    values = F.struct(history.business_id, *history.tracked)
+    current = prefilter(current_versions(dimension), counted, history.business_id)
+    stored = current.select(values.alias("stored")).distinct()
+    first = counted.where("is_first").join(stored, values == F.col("stored"), "left_anti")
+    return first.union(counted.where("NOT is_first"))
 
 
 def _extremes(rows: DataFrame, history: History) -> DataFrame:

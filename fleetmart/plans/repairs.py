@@ -57,9 +57,8 @@ def backfill_missed_day(
     days = sorted({day, *(later for later in deliveries.days if later > day)})
     before = Dimensions.read(warehouse.read, days)
     backfill.backfill_day(warehouse, deliveries, missed)
-    rentals = deliveries.rentals(days)
-    earlier = rentals if day in loaded else deliveries.rentals(days[1:])
-    return backfill.changed_records(earlier, before, rentals, Dimensions.read(warehouse.read, days))
+    after, added = Dimensions.read(warehouse.read, days), [] if day in loaded else [day]
+    return backfill.changed_records(deliveries.rentals(days), before, after, added)
 
 
 def repair_orphan_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

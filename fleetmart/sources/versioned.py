@@ -100,9 +100,9 @@ class VersionedTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return rows
 
-    def replace(self, rows: DataFrame, **notes) -> None:
+    def replace(self, rows: DataFrame, gather: bool = True, **notes) -> None:
         """Make the rows the whole table. They may be computed from the table itself."""
-        rows = self._gathered(rows) if len(self.partitions()) > 1 else rows
+        rows = self._gathered(rows) if gather and len(self.partitions()) > 1 else rows
         self._write(rows, notes, keeps=lambda folder: False)
 
     def append(self, rows: DataFrame, gather: bool = True, **notes) -> None:
